@@ -9,11 +9,33 @@ from orderloom import rules
 from orderloom.functions.json_values import element_keys, json_array, object_keys, read_json
 from orderloom.functions.statuses import rolled_up_status
 from orderloom.functions.text import is_blank
+from orderloom.functions.times import utc_date
 from orderloom.operators.columns import compute_once, first_that_applies
 from orderloom.operators.joins import lookup
 from orderloom.operators.versions import PAYLOAD_COLUMNS, latest_snapshots, latest_walm_orders
 
 
+def snapshot_log_profile(snapshots: DataFrame) -> DataFrame:
+    """Return control totals of the snapshot log per day and marketplace, to check a load by."""
+    return snapshots.groupBy(utc_date("processed_at").alias("processed_date"), "marketplace").agg(
+        F.count("*").alias("snapshots"),
+        F.count_distinct("marketplace_order_id").alias("orders"),
+        F.max("processed_at").alias("last_processed_at"),
+        F.expr("coalesce(sum(length(items)), 0) AS item_chars"),
+    )
+
+
+def walm_log_profile(walm_orders: DataFrame) -> DataFrame:
+    """Return control totals of the walm log per day, to check a load by."""
+    statuses = F.flatten(F.array_compact("orderLines.orderLine.orderLineStatuses.orderLineStatus"))
+    return walm_orders.groupBy(utc_date("created_at").alias("created_date")).agg(
+        F.count("*").alias("versions"),
+        F.count_distinct("purchaseOrderId").alias("purchase_orders"),
+        F.coalesce(F.sum(F.array_size("orderLines.orderLine")), F.lit(0)).alias("order_lines"),
+        F.coalesce(F.sum(F.array_size(statuses)), F.lit(0)).alias("line_statuses"),
+    )
+
+
 def payload_key_drift(snapshots: DataFrame) -> DataFrame:
     """Profile the top-level JSON keys of each marketplace: how often, since and until when."""
     keys = [(element_keys if name == "items" else object_keys)(name) for name in PAYLOAD_COLUMNS]

@@ -32,12 +32,12 @@ def deliver_orders(payloads: DataFrame, sender: Sender) -> DataFrame:
     requests = payloads.select(
         F.col("order").alias("order_id"), "market_place", payload_json().alias("body")
     )
-    return _deliver(requests, sender, "orders")
+    return _deliver(requests, "order_id", sender, "orders")
 
 
 def deliver_batches(batches: DataFrame, sender: Sender) -> DataFrame:
     """Send each event batch, and return its outcome with the reply and its ``created`` count."""
-    outcomes = _deliver(batches.drop("order_ids"), sender, "tracking")
+    outcomes = _deliver(batches.drop("order_ids"), "batch_no", sender, "tracking")
     reply = F.when(F.col("ok"), read_json("response_text", _REPLY))
     return (
         compute_once(outcomes, reply=reply)
@@ -93,13 +93,14 @@ def summarize_batch_sends(sends: DataFrame, keys: Sequence[str], order: Sequence
     return _summarize(replied, keys, order, counts, errors)
 
 
-def _deliver(requests: DataFrame, sender: Sender, feed: str) -> DataFrame:
+def _deliver(requests: DataFrame, key: str, sender: Sender, feed: str) -> DataFrame:
     ship_library(requests.sparkSession)
     if sender.tasks:
         requests = requests.repartition(sender.tasks, "body")
     schema = record(requests.drop("body").schema, _OUTCOME)
     return (
-        requests.mapInArrow(sender.send_batches, schema)
+        requests.withColumn("key", F.col(key).cast("string"))
+        .mapInArrow(sender.send_batches, schema)
         .withColumn("feed", F.lit(feed))
         .withColumns({"ok": is_accepted(), "message": outcome_message(sender.timeout_seconds)})
     )

@@ -20,12 +20,12 @@ PROMISE_SOURCE_COLUMNS = ("order_created_at", "items", "shipping_info")
 
 
 def promise_outcomes(
-    linked: DataFrame, history: DataFrame, as_of: datetime, keep: Sequence[Column] = ()
+    linked: DataFrame, history: DataFrame, as_of: datetime, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Tell for each registered order whether it came on time or late, or is overdue or open.
 
-    ``linked`` comes from :func:`orderloom.operators.registry.linked_orders`; ``keep`` are further
-    columns computed from it.
+    ``linked`` comes from :func:`orderloom.operators.registry.linked_orders`; its ``keep``
+    columns pass through.
     """
     endings = (
         history.where(F.col("event_status").isin(*rules.FINAL_STATUSES))

@@ -72,6 +72,13 @@ def value_at_rank(value: str, rank: Column) -> Column:
     return F.max(F.when(F.col("position") == rank, F.col(value)))
 
 
+def median_of(value: str) -> Column:
+    """Aggregate rows of :func:`in_sequence`, ordered by ``value``, to its exact median."""
+    lower = value_at_rank(value, F.expr("(group_size + 1) div 2"))
+    upper = value_at_rank(value, F.expr("group_size div 2 + 1"))
+    return (lower + upper) / 2
+
+
 @dataclass(frozen=True)
 class _Slices:
     """Where the large groups are cut. ``is_cut`` is None if every group fits one task."""

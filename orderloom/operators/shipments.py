@@ -12,7 +12,7 @@ from orderloom.functions.text import trimmed_or_null
 from orderloom.functions.times import hours_between, instant, local_date, seconds_between
 from orderloom.operators.columns import last_present
 from orderloom.operators.joins import lookup
-from orderloom.operators.sequences import collapse_runs, in_sequence, value_at_rank
+from orderloom.operators.sequences import collapse_runs, in_sequence, median_of, value_at_rank
 from orderloom.session import checkpointed
 
 EVENT_ORDER = ["event_timestamp", "id"]
@@ -72,13 +72,11 @@ def transitions(history: DataFrame) -> DataFrame:
 def transition_statistics(history: DataFrame) -> DataFrame:
     """Count each tenant's transitions, with the exact mean and median of their durations."""
     ranked = in_sequence(checkpointed(transitions(history)), TRANSITION, ["hours", "id"])
-    lower_middle = value_at_rank("hours", F.expr("(group_size + 1) div 2"))
-    upper_middle = value_at_rank("hours", F.expr("group_size div 2 + 1"))
     return ranked.groupBy(TRANSITION).agg(
         F.count("*").alias("transitions"),
         F.count_distinct("order_id").alias("orders"),
         F.avg("hours").alias("mean_hours"),
-        ((lower_middle + upper_middle) / 2).alias("median_hours"),
+        median_of("hours").alias("median_hours"),
     )
 
 

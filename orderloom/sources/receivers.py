@@ -1,8 +1,8 @@
 """Handing JSON bodies to a receiver, with retries. This is the code that runs in Python workers.
 
-A receiver is any picklable function ``(body, headers, timeout_seconds) -> (status, text)``. It
-raises ``TimeoutError`` or ``ConnectionError`` where those apply, and another ``OSError`` for any
-other failure of the request.
+A receiver is any picklable function from a :class:`Request` to an HTTP status and the reply's
+text. It raises ``TimeoutError`` or ``ConnectionError`` where those apply, and another ``OSError``
+for any other failure of the request.
 """
 
 from __future__ import annotations
@@ -19,11 +19,23 @@ import pyarrow as pa
 
 from orderloom.rules import MAX_RETRIES, REQUEST_TIMEOUT_SECONDS
 
-Receiver = Callable[[str, Mapping[str, str], float], tuple[int, str]]
-
 _ERROR_KINDS = ((TimeoutError, "timeout"), (ConnectionError, "connection"), (OSError, "request"))
 
 
+@dataclass(frozen=True)
+class Request:
+    """One attempt to send a body. ``key`` is its order id or batch number."""
+
+    key: str
+    body: str
+    attempt: int
+    timeout_seconds: float
+    headers: Mapping[str, str] = field(repr=False)
+
+
+Receiver = Callable[[Request], tuple[int, str]]
+
+
 class Outcome(NamedTuple):
     """How a send ended: its last attempt, and what it took to get there."""
 
@@ -37,7 +49,7 @@ class Outcome(NamedTuple):
 _OUTCOME_TYPES = (pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.string())
 
 
-def accept_all(body: str, headers: Mapping[str, str], timeout_seconds: float) -> tuple[int, str]:
+def accept_all(request: Request) -> tuple[int, str]:
     """A receiver for dry runs, or where another system collects the outbox."""
     return 200, ""
 
@@ -52,16 +64,14 @@ class HttpReceiver:
         if urlsplit(self.url).scheme not in ("http", "https"):
             raise ValueError("A receiver's URL starts with http:// or https://")
 
-    def __call__(
-        self, body: str, headers: Mapping[str, str], timeout_seconds: float
-    ) -> tuple[int, str]:
+    def __call__(self, request: Request) -> tuple[int, str]:
         url = urlsplit(self.url)
         secure = url.scheme == "https"
         connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
-        connection = connect(url.netloc, timeout=timeout_seconds)
+        connection = connect(url.netloc, timeout=request.timeout_seconds)
         target = (url.path or "/") + (f"?{url.query}" if url.query else "")
         try:
-            connection.request("POST", target, body.encode(), dict(headers))
+            connection.request("POST", target, request.body.encode(), dict(request.headers))
             response = connection.getresponse()
             return response.status, response.read().decode(errors="replace")
         except http.client.HTTPException as error:
@@ -89,11 +99,11 @@ class Sender:
     threads: int = 1
     sleep: Callable[[float], None] = time.sleep
 
-    def send(self, body: str) -> Outcome:
+    def send(self, key: str, body: str) -> Outcome:
         """Send one body until it needs no retry or none is left. Never raises."""
         attempts, waited = 1, 0
         while True:
-            status, error_kind, text = self._attempt(body)
+            status, error_kind, text = self._attempt(key, body, attempts)
             is_transient = error_kind == "timeout" or (status is not None and status >= 500)
             if not is_transient or attempts > self.max_retries:
                 return Outcome(attempts, waited, status, error_kind, self._masked(text))
@@ -102,23 +112,25 @@ class Sender:
             attempts, waited = attempts + 1, waited + pause
 
     def send_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each row's ``body``, and put the fields of its :class:`Outcome` in its place."""
+        """Send each row's ``key`` and ``body``, and put its :class:`Outcome` in their place."""
         with ThreadPoolExecutor(self.threads) as pool:
             each = pool.map if self.threads > 1 else map
             for batch in batches:
-                outcomes = list(each(self.send, batch.column("body").to_pylist()))
-                batch = batch.drop_columns("body")
+                outcomes = list(each(self.send, batch["key"].to_pylist(), batch["body"].to_pylist()))
+                batch = batch.drop_columns(["key", "body"])
                 for name, kind in zip(Outcome._fields, _OUTCOME_TYPES):
                     values = pa.array([getattr(outcome, name) for outcome in outcomes], kind)
                     batch = batch.append_column(name, values)
                 yield batch
 
-    def _attempt(self, body: str) -> tuple[int | None, str | None, str | None]:
+    def _attempt(
+        self, key: str, body: str, attempt: int
+    ) -> tuple[int | None, str | None, str | None]:
         headers = {"Content-Type": "application/json"}
         if self.token:
             headers["Authorization"] = f"Bearer {self.token}"
         try:
-            status, text = self.receiver(body, headers, self.timeout_seconds)
+            status, text = self.receiver(Request(key, body, attempt, self.timeout_seconds, headers))
             return int(status), None, None if text is None else str(text)
         except Exception as error:
             kinds = (kind for cause, kind in _ERROR_KINDS if isinstance(error, cause))

@@ -5,6 +5,8 @@ from orderloom.plans import (
     audits_sql,
     delivery,
     delivery_sql,
+    forecasts,
+    forecasts_sql,
     orders,
     orders_sql,
     shipments,
@@ -94,4 +96,5 @@ STATED_RESULTS = {
     audits.walm_source_reconciliation: audits_sql.WALM_SOURCE_RECONCILIATION,
     audits.shipment_groups: audits_sql.SHIPMENT_GROUPS,
     audits.product_identity_groups: audits_sql.PRODUCT_IDENTITY_GROUPS,
+    forecasts.delivery_outcome_odds: forecasts_sql.DELIVERY_OUTCOME_ODDS,
 }
