@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _PARSER_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'misfit', 'timeZone', 'UTC')"
 )
+_ANY_OBJECT = MapType(StringType(), StringType())
+_DOC = "get(parsed.doc, 0)"
 _FITS = "parsed.misfit IS NULL AND array_size(parsed.doc) = 2 AND get(parsed.doc, 1) IS NULL"
 
 
@@ -43,26 +45,28 @@ def read_json(column: str, schema: StructType | ArrayType) -> Column:
     for one odd element and passes an object off as text. So it reads the documents that fit the
     schema, and only the others are read again, value by value, as variants.
     """
-    doc = "get(parsed.doc, 0)"
-    regular = f"{_FITS} AND ({_may_hold_container(doc, schema)}) IS NOT TRUE"
+    regular = f"{_FITS} AND ({_may_hold_container(_DOC, schema)}) IS NOT TRUE"
     irregular = _let("root", _variant(column), _from_variant("root", "$", schema))
-    return F.expr(_let("parsed", _typed(column, schema), f"IF({regular}, {doc}, {irregular})"))
+    return F.expr(_let("parsed", _typed(column, schema), f"IF({regular}, {_DOC}, {irregular})"))
 
 
 def read_json_record(column: str, schema: StructType) -> Column:
     """Parse one JSON object by a typed schema; null unless the whole text fits it."""
-    return F.expr(_let("parsed", _typed(column, schema), f"IF({_FITS}, get(parsed.doc, 0), NULL)"))
+    return F.expr(_let("parsed", _typed(column, schema), f"IF({_FITS}, {_DOC}, NULL)"))
 
 
 def object_keys(column: str) -> Column:
-    """Return the top-level keys of a JSON object, or null for any other text."""
-    return F.expr(f"map_keys(try_cast({_variant(column)} AS map<string, variant>))")
+    """Return the distinct top-level keys of a JSON object, or null for any other text."""
+    keys = f"IF({_FITS}, array_distinct(map_keys({_DOC})), NULL)"
+    return F.expr(_let("parsed", _typed(column, _ANY_OBJECT), keys))
 
 
 def element_keys(column: str) -> Column:
     """Return the distinct keys of the objects in a JSON array, or null for any other text."""
-    elements = f"array_compact(try_cast({_variant(column)} AS array<map<string, variant>>))"
-    return F.expr(f"array_distinct(flatten(transform({elements}, element -> map_keys(element))))")
+    schema = ArrayType(_ANY_OBJECT)
+    objects = f"IF({_FITS}, {_DOC}, try_cast({_variant(column)} AS {schema.simpleString()}))"
+    keys = f"transform(array_compact({objects}), element -> map_keys(element))"
+    return F.expr(_let("parsed", _typed(column, schema), f"array_distinct(flatten({keys}))"))
 
 
 def strings_at(column: str, path: str) -> Column:

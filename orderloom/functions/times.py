@@ -82,15 +82,15 @@ def window_ends(time: Column | str, length: timedelta, step: timedelta) -> Colum
 def read_time(text: Column) -> Column:
     """Read ``YYYY-MM-DD``, with an optional time, fraction and offset; anything else is null.
 
-    Text without an offset is in UTC. The offset is applied here because Spark's own parser would
-    fall back on the session's zone.
+    Text without an offset is in UTC, where Spark's own parser would use the session's zone.
     """
-    offset = F.when(
-        (F.length(text) > 19) & F.substring(text, -6, 1).isin("+", "-"), F.substring(text, -6, 6)
+    has_clock = F.length(text) > 10
+    clock = F.when(has_clock, F.regexp_replace(text, r"(Z|[+-]..:..)\z", "")).otherwise(
+        F.concat(text, F.lit(" 00:00:00"))
     )
-    clock = F.regexp_replace(text, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", "").try_cast("timestamp_ntz")
-    offset_minutes = F.coalesce(offset.try_cast("interval hour to minute").cast("bigint"), F.lit(0))
-    elapsed = F.timestamp_diff("MICROSECOND", _epoch_clock(), clock) - offset_minutes * 60_000_000
+    offset = F.when(has_clock & F.substring(text, -6, 1).isin("+", "-"), F.substring(text, -6, 6))
+    minutes_ahead = F.coalesce(offset.try_cast("interval hour to minute").cast("bigint"), F.lit(0))
+    elapsed = F.unix_micros(_as_utc(clock)) - minutes_ahead * 60_000_000
     return F.when(text.rlike(_TIME), F.timestamp_micros(elapsed))
 
 
@@ -101,7 +101,7 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def from_local_clock(clock: Column, zone: str = LOCAL_ZONE) -> Column:
     """Return the instant of a zone-less time in ``zone``; null if the clock skips or repeats it."""
-    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_clock(), clock))
+    as_utc = _as_utc(clock.cast("string"))
     nearby = F.array(shifted(as_utc, timedelta(days=-1)), shifted(as_utc, timedelta(days=1)))
     guesses = F.transform(
         nearby,
@@ -126,18 +126,21 @@ def iso_local(time: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """Format like ``2026-04-04T23:30:00-03:00``: whole seconds, with that instant's offset."""
     offset = _offset_seconds(time, zone)
     sign = F.when(offset < 0, "-").otherwise("+")
-    hours_and_minutes = F.substring(_iso_seconds(F.timestamp_seconds(F.abs(offset))), 12, 5)
-    return F.concat(_iso_seconds(F.from_utc_timestamp(time, zone)), sign, hours_and_minutes)
+    # Only the offsets from before standard time have seconds.
+    digits = F.when(offset % 60 == 0, 5).otherwise(8)
+    amount = F.substring(_iso_seconds(F.timestamp_seconds(F.abs(offset))), F.lit(12), digits)
+    return F.concat(_iso_seconds(F.from_utc_timestamp(time, zone)), sign, amount)
 
 
 def _offset_seconds(time: Column | str, zone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(time, zone)) - F.unix_seconds(time)
 
 
-def _iso_seconds(time: Column | str) -> Column:
-    clock = F.timestamp_add("SECOND", F.unix_seconds(time), _epoch_clock())
-    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
+def _as_utc(clock: Column) -> Column:
+    return F.concat(clock, F.lit("Z")).try_cast("timestamp_ltz")
 
 
-def _epoch_clock() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _iso_seconds(time: Column | str) -> Column:
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    clock = F.timestamp_add("SECOND", F.unix_seconds(time), epoch)
+    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))

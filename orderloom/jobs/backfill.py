@@ -78,8 +78,12 @@ def backfill_orders(
 ) -> ReplayTable:
     """Write the documents that each order run of ``days``, by default of all, would have sent."""
     schedule = _Schedule(lookback, interval, days)
-    snapshots = schedule.seen(inputs.read("orders_enriched"), "processed_at", versions.processed_between)
-    walm = schedule.seen(inputs.read("walm_raw_orders"), "created_at", versions.walm_created_between)
+    snapshots = schedule.seen(
+        inputs.read("orders_enriched"), "processed_at", versions.processed_between
+    )
+    walm = schedule.seen(
+        inputs.read("walm_raw_orders"), "created_at", versions.walm_created_between
+    )
 
     latest = versions.latest_snapshots(
         snapshots, marketplaces=order_lines.SNAPSHOT_MARKETPLACES, per=_RUN

@@ -31,7 +31,7 @@ def run_ingest(
     folder: str,
     run_id: str | None = None,
 ) -> IngestRun:
-    """Apply ``requests`` to ``history``, and write the quarantine, outcomes and replies to ``folder``.
+    """Apply ``requests`` to ``history``, and write rejects, outcomes and replies to ``folder``.
 
     The history changes in a single commit, so a stopped run leaves it as it was. Applying the same
     requests again doesn't change it; with the same ``run_id``, the replies stay the same too.

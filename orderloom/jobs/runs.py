@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 from orderloom.functions.times import in_utc
 
 
-def run_label(as_of: datetime, lookback: timedelta, marketplaces: Sequence[str], *more: object) -> str:
+def run_label(
+    as_of: datetime, lookback: timedelta, marketplaces: Sequence[str], *more: object
+) -> str:
     """Name a run by its parameters, so that running it again resumes it instead of repeating it."""
     parts = (f"{in_utc(as_of):%Y%m%dT%H%M%S.%f}Z", f"{lookback.total_seconds():.0f}s")
     return "_".join([*parts, "+".join(marketplaces), *map(str, more)])

@@ -120,7 +120,10 @@ def sync_to_history(
         .selectExpr(
             "count(*) AS fetched",
             "count(outcome) AS valid",
-            *(f"count_if(outcome = '{name}') AS {name}" for name in ("created", "updated", "skipped")),
+            *(
+                f"count_if(outcome = '{name}') AS {name}"
+                for name in ("created", "updated", "skipped")
+            ),
             "count_if(outcome = 'error') AS errors",
         )
     )

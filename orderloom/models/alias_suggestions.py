@@ -48,12 +48,15 @@ def suggest_aliases(
 
     likeness = (F.col("similarity") - _CHANCE_SIMILARITY) / (1 - _CHANCE_SIMILARITY)
     evidence = F.exp(F.col("context") + _SPELLING_WEIGHT * F.coalesce(likeness, F.lit(0.0)))
+    # Without any evidence the earliest status wins, as it does in the feed.
+    earliness = -F.array_position(F.lit(list(CANONICAL_STATUSES)), F.col("candidate"))
+    best = F.struct("evidence", earliness, "candidate", "known_word", "similarity")
     return (
         candidates.join(spellings, ["raw_status", "candidate"], "left")
         .withColumn("evidence", evidence)
         .groupBy(*_WORD, "occurrences")
         .agg(
-            F.max(F.struct("evidence", "candidate", "known_word", "similarity")).alias("best"),
+            F.max(best).alias("best"),
             F.max(F.struct("context", "candidate")).alias("by_context"),
             F.sum("evidence").alias("all_evidence"),
         )
@@ -71,9 +74,10 @@ def suggest_aliases(
 
 def _context_cues(snapshots: DataFrame, aliases: DataFrame, mapping: StatusMapping) -> DataFrame:
     """Count, per word, the statuses that came right before and right after it on the same item."""
-    item = ["marketplace", "marketplace_order_id", "position"]
+    item = ["marketplace", "marketplace_order_id", "item_no"]
     sightings = checkpointed(
         raw_statuses(snapshots, keep=["marketplace_order_id", "processed_at"])
+        .withColumnRenamed("position", "item_no")
         .groupBy(*item, "processed_at", folded("raw_status").alias("raw_status"))
         .agg(F.count("*").alias("occurrences"))
         .where("raw_status NOT IN ('', 'null')")
@@ -87,7 +91,8 @@ def _context_cues(snapshots: DataFrame, aliases: DataFrame, mapping: StatusMappi
         collapse_runs(histories, item, ["processed_at", "raw_status"], "raw_status")
         .selectExpr(
             *_WORD,
-            "stack(2, 'after', previous.raw_status, 'before', following.raw_status) AS (side, other)",
+            "stack(2, 'after', previous.raw_status, 'before', following.raw_status)"
+            " AS (side, other)",
         )
         .groupBy(*_WORD, "side", "other")
         .count()
@@ -159,9 +164,8 @@ def _spelling_scores(unknown: DataFrame, known: DataFrame) -> DataFrame:
             F.explode("triples").alias("triple"),
         )
 
-    matches = lookup(
-        indexed(unknown, "raw_status"), indexed(known, "known_word"), ["triple", "is_negated"], "inner"
-    )
+    dictionary = indexed(known, "known_word")
+    matches = lookup(indexed(unknown, "raw_status"), dictionary, ["triple", "is_negated"], "inner")
     return (
         matches.groupBy("raw_status", "candidate", "known_word")
         .agg(F.expr("2 * count(*) / max(raw_status_size + known_word_size) AS similarity"))

@@ -25,7 +25,7 @@ def shipment_examples(history: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, path: str) -> PipelineModel | None:
-    """Fit the delivered ``examples``, save the model at ``path`` and return it as loaded from there.
+    """Fit the delivered ``examples``, save the model at ``path`` and return the saved one.
 
     There is no model if none was delivered.
     """

@@ -69,7 +69,7 @@ def order_examples(linked: DataFrame, history: DataFrame, as_of: datetime) -> Da
 
 
 def train(examples: DataFrame, path: str) -> PipelineModel | None:
-    """Fit the labelled ``examples``, save the model at ``path`` and return it as loaded from there.
+    """Fit the labelled ``examples``, save the model at ``path`` and return the saved one.
 
     There is no model unless some orders were late and some on time.
     """
@@ -113,5 +113,6 @@ def quality(scored: DataFrame) -> DataFrame:
         "bigint(coalesce(sum(late + on_time), 0)) AS labelled_orders",
         "sum(late) / sum(late + on_time) AS late_share",
         f"try_divide({ranked_right}, sum(late) * sum(on_time)) AS area_under_roc",
-        "sum(late * pow(1 - risk, 2) + on_time * pow(risk, 2)) / sum(late + on_time) AS brier_score",
+        "sum(late * pow(1 - risk, 2) + on_time * pow(risk, 2)) / sum(late + on_time)"
+        " AS brier_score",
     )

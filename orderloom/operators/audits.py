@@ -88,9 +88,8 @@ def walm_source_reconciliation(snapshots: DataFrame, walm_orders: DataFrame) ->
     raw = latest_walm_orders(walm_orders.where("purchaseOrderId IS NOT NULL")).select(
         side("raw", "purchaseOrderId", lines, F.flatten(F.array_compact(per_line)))
     )
-    latest = latest_snapshots(
-        snapshots.where("marketplace_order_id IS NOT NULL"), marketplaces=["walm"], columns=["items"]
-    )
+    with_id = snapshots.where("marketplace_order_id IS NOT NULL")
+    latest = latest_snapshots(with_id, marketplaces=["walm"], columns=["items"])
     items = F.col("elements")
     enriched = compute_once(latest, elements=read_json("items", json_array("status"))).select(
         side("enriched", "marketplace_order_id", items, items.status)

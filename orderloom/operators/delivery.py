@@ -86,7 +86,9 @@ def summarize_batch_sends(sends: DataFrame, keys: Sequence[str], order: Sequence
         "skipped": told("skipped"),
         "failed": F.when(ok, told("errors")).otherwise(events),
     }
-    failure = F.expr("array(concat('Batch ', coalesce(string(batch_no), 'unknown'), ': ', message))")
+    failure = F.expr(
+        "array(concat('Batch ', coalesce(string(batch_no), 'unknown'), ': ', message))"
+    )
     errors = F.when(~ok, failure).when(
         has_reply, strings_at("response_text", "details.error_messages")
     )

@@ -142,7 +142,9 @@ def versions_missed_by_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("following.processed_at").alias("replaced_at"),
         F.greatest(span_number("processed_at", hour), first_hour).alias("hour"),
     )
-    covering = F.filter("polls", lambda p: F.col("processed_at").between(p.covers_from, p.started_at))
+    covering = F.filter(
+        "polls", lambda p: F.col("processed_at").between(p.covers_from, p.started_at)
+    )
     return (
         lookup(versions, polls_by_hour, ["hour"])
         .withColumn("polled_at", F.array_min(covering.started_at))

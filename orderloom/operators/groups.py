@@ -49,14 +49,11 @@ def product_groups(lines: DataFrame) -> DataFrame:
 
     ``product_sku`` is the product's smallest SKU.
     """
-    listed = ~is_blank("market_place_match_id")
+    listing = F.array("company_id", "marketplace", "market_place_match_id")
+    link = F.when(~is_blank("market_place_match_id"), listing)
     listings = checkpointed(
         lines.where(~is_blank("company_id") & ~is_blank("seller_sku"))
-        .groupBy(
-            "company_id",
-            "seller_sku",
-            F.when(listed, F.array("company_id", "marketplace", "market_place_match_id")).alias("link"),
-        )
+        .groupBy("company_id", "seller_sku", link.alias("link"))
         .agg(F.count("*").alias("lines"))
         .withColumn("node", F.to_json(F.array("company_id", "seller_sku")))
     )

@@ -117,7 +117,9 @@ def last_statuses(history: DataFrame) -> DataFrame:
 
 def isolation_problems(history: DataFrame, registry: DataFrame, tenants: DataFrame) -> DataFrame:
     """Return the stored events whose order or tenant is unknown, or that don't belong together."""
-    owners = registry.selectExpr("id AS order_id", "company_id AS order_company_id", "1 AS is_order")
+    owners = registry.selectExpr(
+        "id AS order_id", "company_id AS order_company_id", "1 AS is_order"
+    )
     known = tenants.selectExpr("company_uuid AS company_id", "1 AS is_tenant").distinct()
     problem = first_that_applies(
         {

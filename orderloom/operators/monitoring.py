@@ -13,11 +13,14 @@ from orderloom.rules import FINAL_STATUSES
 
 
 def status_daily_counts(history: DataFrame, since: datetime) -> DataFrame:
-    """Count the events received since a time, and their orders, by UTC day and status."""
+    """Count the events received since a time, and their orders, by status, latest day first."""
     return (
         history.where(F.col("received_at") >= instant(since))
         .groupBy(utc_date("received_at").alias("date_received"), "event_status")
-        .agg(F.count("*").alias("total_events"), F.count_distinct("order_id").alias("unique_orders"))
+        .agg(
+            F.count("*").alias("total_events"), F.count_distinct("order_id").alias("unique_orders")
+        )
+        .orderBy(F.desc("date_received"), "event_status")
     )
 
 

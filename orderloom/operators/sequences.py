@@ -24,6 +24,7 @@ DEFAULT_SLICE_ROWS = 100_000
 # seam table, the only data that is collected or broadcast, whatever the size of the input.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 8
+_ADDED_COLUMNS = {"position", "group_size", "previous", "following", "slice", "seam"}
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -90,6 +91,8 @@ class _Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slices:
+        if taken := _ADDED_COLUMNS.intersection(rows.columns):
+            raise ValueError(f"Rename these columns, which ordering adds: {sorted(taken)}")
         keys, order = list(keys), list(order)
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         total = rows.count()

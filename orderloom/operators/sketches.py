@@ -14,8 +14,10 @@ from orderloom.functions.times import seconds_between, utc_date
 _HLL_PRECISION = 14
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2_000
-# A count is off by at most about 3.5 / 8,192 of all occurrences.
-_TRACKED_VALUES = 6_000
+# A count is off by at most about 3.5 / 4,096 of all occurrences.
+_TRACKED_VALUES = 3_000
+# The tasks' sketches are merged in groups of this many first, so that no task merges them all.
+_MERGE_FAN_IN = 1_000
 # Bloom filter blocks of eight 64-bit words, filled to 12 bits per id: about 0.4% false positives.
 _BLOCK_WORDS = 8
 _BITS_PER_ID = 12
@@ -61,21 +63,26 @@ def hot_keys(snapshots: DataFrame, share: float = 0.01) -> DataFrame:
     Each task keeps a frequent-items sketch of fixed size. Values are reported from three quarters
     of ``share``, which leaves room for the sketch's error.
     """
-    if not 0.002 <= share <= 1:
-        raise ValueError("The sketch can tell shares from 0.002 to 1 apart")
+    if not 0.005 <= share <= 1:
+        raise ValueError("The sketch can tell shares from 0.005 to 1 apart")
     reported_share = 0.75 * share
     values = F.create_map(
         *(F.lit("order"), F.array("marketplace_order_id")),
         *(F.lit("tenant"), F.array("company_id")),
         *(F.lit("sku"), read_json("items", json_array("seller_sku")).seller_sku),
     )
-    most_frequent = f"approx_top_k(value, {math.ceil(2 / share)}, {_TRACKED_VALUES})"
+    sketch = F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})")
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_VALUES})"
+    most_frequent = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)})")
     return (
         snapshots.select(F.explode(values).alias("dimension", "values"))
         .select("dimension", F.explode("values").alias("value"))
         .where("value IS NOT NULL")
+        .withColumn("task_group", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        .groupBy("dimension", "task_group")
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
         .groupBy("dimension")
-        .agg(F.count("*").alias("total"), F.expr(most_frequent).alias("top"))
+        .agg(F.sum("total").alias("total"), most_frequent.alias("top"))
         .select("dimension", F.inline("top").alias("value", "approx_count"), "total")
         .where(F.col("approx_count") >= F.col("total") * reported_share)
     )

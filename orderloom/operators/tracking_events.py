@@ -128,6 +128,7 @@ def tracking_number_fallback(snapshots: DataFrame) -> DataFrame:
         snapshots, marketplaces=rules.TRACKING_MARKETPLACES, columns=EVENT_SOURCE_COLUMNS
     )
     own = F.nullif("tracking_number", F.lit(""))
+    number = F.coalesce(own, "shipment_id", F.lit(rules.NO_TRACKING_NUMBER))
     source = (
         F.when(own.isNotNull(), "tracking_number")
         .when(F.isnull("shipment_id"), "none")
@@ -140,7 +141,7 @@ def tracking_number_fallback(snapshots: DataFrame) -> DataFrame:
         .select(
             "marketplace_order_id",
             "marketplace",
-            F.coalesce(own, "shipment_id", F.lit(rules.NO_TRACKING_NUMBER)).alias("tracking_number"),
+            number.alias("tracking_number"),
             source.alias("source"),
         )
     )
@@ -286,7 +287,9 @@ def _expressions(
 ) -> tuple[Column, dict[str, Column], Column]:
     """Return the enrichment gate, the payloads to parse and the event made from them."""
     enrichment = F.col("enrichment_status")
-    gate = per_marketplace({m: enrichment.isin(*rules.TRACKABLE_ENRICHMENT[m]) for m in marketplaces})
+    gate = per_marketplace(
+        {m: enrichment.isin(*rules.TRACKABLE_ENRICHMENT[m]) for m in marketplaces}
+    )
 
     payloads = {}
     for name, column, shape, paths in (

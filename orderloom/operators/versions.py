@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_blank
 from orderloom.functions.times import from_epoch_millis, in_utc, instant, utc_date
 from orderloom.operators.marketplaces import is_from
 from orderloom.operators.sequences import collapse_runs
+from orderloom.sources.schemas import WALM_ORDER
 
 PAYLOAD_COLUMNS = ("items", "shipping_info", "buyer_info", "custom_fields")
 
@@ -31,14 +32,13 @@ WALM_PRECEDENCE = ("created_at", "customerOrderId", "orderDate", "shippingInfo",
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Keep the greatest row of each key.
+    """Return the ``precedence`` columns of each key's greatest row.
 
-    Spark applies a ``row_number() = 1`` filter on the map side as well, so a looping order sends
-    one row per task through the shuffle. The hash leads the sort because ids share long prefixes,
-    which would defeat the sorter's eight-byte comparisons.
+    This is an aggregation, which Spark applies on the map side first, so a looping order sends one
+    row per task through the shuffle.
     """
-    versions = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, precedence))
-    return rows.withColumn("age", F.row_number().over(versions)).where("age = 1").drop("age")
+    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("greatest"))
+    return greatest.select(*keys, "greatest.*")
 
 
 def latest_snapshots(
@@ -94,9 +94,11 @@ def latest_walm_orders(
     """
     keys = [*per, "purchaseOrderId"]
     if ordered_since is None:
-        return latest_rows(raw, keys, WALM_PRECEDENCE)
-    recent = ordered_at_or_after(instant(ordered_since))
-    return latest_rows(_from_first_match(raw, recent), keys, WALM_PRECEDENCE).where(recent)
+        latest = latest_rows(raw, keys, WALM_PRECEDENCE)
+    else:
+        recent = ordered_at_or_after(instant(ordered_since))
+        latest = latest_rows(_from_first_match(raw, recent), keys, WALM_PRECEDENCE).where(recent)
+    return latest.select(*per, *WALM_ORDER.names)
 
 
 def ordered_at_or_after(cutoff: Column) -> Column:

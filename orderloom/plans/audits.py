@@ -13,7 +13,7 @@ from orderloom.sources.inputs import Inputs
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON keys each marketplace sends and since when, to notice new or vanished fields."""
-    return audits.payload_key_drift(_snapshots(spark, data_dir))
+    return audits.payload_key_drift(Inputs(spark, data_dir).read_spread("orders_enriched"))
 
 
 def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def walm_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of orders tied together by shared packs, shipments or tracking numbers."""
-    return groups.shipment_groups(_snapshots(spark, data_dir))
+    return groups.shipment_groups(Inputs(spark, data_dir).read_spread("orders_enriched"))
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, tenants and SKUs that flood the snapshot log, found in fixed memory."""
-    return sketches.hot_keys(_snapshots(spark, data_dir))
+    return sketches.hot_keys(Inputs(spark, data_dir).read_spread("orders_enriched"))
 
 
 def registered_order_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,8 @@ EXACT_ACTIVE_ORDERS = f"""
     GROUP BY CUBE (company_id, day) HAVING count(*) > 0"""
 
 EXACT_INGEST_LAGS = """
-    SELECT company_id, list_sort(list((epoch_us(created_at) - epoch_us(event_timestamp)) / 1e6)) AS lags
+    SELECT company_id,
+        list_sort(list((epoch_us(created_at) - epoch_us(event_timestamp)) / 1e6)) AS lags
     FROM shipment_tracking WHERE created_at IS NOT NULL
     GROUP BY ROLLUP (company_id) HAVING count(*) > 0"""
 

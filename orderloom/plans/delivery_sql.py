@@ -92,7 +92,8 @@ RUN_METRICS = f"""
         LEFT JOIN ({ORDER_DELIVERY_SUMMARY}) AS orders USING (run_id)
         LEFT JOIN ({BATCH_DELIVERY_SUMMARY}) AS batches USING (run_id)
         LEFT JOIN (
-            SELECT run_id, max(epoch_us(sent_at) + coalesce(duration_ms, 0)::HUGEINT * 1000) AS ended
+            SELECT run_id,
+                max(epoch_us(sent_at) + coalesce(duration_ms, 0)::HUGEINT * 1000) AS ended
             FROM delivery_attempts GROUP BY run_id) USING (run_id)
         GROUP BY ALL)"""
 
@@ -114,14 +115,16 @@ SNAPSHOTS_MISSED_BY_RUNS = f"""
         FROM versions LEFT JOIN polls ON processed_at BETWEEN since AND started_at
         GROUP BY marketplace_order_id, processed_at)
     SELECT {utc_date("processed_at")} AS processed_date, count(*) AS versions,
-        count(*) FILTER (is_seen) AS seen, count(*) FILTER (is_covered AND NOT is_seen) AS superseded,
+        count(*) FILTER (is_seen) AS seen,
+        count(*) FILTER (is_covered AND NOT is_seen) AS superseded,
         count(*) FILTER (NOT is_covered) AS uncovered
     FROM judged GROUP BY ALL"""
 
 DELIVERY_ERROR_RATES = f"""
     SELECT *, failed / attempts AS error_rate, 100 * failed >= attempts AS alert FROM (
         SELECT feed, window_start, count(*) AS attempts, count(*) FILTER (NOT {_OK}) AS failed
-        FROM (SELECT *, {floored("sent_at", 15)} - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        FROM (SELECT *,
+                  {floored("sent_at", 15)} - to_minutes(unnest([0, 15, 30, 45])) AS window_start
               FROM (SELECT DISTINCT * FROM delivery_attempts))
         GROUP BY feed, window_start)"""
 
@@ -132,7 +135,8 @@ SYNC_LATENCIES = f"""
     LEFT JOIN (
         SELECT registry.order_id AS marketplace_order_id, event_timestamp AS processed_at,
             min(created_at) AS stored_at
-        FROM shipment_tracking AS stored JOIN order_registry AS registry ON registry.id = stored.order_id
+        FROM shipment_tracking AS stored
+        JOIN order_registry AS registry ON registry.id = stored.order_id
         WHERE created_at BETWEEN event_timestamp AND event_timestamp + INTERVAL 24 HOURS
         GROUP BY ALL) USING (marketplace_order_id, processed_at)
     WHERE NOT {blank("marketplace_order_id")}"""

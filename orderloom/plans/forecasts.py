@@ -76,4 +76,4 @@ def delivery_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A canonical status for each unmapped word, from its spelling and its place in histories."""
     inputs = Inputs(spark, data_dir)
-    return suggest_aliases(inputs.read("orders_enriched"), inputs.read("status_aliases"))
+    return suggest_aliases(inputs.read_spread("orders_enriched"), inputs.read("status_aliases"))

@@ -186,13 +186,16 @@ CUSTOM_MARKETPLACE_LINES = f"""
     FROM {_items(LATEST_ORDER_SNAPSHOTS, "FERI")})"""
 
 ORDER_DOCUMENTS = _documents(CURRENT_ORDER_LINES)
-SUMMED_ORDER_DOCUMENTS = _documents(CURRENT_ORDER_LINES, quantity="TRY_CAST(sum(quantity) AS BIGINT)")
+SUMMED_ORDER_DOCUMENTS = _documents(
+    CURRENT_ORDER_LINES, quantity="TRY_CAST(sum(quantity) AS BIGINT)"
+)
 RECENT_ORDER_DOCUMENTS = _documents(UNIFIED_ORDER_LINES)
 
+_WALM_PER_RUN = latest_walm(per_run("walm_raw_orders", "created_at", 65, 60), "run_at,")
 REPLAYED_ORDER_DOCUMENTS = _documents(
     _lines(
         latest(per_run("orders_enriched", "processed_at", 65, 60), "run_at,"),
-        f"""SELECT * FROM ({latest_walm(per_run("walm_raw_orders", "created_at", 65, 60), "run_at,")})
+        f"""SELECT * FROM ({_WALM_PER_RUN})
             WHERE {from_millis("orderDate")} >= run_at - INTERVAL 65 MINUTES""",
         "run_at,",
     ),

@@ -39,7 +39,9 @@ def tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_promise_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def order_promise_outcomes(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each registered order's delivery against its promise: on time, late, overdue or open."""
     inputs = Inputs(spark, data_dir)
     tables = ("orders_enriched", "walm_raw_orders", "tenants", "order_registry")

@@ -48,8 +48,10 @@ ORDER_PROMISE_OUTCOMES = f"""
     WITH promised AS (
         SELECT *, CASE marketplace
             WHEN 'MELI' THEN order_created_at + INTERVAL 48 HOURS
-            WHEN 'FALA' THEN IF({_STATED_PROMISE} IS NULL, order_created_at, {time(_STATED_PROMISE)})
-            WHEN 'CENC' THEN list_max([{time("arrival")} FOR arrival IN {item_values("arrival_date")}])
+            WHEN 'FALA' THEN
+                IF({_STATED_PROMISE} IS NULL, order_created_at, {time(_STATED_PROMISE)})
+            WHEN 'CENC' THEN
+                list_max([{time("arrival")} FOR arrival IN {item_values("arrival_date")}])
             ELSE {from_millis("shippingInfo.estimatedShipDate")} END AS promised_at
         FROM {LINKED_ORDERS} WHERE registry_id IS NOT NULL)
     SELECT marketplace_order_id, lower(marketplace) AS marketplace, company_uuid, registry_id,

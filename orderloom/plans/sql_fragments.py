@@ -45,7 +45,7 @@ def value(doc: str, path: str) -> str:
 
 def elements(doc: str, path: str = "$") -> str:
     """The list of an array's elements, null if there is no array."""
-    return f"(CASE WHEN json_type({doc}, '{path}') = 'ARRAY' THEN json_extract({doc}, '{path}[*]') END)"
+    return f"IF(json_type({doc}, '{path}') = 'ARRAY', json_extract({doc}, '{path}[*]'), NULL)"
 
 
 def item_values(path: str) -> str:
@@ -60,7 +60,7 @@ def first(values: str) -> str:
 
 def integer(text: str) -> str:
     """Text as a 64-bit integer, if it is written as one."""
-    return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END)"
+    return f"IF(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS BIGINT), NULL)"
 
 
 def time(text: str) -> str:
@@ -86,8 +86,8 @@ def utc_date(instant: str) -> str:
 
 def floored(instant: str, minutes: int) -> str:
     """The last multiple of some minutes at or before an instant."""
-    step = minutes * 60_000_000
-    return f"make_timestamptz(epoch_us({instant}) - (epoch_us({instant}) % {step} + {step}) % {step})"
+    micros, step = f"epoch_us({instant})", minutes * 60_000_000
+    return f"make_timestamptz({micros} - ({micros} % {step} + {step}) % {step})"
 
 
 def latest(snapshots: str, per: str = "") -> str:
@@ -101,7 +101,7 @@ def latest(snapshots: str, per: str = "") -> str:
 
 
 def latest_walm(versions: str, per: str = "") -> str:
-    """The latest of each purchase order's ``versions``. Null loses, inside structs and lists too."""
+    """The latest of each purchase order's ``versions``. Null loses, in structs and lists too."""
     lines = "create_sort_key(to_json(orderLines)::VARCHAR.replace('null', '!'), 'ASC NULLS FIRST')"
     return f"""
     SELECT * FROM {versions}
@@ -122,6 +122,7 @@ def per_run(log: str, version_time: str, lookback: int, interval: int) -> str:
     """Each row of ``log`` with the ``run_at`` of every scheduled run that sees it."""
     return f"""(
     SELECT * FROM (
-        SELECT *, {floored(version_time, interval)} + to_minutes({interval} * unnest([1, 2])) AS run_at
+        SELECT *,
+            {floored(version_time, interval)} + to_minutes({interval} * unnest([1, 2])) AS run_at
         FROM {log})
     WHERE {version_time} >= run_at - to_minutes({lookback}))"""

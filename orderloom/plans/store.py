@@ -48,7 +48,7 @@ def ingest_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_event_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose events are skipped as unregistered, and whether the log could supply them."""
+    """The unregistered orders whose events are skipped, and whether the log could supply them."""
     inputs = Inputs(spark, data_dir)
     return ingest.unmatched_orders(
         _accepted_events(inputs), inputs.read("order_registry"), inputs.read("orders_enriched")

@@ -55,7 +55,8 @@ def _resolved(events: str) -> str:
 INGEST_EVENT_OUTCOMES = f"""
     SELECT request_id, "position", marketplace, marketplace_order_id, company_id, {_KEY},
         CASE WHEN order_id IS NULL THEN
-                 IF(marketplace_order_id IN (SELECT order_id FROM order_registry), 'error', 'skipped')
+                 IF(marketplace_order_id IN (SELECT order_id FROM order_registry),
+                    'error', 'skipped')
              WHEN nth = 1 AND is_stored IS NULL THEN 'created'
              ELSE 'updated' END AS outcome
     FROM (SELECT *, row_number() OVER (
@@ -94,7 +95,8 @@ TENANT_MISMATCHES = f"""
     SELECT marketplace_order_id, company_id AS claimed_company_id, owners AS owner_company_ids,
         count(*) AS events, max(received_at) AS last_received_at
     FROM {_ACCEPTED_EVENTS}
-    JOIN (SELECT order_id AS marketplace_order_id, list_sort(list_distinct(list(company_id))) AS owners
+    JOIN (SELECT order_id AS marketplace_order_id,
+              list_sort(list_distinct(list(company_id))) AS owners
           FROM order_registry GROUP BY order_id) USING (marketplace_order_id)
     WHERE NOT list_contains(owners, company_id)
     GROUP BY marketplace_order_id, company_id, owners"""
@@ -141,7 +143,8 @@ LINKED_ORDERS = f"""(
     FROM {CURRENT_PAYLOADS} AS snapshots
     LEFT JOIN tenants ON company_name = company_id
     LEFT JOIN ({LATEST_WALM_ORDERS}) ON purchaseOrderId = marketplace_order_id
-    WHERE marketplace IN ('MELI', 'FALA', 'WALM', 'CENC') AND NOT {blank("marketplace_order_id")})"""
+    WHERE marketplace IN ('MELI', 'FALA', 'WALM', 'CENC')
+        AND NOT {blank("marketplace_order_id")})"""
 
 ORDER_ID_BRIDGE = f"""
     SELECT marketplace_order_id, lower(marketplace) AS marketplace,

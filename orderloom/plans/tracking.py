@@ -90,12 +90,14 @@ def cenc_facility_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a status in the snapshot log, with its canonical status."""
-    return status_words.status_vocabulary(_snapshots(spark, data_dir))
+    return status_words.status_vocabulary(Inputs(spark, data_dir).read_spread("orders_enriched"))
 
 
 def unmapped_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of current events that no mapping knows, and that are sent as pending."""
-    return status_words.unmapped_statuses(tracking_events.current_events(_snapshots(spark, data_dir)))
+    return status_words.unmapped_statuses(
+        tracking_events.current_events(_snapshots(spark, data_dir))
+    )
 
 
 def status_alias_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,8 @@ def status_alias_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_word_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word that each marketplace can map, built in or by alias, and how often it occurs."""
     inputs = Inputs(spark, data_dir)
-    return status_words.status_catalog(inputs.read("orders_enriched"), inputs.read("status_aliases"))
+    snapshots = inputs.read_spread("orders_enriched")
+    return status_words.status_catalog(snapshots, inputs.read("status_aliases"))
 
 
 def custom_status_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ _ROLLED_UP = f"""CASE marketplace
 ITEM_STATUS_ROLLUP = f"""
     SELECT marketplace_order_id, lower(marketplace) AS marketplace,
         len(item_list)::INT AS item_count, {_ROLLED_UP} AS event_status
-    FROM {CURRENT_PAYLOADS} WHERE marketplace IN ('FALA', 'WALM', 'CENC') AND item_list IS NOT NULL"""
+    FROM {CURRENT_PAYLOADS}
+    WHERE marketplace IN ('FALA', 'WALM', 'CENC') AND item_list IS NOT NULL"""
 
 
 def _shipping(path: str) -> str:
@@ -84,7 +85,8 @@ def _events(snapshots: str, per: str = "") -> str:
     note = f"coalesce({value('item', 'status_description')}, {value('item', 'fulfillment.notes')})"
     fala_address = (value("buyer", f"shipping_address.{key}") for key in ("City", "State"))
     return f"""(
-    WITH orders AS MATERIALIZED (SELECT *, {_ROLLED_UP} AS rolled_up FROM ({parsed(f"({snapshots})")}))
+    WITH orders AS MATERIALIZED (
+        SELECT *, {_ROLLED_UP} AS rolled_up FROM ({parsed(f"({snapshots})")}))
     SELECT {per} marketplace_order_id, company_id, {_shipping("status")} AS event_status,
         processed_at AS event_timestamp,
         {_place(_shipping("receiver_address.city"), _shipping("receiver_address.state"))}
@@ -210,7 +212,8 @@ TRACKING_NUMBER_FALLBACK = f"""
 
 CENC_FACILITY_COURIERS = f"""
     SELECT marketplace_order_id, facility_id,
-        coalesce(courier_name, CASE facility_id WHEN 1 THEN 'Dropshipping' WHEN 3 THEN 'Blue Express'
+        coalesce(courier_name, CASE facility_id
+            WHEN 1 THEN 'Dropshipping' WHEN 3 THEN 'Blue Express'
             WHEN 4 THEN 'Intangibles' WHEN 7 THEN 'Paris Fulfillment' END) AS facility_courier,
         {_shipping("carrier")} AS carrier
     FROM (SELECT *, {integer(_first("facility_config_id"))} AS facility_id
@@ -248,7 +251,8 @@ UNMAPPED_STATUS_REPORT = f"""
 STATUS_ALIAS_CATALOG = f"""
     SELECT scope AS marketplace, word AS raw_status,
         arg_min(target, alias_id) FILTER (is_valid) AS status, count(*) AS aliases,
-        coalesce(list(DISTINCT target ORDER BY target) FILTER (NOT is_valid), []) AS invalid_targets,
+        coalesce(list(DISTINCT target ORDER BY target) FILTER (NOT is_valid), [])
+            AS invalid_targets,
         count(DISTINCT target) FILTER (is_valid) > 1 AS conflicting
     FROM (SELECT alias_id, nullif(lower({trimmed("marketplace")}), '') AS scope,
               lower({trimmed("raw_status")}) AS word, status AS target,

@@ -18,6 +18,11 @@ SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON payloads compress well and are costly to parse, so a little shuffle data is much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A stream runs the same few dozen plans for every increment; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -31,10 +31,11 @@ class HistoryTable:
 
     def read_days_of(self, events: DataFrame) -> DataFrame:
         """Return at least those rows whose event lies on the day of one of ``events``."""
-        listed = events.select(utc_date("event_timestamp")).distinct().take(_MAX_LISTED_DAYS + 1)
+        days = events.select(F.unix_date(utc_date("event_timestamp"))).dropna().distinct()
+        listed = [f"date_from_unix_date({day})" for (day,) in days.take(_MAX_LISTED_DAYS + 1)]
         if len(listed) > _MAX_LISTED_DAYS:
             return self.read()
-        touched = F.col("event_date").isin([day for (day,) in listed])
+        touched = f"event_date IN ({', '.join(listed)})" if listed else "false"
         return self._table.read(lambda rows: rows.where(touched)).drop("event_date")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:

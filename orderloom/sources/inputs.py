@@ -54,6 +54,15 @@ class Inputs:
             return self._frames[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Like :meth:`read`, for work that parses every row: a table so small that it would be
+        read by one or two tasks is dealt out to all cores first.
+        """
+        rows = self.read(name)
+        if rows.rdd.getNumPartitions() > 2:
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+
     def stream(self, name: str) -> DataFrame:
         """Return a table as a stream of its files, oldest first."""
         if name in self._frames:

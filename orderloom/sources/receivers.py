@@ -116,7 +116,8 @@ class Sender:
         with ThreadPoolExecutor(self.threads) as pool:
             each = pool.map if self.threads > 1 else map
             for batch in batches:
-                outcomes = list(each(self.send, batch["key"].to_pylist(), batch["body"].to_pylist()))
+                keys, bodies = batch["key"].to_pylist(), batch["body"].to_pylist()
+                outcomes = list(each(self.send, keys, bodies))
                 batch = batch.drop_columns(["key", "body"])
                 for name, kind in zip(Outcome._fields, _OUTCOME_TYPES):
                     values = pa.array([getattr(outcome, name) for outcome in outcomes], kind)

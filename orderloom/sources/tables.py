@@ -21,7 +21,7 @@ from orderloom.operators.joins import among, not_among
 from orderloom.sources.schemas import BOOLEAN, TEXT, record
 
 _LABEL = re.compile(r"[\w.+-]*", re.ASCII)
-_FOLDER = re.compile(r"commit=(\d+)-(add|full)-(.*)-[0-9a-f]{8}$")
+_MARKER = re.compile(r"/(commit=(\d+)-(add|full)-([\w.+-]*)-[0-9a-f]{8})/_SUCCESS$")
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "ignoreNullFields": "false",
@@ -73,14 +73,11 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """Return all finished writes, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit=*/_SUCCESS")
-        files = markers.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        commits = []
-        for marker in files.globStatus(markers) or []:
-            folder = marker.getPath().getParent().toString()
-            number, kind, label = _FOLDER.search(folder).groups()
-            commits.append(Commit(int(number), folder, label, kind == "full"))
-        return sorted(commits)
+        return sorted(
+            Commit(int(number), f"{self.path}/{name}", label, kind == "full")
+            for marker in _glob(self.spark, f"{self.path}/commit=*/_SUCCESS")
+            for name, number, kind, label in _MARKER.findall(marker)
+        )
 
     def live_commits(self) -> list[Commit]:
         """Return the commits that make up the table; a retention job may remove the others."""
@@ -205,3 +202,10 @@ class KeyedTable(Table):
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return super()._visible(stored.where("is_tombstone IS NULL"))
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that match a pattern, on any file system that Spark can use."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [match.getPath().toString() for match in files.globStatus(glob) or []]

@@ -46,7 +46,9 @@ class StatusCountsStream(_RunningTotals):
     An event is late if it was stored more than ``late_after`` after it happened.
     """
 
-    def __init__(self, inputs: Inputs, folder: str, late_after: timedelta = rules.TRACKING_LOOKBACK):
+    def __init__(
+        self, inputs: Inputs, folder: str, late_after: timedelta = rules.TRACKING_LOOKBACK
+    ):
         table = KeyedTable(inputs.spark, f"{folder}/counts", _STATUS_COUNTS, _STATUS_GROUP.names)
         super().__init__(inputs, folder, table)
         self._late_after = late_after
@@ -66,7 +68,9 @@ class StatusCountsStream(_RunningTotals):
         ).union(new_orders.selectExpr(*group, "0", "1", "0"))
 
     def _apply(self, increment: DataFrame, label: str) -> None:
-        self.table.append(self._totals(increment, label, ["events", "orders", "late_events"]), label)
+        self.table.append(
+            self._totals(increment, label, ["events", "orders", "late_events"]), label
+        )
 
 
 class ErrorAlertStream(_RunningTotals):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import order_documents, order_lines
 from orderloom.operators.delivery import deliver_orders
 from orderloom.operators.joins import not_among
+from orderloom.operators.marketplaces import is_from
 from orderloom.operators.versions import SNAPSHOT_PRECEDENCE, WALM_PRECEDENCE
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
@@ -19,11 +20,12 @@ from orderloom.streaming.runner import Stream, commit_increment
 from orderloom.streaming.state import newer_versions
 
 _SOURCE_KEY = ["log", "source_id"]
-# The latest version of an order in either log, and the document that it belongs to.
+# The latest version of an order in either log, and the document that it belongs to. That is null
+# for a marketplace without lines, while a document's order id can be null too.
 _SOURCE = record(
     log=TEXT,
     source_id=TEXT,
-    order_id=TEXT,
+    document=record(order_id=TEXT),
     snapshot=record(**{name: SNAPSHOT[name].dataType for name in SNAPSHOT_PRECEDENCE}),
     walm=record(**{name: WALM_ORDER[name].dataType for name in WALM_PRECEDENCE}),
 )
@@ -72,15 +74,11 @@ class OrderFeedStream(Stream):
         return newer_versions(both, _SOURCE_KEY, ["snapshot", "walm"])
 
     def _apply(self, increment: DataFrame, label: str) -> None:
-        document = F.coalesce("walm.customerOrderId", order_lines.snapshot_feed_order_id())
-        filed = increment.select("*", "snapshot.marketplace", "snapshot.custom_fields").withColumn(
-            "marketplace_order_id", F.col("source_id")
-        )
-        changed = commit_increment(self._sources, filed.withColumn("order_id", document), label)
+        changed = commit_increment(self._sources, _with_document(increment), label)
         replaced = self._sources.read_among(changed, without=label)
-        touched = checkpointed(changed.union(replaced).select("order_id").distinct())
+        touched = checkpointed(changed.union(replaced).select("document").dropna().distinct())
 
-        siblings = self._sources.read_among(touched, ["order_id"], without=label)
+        siblings = self._sources.read_among(touched, ["document"], without=label)
         sources = changed.withColumn("is_new", F.lit(True)).union(
             not_among(siblings, changed, _SOURCE_KEY).withColumn("is_new", F.lit(False))
         )
@@ -88,7 +86,7 @@ class OrderFeedStream(Stream):
         self.unreadable_items.append(order_lines.unreadable_items(items.where("is_new")), label)
 
         rebuilt = checkpointed(order_documents.assemble_orders(order_lines.order_lines(items)))
-        stored = self._orders.read_among(touched, without=label)
+        stored = self._orders.read_among(touched.select("document.*"), without=label)
         news = self._orders.append(
             not_among(rebuilt, stored, _ASSEMBLED.names),
             label,
@@ -110,3 +108,11 @@ class OrderFeedStream(Stream):
         return order_lines.snapshot_items(snapshots, keep=["is_new"]).unionByName(
             order_lines.walm_items(walm, self._walm_tenant, keep=["is_new"])
         )
+
+
+def _with_document(sources: DataFrame) -> DataFrame:
+    order_id = F.coalesce("walm.customerOrderId", order_lines.snapshot_feed_order_id())
+    has_lines = F.isnotnull("walm") | is_from(order_lines.SNAPSHOT_MARKETPLACES)
+    return sources.selectExpr(
+        "*", "source_id AS marketplace_order_id", "snapshot.marketplace", "snapshot.custom_fields"
+    ).withColumn("document", F.when(has_lines, F.struct(order_id.alias("order_id"))))

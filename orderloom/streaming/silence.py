@@ -61,6 +61,7 @@ class SilentShipmentStream(Stream):
 
     def _apply(self, increment: DataFrame, label: str) -> None:
         touched = commit_increment(self._spans, increment, label)
+        in_time = Window.partitionBy("order_id").orderBy("span")
         silences = (
             self._spans.read_among(touched, ["order_id"])
             .select(
@@ -69,7 +70,7 @@ class SilentShipmentStream(Stream):
                 "last.company_id",
                 "last.event_status",
                 shifted("last.event_timestamp", self._patience).alias("deadline"),
-                F.lead("first_at").over(Window.partitionBy("order_id").orderBy("span")).alias("resumed_at"),
+                F.lead("first_at").over(in_time).alias("resumed_at"),
             )
             .where(F.col("event_status").isin(*ROAD_STATUSES))
             .where("resumed_at IS NULL OR resumed_at > deadline")

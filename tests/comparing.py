@@ -83,7 +83,9 @@ def _ordered(rows: list[dict]) -> list[dict]:
         return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 
     def order(row: dict):
-        exact = [(value is not None, repr(value)) for value in row.values() if type(value) is not float]
+        exact = [
+            (value is not None, repr(value)) for value in row.values() if type(value) is not float
+        ]
         return exact, [value for value in row.values() if type(value) is float]
 
     return sorted(({name: in_utc(value) for name, value in row.items()} for row in rows), key=order)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from orderloom.session import build_session
+from tests.hostile_tables import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> Path:
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)
