@@ -58,7 +58,7 @@ def store_events(
     resolved = checkpointed(resolve_events(events, registry))
     stored = history.read_days_of(resolved.where("order_id IS NOT NULL"))
     outcomes = Table(registry.sparkSession, f"{folder}/event_outcomes").append(
-        event_outcomes(resolved, stored), label
+        event_outcomes(resolved, registry, stored), label
     )
     history.upsert(changed_rows(outcomes, stored), label)
     return outcomes

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from orderloom import rules
 from orderloom.jobs.runs import run_label
 from orderloom.operators import order_documents, order_lines
-from orderloom.operators.delivery import deliver_orders, summarize_order_sends
+from orderloom.operators.delivery import deliver_orders, order_send_counts, summarize_sends
 from orderloom.operators.marketplaces import choose_marketplaces
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
@@ -76,6 +76,6 @@ def run_order_feed(
         order_documents.to_payloads(order_documents.documents(orders)), label
     )
     outcomes = record("outcomes", deliver_orders(outbox, sender))
-    sends = outcomes.withColumnRenamed("market_place", "marketplace")
-    summary = record("summary", summarize_order_sends(sends, [], ["order_id"]))
+    sends = order_send_counts(outcomes.withColumnRenamed("market_place", "marketplace"))
+    summary = record("summary", summarize_sends(sends, [], ["order_id"]))
     return OrderRun(unreadable, rejected, outbox, outcomes, summary)

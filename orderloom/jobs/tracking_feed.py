@@ -16,7 +16,7 @@ from orderloom.jobs.ingest import store_events
 from orderloom.jobs.runs import run_label
 from orderloom.operators.batching import batch_events
 from orderloom.operators.canonical_events import canonical_events, check_events, rejected_events
-from orderloom.operators.delivery import deliver_batches, summarize_batch_sends
+from orderloom.operators.delivery import batch_send_counts, deliver_batches, summarize_sends
 from orderloom.operators.marketplaces import choose_marketplaces
 from orderloom.operators.tracking_events import current_events
 from orderloom.session import checkpointed
@@ -78,7 +78,7 @@ def run_tracking_feed(
     batches = batch_events(events, batch_size, marketplace_order=chosen).drop("order_ids")
     outbox = event_outbox(inputs.spark, folder).append(batches, label)
     outcomes = record("outcomes", deliver_batches(outbox, sender))
-    summary = summarize_batch_sends(outcomes, [], ["batch_no"]).select(
+    summary = summarize_sends(batch_send_counts(outcomes), [], ["batch_no"]).select(
         (F.col("total_events") + rejected.count()).alias("fetched"),
         F.col("total_events").alias("valid"),
         *("batches", "successful", "skipped", "failed", "errors"),

@@ -6,7 +6,7 @@ that table. It is at-least-once, since a task that loses its executor sends its
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.json_values import json_object, object_keys, read_json, strings_at
 from orderloom.functions.responses import is_accepted, outcome_message
 from orderloom.functions.text import read_integer
-from orderloom.operators.columns import compute_once
+from orderloom.operators.columns import compute_once, named
 from orderloom.operators.order_documents import payload_json
 from orderloom.rules import MAX_LISTED_ERRORS
 from orderloom.session import ship_library
@@ -46,37 +46,33 @@ def deliver_batches(batches: DataFrame, sender: Sender) -> DataFrame:
     )
 
 
-def summarize_order_sends(sends: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Count the order sends of each group and list its first errors, by ``order``.
+def order_send_counts(sends: DataFrame) -> DataFrame:
+    """Add what each order send contributes to a summary: its ``counts`` and its ``errors``.
 
-    ``sends`` need ``order_id``, ``marketplace``, ``ok`` and ``message``. Without keys, there is
-    exactly one row.
+    ``sends`` need ``order_id``, ``marketplace``, ``ok`` and ``message``.
     """
-    error = F.expr(
-        """array(concat('Order ', coalesce(order_id, 'unknown'),
-                        ' (', coalesce(marketplace, 'unknown'), '): ', message))"""
+    order = "coalesce(order_id, 'unknown'), ' (', coalesce(marketplace, 'unknown'), ')'"
+    return sends.selectExpr(
+        "*",
+        "struct(1 AS total_orders, int(ok) AS successful, int(NOT ok) AS failed) AS counts",
+        f"IF(ok, NULL, array(concat('Order ', {order}, ': ', message))) AS errors",
     )
-    counts = {
-        "total_orders": F.lit(1),
-        "successful": F.expr("int(ok)"),
-        "failed": F.expr("int(NOT ok)"),
-    }
-    return _summarize(sends, keys, order, counts, F.when(~F.col("ok"), error))
 
 
-def summarize_batch_sends(sends: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Fold the batch replies of each group into event counts, and list its first errors.
+def batch_send_counts(sends: DataFrame) -> DataFrame:
+    """Add what each batch send contributes to a summary: its ``counts`` and its ``errors``.
 
     A failed send fails all its events. An accepted one counts as its reply says, or wholly as a
     success if the reply says nothing. ``sends`` need ``batch_no``, ``event_count``, ``ok``,
-    ``message`` and ``response_text``. Without keys, there is exactly one row.
+    ``message`` and ``response_text``.
     """
-    ok, has_reply, events = F.col("ok"), F.col("has_reply"), F.col("event_count")
-    replied = compute_once(
-        sends, has_reply=ok & (F.array_size(object_keys("response_text")) > 0)
-    ).withColumn("reply", F.when(has_reply, read_json("response_text", _REPLY)))
+    ok, events = F.col("ok"), F.col("event_count")
+    says_something = ok & (F.array_size(object_keys("response_text")) > 0)
+    replied = compute_once(sends, reply=F.when(says_something, read_json("response_text", _REPLY)))
+    has_reply = F.isnotnull("reply")
 
     def told(key: str) -> Column:
+        # A receiver may reply with any number; decimals keep that from overflowing a sum.
         return F.coalesce(read_integer(F.col(f"reply.{key}")), F.lit(0)).cast("decimal(20)")
 
     counts = {
@@ -86,13 +82,39 @@ def summarize_batch_sends(sends: DataFrame, keys: Sequence[str], order: Sequence
         "skipped": told("skipped"),
         "failed": F.when(ok, told("errors")).otherwise(events),
     }
-    failure = F.expr(
-        "array(concat('Batch ', coalesce(string(batch_no), 'unknown'), ': ', message))"
+    failure = F.expr("concat('Batch ', coalesce(string(batch_no), 'unknown'), ': ', message)")
+    reported = strings_at("response_text", "details.error_messages")
+    errors = F.when(~ok, F.array(failure)).when(has_reply, reported)
+    return replied.withColumns({"counts": F.struct(*named(counts)), "errors": errors})
+
+
+def summarize_sends(counted: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sum the ``counts`` of each group's sends, and list its first ``errors`` by ``order``.
+
+    Without keys, there is exactly one row. The first sends with errors are picked by a limit that
+    Spark applies on the map side too, so a run in which everything failed is never gathered.
+    """
+    failures = (
+        compute_once(counted, messages=F.slice("errors", 1, MAX_LISTED_ERRORS))
+        .where("array_size(messages) > 0")
+        .select(*keys, F.struct(*order, "messages").alias("failure"))
     )
-    errors = F.when(~ok, failure).when(
-        has_reply, strings_at("response_text", "details.error_messages")
+    if keys:
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("failure"))
+        first = failures.withColumn("nth", nth).where(F.col("nth") <= MAX_LISTED_ERRORS).drop("nth")
+    else:
+        first = failures.orderBy("failure").limit(MAX_LISTED_ERRORS)
+    sums = [
+        F.expr(f"try_cast(coalesce(sum({name}), 0) AS bigint) AS {name}")
+        for name in counted.schema["counts"].dataType.names
+    ]
+    listed = F.flatten(F.sort_array(F.collect_list("failure")).messages)
+    return (
+        counted.select(*keys, "counts.*")
+        .unionByName(first, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*sums, F.slice(listed, 1, MAX_LISTED_ERRORS).alias("errors"))
     )
-    return _summarize(replied, keys, order, counts, errors)
 
 
 def _deliver(requests: DataFrame, key: str, sender: Sender, feed: str) -> DataFrame:
@@ -106,37 +128,3 @@ def _deliver(requests: DataFrame, key: str, sender: Sender, feed: str) -> DataFr
         .withColumn("feed", F.lit(feed))
         .withColumns({"ok": is_accepted(), "message": outcome_message(sender.timeout_seconds)})
     )
-
-
-def _summarize(
-    sends: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    counts: Mapping[str, Column],
-    errors: Column,
-) -> DataFrame:
-    """Sum ``counts`` per group, and join the first few of its sends' ``errors`` arrays.
-
-    The first sends with errors are picked by a rank limit, which Spark applies on the map side
-    too, so a run in which everything failed is never gathered in one place.
-    """
-    # A receiver may reply with any number; decimals keep that from overflowing the sums.
-    amounts = sends.select(*keys, *(c.cast("decimal(28)").alias(n) for n, c in counts.items()))
-    failures = compute_once(sends, messages=F.slice(errors, 1, MAX_LISTED_ERRORS)).where(
-        "array_size(messages) > 0"
-    )
-    failures = failures.select(*keys, F.struct(*order, "messages").alias("failure"))
-    if keys:
-        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("failure"))
-        first = failures.withColumn("nth", nth).where(F.col("nth") <= MAX_LISTED_ERRORS).drop("nth")
-    else:
-        first = failures.orderBy("failure").limit(MAX_LISTED_ERRORS)
-    listed = F.flatten(F.sort_array(F.collect_list("failure")).messages)
-    return (
-        amounts.unionByName(first, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            *(F.expr(f"try_cast(coalesce(sum({name}), 0) AS bigint) AS {name}") for name in counts),
-            F.slice(listed, 1, MAX_LISTED_ERRORS).alias("errors"),
-        )
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom import rules
 from orderloom.functions.responses import is_accepted, is_retryable, outcome_message
 from orderloom.functions.times import micros, span_number, utc_date
-from orderloom.operators.delivery import summarize_batch_sends, summarize_order_sends
+from orderloom.operators.delivery import batch_send_counts, order_send_counts, summarize_sends
 from orderloom.operators.joins import lookup
 from orderloom.operators.sequences import in_sequence
 from orderloom.operators.versions import distinct_versions
@@ -35,12 +35,12 @@ def send_outcomes(attempts: DataFrame) -> DataFrame:
 
 def order_run_summaries(sends: DataFrame) -> DataFrame:
     """Summarize each run of the order feed from :func:`send_outcomes`."""
-    return summarize_order_sends(sends.where("feed = 'orders'"), ["run_id"], _SEND_ORDER)
+    return summarize_sends(_counted_orders(sends), ["run_id"], _SEND_ORDER)
 
 
 def tracking_run_summaries(sends: DataFrame) -> DataFrame:
     """Summarize each run of the tracking feed from :func:`send_outcomes`."""
-    return summarize_batch_sends(sends.where("feed = 'tracking'"), ["run_id"], _SEND_ORDER)
+    return summarize_sends(_counted_batches(sends), ["run_id"], _SEND_ORDER)
 
 
 def redelivery_queue(sends: DataFrame) -> DataFrame:
@@ -73,19 +73,20 @@ def run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     A unit is an order in the order feed and an event in the tracking feed.
     """
     sends = send_outcomes(attempts)
-    orders = order_run_summaries(sends).selectExpr("run_id", "total_orders AS units", "failed")
-    events = tracking_run_summaries(sends).selectExpr("run_id", "total_events AS units", "failed")
+    orders = _counted_orders(sends).select("run_id", "counts.total_orders", "counts.failed")
+    events = _counted_batches(sends).select("run_id", "counts.total_events", "counts.failed")
     endings = attempts.selectExpr(
         "run_id",
         "unix_micros(sent_at) + CAST(coalesce(duration_ms, 0) AS decimal(20)) * 1000 AS end_micros",
     )
     per_run = (
         orders.union(events)
+        .toDF("run_id", "units", "failed")
         .unionByName(endings, allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
-            F.try_sum("units").alias("units"),
-            F.try_sum("failed").alias("failed"),
+            F.sum("units").alias("units"),
+            F.sum("failed").alias("failed"),
             F.max("end_micros").alias("end_micros"),
         )
     )
@@ -98,8 +99,8 @@ def run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
             F.count("*").alias("runs"),
             F.count("query_error").alias("failed_runs"),
             F.count_if(elapsed >= micros(rules.RUN_DURATION_TARGET)).alias("slow_runs"),
-            F.expr("try_sum(coalesce(units, 0)) AS units"),
-            F.expr("try_sum(coalesce(failed, 0)) AS failed_units"),
+            F.expr("coalesce(sum(units), 0) AS units"),
+            F.expr("try_cast(coalesce(sum(failed), 0) AS bigint) AS failed_units"),
             F.avg("query_ms").alias("mean_query_ms"),
         )
         .select(
@@ -156,3 +157,11 @@ def versions_missed_by_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
             F.expr("count_if(polled_at IS NULL) AS uncovered"),
         )
     )
+
+
+def _counted_orders(sends: DataFrame) -> DataFrame:
+    return order_send_counts(sends.where("feed = 'orders'"))
+
+
+def _counted_batches(sends: DataFrame) -> DataFrame:
+    return batch_send_counts(sends.where("feed = 'tracking'"))

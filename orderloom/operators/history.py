@@ -12,42 +12,39 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import uuid_of
 from orderloom.operators.columns import first_that_applies, last_present
 from orderloom.operators.joins import lookup
-from orderloom.operators.registry import registered_orders
+from orderloom.operators.registry import known_orders, registered_orders, resolve_events
+from orderloom.session import checkpointed
 from orderloom.sources.schemas import EVENT_DETAILS, HISTORY_ROW
 
 NATURAL_KEY = ["order_id", "event_status", "event_timestamp"]
 ARRIVAL = ["received_at", "request_id", "position"]
 
 
-def event_outcomes(resolved: DataFrame, history: DataFrame) -> DataFrame:
+def event_outcomes(resolved: DataFrame, registry: DataFrame, history: DataFrame) -> DataFrame:
     """Add to each resolved event its ``outcome``, and the ``event_id`` of the row that it writes.
 
     The first event of a natural key that ``history`` lacks is ``created``, and every other is
     ``updated``. An event for another tenant's order is an ``error``, one for an unknown order is
-    ``skipped``. ``resolved`` is read twice.
+    ``skipped``. ``resolved`` is read more than once.
     """
     arrival = F.struct(*ARRIVAL)
+    found = resolved.where("order_id IS NOT NULL")
     stored = history.groupBy(NATURAL_KEY).agg(F.min("id").alias("stored_id"))
     keys = (
-        resolved.where("order_id IS NOT NULL")
-        .groupBy(NATURAL_KEY)
+        found.groupBy(NATURAL_KEY)
         .agg(F.min(arrival).alias("first_arrival"))
         .join(stored, NATURAL_KEY, "left")
         .withColumn("event_id", F.coalesce("stored_id", _new_id()))
     )
-    outcome = first_that_applies(
-        {
-            "skipped": ~F.col("is_registered"),
-            "error": F.isnull("order_id"),
-            "created": F.isnull("stored_id") & (arrival == F.col("first_arrival")),
-            "updated": F.lit(True),
-        }
-    )
-    return (
-        lookup(resolved, keys, NATURAL_KEY)
-        .select(*resolved.columns, outcome.alias("outcome"), "event_id")
-        .drop("is_registered")
+    is_new = F.isnull("stored_id") & (arrival == F.col("first_arrival"))
+    applied = lookup(found, keys, NATURAL_KEY, "inner").select(
+        *resolved.columns,
+        F.when(is_new, "created").otherwise("updated").alias("outcome"),
+        "event_id",
     )
+    foreign = known_orders(registry).withColumn("outcome", F.lit("error"))
+    refused = lookup(resolved.where("order_id IS NULL"), foreign, ["marketplace_order_id"])
+    return applied.unionByName(refused.fillna({"outcome": "skipped"}), allowMissingColumns=True)
 
 
 def changed_rows(outcomes: DataFrame, history: DataFrame) -> DataFrame:
@@ -80,9 +77,10 @@ def changed_rows(outcomes: DataFrame, history: DataFrame) -> DataFrame:
     return added.select(HISTORY_ROW.names).union(updated.select(HISTORY_ROW.names))
 
 
-def upsert_events(history: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Return the whole ``history`` after applying the resolved events to it."""
-    changes = changed_rows(event_outcomes(resolved, history), history)
+def upsert_events(history: DataFrame, events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Return the whole ``history`` after applying ``events``, without storing it."""
+    resolved = checkpointed(resolve_events(events, registry))
+    changes = checkpointed(changed_rows(event_outcomes(resolved, registry, history), history))
     return history.join(changes, "id", "left_anti").select(HISTORY_ROW.names).union(changes)
 
 

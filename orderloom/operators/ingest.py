@@ -13,7 +13,7 @@ from orderloom.functions.text import is_blank, is_uuid
 from orderloom.functions.times import read_time
 from orderloom.operators.columns import compute_once, first_that_applies
 from orderloom.operators.joins import lookup
-from orderloom.operators.registry import registered_orders
+from orderloom.operators.registry import known_orders, registered_orders
 from orderloom.sources.schemas import EVENT_DETAILS, EVENT_ESSENTIALS, EVENT_PAYLOAD
 
 
@@ -106,10 +106,9 @@ def replies(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
 def unmatched_orders(events: DataFrame, registry: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Report the orders that events name but no tenant has, and whether the log knows them."""
     key = ["marketplace_order_id"]
-    known = registry.selectExpr("order_id AS marketplace_order_id").distinct()
     logged = snapshots.select(key).distinct().withColumn("in_snapshot_log", F.lit(True))
     unmatched = (
-        lookup(events, known, key, "left_anti")
+        lookup(events, known_orders(registry), key, "left_anti")
         .groupBy("marketplace", "marketplace_order_id", "company_id")
         .agg(
             F.count("*").alias("events"),

@@ -24,17 +24,13 @@ def registered_orders(registry: DataFrame) -> DataFrame:
 
 
 def resolve_events(events: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add each event's registry ``order_id``, null if its tenant has no such order.
+    """Add each event's registry ``order_id``, null if its tenant has no such order."""
+    return lookup(events, registered_orders(registry), ["marketplace_order_id", "company_id"])
 
-    ``is_registered`` tells whether the registry knows the order at all, under whichever tenant.
-    """
-    known = (
-        registry.selectExpr("order_id AS marketplace_order_id")
-        .distinct()
-        .withColumn("is_registered", F.lit(True))
-    )
-    resolved = lookup(events, registered_orders(registry), ["marketplace_order_id", "company_id"])
-    return lookup(resolved, known, ["marketplace_order_id"]).fillna({"is_registered": False})
+
+def known_orders(registry: DataFrame) -> DataFrame:
+    """Return each ``marketplace_order_id`` that the registry has, under whichever tenant."""
+    return registry.selectExpr("order_id AS marketplace_order_id").distinct()
 
 
 def linked_orders(

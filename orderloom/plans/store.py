@@ -139,8 +139,9 @@ def _accepted_events(inputs: Inputs) -> DataFrame:
 
 def _outcomes(inputs: Inputs, checked: DataFrame) -> DataFrame:
     events = ingest.accepted_events(checked).drop(*EVENT_DETAILS.names)
-    resolved = checkpointed(resolve_events(events, inputs.read("order_registry")))
-    return history.event_outcomes(resolved, inputs.read("shipment_tracking"))
+    registry = inputs.read("order_registry")
+    resolved = checkpointed(resolve_events(events, registry))
+    return history.event_outcomes(resolved, registry, inputs.read("shipment_tracking"))
 
 
 def _history_copy(inputs: Inputs) -> HistoryTable:

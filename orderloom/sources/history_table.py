@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_date
 from orderloom.sources.schemas import DATE, HISTORY_ROW, record
 from orderloom.sources.tables import KeyedTable
 
-# Beyond this many days, a filter on them saves too little to be worth listing them.
-_MAX_LISTED_DAYS = 1_000
-
 
 class HistoryTable:
     """Rows of ``schemas.HISTORY_ROW``, keyed by id and split by the UTC date of the event.
@@ -31,12 +27,7 @@ class HistoryTable:
 
     def read_days_of(self, events: DataFrame) -> DataFrame:
         """Return at least those rows whose event lies on the day of one of ``events``."""
-        days = events.select(F.unix_date(utc_date("event_timestamp"))).dropna().distinct()
-        listed = [f"date_from_unix_date({day})" for (day,) in days.take(_MAX_LISTED_DAYS + 1)]
-        if len(listed) > _MAX_LISTED_DAYS:
-            return self.read()
-        touched = f"event_date IN ({', '.join(listed)})" if listed else "false"
-        return self._table.read(lambda rows: rows.where(touched)).drop("event_date")
+        return self._table.read_partitions_of(self._dated(events)).drop("event_date")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add or replace rows by id, unless ``label`` is committed already."""

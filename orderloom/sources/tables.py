@@ -22,6 +22,8 @@ from orderloom.sources.schemas import BOOLEAN, TEXT, record
 
 _LABEL = re.compile(r"[\w.+-]*", re.ASCII)
 _MARKER = re.compile(r"/(commit=(\d+)-(add|full)-([\w.+-]*)-[0-9a-f]{8})/_SUCCESS$")
+# Beyond this many partitions, a filter saves too little to be worth listing them; all are read.
+_MAX_LISTED = 1_000
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "ignoreNullFields": "false",
@@ -194,6 +196,25 @@ class KeyedTable(Table):
         ever_agreed = among(self._scan(self.live_commits()), wanted, columns)
         return among(self.read_among(ever_agreed, without=without), wanted, columns)
 
+    def read_partitions_of(
+        self, rows: DataFrame, *, same_keys: bool = False, without: str | None = None
+    ) -> DataFrame:
+        """Return the current rows of the partitions in which ``rows`` lie, and skip the others.
+
+        With ``same_keys``, return only those with a key of ``rows``. A key's current rows have to
+        be in the partition that ``rows`` name for it.
+        """
+        [column] = self._partition_by
+        values = rows.select(F.col(column).cast("string")).distinct().take(_MAX_LISTED + 1)
+        kind = self.schema[column].dataType
+        listed = F.col(column).isin([F.lit(value).cast(kind) for (value,) in values[:_MAX_LISTED]])
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            stored = stored.where(listed) if len(values) <= _MAX_LISTED else stored
+            return among(stored, rows, self.keys) if same_keys else stored
+
+        return self.read(narrow, without)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
 

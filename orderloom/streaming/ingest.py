@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from orderloom.jobs.ingest import run_ingest
@@ -12,7 +14,7 @@ from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import EVENT_DETAILS, LONG, TEXT, TIME, record
 from orderloom.sources.tables import Table
 from orderloom.streaming.runner import Stream, TableStream
-from orderloom.streaming.state import first_copies
+from orderloom.streaming.state import first_copies, forgetting
 
 _EVENT_KEY = record(
     marketplace_order_id=TEXT, company_id=TEXT, event_status=TEXT, event_timestamp=TIME
@@ -42,12 +44,17 @@ class IngestStream(Stream):
 
 
 class DedupeStream(TableStream):
-    """Appends the first copy of each event to a table, however late its repeats come."""
+    """Appends the first copy of each event to a table, however late its repeats come.
+
+    ``max_lateness`` bounds the state by ignoring events that much older than the newest one.
+    """
 
-    def __init__(self, inputs: Inputs, folder: str):
+    def __init__(self, inputs: Inputs, folder: str, max_lateness: timedelta | None = None):
         super().__init__(inputs, folder, Table(inputs.spark, f"{folder}/events", _FIRST_COPY))
+        self._max_lateness = max_lateness
 
     def _changes(self) -> DataFrame:
         events = accepted_events(check_requests(self._inputs.stream("ingest_requests")))
+        events = forgetting(events, "event_timestamp", self._max_lateness)
         carried = [*ARRIVAL, "marketplace", *EVENT_DETAILS.names]
         return first_copies(events, _EVENT_KEY.names, carried).select(_FIRST_COPY.names)

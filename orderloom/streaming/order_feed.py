@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import span_number
 from orderloom.operators import order_documents, order_lines
 from orderloom.operators.delivery import deliver_orders
 from orderloom.operators.joins import not_among
@@ -28,6 +31,7 @@ _SOURCE = record(
     document=record(order_id=TEXT),
     snapshot=record(**{name: SNAPSHOT[name].dataType for name in SNAPSHOT_PRECEDENCE}),
     walm=record(**{name: WALM_ORDER[name].dataType for name in WALM_PRECEDENCE}),
+    week=LONG,
 )
 _ASSEMBLED = record(ORDER_DOCUMENT, marketplace=TEXT, company_id=TEXT, reason=TEXT, line_count=LONG)
 
@@ -50,7 +54,9 @@ class OrderFeedStream(Stream):
         self.outcomes = Table(spark, f"{folder}/outcomes")
         self.rejected_orders = Table(spark, f"{folder}/rejected_orders")
         self.unreadable_items = Table(spark, f"{folder}/unreadable_items")
-        self._sources = KeyedTable(spark, f"{folder}/sources", _SOURCE, _SOURCE_KEY)
+        self._sources = KeyedTable(
+            spark, f"{folder}/sources", _SOURCE, _SOURCE_KEY, partition_by=["week"]
+        )
         self._orders = KeyedTable(spark, f"{folder}/orders", _ASSEMBLED, ["order_id"])
         self._walm_tenant = walm_tenant
         self._sender = sender
@@ -74,13 +80,12 @@ class OrderFeedStream(Stream):
         return newer_versions(both, _SOURCE_KEY, ["snapshot", "walm"])
 
     def _apply(self, increment: DataFrame, label: str) -> None:
-        changed = commit_increment(self._sources, _with_document(increment), label)
+        changed = commit_increment(self._sources, _filed(increment), label)
         replaced = self._sources.read_among(changed, without=label)
         touched = checkpointed(changed.union(replaced).select("document").dropna().distinct())
 
-        siblings = self._sources.read_among(touched, ["document"], without=label)
         sources = changed.withColumn("is_new", F.lit(True)).union(
-            not_among(siblings, changed, _SOURCE_KEY).withColumn("is_new", F.lit(False))
+            self._unchanged_sources(touched, changed, label).withColumn("is_new", F.lit(False))
         )
         items = checkpointed(self._items(sources))
         self.unreadable_items.append(order_lines.unreadable_items(items.where("is_new")), label)
@@ -98,6 +103,14 @@ class OrderFeedStream(Stream):
         if self._sender:
             self.outcomes.append(deliver_orders(outgoing, self._sender), label)
 
+    def _unchanged_sources(self, touched: DataFrame, changed: DataFrame, label: str) -> DataFrame:
+        """Find the other sources of the touched documents by their ids, and only then read the
+        payloads, from the few weeks that hold any.
+        """
+        members = self._sources.read_among(touched, ["document"], without=label)
+        found = checkpointed(not_among(members, changed, _SOURCE_KEY).select(*_SOURCE_KEY, "week"))
+        return self._sources.read_partitions_of(found, same_keys=True, without=label)
+
     def _items(self, sources: DataFrame) -> DataFrame:
         snapshots = sources.where("log = 'snapshots'").selectExpr(
             "is_new", "source_id AS marketplace_order_id", "snapshot.*"
@@ -110,9 +123,11 @@ class OrderFeedStream(Stream):
         )
 
 
-def _with_document(sources: DataFrame) -> DataFrame:
+def _filed(sources: DataFrame) -> DataFrame:
     order_id = F.coalesce("walm.customerOrderId", order_lines.snapshot_feed_order_id())
     has_lines = F.isnotnull("walm") | is_from(order_lines.SNAPSHOT_MARKETPLACES)
+    document = F.when(has_lines, F.struct(order_id.alias("order_id")))
+    week = span_number(F.coalesce("snapshot.processed_at", "walm.created_at"), timedelta(weeks=1))
     return sources.selectExpr(
         "*", "source_id AS marketplace_order_id", "snapshot.marketplace", "snapshot.custom_fields"
-    ).withColumn("document", F.when(has_lines, F.struct(order_id.alias("order_id"))))
+    ).withColumns({"document": document, "week": F.coalesce(week, F.lit(0))})

@@ -14,6 +14,7 @@ from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import LONG, SNAPSHOT, TEXT, TIME, record
 from orderloom.sources.tables import KeyedTable
 from orderloom.streaming.runner import TableStream
+from orderloom.streaming.state import forgetting
 
 _CURRENT_ORDER = record(SNAPSHOT, snapshots=LONG, first_processed_at=TIME)
 _POLL_WINDOW = record(
@@ -51,7 +52,8 @@ class CurrentOrdersStream(TableStream):
 class PollWindowStream(TableStream):
     """Keeps each order's latest snapshot in every window that a polling job would look at.
 
-    Windows are ``length`` long and end on every multiple of ``step``.
+    Windows are ``length`` long and end on every multiple of ``step``. They stay open for late
+    rows forever, or for ``max_lateness``, which bounds the state.
     """
 
     def __init__(
@@ -60,17 +62,20 @@ class PollWindowStream(TableStream):
         folder: str,
         length: timedelta = rules.TRACKING_LOOKBACK,
         step: timedelta = rules.TRACKING_INTERVAL,
+        max_lateness: timedelta | None = None,
     ):
         keys = ["window_end", "marketplace_order_id"]
         table = KeyedTable(inputs.spark, f"{folder}/windows", _POLL_WINDOW, keys)
         super().__init__(inputs, folder, table)
         self._window_ends = window_ends("processed_at", length, step)
+        self._max_lateness = max_lateness
 
     def _changes(self) -> DataFrame:
         precedence = SNAPSHOT_PRECEDENCE[: SNAPSHOT_PRECEDENCE.index("enrichment_status") + 1]
+        snapshots = self._inputs.stream("orders_enriched")
+        windowed = snapshots.withColumn("window_end", F.explode(self._window_ends))
         return (
-            self._inputs.stream("orders_enriched")
-            .withColumn("window_end", F.explode(self._window_ends))
+            forgetting(windowed, "window_end", self._max_lateness)
             .groupBy("window_end", "marketplace_order_id")
             .agg(F.count("*").alias("snapshots"), F.max(F.struct(*precedence)).alias("latest"))
             .select("*", "latest.*")

@@ -1,13 +1,14 @@
 """Per-key stream state, kept by Spark's own streaming aggregation.
 
 Unlike ``dropDuplicates`` or a stateful function, an aggregation combines rows on the map side, so
-a looping order or a flood of copies doesn't pile up in one task. There is no watermark: rows count
-however late they come, at the price of one row of state per key.
+a looping order or a flood of copies doesn't pile up in one task. By default there is no watermark:
+rows count however late they come, at the price of one row of state per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,16 @@ def first_copies(stream: DataFrame, keys: Sequence[str], order: Sequence[str] =
     )
 
 
+def forgetting(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
+    """Let Spark drop the state of keys whose ``time`` is ``max_lateness`` behind the newest.
+
+    Rows that come later than that are then ignored. With None, nothing is ever forgotten.
+    """
+    if max_lateness is None:
+        return stream
+    return stream.withWatermark(time, f"{max_lateness.total_seconds():.0f} seconds")
+
+
 def _increment_time() -> Column:
     """Spark fixes the current time per increment, and logs it so that a replay sees the same."""
     return F.unix_micros(F.current_timestamp())

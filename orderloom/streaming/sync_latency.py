@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_blank
-from orderloom.functions.times import seconds_between, shifted
+from orderloom.functions.times import seconds_between, shifted, span_number
 from orderloom.operators.joins import lookup
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.schemas import BOOLEAN, DOUBLE, TEXT, TIME, record
+from orderloom.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, record
 from orderloom.sources.tables import KeyedTable
 from orderloom.streaming.runner import Stream
 
 _VERSION = record(marketplace_order_id=TEXT, processed_at=TIME)
-_MATCH = record(_VERSION, stored_at=TIME, latency_seconds=DOUBLE, is_logged=BOOLEAN)
+_MATCH = record(_VERSION, stored_at=TIME, latency_seconds=DOUBLE, is_logged=BOOLEAN, week=LONG)
 
 
 class SyncLatencyStream(Stream):
@@ -30,12 +30,14 @@ class SyncLatencyStream(Stream):
 
     def __init__(self, inputs: Inputs, folder: str, horizon: timedelta = timedelta(hours=24)):
         super().__init__(inputs, folder)
-        self._matches = KeyedTable(inputs.spark, f"{folder}/versions", _MATCH, _VERSION.names)
+        self._matches = KeyedTable(
+            inputs.spark, f"{folder}/versions", _MATCH, _VERSION.names, partition_by=["week"]
+        )
         self._horizon = horizon
 
     def read(self) -> DataFrame:
         """Return every version; ``stored_at`` and ``latency_seconds`` are null without a match."""
-        return self._matches.read().where("is_logged").drop("is_logged")
+        return self._matches.read().where("is_logged").drop("is_logged", "week")
 
     def _changes(self) -> DataFrame:
         versions = (
@@ -68,12 +70,14 @@ class SyncLatencyStream(Stream):
             .union(lookup(stored, registry, ["id"], "inner").select(columns))
         )
         news = checkpointed(_per_version(facts))
-        matches = _per_version(news.union(self._matches.read_among(news).select(columns)))
+        earlier = self._matches.read_partitions_of(news, same_keys=True)
+        matches = _per_version(news.union(earlier.select(news.columns)))
         latency = seconds_between("processed_at", "stored_at")
         self._matches.append(matches.withColumn("latency_seconds", latency), label)
 
 
 def _per_version(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(_VERSION.names).agg(
+    week = span_number("processed_at", timedelta(weeks=1)).alias("week")
+    return facts.groupBy(*_VERSION.names, week).agg(
         F.min("stored_at").alias("stored_at"), F.bool_or("is_logged").alias("is_logged")
     )

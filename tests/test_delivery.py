@@ -9,7 +9,7 @@ from unittest import mock
 
 import pytest
 
-from orderloom.operators.delivery import deliver_batches, summarize_batch_sends
+from orderloom.operators.delivery import batch_send_counts, deliver_batches, summarize_sends
 from orderloom.sources.receivers import HttpReceiver, Sender
 from orderloom.sources.schemas import EVENT_BATCH
 from orderloom.sources.tables import Table
@@ -84,7 +84,7 @@ def test_replies_are_folded_into_event_counts(spark):
     batches = spark.createDataFrame([(int(number), 10, "{}") for number in answers], EVENT_BATCH)
     outcomes = deliver_batches(batches, Sender(lambda request: answers[request.key])).checkpoint()
     assert by_key(outcomes, "batch_no", "created") == {1: 5, 2: None, 3: None, 4: None}
-    assert records(summarize_batch_sends(outcomes, [], ["batch_no"])) == [
+    assert records(summarize_sends(batch_send_counts(outcomes), [], ["batch_no"])) == [
         {
             "batches": 4,
             "total_events": 40,
@@ -109,7 +109,7 @@ def test_reading_the_outcome_table_sends_nothing_again(spark, tmp_path):
     )
     sender = Sender(receiver, TOKEN, tasks=2, threads=3)
     outcomes = Table(spark, tmp_path / "outcomes").append(deliver_batches(batches, sender))
-    [summary] = records(summarize_batch_sends(outcomes, [], ["batch_no"]))
+    [summary] = records(summarize_sends(batch_send_counts(outcomes), [], ["batch_no"]))
     first_ten = [
         f"Batch {number}: Connection error: rejected Bearer ***" for number in range(1, 11)
     ]

@@ -113,10 +113,10 @@ def test_an_upsert_reads_only_the_days_that_it_touches(spark, history):
 def test_the_upsert_equals_applying_events_one_at_a_time(spark, hostile_dir):
     inputs = Inputs(spark, str(hostile_dir))
     events = accepted_events(check_requests(inputs.read("ingest_requests")))
-    resolved = resolve_events(events, inputs.read("order_registry")).checkpoint()
+    registry = inputs.read("order_registry")
     rows = records(inputs.read("shipment_tracking"))
     key = ("order_id", "event_status", "event_timestamp")
-    arrivals = records(resolved.dropna(subset="order_id"))
+    arrivals = records(resolve_events(events, registry).dropna(subset="order_id"))
     for new in sorted(arrivals, key=lambda e: (e["received_at"], e["request_id"], e["position"])):
         same = [row for row in rows if all(row[name] == new[name] for name in key)]
         if not same:
@@ -126,7 +126,7 @@ def test_the_upsert_equals_applying_events_one_at_a_time(spark, hostile_dir):
             row.update(
                 {n: new[n] for n in (*EVENT_DETAILS.names, "received_at") if new[n] is not None}
             )
-    merged = upsert_events(inputs.read("shipment_tracking"), resolved).checkpoint()
+    merged = upsert_events(inputs.read("shipment_tracking"), events, registry)
     assert records(merged.drop("id")) == records(frame(spark, "shipment_tracking", rows).drop("id"))
     assert merged.select("id").distinct().count() == len(rows)
 

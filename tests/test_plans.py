@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from orderloom.plans import orders, shipments, tracking
+from orderloom.plans import delivery, orders, shipments, tracking
 from tests.comparing import settings
 
 
@@ -63,3 +63,10 @@ def test_each_payload_is_parsed_once_and_in_the_jvm(plan, query):
 def test_unused_payloads_are_not_read(plan):
     [schema] = re.findall(r"ReadSchema: (.*)", plan(tracking.item_status_rollup))
     assert "items" in schema and "shipping_info" not in schema
+
+
+@pytest.mark.parametrize(
+    "query", [delivery.order_delivery_summary, delivery.batch_delivery_summary]
+)
+def test_the_first_errors_are_picked_before_the_shuffle(plan, query):
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan(query))

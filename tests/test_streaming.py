@@ -14,6 +14,7 @@ from orderloom.plans import delivery_sql, orders_sql, shipments_sql, store_sql,
 from orderloom.plans.defaults import AS_OF, WALM_TENANT
 from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import SCHEMAS, Inputs
+from orderloom.sources.receivers import Sender
 from orderloom.sources.tables import Table
 from orderloom.streaming.counts import ErrorAlertStream, StatusCountsStream
 from orderloom.streaming.ingest import DedupeStream, IngestStream
@@ -23,7 +24,7 @@ from orderloom.streaming.snapshots import CurrentOrdersStream, PollWindowStream
 from orderloom.streaming.sync_latency import SyncLatencyStream
 from orderloom.streaming.tracking_feed import TrackingFeedStream
 from tests.comparing import assert_matches_sql, by_key, column, records, settings
-from tests.rows import ago, snapshot, stored, write_table, write_tables
+from tests.rows import ago, event, request, snapshot, stored, write_table, write_tables
 
 STREAMED = (
     "orders_enriched",
@@ -118,7 +119,7 @@ def test_events_end_as_in_batch(in_thirds, hostile_dir, tmp_path, run_with_a_sto
     )
     assert_matches_sql(stream.read(), tracking_sql.CANONICAL_TRACKING_EVENTS, hostile_dir)
     sent = records(unbatch_events(stream.outbox.read()).drop("batch_no"))
-    assert all(event in sent for event in records(stream.read()))
+    assert all(current in sent for current in records(stream.read()))
     assert max(column(stream.outbox.read(), "event_count")) == 7
     assert len(stream.outbox.commits()) == 3
 
@@ -196,3 +197,26 @@ def test_time_alone_raises_an_alert_and_a_late_event_withdraws_it(live):
     assert by_key(stream.read(AS_OF), "order_id", "resumed_at") == {"r1": ago(hours=1)}
     feed(stored(3, "r1", "in_transit", ago(hours=10)))
     assert records(stream.read(AS_OF)) == []
+
+
+@pytest.mark.parametrize(("max_lateness", "kept"), [(None, 3), (timedelta(hours=2), 2)])
+def test_an_old_event_is_dropped_only_if_lateness_is_bounded(live, max_lateness, kept):
+    stream, feed = live(DedupeStream, "ingest_requests", max_lateness=max_lateness)
+    feed(request(1, event()))
+    earlier = [event(event_timestamp=time) for time in ("2026-04-06 13:00:00", "2026-01-01")]
+    feed(request(2, event(notes="repeat"), *earlier))
+    assert column(stream.read(), "notes") == [None] * kept
+
+
+def test_a_window_closes_after_the_allowed_lateness(live):
+    stream, feed = live(PollWindowStream, "orders_enriched", max_lateness=timedelta(hours=1))
+    feed(snapshot("1", processed_at=ago(10)))
+    feed(snapshot("1", processed_at=ago(11)), snapshot("2", processed_at=ago(hours=5)))
+    assert by_key(stream.read(), "marketplace_order_id", "snapshots") == {"1": 2}
+
+
+def test_a_stream_with_a_sender_delivers_its_outbox(live):
+    sender = Sender(lambda request: (201, "queued"))
+    stream, feed = live(TrackingFeedStream, "orders_enriched", sender=sender)
+    feed(snapshot("1"))
+    assert column(stream.outcomes.read(), "message") == ["Failed: 201 - queued"]
