@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import json
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
@@ -52,6 +53,8 @@ _MONITORS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command in ``argv``, in a new session unless one is given."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     args.run(spark or build_session(f"orderloom {args.command}"), args)
 
 
@@ -167,7 +170,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the result of a named query, such as shipments.on_time_rate, as a table."""
     module, _, function = args.name.rpartition(".")
     query = getattr(importlib.import_module(f"orderloom.plans.{module}"), function)
-    Table(spark, args.output).replace(query(spark, args.data)).show()
+    options = {"as_of": args.as_of} if args.as_of else {}
+    Table(spark, args.output).replace(query(spark, args.data, **options)).show()
 
 
 _OPTIONS = {
@@ -181,7 +185,7 @@ _OPTIONS = {
     "--snapshot-log": {"help": "read snapshots from this loaded log instead of --data"},
     "--walm-log": {"help": "read walm orders from this loaded log instead of --data"},
     "--walm-tenant": {"required": True, "help": "tenant that owns the walm account"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "time of the run (default: now)"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "ISO time of the run; jobs default to now"},
     "--lookback-minutes": {"type": int},
     "--marketplaces": {"nargs": "+"},
     "--run-id": {"help": "a run with an id that was used before resumes that run"},
@@ -215,7 +219,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "import-history": (_import_history, "--data --history"),
     "compact-history": (_compact_history, "--history"),
     "export-history": (_export_history, "--history --output"),
-    "query": (_query, "name --data --output"),
+    "query": (_query, "name --data --output --as-of"),
 }
 
 

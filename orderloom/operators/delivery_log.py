@@ -67,6 +67,14 @@ def redelivery_queue(sends: DataFrame) -> DataFrame:
     )
 
 
+def documents_to_redeliver(queue: DataFrame, documents: DataFrame) -> DataFrame:
+    """Return the current document of each order in the :func:`redelivery_queue`, if it has one."""
+    waiting = queue.selectExpr("order_id", "marketplace AS market_place", "failing_since")
+    return documents.join(waiting, ["order_id", "market_place"]).select(
+        *documents.columns, "failing_since"
+    )
+
+
 def run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Set each feed's daily volume, error rate and run time against the targets.
 

@@ -170,6 +170,24 @@ def reconcile_history(events: DataFrame, registry: DataFrame, history: DataFrame
     )
 
 
+def repair_events(events: DataFrame, registry: DataFrame, history: DataFrame) -> DataFrame:
+    """Keep the current events that would bring a registered order's history up to date.
+
+    These are the events of orders without history, and those that are later than the order's last
+    stored event and differ from it in status.
+    """
+    last = history.groupBy("order_id").agg(
+        F.max(F.struct("event_timestamp", "id", "event_status")).alias("last")
+    )
+    is_news = "event_timestamp > last.event_timestamp AND event_status != last.event_status"
+    return (
+        events.join(registered_orders(registry), ["marketplace_order_id", "company_id"])
+        .join(last, "order_id", "left")
+        .where(f"last IS NULL OR ({is_news})")
+        .select(events.columns)
+    )
+
+
 def _new_id() -> Column:
     key = F.array("order_id", "event_status", F.unix_micros("event_timestamp").cast("string"))
     return uuid_of(F.to_json(key))

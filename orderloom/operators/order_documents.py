@@ -47,7 +47,7 @@ def assemble_orders(
     )
     orders = (
         _sku_groups(lines, per, marketplace_order)
-        .groupBy(*per, "order_id")
+        .groupBy("order_id", *per)
         .agg(
             F.min("first_line").alias("first_line"),
             F.bool_or(F.col("lacks_quantity") | quantity.isNull()).alias("lacks_quantity"),
@@ -142,7 +142,7 @@ def _sku_groups(
 ) -> DataFrame:
     return (
         lines.withColumn("line", _sortable_line(tuple(marketplace_order)))
-        .groupBy(*per, "order_id", _text("seller_sku").alias("seller_sku"))
+        .groupBy("order_id", *per, _text("seller_sku").alias("seller_sku"))
         .agg(
             F.min("line").alias("first_line"),
             F.max("line").alias("last_line"),
@@ -162,7 +162,7 @@ def _sortable_line(marketplace_order: tuple[str, ...]) -> Column:
         F.isnull("order_created_at").alias("is_undated"),
         (-F.unix_micros("order_created_at")).alias("age"),
         "order_item_id",
-        *(name for name in ORDER_LINE.names if name != "order_item_id"),
+        *(name for name in ORDER_LINE.names if name not in ("order_id", "order_item_id")),
     )
 
 

@@ -14,12 +14,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+# Overrides the rows per slice, which are otherwise a quarter of an average task's.
 SLICE_ROWS_SETTING = "spark.orderloom.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+# One task sorts this many rows in less time than it takes to look for cuts.
+_SMALL_TABLE_ROWS = 50_000
+_MIN_SLICE_ROWS = 5_000
 # Slices grow beyond their usual size rather than exceed this number. That bounds the cuts and the
 # seam table, the only data that is collected or broadcast, whatever the size of the input.
 MAX_SLICES = 32_768
@@ -94,8 +97,8 @@ class _Slices:
         if taken := _ADDED_COLUMNS.intersection(rows.columns):
             raise ValueError(f"Rename these columns, which ordering adds: {sorted(taken)}")
         keys, order = list(keys), list(order)
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         total = rows.count()
+        slice_rows = _slice_rows(rows.sparkSession, total)
         if total <= slice_rows:
             return cls(keys, order)
 
@@ -181,3 +184,12 @@ class _Slices:
             F.lead("first_row").over(ordered).alias("following"),
         )
         return ends.select(seam.alias("seam"))
+
+
+def _slice_rows(spark: SparkSession, total: int) -> int:
+    if configured := spark.conf.get(SLICE_ROWS_SETTING, None):
+        return int(configured)
+    if total <= _SMALL_TABLE_ROWS:
+        return total
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_MIN_SLICE_ROWS, total // (4 * tasks))

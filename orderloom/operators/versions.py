@@ -56,7 +56,7 @@ def latest_snapshots(
     with their id. ``columns`` are those needed besides the id, and ``per`` adds columns to the
     key, such as marketplace and tenant where equal ids shouldn't hide each other.
     """
-    keys = [*per, "marketplace_order_id"]
+    keys = ["marketplace_order_id", *per]
     # Snapshots that tie up to the last needed column give the same result; the rest isn't read.
     last_needed = max(SNAPSHOT_PRECEDENCE.index(name) for name in ("marketplace", *columns))
     precedence = [name for name in SNAPSHOT_PRECEDENCE[: last_needed + 1] if name not in keys]
@@ -92,7 +92,7 @@ def latest_walm_orders(
 
     ``ordered_since`` keeps the orders whose latest version has an order date at or after it.
     """
-    keys = [*per, "purchaseOrderId"]
+    keys = ["purchaseOrderId", *per]
     if ordered_since is None:
         latest = latest_rows(raw, keys, WALM_PRECEDENCE)
     else:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import delivery_log
+from orderloom.plans.orders import order_documents
 from orderloom.plans.results import caught_up, stored
 from orderloom.sources.inputs import Inputs
 from orderloom.streaming.counts import ErrorAlertStream
@@ -35,6 +36,15 @@ def order_redelivery_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(delivery_log.redelivery_queue(_sends(spark, data_dir)), "redelivery-queue")
 
 
+def order_redelivery_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current documents of the orders whose last send failed, ready to be sent again.
+
+    A later run wouldn't pick them up, because they have left its lookback.
+    """
+    queue = delivery_log.redelivery_queue(_sends(spark, data_dir))
+    return delivery_log.documents_to_redeliver(queue, order_documents(spark, data_dir))
+
+
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's daily volume, error rate and slow runs, against the service targets."""
     inputs = Inputs(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from orderloom.plans.orders_sql import ORDER_DOCUMENTS
 from orderloom.plans.sql_fragments import (
     blank,
     document,
@@ -77,6 +78,11 @@ ORDER_REDELIVERY_QUEUE = f"""
               PARTITION BY marketplace, order_id ORDER BY started_at DESC, send_id DESC))
     GROUP BY marketplace, order_id"""
 
+ORDER_REDELIVERY_DOCUMENTS = f"""
+    SELECT documents.*, failing_since
+    FROM ({ORDER_DOCUMENTS}) AS documents JOIN ({ORDER_REDELIVERY_QUEUE}) AS waiting
+        ON waiting.order_id = documents.order_id AND marketplace = market_place"""
+
 RUN_METRICS = f"""
     SELECT * EXCLUDE (mean_query_ms), units / runs AS units_per_run,
         failed_units / nullif(units, 0) AS error_rate,

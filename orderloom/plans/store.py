@@ -11,6 +11,7 @@ from orderloom.jobs.ingest import run_ingest
 from orderloom.jobs.tenant_export import TenantExport
 from orderloom.jobs.tracking_feed import sync_to_history
 from orderloom.operators import history, ingest
+from orderloom.operators.canonical_events import with_iso_time
 from orderloom.operators.registry import id_bridge, resolve_events
 from orderloom.plans.defaults import AS_OF
 from orderloom.plans.results import caught_up, stored
@@ -133,6 +134,17 @@ def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def history_repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical events to send again so that no registered order's history stays behind."""
+    inputs = Inputs(spark, data_dir)
+    missing = history.repair_events(
+        current_canonical_events(spark, data_dir),
+        inputs.read("order_registry"),
+        inputs.read("shipment_tracking"),
+    )
+    return with_iso_time(missing)
+
+
 def _accepted_events(inputs: Inputs) -> DataFrame:
     return ingest.accepted_events(ingest.check_requests(inputs.read("ingest_requests")))
 

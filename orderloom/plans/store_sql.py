@@ -195,3 +195,12 @@ HISTORY_RECONCILIATION = f"""
     FROM {_resolved(f"({CANONICAL_TRACKING_EVENTS})")} AS sent
     LEFT JOIN (SELECT order_id, last(event_status ORDER BY event_timestamp, id) AS stored_status
                FROM shipment_tracking GROUP BY order_id) USING (order_id)"""
+
+HISTORY_REPAIR_EVENTS = f"""
+    SELECT sent.*
+    FROM ({CANONICAL_TRACKING_EVENTS}) AS sent
+    JOIN ({HISTORY_RECONCILIATION}) AS compared USING (marketplace_order_id)
+    WHERE verdict IN ('no_history', 'different_status') AND NOT EXISTS (
+        SELECT 1 FROM shipment_tracking AS stored
+        WHERE stored.order_id = compared.order_id
+            AND stored.event_timestamp >= sent.event_timestamp::TIMESTAMPTZ)"""

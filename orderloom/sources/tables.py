@@ -8,6 +8,7 @@ that label is skipped, which makes reruns and replays idempotent. A table has on
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from orderloom.operators.joins import among, not_among
 from orderloom.sources.schemas import BOOLEAN, TEXT, record
 
+_log = logging.getLogger(__name__)
+
 _LABEL = re.compile(r"[\w.+-]*", re.ASCII)
 _MARKER = re.compile(r"/(commit=(\d+)-(add|full)-([\w.+-]*)-[0-9a-f]{8})/_SUCCESS$")
 # Beyond this many partitions, a filter saves too little to be worth listing them; all are read.
@@ -98,12 +101,14 @@ class Table:
         commits = self.commits()
         for commit in commits:
             if label and commit.label == label:
+                _log.info("Keeping %s, which is committed already", commit.path)
                 return commit
         number = commits[-1].number + 1 if commits else 1
         kind = "full" if full else "add"
         folder = f"{self.path}/commit={number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(self._file_format).options(**_WRITE_OPTIONS)
         writer.partitionBy(self._partition_by).save(folder)
+        _log.info("Committed %s", folder)
         return Commit(number, folder, label, full)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

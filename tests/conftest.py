@@ -15,7 +15,8 @@ from tests.hostile_tables import write_hostile_tables
 def spark(tmp_path_factory):
     session = build_session(
         "orderloom-tests",
-        "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",

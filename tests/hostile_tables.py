@@ -305,7 +305,7 @@ class _Maker:
                 "feed": feed,
                 "sent_at": self.time(),
                 "duration_ms": self.pick([None, 0, 4_999, 5_000, 2**63 - 1]),
-                "marketplace": self.pick(["meli", None]),
+                "marketplace": self.pick(["meli", "cenc", "walm", None]),
                 "order_id": self.text(*self.orders[:12]),
                 "batch_no": self.maybe(number % 5),
                 "event_count": self.pick([None, 1, 100, 2**31 - 1]),

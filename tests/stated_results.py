@@ -71,10 +71,12 @@ STATED_RESULTS = {
     store.history_compaction: store_sql.COMPACTED_HISTORY,
     store.history_isolation_audit: store_sql.HISTORY_ISOLATION_AUDIT,
     store.history_reconciliation: store_sql.HISTORY_RECONCILIATION,
+    store.history_repair_events: store_sql.HISTORY_REPAIR_EVENTS,
     delivery.delivery_outcomes: delivery_sql.DELIVERY_OUTCOMES,
     delivery.order_delivery_summary: delivery_sql.ORDER_DELIVERY_SUMMARY,
     delivery.batch_delivery_summary: delivery_sql.BATCH_DELIVERY_SUMMARY,
     delivery.order_redelivery_queue: delivery_sql.ORDER_REDELIVERY_QUEUE,
+    delivery.order_redelivery_documents: delivery_sql.ORDER_REDELIVERY_DOCUMENTS,
     delivery.run_metrics: delivery_sql.RUN_METRICS,
     delivery.snapshots_missed_by_runs: delivery_sql.SNAPSHOTS_MISSED_BY_RUNS,
     delivery.delivery_error_alerts_stream: delivery_sql.DELIVERY_ERROR_RATES,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import os
 import uuid
 from unittest import mock
 
@@ -13,7 +14,7 @@ from orderloom.operators.delivery import batch_send_counts, deliver_batches, sum
 from orderloom.sources.receivers import HttpReceiver, Sender
 from orderloom.sources.schemas import EVENT_BATCH
 from orderloom.sources.tables import Table
-from tests.comparing import by_key, records
+from tests.comparing import by_key, column, records
 
 # Made up for the tests.
 TOKEN = "not-a-real-token"
@@ -116,3 +117,20 @@ def test_reading_the_outcome_table_sends_nothing_again(spark, tmp_path):
     assert (summary["failed"], summary["errors"]) == (30, first_ten)
     assert TOKEN not in str(records(outcomes))
     assert len(list(inbox.iterdir())) == 30
+
+
+def test_a_worker_that_dies_sends_again_but_records_once(spark, tmp_path):
+    died = tmp_path / "died"
+
+    def receiver(request):
+        if request.key == "3" and not died.exists():
+            died.touch()
+            os._exit(1)
+        return 200, ""
+
+    batches = spark.createDataFrame([(number, 1, "{}") for number in range(1, 6)], EVENT_BATCH)
+    outcomes = Table(spark, tmp_path / "outcomes").append(
+        deliver_batches(batches, Sender(receiver))
+    )
+    assert died.exists()
+    assert column(outcomes.where("ok"), "batch_no") == [1, 2, 3, 4, 5]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -62,6 +63,32 @@ def test_a_document_that_is_malformed_anywhere_has_no_values(check):
     check(lambda _: json_values.object_keys("x"), nothing)
 
 
+def test_randomly_damaged_json_reads_as_in_the_standard_library(check):
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def expected(document: str) -> list | None:
+        try:
+            items = json.loads(document, parse_constant=refuse, parse_int=str)
+        except ValueError:
+            return None
+        values = (item.get("a") if isinstance(item, dict) else None for item in items)
+        return [value if isinstance(value, str) else None for value in values]
+
+    # Deliberately corrupted copies of one made-up document.
+    intact = json.dumps([{"a": "x{y", "b": {"a": [1, "\n"]}}, {"c": None, "a": "[ñ]"}, {"a": 12}])
+    plain = intact.replace('"[', '"')
+    chance, damaged = random.Random(1), set()
+    while len(damaged) < 3_000:
+        characters = list(chance.choice([intact, plain]))
+        for _ in range(chance.choice([1, 1, 2])):
+            at = chance.randrange(len(characters))
+            characters[at : at + chance.choice([0, 1])] = chance.choice([*'{}[]",:\\ \t\0x/', ""])
+        damaged.add("".join(characters))
+    cases = {document: expected(document) for document in damaged}
+    check(lambda _: json_values.read_json("x", json_values.json_array("a")).a, cases)
+
+
 def test_odd_elements_keep_their_place_in_an_array(check):
     check(
         lambda _: json_values.read_json("x", json_values.json_array("a.b")).a.b,

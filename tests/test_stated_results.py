@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.operators.sequences import SLICE_ROWS_SETTING
-from tests.comparing import assert_same_rows, records, settings, sql_records
+from tests.comparing import assert_same_rows, records, sql_records
 from tests.stated_results import STATED_RESULTS
 
-each_query = pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-
 
-def _assert_as_stated(spark, query, data_dir) -> None:
-    expected = sql_records(STATED_RESULTS[query], data_dir)
-    assert expected, "an empty result would prove nothing"
-    assert_same_rows(records(query(spark, str(data_dir))), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, data_root, hostile_dir):
+    """Start all selected comparisons at once; one small query can't keep the cores busy."""
+    # The hostile tables get the plans of large data: sliced groups and no broadcast lookups.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set(SLICE_ROWS_SETTING, "16")
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {"realistic": (spark, data_root / "sf0.01"), "hostile": (as_if_large, hostile_dir)}
 
+    def both_results(query, tables: str):
+        session, data_dir = setups[tables]
+        return records(query(session, str(data_dir))), sql_records(STATED_RESULTS[query], data_dir)
 
-@each_query
-def test_on_realistic_tables(spark, data_root, query):
-    _assert_as_stated(spark, query, data_root / "sf0.01")
+    selected = [
+        test.callspec.params for test in request.session.items if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(both_results, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_hostile_tables_with_the_plans_of_large_data(spark, hostile_dir, query):
-    with settings(spark, {SLICE_ROWS_SETTING: 16, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        _assert_as_stated(spark, query, hostile_dir)
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["realistic", "hostile"])
+def test_the_result_is_as_stated(results, query, tables):
+    actual, expected = results[query, tables].result()
+    assert expected, "an empty result would prove nothing"
+    assert_same_rows(actual, expected)
