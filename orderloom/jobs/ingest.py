@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from orderloom.jobs.runs import RunTables
 from orderloom.operators import ingest
 from orderloom.operators.history import changed_rows, event_outcomes
 from orderloom.operators.registry import resolve_events
 from orderloom.session import checkpointed
 from orderloom.sources.history_table import HistoryTable
-from orderloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -36,29 +36,24 @@ def run_ingest(
     The history changes in a single commit, so a stopped run leaves it as it was. Applying the same
     requests again doesn't change it; with the same ``run_id``, the replies stay the same too.
     """
-    label = run_id or uuid.uuid4().hex
-
-    def record(name: str, rows: DataFrame) -> DataFrame:
-        return Table(registry.sparkSession, f"{folder}/{name}").append(rows, label)
-
     checked = checkpointed(ingest.check_requests(requests))
-    rejected = record("rejected_requests", ingest.rejected_requests(checked))
-    outcomes = store_events(ingest.accepted_events(checked), registry, history, folder, label)
-    return IngestRun(rejected, outcomes, record("replies", ingest.replies(checked, outcomes)))
+    with RunTables(registry.sparkSession, folder, run_id or uuid.uuid4().hex) as tables:
+        rejected = tables.write_meanwhile("rejected_requests", ingest.rejected_requests(checked))
+        outcomes = store_events(ingest.accepted_events(checked), registry, history, tables)
+        replies = tables.write("replies", ingest.replies(checked, outcomes))
+    return IngestRun(rejected.result(), outcomes, replies)
 
 
 def store_events(
-    events: DataFrame, registry: DataFrame, history: HistoryTable, folder: str, label: str
+    events: DataFrame, registry: DataFrame, history: HistoryTable, tables: RunTables
 ) -> DataFrame:
     """Upsert ``events`` and return each one's outcome, skips and tenant mismatches included.
 
-    The outcomes are committed first. A rerun under the same ``label`` therefore still knows which
-    events were new, even if the history has them by then.
+    The outcomes are committed first. A resumed run therefore still knows which events were new,
+    even if the history has them by then.
     """
     resolved = checkpointed(resolve_events(events, registry))
     stored = history.read_days_of(resolved.where("order_id IS NOT NULL"))
-    outcomes = Table(registry.sparkSession, f"{folder}/event_outcomes").append(
-        event_outcomes(resolved, registry, stored), label
-    )
-    history.upsert(changed_rows(outcomes, stored), label)
+    outcomes = tables.write("event_outcomes", event_outcomes(resolved, registry, stored))
+    history.upsert(changed_rows(outcomes, stored), tables.label)
     return outcomes

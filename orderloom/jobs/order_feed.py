@@ -9,15 +9,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from orderloom import rules
-from orderloom.jobs.runs import run_label
-from orderloom.operators import order_documents, order_lines
+from orderloom.jobs.runs import RunTables, run_label
+from orderloom.operators import order_documents as nesting
+from orderloom.operators import order_lines
 from orderloom.operators.delivery import deliver_orders, order_send_counts, summarize_sends
 from orderloom.operators.marketplaces import choose_marketplaces
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.outboxes import order_outbox
 from orderloom.sources.receivers import Sender
-from orderloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,6 @@ def run_order_feed(
     """
     chosen = choose_marketplaces(marketplaces, [*rules.ORDER_MARKETPLACES, *(adapters or {})])
     label = run_id or run_label(as_of, lookback, chosen)
-
-    def record(name: str, rows: DataFrame) -> DataFrame:
-        return Table(inputs.spark, f"{folder}/{name}").append(rows, label)
-
     items = checkpointed(
         order_lines.current_items(
             inputs.read("orders_enriched"),
@@ -67,15 +63,16 @@ def run_order_feed(
             adapters=adapters,
         )
     )
-    unreadable = record("unreadable_items", order_lines.unreadable_items(items, strict=strict))
-    orders = checkpointed(
-        order_documents.assemble_orders(order_lines.order_lines(items), marketplace_order=chosen)
-    )
-    rejected = record("rejected_orders", order_documents.rejected_orders(orders))
-    outbox = order_outbox(inputs.spark, folder).append(
-        order_documents.to_payloads(order_documents.documents(orders)), label
-    )
-    outcomes = record("outcomes", deliver_orders(outbox, sender))
-    sends = order_send_counts(outcomes.withColumnRenamed("market_place", "marketplace"))
-    summary = record("summary", summarize_sends(sends, [], ["order_id"]))
-    return OrderRun(unreadable, rejected, outbox, outcomes, summary)
+    with RunTables(inputs.spark, folder, label) as tables:
+        unreadable = tables.write_meanwhile(
+            "unreadable_items", order_lines.unreadable_items(items, strict=strict)
+        )
+        lines = order_lines.order_lines(items)
+        orders = checkpointed(nesting.assemble_orders(lines, marketplace_order=chosen))
+        rejected = tables.write_meanwhile("rejected_orders", nesting.rejected_orders(orders))
+        payloads = nesting.to_payloads(nesting.documents(orders))
+        outbox = order_outbox(inputs.spark, folder).append(payloads, label)
+        outcomes = tables.write("outcomes", deliver_orders(outbox, sender))
+        sends = order_send_counts(outcomes.withColumnRenamed("market_place", "marketplace"))
+        summary = tables.write("summary", summarize_sends(sends, [], ["order_id"]))
+    return OrderRun(unreadable.result(), rejected.result(), outbox, outcomes, summary)

@@ -1,11 +1,16 @@
-"""What identifies a scheduled run."""
+"""What identifies a run, and how it writes its tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
 from orderloom.functions.times import in_utc
+from orderloom.sources.tables import Table
 
 
 def run_label(
@@ -14,3 +19,31 @@ def run_label(
     """Name a run by its parameters, so that running it again resumes it instead of repeating it."""
     parts = (f"{in_utc(as_of):%Y%m%dT%H%M%S.%f}Z", f"{lookback.total_seconds():.0f}s")
     return "_".join([*parts, "+".join(marketplaces), *map(str, more)])
+
+
+class RunTables:
+    """Writes one run's results to the tables in a folder, under the run's label.
+
+    Use it in a ``with`` block, which ends only when the background writes have.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, label: str):
+        self.label = label
+        self._spark = spark
+        self._folder = folder
+        self._background = ThreadPoolExecutor()
+
+    def __enter__(self) -> RunTables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._background.shutdown()
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table unless this run has done so before, and return them read back."""
+        return Table(self._spark, f"{self._folder}/{name}").append(rows, self.label)
+
+    def write_meanwhile(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+        """Start a :meth:`write` on which the run's next steps don't depend."""
+        write = inheritable_thread_target(self._spark)(self.write)
+        return self._background.submit(write, name, rows)

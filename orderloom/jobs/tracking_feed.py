@@ -13,7 +13,7 @@ from orderloom import rules
 from orderloom.functions.statuses import BUILT_IN_STATUSES, StatusMapping
 from orderloom.functions.times import instant
 from orderloom.jobs.ingest import store_events
-from orderloom.jobs.runs import run_label
+from orderloom.jobs.runs import RunTables, run_label
 from orderloom.operators.batching import batch_events
 from orderloom.operators.canonical_events import canonical_events, check_events, rejected_events
 from orderloom.operators.delivery import batch_send_counts, deliver_batches, summarize_sends
@@ -24,7 +24,6 @@ from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.outboxes import event_outbox
 from orderloom.sources.receivers import Sender
-from orderloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -68,22 +67,19 @@ def run_tracking_feed(
     statuses.check()
     chosen = choose_marketplaces(marketplaces, rules.TRACKING_MARKETPLACES)
     label = run_id or run_label(as_of, lookback, chosen, batch_size)
-
-    def record(name: str, rows: DataFrame) -> DataFrame:
-        return Table(inputs.spark, f"{folder}/{name}").append(rows, label)
-
     checked = _recent_events(inputs, as_of - lookback, chosen, ladders)
-    rejected = record("rejected_events", rejected_events(checked))
-    events = canonical_events(checked, statuses)
-    batches = batch_events(events, batch_size, marketplace_order=chosen).drop("order_ids")
-    outbox = event_outbox(inputs.spark, folder).append(batches, label)
-    outcomes = record("outcomes", deliver_batches(outbox, sender))
-    summary = summarize_sends(batch_send_counts(outcomes), [], ["batch_no"]).select(
-        (F.col("total_events") + rejected.count()).alias("fetched"),
-        F.col("total_events").alias("valid"),
-        *("batches", "successful", "skipped", "failed", "errors"),
-    )
-    return TrackingRun(rejected, outbox, outcomes, record("summary", summary))
+    with RunTables(inputs.spark, folder, label) as tables:
+        rejected = tables.write_meanwhile("rejected_events", rejected_events(checked))
+        events = canonical_events(checked, statuses)
+        batches = batch_events(events, batch_size, marketplace_order=chosen).drop("order_ids")
+        outbox = event_outbox(inputs.spark, folder).append(batches, label)
+        outcomes = tables.write("outcomes", deliver_batches(outbox, sender))
+        summary = summarize_sends(batch_send_counts(outcomes), [], ["batch_no"]).select(
+            (F.col("total_events") + rejected.result().count()).alias("fetched"),
+            F.col("total_events").alias("valid"),
+            *("batches", "successful", "skipped", "failed", "errors"),
+        )
+        return TrackingRun(rejected.result(), outbox, outcomes, tables.write("summary", summary))
 
 
 def sync_to_history(
@@ -105,30 +101,24 @@ def sync_to_history(
     statuses.check()
     chosen = choose_marketplaces(marketplaces, rules.TRACKING_MARKETPLACES)
     label = run_id or run_label(as_of, lookback, chosen)
-
     checked = _recent_events(inputs, as_of - lookback, chosen, ladders)
-    quarantine = Table(inputs.spark, f"{folder}/rejected_events")
-    rejected = quarantine.append(rejected_events(checked), label)
     # A run has one event per order, so there is no order of arrival to keep.
     events = canonical_events(checked, statuses).withColumns(
         {"received_at": instant(as_of), "request_id": F.lit(0).cast("bigint"), "position": F.lit(0)}
     )
-    outcomes = store_events(events, inputs.read("order_registry"), history, folder, label)
-    summary = (
-        outcomes.select("outcome")
-        .union(rejected.select(F.lit(None)))
-        .selectExpr(
+    with RunTables(inputs.spark, folder, label) as tables:
+        rejected = tables.write_meanwhile("rejected_events", rejected_events(checked))
+        outcomes = store_events(events, inputs.read("order_registry"), history, tables)
+        fetched = outcomes.select("outcome").union(rejected.result().select(F.lit(None)))
+        summary = fetched.selectExpr(
             "count(*) AS fetched",
             "count(outcome) AS valid",
-            *(
-                f"count_if(outcome = '{name}') AS {name}"
-                for name in ("created", "updated", "skipped")
-            ),
+            "count_if(outcome = 'created') AS created",
+            "count_if(outcome = 'updated') AS updated",
+            "count_if(outcome = 'skipped') AS skipped",
             "count_if(outcome = 'error') AS errors",
         )
-    )
-    summaries = Table(inputs.spark, f"{folder}/sync_summary")
-    return SyncRun(rejected, outcomes, summaries.append(summary, label))
+        return SyncRun(rejected.result(), outcomes, tables.write("sync_summary", summary))
 
 
 def _recent_events(

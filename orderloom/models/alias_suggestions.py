@@ -37,7 +37,7 @@ def suggest_aliases(
 ) -> DataFrame:
     """Return the likeliest status of each word that neither ``aliases`` nor ``mapping`` know.
 
-    ``confidence`` is its share of the evidence for all nine statuses. So that an operator can judge
+    ``confidence`` is its share of the evidence for all nine statuses. So that an operator can check
     it, ``closest_word`` and ``spelling_similarity`` give the known word behind it, if any, and
     ``context_status`` is what the order histories alone would say.
     """

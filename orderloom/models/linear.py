@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orderloom.rules import LOCAL_ZONE
 
 _FEATURE_SLOTS = 2**15
+# Each pass reads all examples, and the loss has levelled off by then.
+_PASSES = 25
 
 
 def fit_and_save(
@@ -30,7 +32,7 @@ def fit_and_save(
     aren't standardized, so ``shrinkage`` pulls rare values, such as small tenants, to zero first.
     """
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    learner.setParams(regParam=shrinkage, standardization=False, maxIter=50, tol=1e-4)
+    learner.setParams(regParam=shrinkage, standardization=False, maxIter=_PASSES)
     Pipeline(stages=[hasher, learner]).fit(examples).save(path)
 
 
