@@ -117,7 +117,8 @@ def _backfill_orders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill_tracking(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the events that past tracking runs would have sent."""
-    backfill_tracking(_inputs(spark, args), args.output, days=args.days and Days(*args.days))
+    inputs, days = _inputs(spark, args), args.days and Days(*args.days)
+    backfill_tracking(inputs, args.output, days=days, statuses=_statuses(inputs, args))
 
 
 def _order_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -210,7 +211,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
         _backfill_orders,
         "--data --output --snapshot-log --walm-log --walm-tenant --days",
     ),
-    "backfill-tracking": (_backfill_tracking, "--data --output --snapshot-log --days"),
+    "backfill-tracking": (
+        _backfill_tracking,
+        "--data --output --snapshot-log --days --with-aliases",
+    ),
     "order-stream": (_order_stream, f"{_STREAM} {_SEND} --walm-tenant"),
     "tracking-stream": (_tracking_stream, f"{_STREAM} {_SEND} --batch-size --with-aliases"),
     "ingest-stream": (_ingest_stream, f"{_STREAM} --history"),

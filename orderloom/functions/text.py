@@ -32,7 +32,7 @@ def folded(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Tell whether text is null or only white space; the answer is never null."""
-    return F.coalesce(trimmed(text) == "", F.lit(True))
+    return ~F.rlike(text, F.lit(r"\P{IsWhite_Space}")).eqNullSafe(True)
 
 
 def trimmed_or_null(text: Column | str) -> Column:

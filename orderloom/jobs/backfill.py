@@ -7,7 +7,7 @@ joins the keys of the usual steps.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import reduce
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import rules
+from orderloom.functions.statuses import BUILT_IN_STATUSES, StatusMapping
 from orderloom.functions.times import shifted, utc_date, window_ends
 from orderloom.operators import order_documents, order_lines, versions
 from orderloom.operators.canonical_events import canonical_events, check_events, with_iso_time
@@ -107,18 +108,22 @@ def backfill_tracking(
     days: Days | None = None,
     lookback: timedelta = rules.TRACKING_LOOKBACK,
     interval: timedelta = rules.TRACKING_INTERVAL,
+    statuses: StatusMapping = BUILT_IN_STATUSES,
+    ladders: Mapping[str, rules.Ladder] | None = None,
 ) -> ReplayTable:
     """Write the events that each tracking run of ``days``, by default of all, would have sent.
 
     ``is_repeat`` marks an event that the run before has sent as well.
     """
+    statuses.check()
     snapshots = _Schedule(lookback, interval, days).seen(
         inputs.read("orders_enriched"), "processed_at", versions.processed_between
     )
-    checked = check_events(current_events(snapshots, per=_RUN), inputs.read("tenants"))
+    raw = current_events(snapshots, ladders=ladders, per=_RUN)
+    checked = check_events(raw, inputs.read("tenants"))
     # A snapshot from before the previous run, and still the latest, was that run's latest too.
     is_repeat = F.col("event_timestamp") < shifted("run_at", -interval)
-    events = canonical_events(checked, keep=_RUN).withColumn("is_repeat", is_repeat)
+    events = canonical_events(checked, statuses, keep=_RUN).withColumn("is_repeat", is_repeat)
     schema = schemas.record(schemas.CANONICAL_EVENT, is_repeat=schemas.BOOLEAN)
     table = ReplayTable(inputs.spark, path, schema)
     table.replace_days(with_iso_time(events), days)

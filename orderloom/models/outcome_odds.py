@@ -63,7 +63,7 @@ def _solve_in_tasks(pairs: DataFrame, moves: int) -> DataFrame:
             observed=observed[rows].astype(np.int64),
         )
 
-    ship_library(pairs.sparkSession)
+    ship_library()
     return pairs.groupBy("company_id").applyInPandas(solve, _ODDS)
 
 

@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     Nodes are connected if they have an equal, non-null ``link``. A node that is connected to no
     other is left out. ``links`` is read twice.
     """
-    ship_library(links.sparkSession)
+    ship_library()
     edges = _edges(links)
     levels = []
     while True:

@@ -118,7 +118,7 @@ def summarize_sends(counted: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def _deliver(requests: DataFrame, key: str, sender: Sender, feed: str) -> DataFrame:
-    ship_library(requests.sparkSession)
+    ship_library()
     if sender.tasks:
         requests = requests.repartition(sender.tasks, "body")
     schema = record(requests.drop("body").schema, _OUTCOME)

@@ -1,4 +1,4 @@
-"""The health of the feeds, from the logs of their runs and their delivery attempts."""
+"""Delivery, and the health of the feeds from the logs of their runs and attempts."""
 
 from __future__ import annotations
 
@@ -6,14 +6,44 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import delivery_log
+from orderloom.operators import delivery, delivery_log
+from orderloom.operators.order_documents import to_payloads
 from orderloom.plans.orders import order_documents
 from orderloom.plans.results import caught_up, stored
+from orderloom.plans.tracking import event_batches
+from orderloom.sources import drills
 from orderloom.sources.inputs import Inputs
+from orderloom.sources.receivers import Sender
 from orderloom.streaming.counts import ErrorAlertStream
 from orderloom.streaming.sync_latency import SyncLatencyStream
 
 
+def deliver_orders(spark: SparkSession, data_dir: str, sender: Sender | None = None) -> DataFrame:
+    """The outcome table of sending every current order document, with retries.
+
+    Without a ``sender``, this is a drill against an unreliable stand-in.
+    """
+    sender = sender or drills.drill_sender(drills.unreliable_order_receiver)
+    outcomes = delivery.deliver_orders(to_payloads(order_documents(spark, data_dir)), sender)
+    return stored(outcomes, "order-outcomes").select(
+        "order_id", "market_place", "attempts", "waited_seconds", "ok", "message"
+    )
+
+
+def deliver_event_batches(
+    spark: SparkSession, data_dir: str, sender: Sender | None = None
+) -> DataFrame:
+    """The outcome table of sending every batch of current events, with retries.
+
+    Without a ``sender``, this is a drill against an unreliable stand-in.
+    """
+    sender = sender or drills.drill_sender(drills.unreliable_batch_receiver)
+    outcomes = delivery.deliver_batches(event_batches(spark, data_dir), sender)
+    return stored(outcomes, "batch-outcomes").select(
+        "batch_no", "event_count", "attempts", "waited_seconds", "ok", "created", "message"
+    )
+
+
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged send, classified by its final attempt."""
     return _sends(spark, data_dir).select(

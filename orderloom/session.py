@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-import zipfile
 from collections.abc import Mapping
 from functools import cache
-from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+import orderloom
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -73,20 +73,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, whether or not it is installed there."""
-    _add_library(spark.sparkContext)
-
-
-@cache
-def _add_library(context: SparkContext) -> None:
-    package = Path(__file__).parent
-    # Spark copies the archive to the executors itself, so it needn't be in the shared folder.
-    archive = Path(_local_folder().name) / f"{package.name}-{uuid.uuid4().hex}.zip"
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
-        for module in package.rglob("*.py"):
-            sources.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(archive))
+def ship_library() -> None:
+    """Send this package's functions along with the tasks, so that workers needn't install it."""
+    cloudpickle.register_pickle_by_value(orderloom)
 
 
 @cache

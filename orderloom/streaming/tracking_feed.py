@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from orderloom import rules
@@ -42,6 +44,7 @@ class TrackingFeedStream(Stream):
         *,
         batch_size: int = rules.MAX_BATCH_EVENTS,
         statuses: StatusMapping = BUILT_IN_STATUSES,
+        ladders: Mapping[str, rules.Ladder] | None = None,
         sender: Sender | None = None,
     ):
         statuses.check()
@@ -53,6 +56,7 @@ class TrackingFeedStream(Stream):
         self._orders = KeyedTable(spark, f"{folder}/orders", _CHECKED, _ORDER)
         self._batch_size = batch_size
         self._statuses = statuses
+        self._ladders = ladders
         self._sender = sender
 
     def read(self) -> DataFrame:
@@ -64,7 +68,8 @@ class TrackingFeedStream(Stream):
         return newer_versions(self._inputs.stream("orders_enriched"), _ORDER, SNAPSHOT_PRECEDENCE)
 
     def _apply(self, increment: DataFrame, label: str) -> None:
-        candidates = check_events(event_candidates(increment), self._inputs.read("tenants"))
+        raw = event_candidates(increment, ladders=self._ladders)
+        candidates = check_events(raw, self._inputs.read("tenants"))
         checked = commit_increment(self._orders, candidates, label).where("has_event")
         self.rejected_events.append(rejected_events(checked), label)
         batches = batch_events(canonical_events(checked, self._statuses), self._batch_size)

@@ -72,6 +72,8 @@ STATED_RESULTS = {
     store.history_isolation_audit: store_sql.HISTORY_ISOLATION_AUDIT,
     store.history_reconciliation: store_sql.HISTORY_RECONCILIATION,
     store.history_repair_events: store_sql.HISTORY_REPAIR_EVENTS,
+    delivery.deliver_orders: delivery_sql.ORDER_DELIVERIES,
+    delivery.deliver_event_batches: delivery_sql.BATCH_DELIVERIES,
     delivery.delivery_outcomes: delivery_sql.DELIVERY_OUTCOMES,
     delivery.order_delivery_summary: delivery_sql.ORDER_DELIVERY_SUMMARY,
     delivery.batch_delivery_summary: delivery_sql.BATCH_DELIVERY_SUMMARY,

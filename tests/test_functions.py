@@ -125,7 +125,7 @@ def test_trimming_covers_unicode_white_space(check):
         text.trimmed,
         {"\t\xa0a b\N{IDEOGRAPHIC SPACE}\n": "a b", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"},
     )
-    check(text.is_blank, {None: True, "": True, " \xa0": True, "0": False})
+    check(text.is_blank, {None: True, "": True, text.WHITE_SPACE: True, "\x1f": False, "0": False})
     check(text.trimmed_or_null, {" a ": "a", "\t": None})
     check(text.folded, {" EN TRÁNSITO\xa0": "en tránsito"})
 
