@@ -25,7 +25,7 @@ from orderloom.streaming.ingest import DedupeStream, IngestStream
 
 def ingest_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is accepted, or why not. Rejected ones go to a quarantine table."""
-    requests = Inputs(spark, data_dir).read("ingest_requests")
+    requests = Inputs(spark, data_dir).read_spread("ingest_requests")
     checked = checkpointed(ingest.check_requests(requests).drop("events"))
     stored(ingest.rejected_requests(checked), "rejected-requests")
     return checked.select("request_id", "event_count", "valid", "reason")
@@ -34,7 +34,7 @@ def ingest_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each accepted event would do to the history: create, update, be skipped or fail."""
     inputs = Inputs(spark, data_dir)
-    return _outcomes(inputs, ingest.check_requests(inputs.read("ingest_requests"))).select(
+    return _outcomes(inputs, ingest.check_requests(inputs.read_spread("ingest_requests"))).select(
         *("request_id", "position", "marketplace", "marketplace_order_id", "company_id"),
         *("order_id", "event_status", "event_timestamp", "outcome"),
     )
@@ -43,7 +43,9 @@ def ingest_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to each request: its status, its counts and the orders that weren't stored."""
     inputs = Inputs(spark, data_dir)
-    checked = checkpointed(ingest.check_requests(inputs.read("ingest_requests")).drop("body"))
+    checked = checkpointed(
+        ingest.check_requests(inputs.read_spread("ingest_requests")).drop("body")
+    )
     replies = ingest.replies(checked, _outcomes(inputs, checked))
     return replies.drop("created_ids", "updated_ids", "reason")
 
@@ -66,7 +68,7 @@ def tracking_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the ingest job has applied all waiting requests to a copy of it."""
     inputs = Inputs(spark, data_dir)
     table = _history_copy(inputs)
-    requests, registry = inputs.read("ingest_requests"), inputs.read("order_registry")
+    requests, registry = inputs.read_spread("ingest_requests"), inputs.read("order_registry")
     run_ingest(requests, registry, table, new_work_folder(spark, "ingest"))
     return _with_stored_ids(table, inputs)
 
@@ -146,7 +148,7 @@ def history_repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted_events(inputs: Inputs) -> DataFrame:
-    return ingest.accepted_events(ingest.check_requests(inputs.read("ingest_requests")))
+    return ingest.accepted_events(ingest.check_requests(inputs.read_spread("ingest_requests")))
 
 
 def _outcomes(inputs: Inputs, checked: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from orderloom.functions.times import span_number
 from orderloom.operators import order_documents, order_lines
 from orderloom.operators.delivery import deliver_orders
 from orderloom.operators.joins import not_among
-from orderloom.operators.marketplaces import is_from
 from orderloom.operators.versions import SNAPSHOT_PRECEDENCE, WALM_PRECEDENCE
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
@@ -23,12 +22,11 @@ from orderloom.streaming.runner import Stream, commit_increment
 from orderloom.streaming.state import newer_versions
 
 _SOURCE_KEY = ["log", "source_id"]
-# The latest version of an order in either log, and the document that it belongs to. That is null
-# for a marketplace without lines, while a document's order id can be null too.
+# A source is the latest version of an order in either log. ``order_id`` names its document.
 _SOURCE = record(
     log=TEXT,
     source_id=TEXT,
-    document=record(order_id=TEXT),
+    order_id=TEXT,
     snapshot=record(**{name: SNAPSHOT[name].dataType for name in SNAPSHOT_PRECEDENCE}),
     walm=record(**{name: WALM_ORDER[name].dataType for name in WALM_PRECEDENCE}),
     week=LONG,
@@ -80,24 +78,29 @@ class OrderFeedStream(Stream):
         return newer_versions(both, _SOURCE_KEY, ["snapshot", "walm"])
 
     def _apply(self, increment: DataFrame, label: str) -> None:
-        changed = commit_increment(self._sources, _filed(increment), label)
+        changed = commit_increment(self._sources, _as_sources(increment), label)
         replaced = self._sources.read_among(changed, without=label)
-        touched = checkpointed(changed.union(replaced).select("document").dropna().distinct())
+        touched = checkpointed(changed.union(replaced).select("order_id").dropna().distinct())
 
         sources = changed.withColumn("is_new", F.lit(True)).union(
             self._unchanged_sources(touched, changed, label).withColumn("is_new", F.lit(False))
         )
         items = checkpointed(self._items(sources))
         self.unreadable_items.append(order_lines.unreadable_items(items.where("is_new")), label)
+        rebuilt = order_documents.assemble_orders(order_lines.order_lines(items))
+        self._publish(checkpointed(rebuilt), touched, label)
 
-        rebuilt = checkpointed(order_documents.assemble_orders(order_lines.order_lines(items)))
-        stored = self._orders.read_among(touched.select("document.*"), without=label)
+    def _publish(self, rebuilt: DataFrame, touched: DataFrame, label: str) -> None:
+        """Store the rebuilt orders that differ from before, and pass just those on."""
+        stored = self._orders.read_among(touched, without=label)
         news = self._orders.append(
-            not_among(rebuilt, stored, _ASSEMBLED.names),
+            not_among(rebuilt.where("order_id IS NOT NULL"), stored, _ASSEMBLED.names),
             label,
             removed=not_among(stored, rebuilt, ["order_id"]),
         )
-        self.rejected_orders.append(order_documents.rejected_orders(news), label)
+        # Lines without an id are no order to keep current; each increment reports its own.
+        reported = news.unionByName(rebuilt.where("order_id IS NULL"))
+        self.rejected_orders.append(order_documents.rejected_orders(reported), label)
         payloads = order_documents.to_payloads(order_documents.documents(news))
         outgoing = self.outbox.append(payloads, label)
         if self._sender:
@@ -107,7 +110,7 @@ class OrderFeedStream(Stream):
         """Find the other sources of the touched documents by their ids, and only then read the
         payloads, from the few weeks that hold any.
         """
-        members = self._sources.read_among(touched, ["document"], without=label)
+        members = self._sources.read_among(touched, ["order_id"], without=label)
         found = checkpointed(not_among(members, changed, _SOURCE_KEY).select(*_SOURCE_KEY, "week"))
         return self._sources.read_partitions_of(found, same_keys=True, without=label)
 
@@ -123,11 +126,9 @@ class OrderFeedStream(Stream):
         )
 
 
-def _filed(sources: DataFrame) -> DataFrame:
+def _as_sources(versions: DataFrame) -> DataFrame:
     order_id = F.coalesce("walm.customerOrderId", order_lines.snapshot_feed_order_id())
-    has_lines = F.isnotnull("walm") | is_from(order_lines.SNAPSHOT_MARKETPLACES)
-    document = F.when(has_lines, F.struct(order_id.alias("order_id")))
     week = span_number(F.coalesce("snapshot.processed_at", "walm.created_at"), timedelta(weeks=1))
-    return sources.selectExpr(
+    return versions.selectExpr(
         "*", "source_id AS marketplace_order_id", "snapshot.marketplace", "snapshot.custom_fields"
-    ).withColumns({"document": document, "week": F.coalesce(week, F.lit(0))})
+    ).withColumns({"order_id": order_id, "week": F.coalesce(week, F.lit(0))})

@@ -38,9 +38,11 @@ def write_table(folder: Path, table: str, rows: list[dict]) -> None:
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     number = len(list(parts.iterdir()))
-    path = parts / f"part-{number:03d}.parquet"
-    pq.write_table(_arrow(table, rows), path)
-    os.utime(path, (AS_OF.timestamp() + number,) * 2)
+    # A running stream must not see the file before it is complete.
+    hidden = parts / "_incoming"
+    pq.write_table(_arrow(table, rows), hidden)
+    os.utime(hidden, (AS_OF.timestamp() + number,) * 2)
+    hidden.rename(parts / f"part-{number:03d}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

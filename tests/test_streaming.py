@@ -182,10 +182,16 @@ def test_packs_fill_up_shrink_and_disappear(live):
     feed(member("A", "P", 9), member("C", "Q", 9), member("D", "same", 9), member("E", "R", 9))
     feed(member("B", "P", 8), member("C", "P", 8), member("D", "same", 8))
     assert packs() == {"P": ["A", "B", "C"], "same": ["D"], "R": ["E"]}
-    feed(member("A", "Q", 7), member("B", "too late", 30), member("E", "R", 7, quantity=None))
+    feed(
+        member("A", "Q", 7),
+        member("B", "too late", 30),
+        member("E", "R", 7, quantity=None),
+        snapshot("without an order number", "FALA"),
+    )
     assert packs() == {"P": ["B", "C"], "Q": ["A"], "same": ["D"]}
     assert column(stream.outbox.read(), "order") == ["P", "P", "P", "Q", "Q", "R", "same"]
-    assert by_key(stream.rejected_orders.read(), "order_id", "reason") == {"R": "missing_quantity"}
+    reasons = by_key(stream.rejected_orders.read(), "order_id", "reason")
+    assert reasons == {"R": "missing_quantity", None: "missing_order_id"}
 
 
 def test_time_alone_raises_an_alert_and_a_late_event_withdraws_it(live):
@@ -220,3 +226,15 @@ def test_a_stream_with_a_sender_delivers_its_outbox(live):
     stream, feed = live(TrackingFeedStream, "orders_enriched", sender=sender)
     feed(snapshot("1"))
     assert column(stream.outcomes.read(), "message") == ["Failed: 201 - queued"]
+
+
+def test_a_stream_with_an_interval_keeps_running(live, tmp_path):
+    stream, _ = live(CurrentOrdersStream, "orders_enriched")
+    query = stream.start(every="100 milliseconds")
+    try:
+        for expected in (1, 2):
+            write_table(tmp_path / "data", "orders_enriched", [snapshot("1")])
+            query.processAllAvailable()
+            assert column(stream.read(), "snapshots") == [expected]
+    finally:
+        query.stop()
