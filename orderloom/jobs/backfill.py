@@ -62,7 +62,7 @@ class ReplayTable(Table):
         parts, is_redone = [self._scan([])], F.lit(False)
         for commit in reversed(self.live_commits()):
             parts.append(self._scan([commit]).where(~is_redone))
-            if not commit.full:
+            if commit.kind == "add":
                 days = Days(*map(date.fromisoformat, commit.label.split("_")[:2]))
                 is_redone |= days.hold(F.col("run_date"))
         return self._visible(reduce(DataFrame.unionByName, parts))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from orderloom.jobs.runs import RunTables
 from orderloom.operators import ingest
-from orderloom.operators.history import changed_rows, event_outcomes
+from orderloom.operators.history import NATURAL_KEY, changed_rows, event_outcomes
+from orderloom.operators.joins import prefilter
 from orderloom.operators.registry import resolve_events
 from orderloom.session import checkpointed
 from orderloom.sources.history_table import HistoryTable
@@ -50,10 +51,13 @@ def store_events(
     """Upsert ``events`` and return each one's outcome, skips and tenant mismatches included.
 
     The outcomes are committed first. A resumed run therefore still knows which events were new,
-    even if the history has them by then.
+    even if the history has them by then. ``events`` is read more than once.
     """
+    named_orders = events.selectExpr("marketplace_order_id AS order_id")
+    registry = registry.transform(prefilter(named_orders, ["order_id"]))
     resolved = checkpointed(resolve_events(events, registry))
-    stored = history.read_days_of(resolved.where("order_id IS NOT NULL"))
+    found = resolved.where("order_id IS NOT NULL")
+    stored = history.read_days_of(found).transform(prefilter(found, NATURAL_KEY))
     outcomes = tables.write("event_outcomes", event_outcomes(resolved, registry, stored))
     history.upsert(changed_rows(outcomes, stored), tables.label)
     return outcomes

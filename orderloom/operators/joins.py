@@ -1,16 +1,19 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None of them forces a broadcast: Spark broadcasts a side only if its size is below the session's
-threshold, and shuffles it otherwise.
+A side is broadcast only after a check of its size, be it Spark's own or a count, and is shuffled
+otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# At eight bytes per hash, this bounds what a prefilter broadcasts.
+MAX_PREFILTER_ROWS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
@@ -19,11 +22,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     shuffle. A table that was just aggregated by the key would be joined in place, leaving the hot
     key to one task. Joining on a hash of the key as well gives it a shuffle of its own.
     """
-    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    key_hash = _hash_of(on)
     left, right = (side.withColumn("key_hash", key_hash) for side in (rows, table))
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
+def prefilter(changes: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Return a filter that drops, during the scan, a table's rows that can't match ``changes``.
+
+    It spares a small increment from shuffling a large table that it is then joined to; adaptive
+    execution would notice the small side only after that shuffle had begun. If there are too many
+    ``changes`` to broadcast their hashes, the filter keeps everything.
+    """
+    if changes.count() > MAX_PREFILTER_ROWS:
+        return lambda table: table
+    key_hash = _hash_of(on)
+    hashes = F.broadcast(changes.select(key_hash.alias("changed_hash")))
+    return lambda table: table.join(hashes, key_hash == F.col("changed_hash"), "left_semi")
+
+
 def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``others``; null equals null."""
     return _filtered(rows, others, on, "left_semi")
@@ -34,6 +51,11 @@ def not_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFram
     return _filtered(rows, others, on, "left_anti")
 
 
+def _hash_of(on: Sequence[str]) -> Column:
+    """Hash keys as text, so that an int and a bigint of the same value agree."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in on))
+
+
 def _filtered(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(name).alias(f"other_{name}") for name in on))
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in on], how)

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import among, not_among
+from orderloom.operators.joins import among, not_among, prefilter
+from orderloom.session import checkpointed
 from orderloom.sources.schemas import BOOLEAN, TEXT, record
 
 _log = logging.getLogger(__name__)
 
 _LABEL = re.compile(r"[\w.+-]*", re.ASCII)
-_MARKER = re.compile(r"/(commit=(\d+)-(add|full)-([\w.+-]*)-[0-9a-f]{8})/_SUCCESS$")
+_MARKER = re.compile(r"/(commit=(\d+)-(add|fold|full)-([\w.+-]*)-[0-9a-f]{8})/_SUCCESS$")
 # Beyond this many partitions, a filter saves too little to be worth listing them; all are read.
 _MAX_LISTED = 1_000
 _WRITE_OPTIONS = {
@@ -35,12 +36,16 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One finished write. A ``full`` commit takes the place of all before it."""
+    """One finished write.
+
+    Its ``kind`` is ``add``, or ``full`` if it takes the place of all commits before it, or ``fold``
+    if it takes the place of all but the oldest live one.
+    """
 
     number: int
     path: str
     label: str
-    full: bool
+    kind: str
 
 
 class Table:
@@ -66,11 +71,11 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, unless ``label`` is committed already. Return that commit, read back."""
-        return self._visible(self._scan([self._write(rows, label, full=False)]))
+        return self._visible(self._scan([self._write(rows, label, "add")]))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Like :meth:`append`, but ``rows`` take the place of everything written before."""
-        return self._visible(self._scan([self._write(rows, label, full=True)]))
+        return self._visible(self._scan([self._write(rows, label, "full")]))
 
     def read(self) -> DataFrame:
         """Return the table's rows."""
@@ -79,21 +84,24 @@ class Table:
     def commits(self) -> list[Commit]:
         """Return all finished writes, oldest first."""
         return sorted(
-            Commit(int(number), f"{self.path}/{name}", label, kind == "full")
+            Commit(int(number), f"{self.path}/{name}", label, kind)
             for marker in _glob(self.spark, f"{self.path}/commit=*/_SUCCESS")
             for name, number, kind, label in _MARKER.findall(marker)
         )
 
     def live_commits(self) -> list[Commit]:
         """Return the commits that make up the table; a retention job may remove the others."""
-        commits = self.commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.full), default=0) :]
+        live: list[Commit] = []
+        for commit in self.commits():
+            live = {"add": live, "fold": live[:1], "full": []}[commit.kind]
+            live.append(commit)
+        return live
 
     def has(self, label: str) -> bool:
         """Tell whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
-    def _write(self, rows: DataFrame, label: str, full: bool) -> Commit:
+    def _write(self, rows: DataFrame, label: str, kind: str) -> Commit:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits and _.+- only: {label!r}")
         if self.schema is None:
@@ -104,12 +112,11 @@ class Table:
                 _log.info("Keeping %s, which is committed already", commit.path)
                 return commit
         number = commits[-1].number + 1 if commits else 1
-        kind = "full" if full else "add"
         folder = f"{self.path}/commit={number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(self._file_format).options(**_WRITE_OPTIONS)
         writer.partitionBy(self._partition_by).save(folder)
         _log.info("Committed %s", folder)
-        return Commit(number, folder, label, full)
+        return Commit(number, folder, label, kind)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """Read commits as they are stored, with a ``commit`` column that sorts by age."""
@@ -168,8 +175,16 @@ class KeyedTable(Table):
         return super().replace(self._arranged(rows.select(self.schema.names)), label)
 
     def compact(self) -> None:
-        """Write the current rows as one commit, so that readers have nothing to merge."""
-        self.replace(self.read())
+        """Merge the upserts into one commit, so that readers have little to merge.
+
+        The whole table is rewritten only once they amount to a quarter of it.
+        """
+        commits = self.live_commits()
+        oldest, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        if 4 * changes.count() < oldest.count():
+            self._write(self._arranged(self._newest(changes).drop("commit")), "", "fold")
+        else:
+            self.replace(self.read())
 
     def read(
         self, narrow: Callable[[DataFrame], DataFrame] | None = None, without: str | None = None
@@ -179,15 +194,14 @@ class KeyedTable(Table):
         ``narrow`` filters the stored rows before they are merged, so that only the rows of
         interest are shuffled. It has to keep or drop all versions of a key alike.
         """
-        commits = [commit for commit in self.live_commits() if commit.label != without]
+        commits = self._commits_without(without)
         narrow = narrow or (lambda rows: rows)
         oldest = narrow(self._scan(commits[:1]))
         if len(commits) <= 1:
             return self._visible(oldest)
         changes = narrow(self._scan(commits[1:]))
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
-        newest = changes.withColumn("age", age).where("age = 1").drop("age")
-        return self._visible(not_among(oldest, changes, self.keys).unionByName(newest))
+        unchanged = not_among(oldest, changes, self.keys)
+        return self._visible(unchanged.unionByName(self._newest(changes)))
 
     def read_among(
         self, wanted: DataFrame, columns: Sequence[str] | None = None, without: str | None = None
@@ -196,10 +210,14 @@ class KeyedTable(Table):
         the keys.
         """
         columns = list(columns or self.keys)
-        if set(columns) <= set(self.keys) or len(self.live_commits()) <= 1:
-            return self.read(lambda rows: among(rows, wanted, columns), without)
-        ever_agreed = among(self._scan(self.live_commits()), wanted, columns)
-        return among(self.read_among(ever_agreed, without=without), wanted, columns)
+        commits = self._commits_without(without)
+        if not commits:
+            return self.read(without=without)
+        agreeing = _matching(wanted, columns)
+        if set(columns) <= set(self.keys) or len(commits) == 1:
+            return self.read(agreeing, without)
+        ever_agreed = checkpointed(agreeing(self._scan(commits)).select(self.keys))
+        return agreeing(self.read_among(ever_agreed, without=without))
 
     def read_partitions_of(
         self, rows: DataFrame, *, same_keys: bool = False, without: str | None = None
@@ -209,16 +227,22 @@ class KeyedTable(Table):
         With ``same_keys``, return only those with a key of ``rows``. A key's current rows have to
         be in the partition that ``rows`` name for it.
         """
+        if not self._commits_without(without):
+            return self.read(without=without)
         [column] = self._partition_by
         values = rows.select(F.col(column).cast("string")).distinct().take(_MAX_LISTED + 1)
         kind = self.schema[column].dataType
         listed = F.col(column).isin([F.lit(value).cast(kind) for (value,) in values[:_MAX_LISTED]])
+        touched = listed if len(values) <= _MAX_LISTED else F.lit(True)
+        chosen = _matching(rows, self.keys) if same_keys else lambda stored: stored
+        return self.read(lambda stored: chosen(stored.where(touched)), without)
 
-        def narrow(stored: DataFrame) -> DataFrame:
-            stored = stored.where(listed) if len(values) <= _MAX_LISTED else stored
-            return among(stored, rows, self.keys) if same_keys else stored
+    def _commits_without(self, label: str | None) -> list[Commit]:
+        return [commit for commit in self.live_commits() if commit.label != label]
 
-        return self.read(narrow, without)
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
+        return changes.withColumn("age", age).where("age = 1").drop("age")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
@@ -230,6 +254,11 @@ class KeyedTable(Table):
         return super()._visible(stored.where("is_tombstone IS NULL"))
 
 
+def _matching(wanted: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    likely = prefilter(wanted, columns)
+    return lambda stored: among(likely(stored), wanted, columns)
+
+
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a pattern, on any file system that Spark can use."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_blank
 from orderloom.functions.times import seconds_between, shifted, span_number
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, prefilter
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, record
@@ -64,6 +64,7 @@ class SyncLatencyStream(Stream):
             "id", "order_id AS marketplace_order_id"
         )
         stored = increment.where("NOT is_logged").drop("marketplace_order_id")
+        registry = registry.transform(prefilter(stored, ["id"]))
         facts = (
             increment.where("is_logged")
             .select(columns)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import among, lookup, not_among
+from orderloom.operators import joins
+from orderloom.operators.joins import among, lookup, not_among, prefilter
 from tests.comparing import column, executed_plan, settings
 
 SMALL_CLUSTER = {
@@ -31,3 +32,11 @@ def test_null_equals_null_when_filtering(spark):
     others = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
     assert column(among(rows, others, ["key"]), "key") == [None, "a"]
     assert column(not_among(rows, others, ["key"]), "key") == ["b"]
+
+
+def test_a_prefilter_broadcasts_only_a_small_increment(spark, monkeypatch):
+    table = spark.range(100).selectExpr("nullif(id, 0) AS key")
+    changes = spark.createDataFrame([(7,), (None,), (500,)], "key int")
+    assert column(table.transform(prefilter(changes, ["key"])), "key") == [None, 7]
+    monkeypatch.setattr(joins, "MAX_PREFILTER_ROWS", 2)
+    assert table.transform(prefilter(changes, ["key"])) is table

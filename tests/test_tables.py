@@ -81,6 +81,20 @@ def test_many_upserts_are_compacted(spark, tmp_path, pairs):
     assert by_key(table.read(), "key", "value") == {"0": 4, "1": 3}
 
 
+def test_a_few_changes_are_merged_without_rewriting_the_table(spark, tmp_path, pairs):
+    table = KeyedTable(spark, tmp_path, PAIR, ["key"])
+    expected = {str(number): number for number in range(40)}
+    table.replace(pairs(*expected.items()))
+    [base] = table.live_commits()
+    for gone in ("1", "2"):
+        table.append(pairs(("0", -1)))
+        table.append(pairs(("0", int(gone))), removed=pairs((gone, 0)))
+        table.compact()
+        del expected[gone]
+    assert [commit == base for commit in table.live_commits()] == [True, False]
+    assert by_key(table.read(), "key", "value") == {**expected, "0": 2}
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
