@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.jobs.runs import RunTables
 from orderloom.operators import ingest
-from orderloom.operators.history import NATURAL_KEY, changed_rows, event_outcomes
+from orderloom.operators.history import changed_rows, event_outcomes
 from orderloom.operators.joins import prefilter
 from orderloom.operators.registry import resolve_events
 from orderloom.session import checkpointed
@@ -56,8 +56,7 @@ def store_events(
     named_orders = events.selectExpr("marketplace_order_id AS order_id")
     registry = registry.transform(prefilter(named_orders, ["order_id"]))
     resolved = checkpointed(resolve_events(events, registry))
-    found = resolved.where("order_id IS NOT NULL")
-    stored = history.read_days_of(found).transform(prefilter(found, NATURAL_KEY))
+    stored = history.read_for(resolved.where("order_id IS NOT NULL"))
     outcomes = tables.write("event_outcomes", event_outcomes(resolved, registry, stored))
     history.upsert(changed_rows(outcomes, stored), tables.label)
     return outcomes

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 # At eight bytes per hash, this bounds what a prefilter broadcasts.
 MAX_PREFILTER_ROWS = 2_000_000
 
@@ -27,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
-def prefilter(changes: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def prefilter(changes: DataFrame, on: Sequence[str]) -> RowFilter:
     """Return a filter that drops, during the scan, a table's rows that can't match ``changes``.
 
     It spares a small increment from shuffling a large table that it is then joined to; adaptive
@@ -51,6 +53,12 @@ def not_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFram
     return _filtered(rows, others, on, "left_anti")
 
 
+def matching(changes: DataFrame, on: Sequence[str]) -> RowFilter:
+    """Return a filter that keeps exactly the rows with a key of ``changes``, prefiltering first."""
+    likely = prefilter(changes, on)
+    return lambda table: among(likely(table), changes, on)
+
+
 def _hash_of(on: Sequence[str]) -> Column:
     """Hash keys as text, so that an int and a bigint of the same value agree."""
     return F.xxhash64(*(F.col(name).cast("string") for name in on))

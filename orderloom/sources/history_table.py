@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.times import utc_date
+from orderloom.operators.history import NATURAL_KEY
+from orderloom.operators.joins import prefilter
 from orderloom.sources.schemas import DATE, HISTORY_ROW, record
 from orderloom.sources.tables import KeyedTable
 
@@ -25,9 +27,10 @@ class HistoryTable:
         """Return the whole history."""
         return self._table.read().drop("event_date")
 
-    def read_days_of(self, events: DataFrame) -> DataFrame:
-        """Return at least those rows whose event lies on the day of one of ``events``."""
-        return self._table.read_partitions_of(self._dated(events)).drop("event_date")
+    def read_for(self, events: DataFrame) -> DataFrame:
+        """Return at least the rows that share a natural key with one of the resolved ``events``."""
+        likely = prefilter(events, NATURAL_KEY)
+        return self._table.read_partitions_of(self._dated(events), likely).drop("event_date")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add or replace rows by id, unless ``label`` is committed already."""

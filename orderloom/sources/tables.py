@@ -11,14 +11,14 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import among, not_among, prefilter
+from orderloom.operators.joins import RowFilter, matching, not_among
 from orderloom.session import checkpointed
 from orderloom.sources.schemas import BOOLEAN, TEXT, record
 
@@ -186,9 +186,7 @@ class KeyedTable(Table):
         else:
             self.replace(self.read())
 
-    def read(
-        self, narrow: Callable[[DataFrame], DataFrame] | None = None, without: str | None = None
-    ) -> DataFrame:
+    def read(self, narrow: RowFilter | None = None, without: str | None = None) -> DataFrame:
         """Return the current rows, or what they would be ``without`` the commit of that label.
 
         ``narrow`` filters the stored rows before they are merged, so that only the rows of
@@ -213,19 +211,19 @@ class KeyedTable(Table):
         commits = self._commits_without(without)
         if not commits:
             return self.read(without=without)
-        agreeing = _matching(wanted, columns)
+        agreeing = matching(wanted, columns)
         if set(columns) <= set(self.keys) or len(commits) == 1:
             return self.read(agreeing, without)
         ever_agreed = checkpointed(agreeing(self._scan(commits)).select(self.keys))
         return agreeing(self.read_among(ever_agreed, without=without))
 
     def read_partitions_of(
-        self, rows: DataFrame, *, same_keys: bool = False, without: str | None = None
+        self, rows: DataFrame, narrow: RowFilter | None = None, without: str | None = None
     ) -> DataFrame:
         """Return the current rows of the partitions in which ``rows`` lie, and skip the others.
 
-        With ``same_keys``, return only those with a key of ``rows``. A key's current rows have to
-        be in the partition that ``rows`` name for it.
+        ``narrow`` is as in :meth:`read`. If keys can move between partitions, it has to drop those
+        whose current rows lie in another.
         """
         if not self._commits_without(without):
             return self.read(without=without)
@@ -234,8 +232,8 @@ class KeyedTable(Table):
         kind = self.schema[column].dataType
         listed = F.col(column).isin([F.lit(value).cast(kind) for (value,) in values[:_MAX_LISTED]])
         touched = listed if len(values) <= _MAX_LISTED else F.lit(True)
-        chosen = _matching(rows, self.keys) if same_keys else lambda stored: stored
-        return self.read(lambda stored: chosen(stored.where(touched)), without)
+        narrow = narrow or (lambda stored: stored)
+        return self.read(lambda stored: narrow(stored.where(touched)), without)
 
     def _commits_without(self, label: str | None) -> list[Commit]:
         return [commit for commit in self.live_commits() if commit.label != label]
@@ -254,11 +252,6 @@ class KeyedTable(Table):
         return super()._visible(stored.where("is_tombstone IS NULL"))
 
 
-def _matching(wanted: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    likely = prefilter(wanted, columns)
-    return lambda stored: among(likely(stored), wanted, columns)
-
-
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a pattern, on any file system that Spark can use."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.times import span_number
 from orderloom.operators import order_documents, order_lines
 from orderloom.operators.delivery import deliver_orders
-from orderloom.operators.joins import not_among
+from orderloom.operators.joins import matching, not_among
 from orderloom.operators.versions import SNAPSHOT_PRECEDENCE, WALM_PRECEDENCE
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
@@ -112,7 +112,7 @@ class OrderFeedStream(Stream):
         """
         members = self._sources.read_among(touched, ["order_id"], without=label)
         found = checkpointed(not_among(members, changed, _SOURCE_KEY).select(*_SOURCE_KEY, "week"))
-        return self._sources.read_partitions_of(found, same_keys=True, without=label)
+        return self._sources.read_partitions_of(found, matching(found, _SOURCE_KEY), without=label)
 
     def _items(self, sources: DataFrame) -> DataFrame:
         snapshots = sources.where("log = 'snapshots'").selectExpr(

@@ -70,15 +70,20 @@ class SyncLatencyStream(Stream):
             .select(columns)
             .union(lookup(stored, registry, ["id"], "inner").select(columns))
         )
-        news = checkpointed(_per_version(facts))
-        earlier = self._matches.read_partitions_of(news, same_keys=True)
-        matches = _per_version(news.union(earlier.select(news.columns)))
-        latency = seconds_between("processed_at", "stored_at")
-        self._matches.append(matches.withColumn("latency_seconds", latency), label)
-
+        week = span_number("processed_at", timedelta(weeks=1))
+        news = checkpointed(
+            facts.groupBy(_VERSION.names)
+            .agg(F.min("stored_at").alias("stored_at"), F.bool_or("is_logged").alias("is_logged"))
+            .withColumn("week", week)
+        )
+        self._matches.append(self._merged_with_earlier(news), label)
 
-def _per_version(facts: DataFrame) -> DataFrame:
-    week = span_number("processed_at", timedelta(weeks=1)).alias("week")
-    return facts.groupBy(*_VERSION.names, week).agg(
-        F.min("stored_at").alias("stored_at"), F.bool_or("is_logged").alias("is_logged")
-    )
+    def _merged_with_earlier(self, news: DataFrame) -> DataFrame:
+        earlier = self._matches.read_partitions_of(news, prefilter(news, _VERSION.names))
+        known = earlier.selectExpr(*_VERSION.names, "struct(stored_at, is_logged) AS earlier")
+        return (
+            news.join(known, _VERSION.names, "left")
+            .withColumn("is_logged", F.greatest("is_logged", "earlier.is_logged"))
+            .withColumn("stored_at", F.least("stored_at", "earlier.stored_at"))
+            .withColumn("latency_seconds", seconds_between("processed_at", "stored_at"))
+        )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
@@ -14,7 +15,7 @@ from orderloom.operators.registry import resolve_events
 from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import EVENT_DETAILS, HISTORY_ROW
-from tests.comparing import by_key, column, records
+from tests.comparing import by_key, column, executed_plan, records
 from tests.rows import ACME, BETA, ago, event, frame, registered, request, stored
 
 REGISTRY = [registered("1"), registered("1", entry="r1-again"), registered("2", BETA)]
@@ -106,7 +107,8 @@ def test_events_at_the_ends_of_the_calendar_are_stored_once(ingest, history):
 def test_an_upsert_reads_only_the_days_that_it_touches(spark, history):
     rows = [stored(day, "r1", "pending", ago(hours=24 * day)) for day in range(5)]
     history.replace(frame(spark, "shipment_tracking", rows))
-    touched = history.read_days_of(frame(spark, "shipment_tracking", [rows[0], rows[3]]))
+    touched = history.read_for(frame(spark, "shipment_tracking", [rows[0], rows[3]]))
+    assert re.search(r"PartitionFilters: \[event_date#\d+ IN \(2026", executed_plan(touched))
     assert column(touched, "id") == [rows[0]["id"], rows[3]["id"]]
 
 
