@@ -33,7 +33,11 @@ class HistoryTable:
         return self._table.read_partitions_of(self._dated(events), likely).drop("event_date")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add or replace rows by id, unless ``label`` is committed already."""
+        """Add or update rows by id, unless ``label`` is committed already.
+
+        An id has to keep its natural key, since :meth:`read_for` finds its versions by that. To
+        correct an event's order, status or time, use :meth:`replace`.
+        """
         self._table.append(self._dated(rows), label)
 
     def replace(self, rows: DataFrame) -> None:

@@ -62,10 +62,13 @@ class StatusCountsStream(_RunningTotals):
                 "is_late": F.col("created_at") > shifted("event_timestamp", self._late_after),
             }
         )
-        new_orders = first_copies(events, [*group, "order_id"])
-        return events.selectExpr(
+        every_event = events.selectExpr(
             *group, "1 AS events", "0 AS orders", "int(is_late IS TRUE) AS late_events"
-        ).union(new_orders.selectExpr(*group, "0", "1", "0"))
+        )
+        new_orders = first_copies(events, [*group, "order_id"]).selectExpr(
+            *group, "0 AS events", "1 AS orders", "0 AS late_events"
+        )
+        return every_event.unionByName(new_orders)
 
     def _apply(self, increment: DataFrame, label: str) -> None:
         self.table.append(

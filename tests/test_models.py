@@ -28,9 +28,8 @@ def test_late_orders_get_higher_risks(spark, data_root, tmp_path):
     assert {row["marketplace_order_id"]: row["was_late"] for row in scored} == {
         row["marketplace_order_id"]: {"late": True, "on_time": False}.get(row["outcome"])
         for row in outcomes
-        if row["promised_at"] and row[
-            "order_created_at"
-        ] and row["order_created_at"] >= TRAINING_END
+        if row["promised_at"] and row["order_created_at"]
+        if row["order_created_at"] >= TRAINING_END
     }
     late, on_time = (
         [r["risk"] for r in scored if r["was_late"] is label] for label in (True, False)

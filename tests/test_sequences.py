@@ -53,9 +53,8 @@ def test_runs_may_span_slices(rows):
         found = [list(run) for _, run in groupby(group, key=lambda row: row[3])]
         for run, following in zip(found, [*found[1:], None]):
             expected[run[0][2]] = [len(run), following and following[0][2]]
-    assert by_key(
-        runs.selectExpr("id", "array(run_length, following.id) AS x"), "id", "x"
-    ) == expected
+    described = runs.selectExpr("id", "array(run_length, following.id) AS run")
+    assert by_key(described, "id", "run") == expected
 
 
 def test_numbering_without_groups(rows):
