@@ -73,6 +73,9 @@ def test_a_history_from_import_to_export(spark, run, tmp_path):
         ("query shipments.order_timeline", "", 2),
         ("monitor current-orders", "orders", 2),
         ("tracking-stream --max-files 1", "outbox", 1),
+        ("order-stream --walm-tenant acme", "outbox", 2),
+        ("ingest-stream --history @history", "replies", 1),
+        ("backfill-orders --walm-tenant acme", "", 3),
         ("backfill-tracking --days 2026-04-06 2026-04-06", "", 3),
     ],
 )
