@@ -22,13 +22,18 @@ EDGES_PER_MERGE = 500_000
 
 
 def connected_components(links: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
-    """Label the text ``node``s of ``links`` so that those connected have an equal ``component``.
+    """Label the ``node``s of ``links`` so that those connected have an equal ``component``.
 
     Nodes are connected if they have an equal, non-null ``link``. A node that is connected to no
     other is left out. ``links`` is read twice.
     """
+    return components_of_edges(_edges(links), edges_per_merge)
+
+
+def components_of_edges(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
+    """Label each ``node`` in the two columns of ``edges`` with one node of its ``component``."""
     ship_library()
-    edges = _edges(links)
+    edges = edges.toDF("node", "hub")
     levels = []
     while True:
         memberships = checkpointed(_merge_within_tasks(edges, len(levels), edges_per_merge))
@@ -49,6 +54,17 @@ def connected_components(links: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     return labels
 
 
+def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, return the lowest one that the edges connect it to."""
+    leader = np.arange(count)
+    while (apart := leader[left] != leader[right]).any():
+        left, right = leader[left[apart]], leader[right[apart]]
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while ((further := leader[leader]) != leader).any():
+            leader = further
+    return leader
+
+
 def _edges(links: DataFrame) -> DataFrame:
     """Tie every node to the smallest node of each of its links: a star instead of all pairs."""
     hubs = (
@@ -68,8 +84,9 @@ def _merge_within_tasks(edges: DataFrame, seed: int, edges_per_merge: int) -> Da
     ranked = edges.selectExpr(
         "*", f"xxhash64({seed}, node) AS node_rank", f"xxhash64({seed}, hub) AS hub_rank"
     )
+    kind = edges.schema["node"].dataType.simpleString()
     # Edges of one hub meet in one task, unless there are so many that Spark splits them.
-    return ranked.hint("rebalance", "hub").mapInArrow(merge, "node string, leader string")
+    return ranked.hint("rebalance", "hub").mapInArrow(merge, f"node {kind}, leader {kind}")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -97,11 +114,5 @@ def _leaders(edges: pa.Table) -> pa.Table:
     by_rank = np.argsort(ranks)
     nodes = encoded.dictionary.take(by_rank)
     left, right = np.argsort(by_rank)[codes].reshape(2, -1)
-
-    leader = np.arange(len(nodes))
-    while (apart := leader[left] != leader[right]).any():
-        left, right = leader[left[apart]], leader[right[apart]]
-        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-        while ((further := leader[leader]) != leader).any():
-            leader = further
+    leader = lowest_connected(len(nodes), left, right)
     return pa.table({"node": nodes, "leader": nodes.take(leader)})
