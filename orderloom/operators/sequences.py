@@ -20,9 +20,7 @@ from pyspark.sql.types import ArrayType
 
 # Overrides the rows per slice, which are otherwise a quarter of an average task's.
 SLICE_ROWS_SETTING = "spark.orderloom.sliceRows"
-# One task sorts this many rows in less time than it takes to look for cuts.
-_SMALL_TABLE_ROWS = 50_000
-_MIN_SLICE_ROWS = 5_000
+_MIN_SLICE_ROWS = 200
 # Slices grow beyond their usual size rather than exceed this number. That bounds the cuts and the
 # seam table, the only data that is collected or broadcast, whatever the size of the input.
 MAX_SLICES = 32_768
@@ -99,9 +97,6 @@ class _Slices:
         keys, order = list(keys), list(order)
         total = rows.count()
         slice_rows = _slice_rows(rows.sparkSession, total)
-        if total <= slice_rows:
-            return cls(keys, order)
-
         stride = math.ceil(max(slice_rows, total / MAX_SLICES) / _SAMPLES_PER_SLICE)
         places = rows.select(*keys, *order)
         place = F.struct(*keys, *order)
@@ -189,7 +184,5 @@ class _Slices:
 def _slice_rows(spark: SparkSession, total: int) -> int:
     if configured := spark.conf.get(SLICE_ROWS_SETTING, None):
         return int(configured)
-    if total <= _SMALL_TABLE_ROWS:
-        return total
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(_MIN_SLICE_ROWS, total // (4 * tasks))
