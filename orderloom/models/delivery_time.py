@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.linear import fit_and_save, time_of_week
+from orderloom.models.linear import Fit, fit_and_save, time_of_week
 from orderloom.operators.sequences import in_sequence, median_of
 from orderloom.operators.shipments import dispatched_shipments
 
@@ -24,7 +24,7 @@ def shipment_examples(history: DataFrame) -> DataFrame:
     return shipments.withColumn("weekday", time_of_week("dispatched_at", 24))
 
 
-def train(examples: DataFrame, path: str) -> PipelineModel | None:
+def train(examples: DataFrame, path: str) -> Fit:
     """Fit the delivered ``examples``, save the model at ``path`` and return the saved one.
 
     There is no model if none was delivered.
@@ -32,9 +32,9 @@ def train(examples: DataFrame, path: str) -> PipelineModel | None:
     delivered = examples.dropna(subset="hours").withColumn("label", F.log1p("hours"))
     total = delivered.count()
     if total == 0:
-        return None
-    fit_and_save(LinearRegression(solver="l-bfgs"), delivered, _INPUTS, path, shrinkage=5 / total)
-    return PipelineModel.load(path)
+        return Fit()
+    learner = LinearRegression(solver="l-bfgs")
+    return fit_and_save(learner, delivered, _INPUTS, path, shrinkage=5 / total)
 
 
 def estimate(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

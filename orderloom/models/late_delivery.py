@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.json_values import json_array, json_object, read_json
 from orderloom.functions.text import first_present, folded
 from orderloom.functions.times import hours_between
-from orderloom.models.linear import fit_and_save, time_of_week
+from orderloom.models.linear import Fit, fit_and_save, time_of_week
 from orderloom.operators.columns import compute_once, named
 from orderloom.operators.promises import promise_outcomes
 
@@ -68,7 +68,7 @@ def order_examples(linked: DataFrame, history: DataFrame, as_of: datetime) -> Da
     )
 
 
-def train(examples: DataFrame, path: str) -> PipelineModel | None:
+def train(examples: DataFrame, path: str) -> Fit:
     """Fit the labelled ``examples``, save the model at ``path`` and return the saved one.
 
     There is no model unless some orders were late and some on time.
@@ -76,9 +76,8 @@ def train(examples: DataFrame, path: str) -> PipelineModel | None:
     labelled = examples.dropna(subset="was_late").withColumn("label", F.expr("double(was_late)"))
     total, late = labelled.selectExpr("count(*)", "count_if(was_late)").first()
     if late in (0, total):
-        return None
-    fit_and_save(LogisticRegression(), labelled, _INPUTS, path, shrinkage=2 / total)
-    return PipelineModel.load(path)
+        return Fit()
+    return fit_and_save(LogisticRegression(), labelled, _INPUTS, path, shrinkage=2 / total)
 
 
 def score(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -14,8 +15,16 @@ from pyspark.sql import functions as F
 from orderloom.rules import LOCAL_ZONE
 
 _FEATURE_SLOTS = 2**15
-# Each pass reads all examples, and the loss has levelled off by then.
-_PASSES = 25
+# A fit ends when the loss improves by less than this share, however many passes that takes.
+_TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
+
+
+class Fit(NamedTuple):
+    """A model as it was saved, or None if there was nothing to learn, and the passes it took."""
+
+    model: PipelineModel | None = None
+    iterations: int = 0
 
 
 def fit_and_save(
@@ -25,15 +34,17 @@ def fit_and_save(
     path: str,
     *,
     shrinkage: float,
-) -> None:
+) -> Fit:
     """Fit ``learner`` to the ``label`` of ``examples`` and save the model at a new ``path``.
 
     Hashing gives the model a fixed size, and lets unseen and missing values add nothing. Inputs
     aren't standardized, so ``shrinkage`` pulls rare values, such as small tenants, to zero first.
     """
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    learner.setParams(regParam=shrinkage, standardization=False, maxIter=_PASSES)
-    Pipeline(stages=[hasher, learner]).fit(examples).save(path)
+    learner.setParams(regParam=shrinkage, standardization=False, tol=_TOLERANCE, maxIter=_UNLIMITED)
+    fitted = Pipeline(stages=[hasher, learner]).fit(examples)
+    fitted.save(path)
+    return Fit(PipelineModel.load(path), fitted.stages[-1].summary.totalIterations)
 
 
 def time_of_week(time: Column | str, hours: int) -> Column:

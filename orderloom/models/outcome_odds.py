@@ -7,41 +7,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import among, lookup, not_among
 from orderloom.rules import FINAL_STATUSES
-from orderloom.session import checkpointed, ship_library
+from orderloom.session import ship_library
 from orderloom.sources.schemas import DOUBLE, LONG, TEXT, record
 
 MOVES = 30
-# Nine statuses make 81 pairs, but the history accepts any text as a status.
-MAX_PAIRS_PER_TASK = 1_000_000
 
 _CHANCES = [f"p_{status}" for status in FINAL_STATUSES]
 _ODDS = record(company_id=TEXT, status=TEXT, observed=LONG, **dict.fromkeys(_CHANCES, DOUBLE))
 
 
-def outcome_odds(
-    transitions: DataFrame, moves: int = MOVES, max_pairs_per_task: int = MAX_PAIRS_PER_TASK
-) -> DataFrame:
+def outcome_odds(transitions: DataFrame, moves: int = MOVES) -> DataFrame:
     """Return, per tenant and unfinished status, the chance of each final status within ``moves``.
 
-    Transitions are counted per pair of statuses first, which leaves a tiny chain per tenant that
-    one task solves. A tenant with too many pairs for that is solved by joins, one per move.
+    Transitions are counted per pair of statuses first. However large a tenant is, that leaves a
+    chain the size of its status vocabulary, which one task solves.
     """
-    pairs = checkpointed(
+    pairs = (
         transitions.where(~F.col("from_status").isin(*FINAL_STATUSES))
         .groupBy("company_id", "from_status", "to_status")
         .agg(F.count("*").alias("transitions"))
     )
-    oversized = pairs.groupBy("company_id").count().where(F.col("count") > max_pairs_per_task)
-    if oversized.isEmpty():
-        return _solve_in_tasks(pairs, moves)
-    return _solve_in_tasks(not_among(pairs, oversized, ["company_id"]), moves).union(
-        _solve_by_joins(among(pairs, oversized, ["company_id"]), moves)
-    )
-
 
-def _solve_in_tasks(pairs: DataFrame, moves: int) -> DataFrame:
     def solve(chain: pd.DataFrame) -> pd.DataFrame:
         chain = chain.sort_values(["from_status", "to_status"])
         sources = chain["from_status"].unique()
@@ -65,22 +52,3 @@ def _solve_in_tasks(pairs: DataFrame, moves: int) -> DataFrame:
 
     ship_library()
     return pairs.groupBy("company_id").applyInPandas(solve, _ODDS)
-
-
-def _solve_by_joins(pairs: DataFrame, moves: int) -> DataFrame:
-    odds = pairs.sparkSession.createDataFrame([], _ODDS)
-    chances = [
-        F.expr(
-            f"sum(transitions * IF(to_status = '{status}', 1, coalesce({chance}, 0)))"
-            f" / sum(transitions) AS {chance}"
-        )
-        for status, chance in zip(FINAL_STATUSES, _CHANCES)
-    ]
-    for _ in range(moves):
-        later = odds.selectExpr("company_id", "status AS to_status", *_CHANCES)
-        odds = checkpointed(
-            lookup(pairs, later, ["company_id", "to_status"])
-            .groupBy("company_id", F.col("from_status").alias("status"))
-            .agg(F.sum("transitions").alias("observed"), *chances)
-        )
-    return odds

@@ -37,11 +37,12 @@ def late_delivery_risk(
         late_delivery.order_examples(linked, inputs.read("shipment_tracking"), AS_OF)
     )
     is_past = F.col("order_created_at") < instant(training_end)
-    model = late_delivery.train(examples.where(is_past), f"{folder}/model")
+    model, iterations = late_delivery.train(examples.where(is_past), f"{folder}/model")
     scored = Table(spark, f"{folder}/risks").replace(
         late_delivery.score(examples.where(~is_past), model)
     )
-    Table(spark, f"{folder}/quality").replace(late_delivery.quality(scored))
+    quality = late_delivery.quality(scored).withColumn("iterations", F.lit(iterations))
+    Table(spark, f"{folder}/quality").replace(quality)
     return scored
 
 
@@ -60,11 +61,12 @@ def delivery_time_estimate(
     examples = checkpointed(delivery_time.shipment_examples(history))
     is_past = F.col("dispatched_at") < instant(training_end)
     training = examples.where(is_past)
-    model = delivery_time.train(training, f"{folder}/model")
+    model, iterations = delivery_time.train(training, f"{folder}/model")
     estimates = Table(spark, f"{folder}/estimates").replace(
         delivery_time.estimate(examples.where(~is_past), model)
     )
-    Table(spark, f"{folder}/quality").replace(delivery_time.quality(estimates, training))
+    quality = delivery_time.quality(estimates, training).withColumn("iterations", F.lit(iterations))
+    Table(spark, f"{folder}/quality").replace(quality)
     return estimates
 
 

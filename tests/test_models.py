@@ -16,7 +16,7 @@ from orderloom.plans.defaults import TRAINING_END
 from orderloom.rules import CANONICAL_STATUSES
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Table
-from tests.comparing import assert_same_rows, by_key, column, records, settings, sql_records
+from tests.comparing import by_key, column, records, settings, sql_records
 from tests.rows import ago, frame, registered, snapshot, stored, write_tables
 
 PAST, PRESENT = 400, 200
@@ -104,7 +104,7 @@ def test_hostile_tables_give_usable_scores(spark, hostile_dir):
     assert {row["suggested_status"] for row in suggestions} <= set(CANONICAL_STATUSES)
 
 
-def test_odds_are_the_same_by_joins_as_in_one_task(spark):
+def test_odds_follow_each_tenants_own_chain(spark):
     moves = [("a", "b"), ("a", "delivered"), ("b", "a"), ("b", "returned"), ("b", "stuck")]
     rows = [("large", *move) for move in [*moves, ("delivered", "a")]] + [
         ("small", "a", "cancelled")
@@ -112,9 +112,9 @@ def test_odds_are_the_same_by_joins_as_in_one_task(spark):
     transitions = spark.createDataFrame(
         rows, "company_id string, from_status string, to_status string"
     )
-    in_tasks = records(outcome_odds(transitions, moves=3))
-    assert list(in_tasks[0].values())[2:] == pytest.approx([2, 1 / 2 + 1 / 12, 0, 1 / 6])
-    assert_same_rows(records(outcome_odds(transitions, moves=3, max_pairs_per_task=2)), in_tasks)
+    odds = [list(row.values())[2:] for row in records(outcome_odds(transitions, moves=3))]
+    expected = [[2, 1 / 2 + 1 / 12, 0, 1 / 6], [3, 1 / 6, 0, 1 / 3 + 1 / 18], [1, 0, 1, 0]]
+    assert odds == list(map(pytest.approx, expected))
 
 
 def test_suggestions_use_spelling_and_context(spark):
