@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, TimestampType
 
 _PARSER_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'misfit', 'timeZone', 'UTC')"
 )
 _ANY_OBJECT = MapType(StringType(), StringType())
-_DOC = "get(parsed.doc, 0)"
-_FITS = "parsed.misfit IS NULL AND array_size(parsed.doc) = 2 AND get(parsed.doc, 1) IS NULL"
+_DOC = "get(parsed.doc, 1)"
 
 
 def json_object(*paths: str) -> StructType:
@@ -45,28 +44,36 @@ def read_json(column: str, schema: StructType | ArrayType) -> Column:
     for one odd element and passes an object off as text. So it reads the documents that fit the
     schema, and only the others are read again, value by value, as variants.
     """
-    regular = f"{_FITS} AND ({_may_hold_container(_DOC, schema)}) IS NOT TRUE"
+    regular = f"{_fits(schema)} AND ({_may_hold_container(_DOC, schema)}) IS NOT TRUE"
     irregular = _let("root", _variant(column), _from_variant("root", "$", schema))
-    return F.expr(_let("parsed", _typed(column, schema), f"IF({regular}, {_DOC}, {irregular})"))
+    return _parsed(column, schema, f"IF({regular}, {_DOC}, {irregular})")
 
 
 def read_json_record(column: str, schema: StructType) -> Column:
-    """Parse one JSON object by a typed schema; null unless the whole text fits it."""
-    return F.expr(_let("parsed", _typed(column, schema), f"IF({_FITS}, {_DOC}, NULL)"))
+    """Parse one JSON object by a typed schema; null unless the whole text fits it.
+
+    Text has to be a JSON string, and a time a string that begins with an ISO date. Further keys are
+    ignored, but an object that has only those is a record of another kind.
+    """
+    known = " OR ".join(f"try_variant_get(root, '$.{name}') IS NOT NULL" for name in schema.names)
+    is_record = f"{_has_types('root', '$', schema)} AND ({known} OR to_json(root) = '{{}}')"
+    fits = f"{_fits(schema)} AND {_let('root', _variant(column), is_record)}"
+    return _parsed(column, schema, f"IF({fits}, {_DOC}, NULL)")
 
 
 def object_keys(column: str) -> Column:
     """Return the distinct top-level keys of a JSON object, or null for any other text."""
-    keys = f"IF({_FITS}, array_distinct(map_keys({_DOC})), NULL)"
-    return F.expr(_let("parsed", _typed(column, _ANY_OBJECT), keys))
+    keys = f"IF({_fits(_ANY_OBJECT)}, array_distinct(map_keys({_DOC})), NULL)"
+    return _parsed(column, _ANY_OBJECT, keys)
 
 
 def element_keys(column: str) -> Column:
     """Return the distinct keys of the objects in a JSON array, or null for any other text."""
     schema = ArrayType(_ANY_OBJECT)
-    objects = f"IF({_FITS}, {_DOC}, try_cast({_variant(column)} AS {schema.simpleString()}))"
+    irregular = f"try_cast({_variant(column)} AS {schema.simpleString()})"
+    objects = f"IF({_fits(schema)}, {_DOC}, {irregular})"
     keys = f"transform(array_compact({objects}), element -> map_keys(element))"
-    return F.expr(_let("parsed", _typed(column, schema), f"array_distinct(flatten({keys}))"))
+    return _parsed(column, schema, f"array_distinct(flatten({keys}))")
 
 
 def strings_at(column: str, path: str) -> Column:
@@ -76,22 +83,65 @@ def strings_at(column: str, path: str) -> Column:
     return F.expr(f"transform({strings}, element -> CAST(element AS string))")
 
 
-def _enveloped(column: str) -> str:
-    """Spark's parsers ignore text after the first value; inside an envelope it is an error."""
-    return f"""concat('{{"doc":[', `{column}`, ',null]}}')"""
+def _parsed(column: str, schema: DataType, body: str) -> Column:
+    """Evaluate ``body`` on the text, ``parsed`` as the middle one of an array's three elements.
 
-
-def _typed(column: str, schema: DataType) -> str:
+    Spark's parsers ignore what follows the first value; inside an array it is an error. The outer
+    elements hold a hash of the text, so a text that closes the array itself can't supply them.
+    """
+    before, after, _ = _seal_form("", schema)
+    seal = f"'{before}', seal, '{after}'"
+    text = f"""concat('{{"doc":[', {seal}, ',', `{column}`, ',', {seal}, ']}}')"""
     envelope = f"doc array<{schema.simpleString()}>, misfit string"
-    return f"from_json({_enveloped(column)}, '{envelope}', {_PARSER_OPTIONS})"
+    parsed = _let("parsed", f"from_json({text}, '{envelope}', {_PARSER_OPTIONS})", body)
+    return F.expr(_let("seal", _seal(column), parsed))
+
+
+def _fits(schema: DataType) -> str:
+    seals = (f"{_seal_form(f'get(parsed.doc, {end})', schema)[2]} = seal" for end in (0, 2))
+    return " AND ".join(["parsed.misfit IS NULL", "array_size(parsed.doc) = 3", *seals])
+
+
+def _seal(column: str) -> str:
+    return f"string(xxhash64(`{column}`))"
+
+
+def _seal_form(value: str, schema: DataType) -> tuple[str, str, str]:
+    """Return the JSON before and after a schema's first text, and how to read it from ``value``."""
+    if isinstance(schema, ArrayType):
+        before, after, seal = _seal_form(f"get({value}, 0)", schema.elementType)
+        return f"[{before}", f"{after}]", seal
+    if isinstance(schema, StringType):
+        return '"', '"', value
+    is_map = isinstance(schema, MapType)
+    key, kind = ("seal", schema.valueType) if is_map else (schema[0].name, schema[0].dataType)
+    before, after, seal = _seal_form(f"{value}['{key}']", kind)
+    return f'{{"{key}":{before}', f"{after}}}", seal
 
 
 def _variant(column: str) -> str:
-    docs = f"try_variant_get(try_parse_json({_enveloped(column)}), '$.doc', 'array<variant>')"
-    whole = "array_size(docs) = 2 AND is_variant_null(get(docs, 1))"
+    text = f"""concat('[', `{column}`, ',"', {_seal(column)}, '"]')"""
+    docs = f"try_cast(try_parse_json({text}) AS array<variant>)"
+    whole = f"array_size(docs) = 2 AND string(get(docs, 1)) = {_seal(column)}"
     return _let("docs", docs, f"IF({whole}, get(docs, 0), NULL)")
 
 
+def _has_types(variant: str, path: str, schema: DataType) -> str:
+    """Check what ``from_json`` doesn't: it takes any value for text, and a number for a time."""
+    if isinstance(schema, StructType):
+        return " AND ".join(_has_types(variant, f"{path}.{f.name}", f.dataType) for f in schema)
+    if isinstance(schema, ArrayType):
+        elements = f"try_variant_get({variant}, '{path}', 'array<variant>')"
+        check = f"forall({elements}, element -> {_has_types('element', '$', schema.elementType)})"
+    elif isinstance(schema, StringType):
+        check = f"schema_of_variant(try_variant_get({variant}, '{path}')) IN ('STRING', 'VOID')"
+    elif isinstance(schema, TimestampType):
+        check = f"try_variant_get({variant}, '{path}', 'string') RLIKE '^[0-9]{{4}}(-[0-9]{{2}}){{2}}'"
+    else:
+        return "true"
+    return f"({check}) IS NOT FALSE"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, however often ``body`` uses it under ``name``."""
     return f"get(transform(array({value}), {name} -> {body}), 0)"

@@ -259,3 +259,18 @@ def test_a_marketplace_word_wins_over_the_general_one(check):
         ([None, "cenc"], "pending"),
     ]
     check(lambda x: BUILT_IN_STATUSES.normalize(x[0], x[1]), cases, "array<string>")
+
+
+def test_text_that_closes_the_readers_envelope_is_malformed(spark):
+    # Deliberately corrupted documents, made up for the test.
+    tails = [",null]}", ",null]} junk", ',null],"doc":[{"a":"1"}', ',{"a":"1"}]}', ',"1"]']
+    texts = [(doc + tail,) for doc in ('{"a":"1","b":["1"]}', '[{"a":"1"}]') for tail in tails]
+    readings = spark.createDataFrame(texts, "body string").select(
+        json_values.read_json("body", json_values.json_object("a")).a,
+        json_values.read_json("body", json_values.json_array("a")),
+        json_values.read_json_record("body", json_values.json_object("a")),
+        json_values.object_keys("body"),
+        json_values.element_keys("body"),
+        json_values.strings_at("body", "b"),
+    )
+    assert readings.collect() == [(None,) * 6] * len(texts)
