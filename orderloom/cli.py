@@ -7,25 +7,29 @@ import importlib
 import json
 import logging
 import os
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import rules
-from orderloom.functions.statuses import BUILT_IN_STATUSES, StatusMapping
 from orderloom.jobs.backfill import Days, backfill_orders, backfill_tracking
+from orderloom.jobs.history_checks import update_history_with_checks
 from orderloom.jobs.ingest import run_ingest
 from orderloom.jobs.order_feed import run_order_feed
+from orderloom.jobs.redelivery import redeliver_orders
+from orderloom.jobs.replay import replay_skipped_events
 from orderloom.jobs.tenant_export import TenantExport
-from orderloom.jobs.tracking_feed import run_tracking_feed, sync_to_history
+from orderloom.jobs.tracking_feed import recover_missed_events, run_tracking_feed, sync_to_history
 from orderloom.operators.history import compact_history
-from orderloom.operators.status_words import mapping_with_aliases
 from orderloom.session import build_session
+from orderloom.sources.feed_log import FeedLog
 from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.landing import snapshot_log, walm_log
 from orderloom.sources.receivers import HttpReceiver, Sender
+from orderloom.sources.schemas import REGISTRY_ENTRY
 from orderloom.sources.tables import Table
 from orderloom.streaming.counts import ErrorAlertStream, StatusCountsStream
 from orderloom.streaming.ingest import DedupeStream, IngestStream
@@ -60,40 +64,57 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _order_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver the recently changed orders as documents."""
-    run = run_order_feed(
+    schedule = _schedule(args, rules.ORDER_LOOKBACK)
+    options = _ordering(args) | _sending(spark, args) | schedule
+    inputs = _inputs(spark, args, schedule)
+    _print_summary(run_order_feed(inputs, args.output, strict=args.strict, **options).summary)
+
+
+def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the orders again whose last send failed."""
+    run = redeliver_orders(
         _inputs(spark, args),
-        args.output,
+        folder=args.output,
+        as_of=_as_of(args),
         walm_tenant=args.walm_tenant,
-        sender=_sender(args) or Sender(),
-        strict=args.strict,
-        **_schedule(args, rules.ORDER_LOOKBACK),
+        adapters=dict(args.adapter),
+        run_id=args.run_id,
+        **_sending(spark, args),
     )
-    _print_summary(run.summary)
+    outcomes = ("delivered", "failed", "no_document")
+    _print_summary(run.report().selectExpr(*(f"count_if(outcome = '{o}') {o}" for o in outcomes)))
 
 
 def _tracking_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver the events of recently changed orders in batches."""
-    inputs = _inputs(spark, args)
+    schedule = _schedule(args, rules.TRACKING_LOOKBACK)
     run = run_tracking_feed(
-        inputs,
+        _inputs(spark, args, schedule),
         args.output,
-        batch_size=args.batch_size,
-        statuses=_statuses(inputs, args),
-        sender=_sender(args) or Sender(),
-        **_schedule(args, rules.TRACKING_LOOKBACK),
+        marketplaces=args.marketplaces,
+        by_tenant=args.by_tenant,
+        **_batching(args) | _sending(spark, args) | schedule,
     )
     _print_summary(run.summary)
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Deliver the events that outages and polling lost."""
+    options = _batching(args) | _sending(spark, args) | _schedule(args, rules.TRACKING_LOOKBACK)
+    run = recover_missed_events(_inputs(spark, args), args.output, since=args.since, **options)
+    _print_summary(run.summary)
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the events of recently changed orders into the history."""
-    inputs = _inputs(spark, args)
+    schedule = _schedule(args, rules.TRACKING_LOOKBACK)
     run = sync_to_history(
-        inputs,
+        _inputs(spark, args, schedule),
         HistoryTable(spark, args.history),
         args.output,
-        statuses=_statuses(inputs, args),
-        **_schedule(args, rules.TRACKING_LOOKBACK),
+        marketplaces=args.marketplaces,
+        with_aliases=args.with_aliases,
+        **schedule,
     )
     _print_summary(run.summary)
 
@@ -109,29 +130,47 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_summary(run.replies.selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in counts)))
 
 
+def _replay_skipped(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register the log's unknown orders, and replay the events that ingest skipped."""
+    registry = Table(spark, args.registry, REGISTRY_ENTRY)
+    history = HistoryTable(spark, args.history)
+    replay = replay_skipped_events(
+        _inputs(spark, args), registry, history, args.ingested, args.output, args.run_id
+    )
+    counts = (f"count_if(outcome = '{o}') {o}" for o in ("created", "updated", "skipped", "error"))
+    _print_summary(replay.event_outcomes.selectExpr(*counts))
+
+
+def _update_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load, ingest and sync into the history, and check every tenant after each step."""
+    log, history = snapshot_log(spark, args.snapshot_log), HistoryTable(spark, args.history)
+    update_history_with_checks(
+        _inputs(spark, args), args.landing, log, history, args.output, as_of=_as_of(args)
+    ).show()
+
+
 def _backfill_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the documents that past order runs would have sent."""
-    days = args.days and Days(*args.days)
-    backfill_orders(_inputs(spark, args), args.output, walm_tenant=args.walm_tenant, days=days)
+    inputs, days = _inputs(spark, args), args.days and Days(*args.days)
+    backfill_orders(inputs, args.output, days=days, quarantine=args.quarantine, **_ordering(args))
 
 
 def _backfill_tracking(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the events that past tracking runs would have sent."""
     inputs, days = _inputs(spark, args), args.days and Days(*args.days)
-    backfill_tracking(inputs, args.output, days=days, statuses=_statuses(inputs, args))
+    backfill_tracking(inputs, args.output, days=days, with_aliases=args.with_aliases)
 
 
 def _order_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the order feed as a stream."""
-    options = {"walm_tenant": args.walm_tenant, "sender": _sender(args)}
+    options = _ordering(args) | _sending(spark, args)
     _follow(OrderFeedStream(_inputs(spark, args), args.output, **options), args)
 
 
 def _tracking_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the tracking feed as a stream."""
-    inputs = _inputs(spark, args)
-    options = {"statuses": _statuses(inputs, args), "sender": _sender(args)}
-    _follow(TrackingFeedStream(inputs, args.output, batch_size=args.batch_size, **options), args)
+    options = _batching(args) | _sending(spark, args) | {"by_tenant": args.by_tenant}
+    _follow(TrackingFeedStream(_inputs(spark, args), args.output, **options), args)
 
 
 def _ingest_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,6 +195,12 @@ def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     HistoryTable(spark, args.history).replace(_inputs(spark, args).read("shipment_tracking"))
 
 
+def _import_feed_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start the feeds' log from the feed_runs and delivery_attempts tables."""
+    earlier = map(Inputs(spark, args.data).read, ("feed_runs", "delivery_attempts"))
+    FeedLog(spark, args.feed_log).start_from(*earlier)
+
+
 def _compact_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the history's rows that share a natural key."""
     history = HistoryTable(spark, args.history)
@@ -171,8 +216,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the result of a named query, such as shipments.on_time_rate, as a table."""
     module, _, function = args.name.rpartition(".")
     query = getattr(importlib.import_module(f"orderloom.plans.{module}"), function)
-    options = {"as_of": args.as_of} if args.as_of else {}
-    Table(spark, args.output).replace(query(spark, args.data, **options)).show()
+    options = {name: vars(args)[name] for name in ("as_of", "folder") if vars(args)[name]}
+    live = FeedLog(spark, args.feed_log).tables() if args.feed_log else {}
+    if args.history:
+        live["shipment_tracking"] = HistoryTable(spark, args.history).read()
+    inputs = Inputs(spark, _inputs(spark, args), **live)
+    Table(spark, args.output).replace(query(spark, inputs, **options)).show()
+
+
+def _adapter(text: str) -> tuple[str, Callable]:
+    name, _, function = text.partition("=")
+    return name, pkgutil.resolve_name(function)
 
 
 _OPTIONS = {
@@ -183,91 +237,127 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder of what the job writes"},
     "--history": {"required": True, "help": "folder of the tracking history"},
     "--landing": {"required": True, "help": "folder of the landing files"},
-    "--snapshot-log": {"help": "read snapshots from this loaded log instead of --data"},
+    "--registry": {"required": True, "help": "folder of the registry that replays extend"},
+    "--feed-log": {"required": True, "help": "folder of the log of runs and delivery attempts"},
+    "--ingested": {"required": True, "help": "output folder of the ingest job"},
+    "--quarantine": {"help": "folder for the rejected orders"},
+    "--folder": {"help": "folder for what a query writes besides its result"},
+    "--snapshot-log": {"required": True, "help": "loaded log to read snapshots from"},
     "--walm-log": {"help": "read walm orders from this loaded log instead of --data"},
     "--walm-tenant": {"required": True, "help": "tenant that owns the walm account"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time of the run; jobs default to now"},
+    "--since": {"type": datetime.fromisoformat, "help": "ISO time up to which all is recovered"},
     "--lookback-minutes": {"type": int},
     "--marketplaces": {"nargs": "+"},
+    "--adapter": {
+        "type": _adapter,
+        "action": "append",
+        "default": [],
+        "help": "add a marketplace, as NAME=module:function",
+    },
     "--run-id": {"help": "a run with an id that was used before resumes that run"},
     "--batch-size": {"type": int, "default": rules.MAX_BATCH_EVENTS},
+    "--by-tenant": {"action": "store_true", "help": "never mix tenants or marketplaces in a batch"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable item"},
     "--with-aliases": {"action": "store_true", "help": "apply the status_aliases table"},
-    "--url": {"help": f"receiver to POST to, with the bearer token in ${TOKEN_VARIABLE}"},
+    "--url": {"required": True, "help": f"receiver to POST to; the token is ${TOKEN_VARIABLE}"},
     "--connections": {"type": int, "default": 8, "help": "requests open at once"},
     "--days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
     "--every": {"help": "keep running at an interval like '15 minutes' (default: catch up)"},
     "--max-files": {"type": int, "help": "files per increment"},
 }
-_RUN = "--data --output --snapshot-log --as-of --lookback-minutes --marketplaces --run-id"
+# A question mark makes an option that is otherwise required optional for a command.
+_JOB = "--data --output --snapshot-log?"
+_RUN = f"{_JOB} --as-of --lookback-minutes --run-id"
 _STREAM = "--data --output --every --max-files"
-_SEND = "--url --connections"
+_SEND = "--url? --connections --feed-log?"
+_ORDERS = "--walm-tenant --adapter"
+_BATCHES = "--batch-size --with-aliases"
+_STORE = "--history --registry?"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
-    "order-feed": (_order_feed, f"{_RUN} {_SEND} --walm-log --walm-tenant --strict"),
-    "tracking-feed": (_tracking_feed, f"{_RUN} {_SEND} --batch-size --with-aliases"),
-    "sync": (_sync, f"{_RUN} --history --with-aliases"),
-    "ingest": (_ingest, "--data --output --history --run-id"),
+    "order-feed": (_order_feed, f"{_RUN} {_SEND} {_ORDERS} --marketplaces --walm-log --strict"),
+    "redeliver": (
+        _redeliver,
+        f"{_JOB} {_ORDERS} --walm-log --url --connections --feed-log --as-of --run-id",
+    ),
+    "tracking-feed": (_tracking_feed, f"{_RUN} {_SEND} {_BATCHES} --marketplaces --by-tenant"),
+    "recover": (_recover, f"{_RUN} {_SEND} {_BATCHES} --since"),
+    "sync": (_sync, f"{_RUN} {_STORE} --marketplaces --with-aliases"),
+    "ingest": (_ingest, f"--data --output {_STORE} --run-id"),
+    "replay-skipped": (_replay_skipped, f"{_JOB} --history --registry --ingested --run-id"),
+    "update-history": (_update_history, f"--data --output {_STORE} --snapshot-log --landing --as-of"),
     "backfill-orders": (
         _backfill_orders,
-        "--data --output --snapshot-log --walm-log --walm-tenant --days",
+        f"{_JOB} {_ORDERS} --marketplaces --walm-log --days --quarantine",
     ),
-    "backfill-tracking": (
-        _backfill_tracking,
-        "--data --output --snapshot-log --days --with-aliases",
-    ),
-    "order-stream": (_order_stream, f"{_STREAM} {_SEND} --walm-tenant"),
-    "tracking-stream": (_tracking_stream, f"{_STREAM} {_SEND} --batch-size --with-aliases"),
-    "ingest-stream": (_ingest_stream, f"{_STREAM} --history"),
+    "backfill-tracking": (_backfill_tracking, f"{_JOB} --days --with-aliases"),
+    "order-stream": (_order_stream, f"{_STREAM} {_SEND} {_ORDERS} --marketplaces"),
+    "tracking-stream": (_tracking_stream, f"{_STREAM} {_SEND} {_BATCHES} --by-tenant"),
+    "ingest-stream": (_ingest_stream, f"{_STREAM} {_STORE}"),
     "monitor": (_monitor, f"monitor {_STREAM}"),
     "load": (_load, "log --landing --output"),
     "import-history": (_import_history, "--data --history"),
+    "import-feed-log": (_import_feed_log, "--data --feed-log"),
     "compact-history": (_compact_history, "--history"),
     "export-history": (_export_history, "--history --output"),
-    "query": (_query, "name --data --output --as-of"),
+    "query": (_query, f"name {_JOB} --walm-log --history? --registry? --feed-log? --as-of --folder"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom")
-    parser.set_defaults(snapshot_log=None, walm_log=None, max_files=None)
+    parser.set_defaults(snapshot_log=None, walm_log=None, registry=None, max_files=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            flag, optional, _ = option.partition("?")
+            command.add_argument(flag, **_OPTIONS[flag] | ({"required": False} if optional else {}))
     return parser
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+def _inputs(spark: SparkSession, args: argparse.Namespace, schedule: dict | None = None) -> Inputs:
     loaded = {}
     if args.snapshot_log:
-        loaded["orders_enriched"] = snapshot_log(spark, args.snapshot_log).table.read()
+        since = schedule and schedule["as_of"] - schedule["lookback"]
+        loaded["orders_enriched"] = snapshot_log(spark, args.snapshot_log).read(since)
     if args.walm_log:
-        loaded["walm_raw_orders"] = walm_log(spark, args.walm_log).table.read()
+        loaded["walm_raw_orders"] = walm_log(spark, args.walm_log).read()
+    if args.registry and (registry := Table(spark, args.registry, REGISTRY_ENTRY)).live_commits():
+        loaded["order_registry"] = registry.read()
     return Inputs(spark, args.data, max_files_per_trigger=args.max_files, **loaded)
 
 
+def _as_of(args: argparse.Namespace) -> datetime:
+    return args.as_of or datetime.now(timezone.utc)
+
+
 def _schedule(args: argparse.Namespace, usual_lookback: timedelta) -> dict:
     minutes = args.lookback_minutes
+    lookback = usual_lookback if minutes is None else timedelta(minutes=minutes)
+    return {"as_of": _as_of(args), "lookback": lookback, "run_id": args.run_id}
+
+
+def _ordering(args: argparse.Namespace) -> dict:
     return {
-        "as_of": args.as_of or datetime.now(timezone.utc),
-        "lookback": usual_lookback if minutes is None else timedelta(minutes=minutes),
+        "walm_tenant": args.walm_tenant,
         "marketplaces": args.marketplaces,
-        "run_id": args.run_id,
+        "adapters": dict(args.adapter),
     }
 
 
-def _sender(args: argparse.Namespace) -> Sender | None:
-    if args.url is None:
-        return None
-    return Sender(HttpReceiver(args.url), os.environ.get(TOKEN_VARIABLE), tasks=args.connections)
+def _batching(args: argparse.Namespace) -> dict:
+    return {"batch_size": args.batch_size, "with_aliases": args.with_aliases}
 
 
-def _statuses(inputs: Inputs, args: argparse.Namespace) -> StatusMapping:
-    if args.with_aliases:
-        return mapping_with_aliases(inputs.read("status_aliases"))
-    return BUILT_IN_STATUSES
+def _sending(spark: SparkSession, args: argparse.Namespace) -> dict:
+    if args.url is None:
+        if args.feed_log:
+            raise SystemExit("--feed-log needs --url: a dry run would be logged as delivered")
+        return {}
+    sender = Sender(HttpReceiver(args.url), os.environ.get(TOKEN_VARIABLE), tasks=args.connections)
+    return {"sender": sender, "log": args.feed_log and FeedLog(spark, args.feed_log)}
 
 
 def _follow(stream: Stream, args: argparse.Namespace) -> None:

@@ -1,20 +1,18 @@
 """Replaying every scheduled run of a feed over the logs, in one pass instead of one per run.
 
 Each version is assigned to the one or two runs whose lookback holds it, and the run's time simply
-joins the keys of the usual steps.
+joins the keys of the usual steps. The output has one ``run_date=...`` folder per date, and redoing
+some dates replaces only theirs.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom import rules
 from orderloom.functions.statuses import BUILT_IN_STATUSES, StatusMapping
@@ -22,12 +20,11 @@ from orderloom.functions.times import shifted, utc_date, window_ends
 from orderloom.operators import order_documents, order_lines, versions
 from orderloom.operators.canonical_events import canonical_events, check_events, with_iso_time
 from orderloom.operators.tracking_events import current_events
-from orderloom.sources import schemas
+from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.tables import Table
+from orderloom.sources.published import PublishedTable
 
 _RUN = ["run_at"]
-_RUN_AT = schemas.record(run_at=schemas.TIME)
 
 
 @dataclass(frozen=True)
@@ -42,32 +39,6 @@ class Days:
         return day.between(self.first.isoformat(), self.last.isoformat())
 
 
-class ReplayTable(Table):
-    """Replayed runs in one folder per run date. Redoing some dates replaces only those."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        dated = schemas.record(_RUN_AT, schema, run_date=schemas.DATE)
-        super().__init__(spark, path, dated, partition_by=["run_date"])
-
-    def replace_days(self, rows: DataFrame, days: Days | None) -> None:
-        """Make ``rows`` the content of ``days``, or of all; a day without rows becomes empty."""
-        dated = rows.withColumn("run_date", utc_date("run_at")).hint("rebalance", "run_date")
-        if days is None:
-            self.replace(dated)
-        else:
-            self.append(dated, f"{days.first}_{days.last}_{uuid.uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        """Return each day's rows from the commit that covered it last."""
-        parts, is_redone = [self._scan([])], F.lit(False)
-        for commit in reversed(self.live_commits()):
-            parts.append(self._scan([commit]).where(~is_redone))
-            if commit.kind == "add":
-                days = Days(*map(date.fromisoformat, commit.label.split("_")[:2]))
-                is_redone |= days.hold(F.col("run_date"))
-        return self._visible(reduce(DataFrame.unionByName, parts))
-
-
 def backfill_orders(
     inputs: Inputs,
     path: str,
@@ -76,29 +47,40 @@ def backfill_orders(
     days: Days | None = None,
     lookback: timedelta = rules.ORDER_LOOKBACK,
     interval: timedelta = rules.ORDER_INTERVAL,
-) -> ReplayTable:
-    """Write the documents that each order run of ``days``, by default of all, would have sent."""
-    schedule = _Schedule(lookback, interval, days)
-    snapshots = schedule.seen(
-        inputs.read("orders_enriched"), "processed_at", versions.processed_between
-    )
-    walm = schedule.seen(
-        inputs.read("walm_raw_orders"), "created_at", versions.walm_created_between
-    )
+    marketplaces: Sequence[str] | None = None,
+    adapters: Mapping[str, order_lines.LineAdapter] | None = None,
+    quarantine: str | None = None,
+) -> PublishedTable:
+    """Write the documents that each order run of ``days``, by default of all, would have sent.
 
-    latest = versions.latest_snapshots(
-        snapshots, marketplaces=order_lines.SNAPSHOT_MARKETPLACES, per=_RUN
-    )
-    recent_walm = versions.latest_walm_orders(walm, per=_RUN).where(
-        versions.ordered_at_or_after(shifted("run_at", -lookback))
-    )
-    items = order_lines.snapshot_items(latest, keep=_RUN).unionByName(
-        order_lines.walm_items(recent_walm, walm_tenant, keep=_RUN)
+    With a ``quarantine`` path, the orders that the runs would have rejected are written there.
+    """
+    chosen = order_lines.order_marketplaces(marketplaces, adapters)
+    schedule = _Schedule(lookback, interval, days)
+    latest = recent_walm = None
+    if logged := order_lines.logged_marketplaces(chosen):
+        snapshots = schedule.seen(
+            inputs.read("orders_enriched"), "processed_at", versions.processed_between
+        )
+        latest = versions.latest_snapshots(snapshots, marketplaces=logged, per=_RUN)
+    if "walm" in chosen:
+        walm = schedule.seen(
+            inputs.read("walm_raw_orders"), "created_at", versions.walm_created_between
+        )
+        recent_walm = versions.latest_walm_orders(walm, per=_RUN).where(
+            versions.ordered_at_or_after(shifted("run_at", -lookback))
+        )
+
+    items = order_lines.items_of(
+        latest, recent_walm, chosen, walm_tenant=walm_tenant, adapters=adapters, keep=_RUN
     )
-    orders = order_documents.assemble_orders(order_lines.lines_with_repeats(items, _RUN), per=_RUN)
-    table = ReplayTable(inputs.spark, path, schemas.ORDER_DOCUMENT)
-    table.replace_days(order_documents.documents(orders, _RUN), days)
-    return table
+    # Repeated lines change no document, only the line counts in the quarantine.
+    lines = (order_lines.order_lines if quarantine else order_lines.lines_with_repeats)(items, _RUN)
+    orders = order_documents.assemble_orders(lines, per=_RUN, marketplace_order=chosen)
+    if quarantine:
+        orders = checkpointed(orders)
+        _publish(order_documents.rejected_orders(orders, _RUN), quarantine, days)
+    return _publish(order_documents.documents(orders, _RUN), path, days)
 
 
 def backfill_tracking(
@@ -109,8 +91,9 @@ def backfill_tracking(
     lookback: timedelta = rules.TRACKING_LOOKBACK,
     interval: timedelta = rules.TRACKING_INTERVAL,
     statuses: StatusMapping = BUILT_IN_STATUSES,
+    with_aliases: bool = False,
     ladders: Mapping[str, rules.Ladder] | None = None,
-) -> ReplayTable:
+) -> PublishedTable:
     """Write the events that each tracking run of ``days``, by default of all, would have sent.
 
     ``is_repeat`` marks an event that the run before has sent as well.
@@ -123,10 +106,15 @@ def backfill_tracking(
     checked = check_events(raw, inputs.read("tenants"))
     # A snapshot from before the previous run, and still the latest, was that run's latest too.
     is_repeat = F.col("event_timestamp") < shifted("run_at", -interval)
-    events = canonical_events(checked, statuses, keep=_RUN).withColumn("is_repeat", is_repeat)
-    schema = schemas.record(schemas.CANONICAL_EVENT, is_repeat=schemas.BOOLEAN)
-    table = ReplayTable(inputs.spark, path, schema)
-    table.replace_days(with_iso_time(events), days)
+    aliases = inputs.read("status_aliases") if with_aliases else None
+    events = canonical_events(checked, statuses, aliases, _RUN).withColumn("is_repeat", is_repeat)
+    return _publish(with_iso_time(events), path, days)
+
+
+def _publish(rows: DataFrame, path: str, days: Days | None) -> PublishedTable:
+    dated = rows.withColumn("run_date", utc_date("run_at"))
+    table = PublishedTable(rows.sparkSession, path, dated.schema, "run_date")
+    table.replace(dated, lambda day: days is None or str(days.first) <= day <= str(days.last))
     return table
 
 

@@ -9,12 +9,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from orderloom import rules
-from orderloom.jobs.runs import RunTables, run_label
+from orderloom.jobs.runs import Dispatch, RunTables, run_label
 from orderloom.operators import order_documents as nesting
 from orderloom.operators import order_lines
-from orderloom.operators.delivery import deliver_orders, order_send_counts, summarize_sends
-from orderloom.operators.marketplaces import choose_marketplaces
+from orderloom.operators.delivery import order_send_counts, summarize_sends
 from orderloom.session import checkpointed
+from orderloom.sources.feed_log import FeedLog, FeedRun
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.outboxes import order_outbox
 from orderloom.sources.receivers import Sender
@@ -41,6 +41,7 @@ def run_order_feed(
     marketplaces: Sequence[str] | None = None,
     adapters: Mapping[str, order_lines.LineAdapter] | None = None,
     sender: Sender = Sender(),
+    log: FeedLog | None = None,
     strict: bool = False,
     run_id: str | None = None,
 ) -> OrderRun:
@@ -49,30 +50,32 @@ def run_order_feed(
     Every step adds one commit to a table in ``folder``. Running again with the same parameters
     resumes at the first step that didn't finish, so nothing is written or sent twice; a new
     ``run_id`` forces a fresh run. Bad items and orders are set aside, unless ``strict`` makes an
-    unreadable item fail the run. Neither a failed send nor an empty lookback is an error.
+    unreadable item fail the run. Neither a failed send nor an empty lookback is an error. The run
+    and all its attempts are added to the ``log``, and so is a run that fails to fetch.
     """
-    chosen = choose_marketplaces(marketplaces, [*rules.ORDER_MARKETPLACES, *(adapters or {})])
-    label = run_id or run_label(as_of, lookback, chosen)
-    items = checkpointed(
-        order_lines.current_items(
-            inputs.read("orders_enriched"),
-            inputs.read("walm_raw_orders") if "walm" in chosen else None,
-            walm_tenant=walm_tenant,
-            marketplaces=chosen,
-            since=as_of - lookback,
-            adapters=adapters,
-        )
-    )
+    chosen = order_lines.order_marketplaces(marketplaces, adapters)
+    label = run_id or run_label(as_of, lookback, chosen, walm_tenant, dict(adapters or {}))
     with RunTables(inputs.spark, folder, label) as tables:
-        unreadable = tables.write_meanwhile(
-            "unreadable_items", order_lines.unreadable_items(items, strict=strict)
-        )
+        dispatch = Dispatch(tables, FeedRun("orders", as_of, lookback), sender, log)
+        with dispatch.fetching():
+            items = checkpointed(
+                order_lines.current_items(
+                    inputs.read("orders_enriched"),
+                    inputs.read("walm_raw_orders") if "walm" in chosen else None,
+                    walm_tenant=walm_tenant,
+                    marketplaces=chosen,
+                    since=as_of - lookback,
+                    adapters=adapters,
+                )
+            )
+            faulty = order_lines.unreadable_items(items, strict=strict)
+        unreadable = tables.write_meanwhile("unreadable_items", faulty)
         lines = order_lines.order_lines(items)
         orders = checkpointed(nesting.assemble_orders(lines, marketplace_order=chosen))
         rejected = tables.write_meanwhile("rejected_orders", nesting.rejected_orders(orders))
         payloads = nesting.to_payloads(nesting.documents(orders))
         outbox = order_outbox(inputs.spark, folder).append(payloads, label)
-        outcomes = tables.write("outcomes", deliver_orders(outbox, sender))
+        outcomes = dispatch.deliver(outbox)
         sends = order_send_counts(outcomes.withColumnRenamed("market_place", "marketplace"))
-        summary = tables.write("summary", summarize_sends(sends, [], ["order_id"]))
+        summary = tables.write("summary", summarize_sends(sends, [], ["order_id"]), dispatch.label)
     return OrderRun(unreadable.result(), rejected.result(), outbox, outcomes, summary)

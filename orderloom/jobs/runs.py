@@ -1,24 +1,41 @@
-"""What identifies a run, and how it writes its tables."""
+"""What identifies a run, and how it writes its tables and logs its sends."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import json
+import time
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import datetime, timedelta
+from contextlib import contextmanager
+from datetime import datetime
+from inspect import isfunction
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.times import in_utc
+from orderloom.operators.delivery import deliver_batches, deliver_orders
+from orderloom.sources.feed_log import FeedLog, FeedRun
+from orderloom.sources.receivers import Sender
 from orderloom.sources.tables import Table
 
+_DELIVERIES = {"orders": deliver_orders, "tracking": deliver_batches}
+_MAX_ERROR_CHARS = 2_000
 
-def run_label(
-    as_of: datetime, lookback: timedelta, marketplaces: Sequence[str], *more: object
-) -> str:
-    """Name a run by its parameters, so that running it again resumes it instead of repeating it."""
-    parts = (f"{in_utc(as_of):%Y%m%dT%H%M%S.%f}Z", f"{lookback.total_seconds():.0f}s")
-    return "_".join([*parts, "+".join(marketplaces), *map(str, more)])
+
+def run_label(as_of: datetime, *parameters: object) -> str:
+    """Name a run by all that shapes its output, so that only a true rerun resumes it.
+
+    A function among the ``parameters`` counts by its name.
+    """
+
+    def described(value: object) -> str:
+        return f"{value.__module__}.{value.__qualname__}" if isfunction(value) else repr(value)
+
+    digest = hashlib.sha256(json.dumps(parameters, default=described).encode()).hexdigest()
+    return f"{in_utc(as_of):%Y%m%dT%H%M%S.%f}Z_{digest[:16]}"
 
 
 class RunTables:
@@ -29,8 +46,8 @@ class RunTables:
 
     def __init__(self, spark: SparkSession, folder: str, label: str):
         self.label = label
+        self.folder = folder
         self._spark = spark
-        self._folder = folder
         self._background = ThreadPoolExecutor()
 
     def __enter__(self) -> RunTables:
@@ -39,11 +56,48 @@ class RunTables:
     def __exit__(self, *error: object) -> None:
         self._background.shutdown()
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a table unless this run has done so before, and return them read back."""
-        return Table(self._spark, f"{self._folder}/{name}").append(rows, self.label)
+        return Table(self._spark, f"{self.folder}/{name}").append(rows, label or self.label)
 
     def write_meanwhile(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Start a :meth:`write` on which the run's next steps don't depend."""
         write = inheritable_thread_target(self._spark)(self.write)
         return self._background.submit(write, name, rows)
+
+
+class Dispatch:
+    """Sends a run's outbox once per destination, and tells the ``log`` about it if there is one.
+
+    What it writes is labelled by the destination too, so a dry run never passes for a real one.
+    """
+
+    def __init__(self, tables: RunTables, run: FeedRun, sender: Sender, log: FeedLog | None):
+        destination = hashlib.sha256(sender.destination.encode()).hexdigest()
+        self.label = f"{tables.label}_{run.feed}_{destination[:12]}"
+        self._tables = tables
+        self._run = run
+        self._sender = sender
+        self._log = log
+
+    @contextmanager
+    def fetching(self) -> Iterator[None]:
+        """Time the steps that read the inputs. If they fail, the run is logged with the error."""
+        start = time.monotonic()
+        try:
+            yield
+        except Exception as error:
+            self._run.query_error = f"{type(error).__name__}: {error}"[:_MAX_ERROR_CHARS]
+            raise
+        finally:
+            self._run.query_ms = round(1000 * (time.monotonic() - start))
+            if self._log and self._run.query_error:
+                self._log.record(uuid.uuid4().hex, self._run)
+
+    def deliver(self, outbox: DataFrame) -> DataFrame:
+        """Send ``outbox`` unless that is done, and return the stored outcomes."""
+        sends = _DELIVERIES[self._run.feed](outbox, self._sender)
+        outcomes = self._tables.write("outcomes", sends, self.label)
+        if self._log:
+            self._log.record(self.label, self._run, outcomes)
+        return outcomes

@@ -6,20 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.history import tenant_scope
+from orderloom.sources.published import PublishedTable
 from orderloom.sources.schemas import HISTORY_ROW, TEXT, record
-from orderloom.sources.tables import Table
 
 
 class TenantExport:
-    """An export with one ``tenant=...`` folder per tenant. Each export replaces the one before."""
+    """One stable ``tenant=...`` folder of Parquet per tenant. Each export replaces the last."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, record(HISTORY_ROW, tenant=TEXT), partition_by=["tenant"])
+        self._table = PublishedTable(spark, path, record(HISTORY_ROW, tenant=TEXT), "tenant")
 
     def write(self, history: DataFrame) -> None:
         """Export ``history``. A large tenant is written by many tasks, small ones share one."""
-        filed = history.withColumn("tenant", _folder_name(F.col("company_id")))
-        self._table.replace(filed.hint("rebalance", "tenant"))
+        self._table.replace(history.withColumn("tenant", _folder_name(F.col("company_id"))))
 
     def read(self, company_id: str) -> DataFrame:
         """Return one tenant's events, reading only its folder."""

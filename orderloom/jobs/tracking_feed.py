@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,13 +13,16 @@ from orderloom import rules
 from orderloom.functions.statuses import BUILT_IN_STATUSES, StatusMapping
 from orderloom.functions.times import instant
 from orderloom.jobs.ingest import store_events
-from orderloom.jobs.runs import RunTables, run_label
-from orderloom.operators.batching import batch_events
+from orderloom.jobs.runs import Dispatch, RunTables, run_label
+from orderloom.operators.batching import TENANT_AND_MARKETPLACE, batch_events, check_batch_size
 from orderloom.operators.canonical_events import canonical_events, check_events, rejected_events
-from orderloom.operators.delivery import batch_send_counts, deliver_batches, summarize_sends
+from orderloom.operators.delivery import batch_send_counts, summarize_sends
+from orderloom.operators.delivery_log import missed_snapshots
 from orderloom.operators.marketplaces import choose_marketplaces
 from orderloom.operators.tracking_events import current_events
+from orderloom.operators.versions import processed_between
 from orderloom.session import checkpointed
+from orderloom.sources.feed_log import FeedLog, FeedRun
 from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.outboxes import event_outbox
@@ -53,9 +56,12 @@ def run_tracking_feed(
     lookback: timedelta = rules.TRACKING_LOOKBACK,
     marketplaces: Sequence[str] | None = None,
     batch_size: int = rules.MAX_BATCH_EVENTS,
+    by_tenant: bool = False,
     statuses: StatusMapping = BUILT_IN_STATUSES,
+    with_aliases: bool = False,
     ladders: Mapping[str, rules.Ladder] | None = None,
     sender: Sender = Sender(),
+    log: FeedLog | None = None,
     run_id: str | None = None,
 ) -> TrackingRun:
     """Deliver, in batches, the events of the orders that changed in ``lookback`` before ``as_of``.
@@ -63,23 +69,69 @@ def run_tracking_feed(
     Every step adds one commit to a table in ``folder``. Running again with the same parameters
     resumes at the first step that didn't finish, so nothing is written or sent twice; a new
     ``run_id`` forces a fresh run. Neither a failed batch nor an empty lookback is an error.
+
+    ``by_tenant`` keeps tenants and marketplaces in batches of their own. ``with_aliases`` puts the
+    table ``status_aliases`` before ``statuses``. The run and its attempts are added to the ``log``.
     """
-    statuses.check()
-    chosen = choose_marketplaces(marketplaces, rules.TRACKING_MARKETPLACES)
-    label = run_id or run_label(as_of, lookback, chosen, batch_size)
-    checked = _recent_events(inputs, as_of - lookback, chosen, ladders)
-    with RunTables(inputs.spark, folder, label) as tables:
-        rejected = tables.write_meanwhile("rejected_events", rejected_events(checked))
-        events = canonical_events(checked, statuses)
-        batches = batch_events(events, batch_size, marketplace_order=chosen).drop("order_ids")
-        outbox = event_outbox(inputs.spark, folder).append(batches, label)
-        outcomes = tables.write("outcomes", deliver_batches(outbox, sender))
-        summary = summarize_sends(batch_send_counts(outcomes), [], ["batch_no"]).select(
-            (F.col("total_events") + rejected.result().count()).alias("fetched"),
-            F.col("total_events").alias("valid"),
-            *("batches", "successful", "skipped", "failed", "errors"),
-        )
-        return TrackingRun(rejected.result(), outbox, outcomes, tables.write("summary", summary))
+    check_batch_size(batch_size)
+    reading = _Reading(inputs, marketplaces, statuses, with_aliases, ladders)
+    label = run_id or reading.label(as_of, lookback, batch_size, by_tenant)
+    return _deliver(
+        reading,
+        lambda: reading.checked_events(inputs.read("orders_enriched"), since=as_of - lookback),
+        RunTables(inputs.spark, folder, label),
+        FeedRun("tracking", as_of, lookback),
+        batch_size=batch_size,
+        by_tenant=by_tenant,
+        sender=sender,
+        log=log,
+    )
+
+
+def recover_missed_events(
+    inputs: Inputs,
+    folder: str,
+    *,
+    as_of: datetime,
+    lookback: timedelta = rules.TRACKING_LOOKBACK,
+    since: datetime | None = None,
+    batch_size: int = rules.MAX_BATCH_EVENTS,
+    statuses: StatusMapping = BUILT_IN_STATUSES,
+    with_aliases: bool = False,
+    ladders: Mapping[str, rules.Ladder] | None = None,
+    sender: Sender = Sender(),
+    log: FeedLog | None = None,
+    run_id: str | None = None,
+) -> TrackingRun:
+    """Deliver the events of the versions that no run saw, in batches per tenant and marketplace.
+
+    Such a version fell into an outage, or was replaced before the next poll. The runs are those of
+    ``log``, or else of the table ``feed_runs``. Versions inside ``lookback`` are left to the
+    scheduled run, and those before ``since`` to an earlier recovery. All else is as in
+    :func:`run_tracking_feed`.
+    """
+    check_batch_size(batch_size)
+    reading = _Reading(inputs, None, statuses, with_aliases, ladders)
+
+    def fetch() -> DataFrame:
+        snapshots = inputs.read("orders_enriched")
+        missed = missed_snapshots(
+            snapshots if since is None else processed_between(snapshots, since),
+            log.runs.read() if log else inputs.read("feed_runs"),
+        ).where(F.col("processed_at") < instant(as_of - lookback))
+        return reading.checked_events(missed, per=["processed_at"])
+
+    label = run_id or reading.label(as_of, "recovery", lookback, since, batch_size)
+    return _deliver(
+        reading,
+        fetch,
+        RunTables(inputs.spark, folder, label),
+        FeedRun("tracking", as_of),
+        batch_size=batch_size,
+        by_tenant=True,
+        sender=sender,
+        log=log,
+    )
 
 
 def sync_to_history(
@@ -91,6 +143,7 @@ def sync_to_history(
     lookback: timedelta = rules.TRACKING_LOOKBACK,
     marketplaces: Sequence[str] | None = None,
     statuses: StatusMapping = BUILT_IN_STATUSES,
+    with_aliases: bool = False,
     ladders: Mapping[str, rules.Ladder] | None = None,
     run_id: str | None = None,
 ) -> SyncRun:
@@ -98,12 +151,11 @@ def sync_to_history(
 
     The events count as received at ``as_of``. Reruns behave as in :func:`run_tracking_feed`.
     """
-    statuses.check()
-    chosen = choose_marketplaces(marketplaces, rules.TRACKING_MARKETPLACES)
-    label = run_id or run_label(as_of, lookback, chosen)
-    checked = _recent_events(inputs, as_of - lookback, chosen, ladders)
+    reading = _Reading(inputs, marketplaces, statuses, with_aliases, ladders)
+    label = run_id or reading.label(as_of, lookback)
+    checked = reading.checked_events(inputs.read("orders_enriched"), since=as_of - lookback)
     # A run has one event per order, so there is no order of arrival to keep.
-    events = canonical_events(checked, statuses).withColumns(
+    events = reading.canonical(checked).withColumns(
         {"received_at": instant(as_of), "request_id": F.lit(0).cast("bigint"), "position": F.lit(0)}
     )
     with RunTables(inputs.spark, folder, label) as tables:
@@ -121,13 +173,68 @@ def sync_to_history(
         return SyncRun(rejected.result(), outcomes, tables.write("sync_summary", summary))
 
 
-def _recent_events(
-    inputs: Inputs,
-    since: datetime,
-    marketplaces: Sequence[str],
-    ladders: Mapping[str, rules.Ladder] | None,
-) -> DataFrame:
-    raw = current_events(
-        inputs.read("orders_enriched"), marketplaces=marketplaces, since=since, ladders=ladders
+class _Reading:
+    """The rules by which a job turns snapshots into canonical events."""
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        marketplaces: Sequence[str] | None,
+        statuses: StatusMapping,
+        with_aliases: bool,
+        ladders: Mapping[str, rules.Ladder] | None,
+    ):
+        statuses.check()
+        self.marketplaces = choose_marketplaces(marketplaces, rules.TRACKING_MARKETPLACES)
+        self._inputs = inputs
+        self._statuses = statuses
+        self._aliases = inputs.read("status_aliases") if with_aliases else None
+        self._ladders = ladders
+
+    def label(self, as_of: datetime, *more: object) -> str:
+        aliases = self._aliases
+        digest = None if aliases is None else aliases.selectExpr("bit_xor(xxhash64(*))").first()[0]
+        return run_label(as_of, self.marketplaces, self._statuses, digest, self._ladders, *more)
+
+    def checked_events(self, snapshots: DataFrame, **options) -> DataFrame:
+        raw = current_events(
+            snapshots, marketplaces=self.marketplaces, ladders=self._ladders, **options
+        )
+        return checkpointed(check_events(raw, self._inputs.read("tenants")))
+
+    def canonical(self, checked: DataFrame) -> DataFrame:
+        events = canonical_events(checked, self._statuses, self._aliases)
+        return events if self._aliases is None else checkpointed(events)
+
+
+def _deliver(
+    reading: _Reading,
+    fetch: Callable[[], DataFrame],
+    tables: RunTables,
+    run: FeedRun,
+    *,
+    batch_size: int,
+    by_tenant: bool,
+    sender: Sender,
+    log: FeedLog | None,
+) -> TrackingRun:
+    dispatch = Dispatch(tables, run, sender, log)
+    with dispatch.fetching():
+        checked = fetch()
+    with tables:
+        rejected = tables.write_meanwhile("rejected_events", rejected_events(checked))
+        batches = batch_events(
+            reading.canonical(checked),
+            batch_size,
+            group_by=TENANT_AND_MARKETPLACE if by_tenant else (),
+            marketplace_order=reading.marketplaces,
+        ).drop("order_ids")
+        outbox = event_outbox(checked.sparkSession, tables.folder).append(batches, tables.label)
+        outcomes = dispatch.deliver(outbox)
+    summary = summarize_sends(batch_send_counts(outcomes), [], ["batch_no"]).select(
+        (F.col("total_events") + rejected.result().count()).alias("fetched"),
+        F.col("total_events").alias("valid"),
+        *("batches", "successful", "skipped", "failed", "errors"),
     )
-    return checkpointed(check_events(raw, inputs.read("tenants")))
+    summary = tables.write("summary", summary, dispatch.label)
+    return TrackingRun(rejected.result(), outbox, outcomes, summary)

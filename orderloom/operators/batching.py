@@ -12,6 +12,14 @@ from orderloom.operators.canonical_events import with_iso_time
 from orderloom.operators.sequences import in_sequence
 from orderloom.sources.schemas import CANONICAL_EVENT, EVENT_PAYLOAD
 
+TENANT_AND_MARKETPLACE = ("company_id", "marketplace")
+
+
+def check_batch_size(size: int) -> None:
+    """Raise ``ValueError`` unless the tracking store takes requests of this size."""
+    if not 1 <= size <= rules.MAX_BATCH_EVENTS:
+        raise ValueError(f"A batch holds 1 to {rules.MAX_BATCH_EVENTS} events, not {size}")
+
 
 def batch_events(
     events: DataFrame,
@@ -20,7 +28,7 @@ def batch_events(
     group_by: Sequence[str] = (),
     marketplace_order: Sequence[str] = rules.TRACKING_MARKETPLACES,
 ) -> DataFrame:
-    """Cut events, one per order, into consecutive batches of ``size``, numbered from 1.
+    """Cut events, one per order and time, into consecutive batches of ``size``, numbered from 1.
 
     Events are sent by marketplace, then newest first, then by order id. With ``group_by``, no
     batch mixes groups and each group has its own numbers. Returns ``batch_no``, ``event_count``,

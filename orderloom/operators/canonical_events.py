@@ -13,6 +13,7 @@ from orderloom.functions.statuses import BUILT_IN_STATUSES, StatusMapping
 from orderloom.functions.text import is_blank, trimmed_or_null
 from orderloom.functions.times import iso_utc
 from orderloom.operators.columns import first_that_applies, named
+from orderloom.operators.status_words import apply_aliases
 from orderloom.operators.tracking_events import EVENT_SOURCE_COLUMNS, event_candidates
 from orderloom.operators.versions import latest_snapshots
 from orderloom.sources.schemas import EVENT_DETAILS, RAW_EVENT
@@ -28,13 +29,22 @@ def check_events(raw_events: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def canonical_events(
-    checked: DataFrame, statuses: StatusMapping = BUILT_IN_STATUSES, keep: Sequence[str] = ()
+    checked: DataFrame,
+    statuses: StatusMapping = BUILT_IN_STATUSES,
+    aliases: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Return the valid events with a canonical status, the tenant's UUID and trimmed details.
 
+    The operators' ``aliases``, a table of any size, are joined and come before ``statuses``.
     ``event_timestamp`` stays an instant; :func:`with_iso_time` turns it into the text that is sent.
     """
-    return checked.where("reason IS NULL").select(*keep, *canonical_columns(statuses))
+    valid, columns = checked.where("reason IS NULL"), [*keep, *canonical_columns(statuses)]
+    if aliases is None:
+        return valid.select(columns)
+    worded = valid.select(*columns, F.col("event_status").alias("raw_status"))
+    aliased = apply_aliases(worded, aliases, statuses).withColumn("event_status", F.col("status"))
+    return aliased.drop("raw_status", "status", "source")
 
 
 def rejected_events(checked: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderloom.functions.json_values import json_object, object_keys, read_json, strings_at
 from orderloom.functions.responses import is_accepted, outcome_message
@@ -19,11 +20,11 @@ from orderloom.operators.order_documents import payload_json
 from orderloom.rules import MAX_LISTED_ERRORS
 from orderloom.session import ship_library
 from orderloom.sources.receivers import Sender
-from orderloom.sources.schemas import INT, TEXT, record
+from orderloom.sources.schemas import INT, LONG, TEXT, TIME, record
 
-_OUTCOME = record(
-    attempts=INT, waited_seconds=INT, http_status=INT, error_kind=TEXT, response_text=TEXT
-)
+_ENDING = record(http_status=INT, error_kind=TEXT, response_text=TEXT)
+_ATTEMPT = record(record(sent_at=TIME, duration_ms=LONG), _ENDING)
+_OUTCOME = record(record(attempts=INT, waited_seconds=INT), _ENDING, attempt_log=ArrayType(_ATTEMPT))
 _REPLY = json_object("created", "updated", "skipped", "errors")
 
 
@@ -119,11 +120,10 @@ def summarize_sends(counted: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def _deliver(requests: DataFrame, key: str, sender: Sender, feed: str) -> DataFrame:
     ship_library()
-    if sender.tasks:
-        requests = requests.repartition(sender.tasks, "body")
     schema = record(requests.drop("body").schema, _OUTCOME)
     return (
-        requests.withColumn("key", F.col(key).cast("string"))
+        requests.repartition(sender.tasks, key, "body")
+        .withColumn("key", F.col(key).cast("string"))
         .mapInArrow(sender.send_batches, schema)
         .withColumn("feed", F.lit(feed))
         .withColumns({"ok": is_accepted(), "message": outcome_message(sender.timeout_seconds)})

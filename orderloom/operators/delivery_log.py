@@ -35,12 +35,12 @@ def send_outcomes(attempts: DataFrame) -> DataFrame:
 
 def order_run_summaries(sends: DataFrame) -> DataFrame:
     """Summarize each run of the order feed from :func:`send_outcomes`."""
-    return summarize_sends(_counted_orders(sends), ["run_id"], _SEND_ORDER)
+    return _summaries(_counted_orders(sends))
 
 
 def tracking_run_summaries(sends: DataFrame) -> DataFrame:
     """Summarize each run of the tracking feed from :func:`send_outcomes`."""
-    return summarize_sends(_counted_batches(sends), ["run_id"], _SEND_ORDER)
+    return _summaries(_counted_batches(sends))
 
 
 def redelivery_queue(sends: DataFrame) -> DataFrame:
@@ -80,17 +80,18 @@ def run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
 
     A unit is an order in the order feed and an event in the tracking feed.
     """
-    sends = send_outcomes(attempts)
-    orders = _counted_orders(sends).select("run_id", "counts.total_orders", "counts.failed")
-    events = _counted_batches(sends).select("run_id", "counts.total_events", "counts.failed")
+    sends = batch_send_counts(send_outcomes(attempts).where("feed IN ('orders', 'tracking')"))
+    units = sends.selectExpr(
+        "run_id",
+        "IF(feed = 'orders', 1, counts.total_events) AS units",
+        "IF(feed = 'orders', int(NOT ok), counts.failed) AS failed",
+    )
     endings = attempts.selectExpr(
         "run_id",
         "unix_micros(sent_at) + CAST(coalesce(duration_ms, 0) AS decimal(20)) * 1000 AS end_micros",
     )
     per_run = (
-        orders.union(events)
-        .toDF("run_id", "units", "failed")
-        .unionByName(endings, allowMissingColumns=True)
+        units.unionByName(endings, allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
             F.sum("units").alias("units"),
@@ -122,7 +123,23 @@ def run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def versions_missed_by_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
-    """Count, per day, the order versions that polling saw, saw too late, or never covered.
+    """Count, per day, the order versions that polling saw, saw too late, or never covered."""
+    fates = ("seen", "superseded", "uncovered")
+    return (
+        _version_fates(snapshots, runs)
+        .groupBy(utc_date("processed_at").alias("processed_date"))
+        .agg(F.count("*").alias("versions"), *(F.count_if(F.col("fate") == f).alias(f) for f in fates))
+    )
+
+
+def missed_snapshots(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """Keep the rows of the versions that no tracking run saw while they were the latest."""
+    missed = _version_fates(snapshots, runs).where("fate != 'seen'")
+    return snapshots.join(missed, ["marketplace_order_id", "processed_at"], "left_semi")
+
+
+def _version_fates(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """Tell each version's ``fate``: seen, superseded or uncovered.
 
     Runs are listed under each hour that their lookback touches, which turns the range join into
     an equi-join that yields one row per version.
@@ -147,6 +164,7 @@ def versions_missed_by_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     versions = in_sequence(
         checkpointed(distinct_versions(snapshots)), ["marketplace_order_id"], ["processed_at"]
     ).select(
+        "marketplace_order_id",
         "processed_at",
         F.col("following.processed_at").alias("replaced_at"),
         F.greatest(span_number("processed_at", hour), first_hour).alias("hour"),
@@ -157,16 +175,20 @@ def versions_missed_by_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         lookup(versions, polls_by_hour, ["hour"])
         .withColumn("polled_at", F.array_min(covering.started_at))
-        .groupBy(utc_date("processed_at").alias("processed_date"))
-        .agg(
-            F.count("*").alias("versions"),
-            F.expr("count(polled_at) - count_if(polled_at >= replaced_at) AS seen"),
-            F.expr("count_if(polled_at >= replaced_at) AS superseded"),
-            F.expr("count_if(polled_at IS NULL) AS uncovered"),
+        .selectExpr(
+            "marketplace_order_id",
+            "processed_at",
+            """CASE WHEN polled_at IS NULL THEN 'uncovered'
+                    WHEN polled_at >= replaced_at THEN 'superseded' ELSE 'seen' END AS fate""",
         )
     )
 
 
+def _summaries(counted: DataFrame) -> DataFrame:
+    sends = checkpointed(counted.select("run_id", *_SEND_ORDER, "counts", "errors"))
+    return summarize_sends(sends, ["run_id"], _SEND_ORDER)
+
+
 def _counted_orders(sends: DataFrame) -> DataFrame:
     return order_send_counts(sends.where("feed = 'orders'"))
 

@@ -14,10 +14,11 @@ _ITEMS = json_array("linea", "unidades", "producto.codigo", "producto.aviso", "p
 _SHIPPING = json_object("guia", "estado", "transportista", "compromiso")
 
 
-def feri_lines(latest: DataFrame) -> DataFrame:
+def feri_lines(latest: DataFrame, *keep: str) -> DataFrame:
     """Return one order line per item of the latest feri snapshots; unreadable values are null."""
     orders = compute_once(latest, shipping=read_json("shipping_info", _SHIPPING))
     return orders.withColumn("item", F.explode(read_json("items", _ITEMS))).select(
+        *keep,
         F.lit("feri").alias("marketplace"),
         F.col("marketplace_order_id").alias("order_id"),
         F.col("shipping.guia").alias("shipping_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import uuid_of
 from orderloom.operators.columns import first_that_applies, last_present
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, salted_lookup
 from orderloom.operators.registry import known_orders, registered_orders, resolve_events
 from orderloom.session import checkpointed
 from orderloom.sources.schemas import EVENT_DETAILS, HISTORY_ROW
@@ -127,29 +127,37 @@ def isolation_problems(history: DataFrame, registry: DataFrame, tenants: DataFra
         }
     )
     return (
-        lookup(history.join(owners, "order_id", "left"), known, ["company_id"])
+        lookup(salted_lookup(history, owners, ["order_id"], "id"), known, ["company_id"])
         .select("id", "order_id", "company_id", "order_company_id", problem.alias("problem"))
         .where("problem IS NOT NULL")
     )
 
 
 def reconcile_history(events: DataFrame, registry: DataFrame, history: DataFrame) -> DataFrame:
-    """Tell for each order's current canonical event whether the history reflects it."""
+    """Tell for each order's current canonical event whether the history reflects it.
+
+    Events and history are reduced together, by natural key and then by order, so that the history
+    is read once and a looping order never meets a join.
+    """
     expected = events.join(
         registered_orders(registry), ["marketplace_order_id", "company_id"], "left"
     ).selectExpr(
-        "marketplace_order_id",
-        "marketplace",
-        "order_id",
-        "event_status AS expected_status",
-        "event_timestamp AS expected_at",
+        *NATURAL_KEY,
+        "IF(order_id IS NULL, marketplace_order_id, NULL) AS unregistered",
+        "struct(marketplace_order_id, marketplace, company_id, event_status AS expected_status) event",
     )
-    rows = history.select("id", *NATURAL_KEY)
-    stored = rows.select(NATURAL_KEY).distinct().toDF("order_id", "expected_status", "expected_at")
-    compared = lookup(
-        lookup(expected, last_statuses(rows), ["order_id"]),
-        stored.withColumn("is_stored", F.lit(True)),
-        stored.columns,
+    compared = (
+        expected.unionByName(history.select("id", *NATURAL_KEY), allowMissingColumns=True)
+        .groupBy(*NATURAL_KEY, "unregistered")
+        .agg(F.max("id").alias("id"), F.max("event").alias("event"))
+        .groupBy("order_id", "unregistered")
+        .agg(
+            F.max("event").alias("event"),
+            F.expr("max_by(event_status, nvl2(id, (event_timestamp, id), NULL)) AS last_status"),
+            F.expr("bool_or(id IS NOT NULL AND event IS NOT NULL) AS is_stored"),
+        )
+        .where("event IS NOT NULL")
+        .select("*", "event.*")
     )
     verdict = first_that_applies(
         {
@@ -163,6 +171,7 @@ def reconcile_history(events: DataFrame, registry: DataFrame, history: DataFrame
     return compared.select(
         "marketplace_order_id",
         "marketplace",
+        "company_id",
         "order_id",
         "expected_status",
         F.col("last_status").alias("stored_status"),

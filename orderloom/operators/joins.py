@@ -29,6 +29,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], by: str, how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, but always spreads a key's rows over the tasks, ``by`` another column.
+
+    A row of ``table`` is repeated only for the salts that its key has among ``rows``, which are
+    therefore read twice.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(4 * tasks)))
+    copies = salted.select(*on, "salt").distinct().join(table, list(on))
+    return salted.join(copies.repartition(*on, "salt"), [*on, "salt"], how).drop("salt")
+
+
 def prefilter(changes: DataFrame, on: Sequence[str]) -> RowFilter:
     """Return a filter that drops, during the scan, a table's rows that can't match ``changes``.
 

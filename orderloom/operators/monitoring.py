@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant, utc_date
-from orderloom.operators.history import last_statuses
+from orderloom.operators.history import last_statuses, reconcile_history
 from orderloom.rules import FINAL_STATUSES
 
 
@@ -30,6 +30,27 @@ def tenant_event_counts(history: DataFrame, since: datetime) -> DataFrame:
     return recent.groupBy("company_id").agg(F.count("*").alias("event_count"))
 
 
+def tenant_health(
+    events: DataFrame, registry: DataFrame, history: DataFrame, since: datetime
+) -> DataFrame:
+    """Count each tenant's stored events and orders, the events received ``since`` a time, and the
+    registered orders whose current one of the ``events`` the history lacks.
+    """
+    volume = history.groupBy("company_id").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_if(F.col("received_at") >= instant(since)).alias("recent_events"),
+    )
+    behind = (
+        reconcile_history(events, registry, history)
+        .where("verdict NOT IN ('unregistered', 'stored')")
+        .selectExpr("company_id", "1 AS behind_orders")
+    )
+    both = volume.unionByName(behind, allowMissingColumns=True)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in both.columns[1:])
+    return both.groupBy("company_id").agg(*sums)
+
+
 def tracking_coverage(registry: DataFrame, history: DataFrame) -> DataFrame:
     """Return the share of each tenant's unfinished orders that have any event."""
     is_tracked = ~F.col("last_status").isin(*FINAL_STATUSES)

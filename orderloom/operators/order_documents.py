@@ -50,7 +50,8 @@ def assemble_orders(
         .groupBy("order_id", *per)
         .agg(
             F.min("first_line").alias("first_line"),
-            F.bool_or(F.col("lacks_quantity") | quantity.isNull()).alias("lacks_quantity"),
+            F.bool_or("lacks_quantity").alias("lacks_quantity"),
+            F.bool_or(quantity.isNull()).alias("overflows"),
             F.sum("line_count").alias("line_count"),
             # Lines without an id form one group of any size, which gets no document.
             F.sort_array(F.collect_list(F.when(F.isnotnull("order_id"), entry))).alias("sku"),
@@ -63,7 +64,7 @@ def assemble_orders(
         "sku",
         "first_line.marketplace",
         "first_line.company_id",
-        _rejection().alias("reason"),
+        F.coalesce(_rejection(), F.when(F.col("overflows"), "quantity_overflow")).alias("reason"),
         "line_count",
     )
 
@@ -73,10 +74,10 @@ def documents(orders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return orders.where("reason IS NULL").select(*per, *ORDER_DOCUMENT.names)
 
 
-def rejected_orders(orders: DataFrame) -> DataFrame:
+def rejected_orders(orders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Return the assembled orders that get no document, with the reason."""
     return orders.where("reason IS NOT NULL").select(
-        "order_id", "marketplace", "company_id", "reason", "line_count"
+        *per, "order_id", "marketplace", "company_id", "reason", "line_count"
     )
 
 

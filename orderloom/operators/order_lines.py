@@ -25,8 +25,9 @@ from orderloom.operators.marketplaces import choose_marketplaces, is_from, per_m
 from orderloom.operators.versions import latest_snapshots, latest_walm_orders
 from orderloom.sources.schemas import ORDER_LINE
 
-# Turns the latest snapshots of one more marketplace into order lines.
-LineAdapter = Callable[[DataFrame], DataFrame]
+# Turns the latest snapshots of one more marketplace into order lines, one order id per snapshot.
+# Backfills and streams pass further arguments: the names of columns that the lines have to keep.
+LineAdapter = Callable[..., DataFrame]
 
 SNAPSHOT_MARKETPLACES = ("cenc", "fala", "meli")
 
@@ -46,21 +47,48 @@ def current_items(
     since then. The walm log names no tenant, so its items belong to ``walm_tenant``. ``adapters``
     add marketplaces by name. A log that no chosen marketplace needs may be None.
     """
-    adapters = dict(adapters or {})
-    if taken := adapters.keys() & set(rules.ORDER_MARKETPLACES):
+    chosen = order_marketplaces(marketplaces, adapters)
+    latest = latest_walm = None
+    if logged := logged_marketplaces(chosen):
+        latest = latest_snapshots(snapshots, since=since, marketplaces=logged)
+    if "walm" in chosen:
+        latest_walm = latest_walm_orders(walm_orders, ordered_since=since)
+    return items_of(latest, latest_walm, chosen, walm_tenant=walm_tenant, adapters=adapters)
+
+
+def order_marketplaces(
+    requested: Sequence[str] | None, adapters: Mapping[str, LineAdapter] | None
+) -> tuple[str, ...]:
+    """Choose among the built-in marketplaces and those of ``adapters``; None asks for all."""
+    added = list(adapters or {})
+    if taken := set(added) & set(rules.ORDER_MARKETPLACES):
         raise ValueError(f"An adapter can't replace a built-in marketplace: {sorted(taken)}")
-    chosen = choose_marketplaces(marketplaces, [*rules.ORDER_MARKETPLACES, *adapters])
+    return choose_marketplaces(requested, [*rules.ORDER_MARKETPLACES, *added])
+
+
+def logged_marketplaces(chosen: Sequence[str]) -> list[str]:
+    """Return those whose lines come from the snapshot log; walm has a log of its own."""
+    return [name for name in chosen if name != "walm"]
 
+
+def items_of(
+    latest: DataFrame | None,
+    latest_walm: DataFrame | None,
+    chosen: Sequence[str],
+    *,
+    walm_tenant: str | None,
+    adapters: Mapping[str, LineAdapter] | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Return the items of the ``chosen`` marketplaces, given the latest versions in both logs."""
     parts = []
     if built_in := [name for name in SNAPSHOT_MARKETPLACES if name in chosen]:
-        latest = latest_snapshots(snapshots, since=since, marketplaces=built_in)
-        parts.append(snapshot_items(latest, built_in))
+        parts.append(snapshot_items(latest, built_in, keep))
     if "walm" in chosen:
-        parts.append(walm_items(latest_walm_orders(walm_orders, ordered_since=since), walm_tenant))
-    for name in chosen:
-        if name in adapters:
-            latest = latest_snapshots(snapshots, since=since, marketplaces=[name])
-            parts.append(_adapted_items(name, adapters[name](latest)))
+        parts.append(walm_items(latest_walm, walm_tenant, keep))
+    for name, adapter in (adapters or {}).items():
+        if name in chosen:
+            parts.append(_adapted_items(name, adapter(latest.where(is_from([name])), *keep), keep))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -336,12 +364,12 @@ def _items(
     )
 
 
-def _adapted_items(name: str, lines: DataFrame) -> DataFrame:
+def _adapted_items(name: str, lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     expected = [(field.name, field.dataType.simpleString()) for field in ORDER_LINE]
-    if sorted(lines.dtypes) != sorted(expected):
+    if sorted(lines.drop(*keep).dtypes) != sorted(expected) or not {*keep} <= {*lines.columns}:
         raise ValueError(
-            f"The adapter for {name!r} must return {ORDER_LINE.simpleString()},"
-            f" not {lines.schema.simpleString()}"
+            f"The adapter for {name!r} must return {ORDER_LINE.simpleString()}"
+            f" and keep {list(keep)}, not {lines.schema.simpleString()}"
         )
     return lines.selectExpr(
         "*",

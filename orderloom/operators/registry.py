@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import is_blank
+from orderloom.functions.text import is_blank, uuid_of
 from orderloom.operators.joins import lookup
 from orderloom.operators.marketplaces import marketplace_name
 from orderloom.operators.order_lines import snapshot_feed_order_id
@@ -33,6 +33,24 @@ def known_orders(registry: DataFrame) -> DataFrame:
     return registry.selectExpr("order_id AS marketplace_order_id").distinct()
 
 
+def missing_entries(snapshots: DataFrame, tenants: DataFrame, registry: DataFrame) -> DataFrame:
+    """Return registry rows for the orders of known tenants whose id the registry lacks entirely."""
+    latest = latest_snapshots(
+        snapshots.where(~is_blank("marketplace_order_id")),
+        marketplaces=TRACKING_MARKETPLACES,
+        columns=["company_id"],
+    )
+    return (
+        latest.join(known_orders(registry), "marketplace_order_id", "left_anti")
+        .join(tenants, F.col("company_id") == F.col("company_name"))
+        .select(
+            uuid_of(F.to_json(F.array("company_uuid", "marketplace_order_id"))).alias("id"),
+            F.col("marketplace_order_id").alias("order_id"),
+            F.col("company_uuid").alias("company_id"),
+        )
+    )
+
+
 def linked_orders(
     snapshots: DataFrame,
     walm_orders: DataFrame,

@@ -16,8 +16,6 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.marketplaces import is_from, marketplace_name, per_marketplace
 from orderloom.operators.tracking_events import ITEM_STATUS_KEYS
 
-MAX_INLINE_ALIASES = 2_000
-
 
 def raw_statuses(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return every status in the snapshots, as written: the shipment's on meli, else each item's.
@@ -125,23 +123,6 @@ def apply_aliases(
     )
 
 
-def mapping_with_aliases(
-    aliases: DataFrame, mapping: StatusMapping = BUILT_IN_STATUSES
-) -> StatusMapping:
-    """Return ``mapping`` with the aliases in force put first, for use in the tracking feed.
-
-    A mapping is compiled into the plan, so it is only for a hand-kept table. A larger one is
-    refused; :func:`apply_aliases` joins a table of any size.
-    """
-    in_force = alias_catalog(aliases).select("marketplace", "raw_status", "status")
-    entries = [tuple(row) for row in in_force.dropna(subset="status").take(MAX_INLINE_ALIASES + 1)]
-    if len(entries) > MAX_INLINE_ALIASES:
-        raise ValueError(f"More than {MAX_INLINE_ALIASES} aliases; use apply_aliases instead")
-    general = {word for marketplace, word, _ in entries if marketplace is None}
-    kept = tuple(entry for entry in mapping.entries if entry[1] not in general)
-    return StatusMapping(kept).extended(entries)
-
-
 def status_catalog(
     snapshots: DataFrame, aliases: DataFrame, mapping: StatusMapping = BUILT_IN_STATUSES
 ) -> DataFrame:

@@ -14,10 +14,10 @@ from orderloom.streaming.runner import Stream
 AnyStream = TypeVar("AnyStream", bound=Stream)
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` as a new table, and return that table."""
+def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Make ``rows`` the table in ``folder``, by default a new one, and return that table."""
     spark = rows.sparkSession
-    return Table(spark, new_work_folder(spark, name)).replace(rows)
+    return Table(spark, folder or new_work_folder(spark, name)).replace(rows)
 
 
 def caught_up(kind: type[AnyStream], spark: SparkSession, data_dir: str, **options) -> AnyStream:

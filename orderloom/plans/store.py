@@ -23,11 +23,13 @@ from orderloom.sources.schemas import EVENT_DETAILS, HISTORY_ROW
 from orderloom.streaming.ingest import DedupeStream, IngestStream
 
 
-def ingest_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request is accepted, or why not. Rejected ones go to a quarantine table."""
+def ingest_request_validation(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Whether each request is accepted, or why not. Rejected ones go to the table in ``folder``."""
     requests = Inputs(spark, data_dir).read_spread("ingest_requests")
     checked = checkpointed(ingest.check_requests(requests).drop("events"))
-    stored(ingest.rejected_requests(checked), "rejected-requests")
+    stored(ingest.rejected_requests(checked), "rejected-requests", folder)
     return checked.select("request_id", "event_count", "valid", "reason")
 
 
@@ -133,7 +135,7 @@ def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         current_canonical_events(spark, data_dir),
         inputs.read("order_registry"),
         inputs.read("shipment_tracking"),
-    )
+    ).drop("company_id")
 
 
 def history_repair_events(spark: SparkSession, data_dir: str) -> DataFrame:

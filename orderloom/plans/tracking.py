@@ -112,14 +112,16 @@ def status_word_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_words.status_catalog(snapshots, inputs.read("status_aliases"))
 
 
-def custom_status_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_status_mapping(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The canonical status of every current item or shipment, with the operators' aliases applied.
 
-    Aliases with a non-canonical target are passed over and written to a table of their own.
+    Aliases with a non-canonical target are passed over and written to the table in ``folder``.
     """
     inputs = Inputs(spark, data_dir)
     aliases = inputs.read("status_aliases")
-    stored(status_words.invalid_aliases(aliases), "invalid-aliases")
+    stored(status_words.invalid_aliases(aliases), "invalid-aliases", folder)
     latest = latest_snapshots(
         inputs.read("orders_enriched"), columns=["marketplace", "items", "shipping_info"]
     )

@@ -7,13 +7,18 @@ from __future__ import annotations
 
 import json
 import secrets
+from datetime import datetime
 
-from orderloom.sources.receivers import Receiver, Request, Sender
+from orderloom.sources.receivers import Receiver, Request, Sender, system_clock
 
 
-def drill_sender(receiver: Receiver) -> Sender:
-    """Return a sender with a throwaway token that adds up its waits instead of sleeping."""
-    return Sender(receiver, token=secrets.token_hex(), sleep=lambda seconds: None)
+def drill_sender(receiver: Receiver, at: datetime | None = None) -> Sender:
+    """Return a sender with a throwaway token that adds up its waits instead of sleeping.
+
+    With ``at``, every send starts at that time, and only the waits take any.
+    """
+    clock = system_clock if at is None else lambda: at
+    return Sender(receiver, token=secrets.token_hex(), sleep=lambda seconds: None, clock=clock)
 
 
 def unreliable_order_receiver(request: Request) -> tuple[int, str]:
@@ -22,7 +27,7 @@ def unreliable_order_receiver(request: Request) -> tuple[int, str]:
     if ending == "4" or (ending == "2" and request.attempt <= 2):
         raise TimeoutError
     if ending == "5":
-        raise RuntimeError("refused")
+        raise ConnectionError("refused")
     return {"0": (503, "busy"), "1": (429, "slow down"), "3": (201, "")}.get(ending, (200, ""))
 
 

@@ -28,13 +28,14 @@ class Inputs:
 
     A DataFrame passed under a table's name is used in its place, which is how jobs read from a
     catalog, another connector or a table made by :mod:`orderloom.sources.landing`.
+    Another ``Inputs`` may stand for the folder, so any named query can be run on such tables.
     ``max_files_per_trigger`` bounds the increments in which streams take new files.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str | None = None,
+        folder: str | Inputs | None = None,
         *,
         max_files_per_trigger: int | None = None,
         **frames: DataFrame,
@@ -43,6 +44,8 @@ class Inputs:
             raise ValueError(f"Unknown tables: {sorted(unknown)}")
         # Marketplaces repeat JSON keys; without this Spark would call such a payload malformed.
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        if isinstance(folder, Inputs):
+            folder, frames = folder._folder, folder._frames | frames
         self.spark = spark
         self._folder = folder
         self._max_files_per_trigger = max_files_per_trigger

@@ -7,12 +7,14 @@ doubles nothing, while rows that the files themselves repeat are all kept.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.json_values import read_json_record
-from orderloom.functions.times import utc_date
+from orderloom.functions.times import in_utc, utc_date
 from orderloom.operators.columns import compute_once
 from orderloom.sources import schemas
 from orderloom.sources.inputs import EVERY_FILE
@@ -60,6 +62,15 @@ class LogLoader:
         )
         start_stream(parsed, self._folder, self._commit).awaitTermination()
 
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """Return the log, or at least its rows from ``since`` on.
+
+        A load's label ends in its latest date, so the files of older loads aren't even listed.
+        """
+        first = str(date.min if since is None else in_utc(since).date())
+        loads = self.table.commits(lambda load: (load.label.partition("+")[2] or first) >= first)
+        return self.table.read_commits(loads)
+
     def _commit(self, parsed: DataFrame, label: str) -> None:
         parsed.persist()
         try:
@@ -67,7 +78,9 @@ class LogLoader:
             rows = parsed.where("record IS NOT NULL").select("record.*", self._date, "origin")
             # Ranges keep a tenant's rows together and still spread a large one over many tasks.
             clustered = rows.repartitionByRange(*self._layout, "origin").drop("origin")
-            self.table.append(clustered.sortWithinPartitions(self._layout), label)
+            [latest] = rows.select(F.max(self._layout[0]).cast("string")).first()
+            dated = f"{label}+{latest or date.min}"
+            self.table.append(clustered.sortWithinPartitions(self._layout), dated)
         finally:
             parsed.unpersist()
 

@@ -8,18 +8,23 @@ for any other failure of the request.
 from __future__ import annotations
 
 import http.client
+import json
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 
 from orderloom.rules import MAX_RETRIES, REQUEST_TIMEOUT_SECONDS
 
 _ERROR_KINDS = ((TimeoutError, "timeout"), (ConnectionError, "connection"), (OSError, "request"))
+_MILLISECOND = timedelta(milliseconds=1)
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,16 @@ class Request:
 Receiver = Callable[[Request], tuple[int, str]]
 
 
+class Attempt(NamedTuple):
+    """One request, with its reply or else its error."""
+
+    sent_at: datetime
+    duration_ms: int
+    http_status: int | None
+    error_kind: str | None
+    response_text: str | None
+
+
 class Outcome(NamedTuple):
     """How a send ended: its last attempt, and what it took to get there."""
 
@@ -44,9 +59,17 @@ class Outcome(NamedTuple):
     http_status: int | None
     error_kind: str | None
     response_text: str | None
+    attempt_log: list[Attempt]
+
+
+_ENDING_TYPES = (pa.int32(), pa.string(), pa.string())
+_ATTEMPT = pa.struct(zip(Attempt._fields, (pa.timestamp("us", "UTC"), pa.int64(), *_ENDING_TYPES)))
+_OUTCOME_TYPES = (pa.int32(), pa.int32(), *_ENDING_TYPES, pa.list_(_ATTEMPT))
 
 
-_OUTCOME_TYPES = (pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.string())
+def system_clock() -> datetime:
+    """Return the current time."""
+    return datetime.now(timezone.utc)
 
 
 def accept_all(request: Request) -> tuple[int, str]:
@@ -56,30 +79,45 @@ def accept_all(request: Request) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class HttpReceiver:
-    """POSTs each body to ``url``. Redirects aren't followed, so the token goes nowhere else."""
+    """POSTs each body to ``url``, over connections that are kept open for the next one.
+
+    Redirects aren't followed, so the token goes nowhere else.
+    """
 
     url: str
+    _idle: list = field(default_factory=list, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if urlsplit(self.url).scheme not in ("http", "https"):
             raise ValueError("A receiver's URL starts with http:// or https://")
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self.url,)
+
     def __call__(self, request: Request) -> tuple[int, str]:
+        # There may be no idle connection, or the other side may have closed it meanwhile.
+        with suppress(IndexError, ConnectionError):
+            return self._post(self._idle.pop(), request)
         url = urlsplit(self.url)
         secure = url.scheme == "https"
         connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
-        connection = connect(url.netloc, timeout=request.timeout_seconds)
+        return self._post(connect(url.netloc, timeout=request.timeout_seconds), request)
+
+    def _post(self, connection: http.client.HTTPConnection, request: Request) -> tuple[int, str]:
+        url = urlsplit(self.url)
         target = (url.path or "/") + (f"?{url.query}" if url.query else "")
         try:
             connection.request("POST", target, request.body.encode(), dict(request.headers))
             response = connection.getresponse()
-            return response.status, response.read().decode(errors="replace")
+            reply = response.status, response.read().decode(errors="replace")
+        except OSError:
+            connection.close()
+            raise
         except http.client.HTTPException as error:
-            if isinstance(error, OSError):
-                raise
-            raise OSError(str(error)) from error
-        finally:
             connection.close()
+            raise OSError(str(error)) from error
+        self._idle.append(connection)
+        return reply
 
 
 @dataclass(frozen=True)
@@ -87,29 +125,43 @@ class Sender:
     """A receiver and the way to call it.
 
     Server errors and timeouts are retried after 1, 2, 4, ... seconds; nothing else is. The bearer
-    ``token`` is kept out of ``repr`` and masked in any text that comes back. At most ``tasks``
-    times ``threads`` requests are open at once; without ``tasks``, Spark's partitioning decides.
+    ``token`` is kept out of ``repr`` and masked in any text that comes back. However few or many
+    the bodies, they are dealt out to ``tasks`` that each keep up to ``threads`` requests open.
     """
 
     receiver: Receiver = accept_all
     token: str | None = field(default=None, repr=False)
     timeout_seconds: float = REQUEST_TIMEOUT_SECONDS
     max_retries: int = MAX_RETRIES
-    tasks: int | None = None
+    tasks: int = 8
     threads: int = 1
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], datetime] = system_clock
+    name: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.token and not re.fullmatch(r"[!-~]+", self.token):
+            raise ValueError("A bearer token is printable ASCII, without spaces or line breaks")
+
+    @property
+    def destination(self) -> str:
+        """What a run remembers having sent to: the ``name``, else the receiver's URL or name."""
+        code = self.receiver if hasattr(self.receiver, "__qualname__") else type(self.receiver)
+        return self.name or getattr(self.receiver, "url", f"{code.__module__}.{code.__qualname__}")
 
     def send(self, key: str, body: str) -> Outcome:
         """Send one body until it needs no retry or none is left. Never raises."""
-        attempts, waited = 1, 0
+        log, waited, start = [], 0, self.clock()
         while True:
-            status, error_kind, text = self._attempt(key, body, attempts)
+            status, error_kind, text = self._attempt(key, body, len(log) + 1)
+            end, ending = max(start, self.clock()), (status, error_kind, self._masked(text))
+            log.append(Attempt(start, (end - start) // _MILLISECOND, *ending))
             is_transient = error_kind == "timeout" or (status is not None and status >= 500)
-            if not is_transient or attempts > self.max_retries:
-                return Outcome(attempts, waited, status, error_kind, self._masked(text))
-            pause = 2 ** (attempts - 1)
+            if not is_transient or len(log) > self.max_retries:
+                return Outcome(len(log), waited, *ending, log)
+            pause = 2 ** (len(log) - 1)
             self.sleep(pause)
-            attempts, waited = attempts + 1, waited + pause
+            waited, start = waited + pause, max(end + timedelta(seconds=pause), self.clock())
 
     def send_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each row's ``key`` and ``body``, and put its :class:`Outcome` in their place."""
@@ -138,4 +190,8 @@ class Sender:
             return None, next(kinds, "other"), str(error)
 
     def _masked(self, text: str | None) -> str | None:
-        return text.replace(self.token, "***") if text and self.token else text
+        if not (text and self.token):
+            return text
+        escaped = json.dumps(self.token)[1:-1]
+        forms = (escaped.replace("/", r"\/"), escaped, repr(self.token)[1:-1], self.token)
+        return re.sub("|".join(map(re.escape, (*forms, quote(self.token, "")))), "***", text)

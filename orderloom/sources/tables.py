@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,12 +20,13 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.joins import RowFilter, matching, not_among
 from orderloom.session import checkpointed
+from orderloom.sources.files import Files
 from orderloom.sources.schemas import BOOLEAN, TEXT, record
 
 _log = logging.getLogger(__name__)
 
 _LABEL = re.compile(r"[\w.+-]*", re.ASCII)
-_MARKER = re.compile(r"/(commit=(\d+)-(add|fold|full)-([\w.+-]*)-[0-9a-f]{8})/_SUCCESS$")
+_COMMIT = re.compile(r"/(commit=(\d+)-(add|fold|full)-([\w.+-]*)-[0-9a-f]{8})$")
 # Beyond this many partitions, a filter saves too little to be worth listing them; all are read.
 _MAX_LISTED = 1_000
 _WRITE_OPTIONS = {
@@ -68,6 +69,7 @@ class Table:
         self.schema = schema
         self._file_format = file_format
         self._partition_by = list(partition_by)
+        self._files = Files(spark, self.path)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, unless ``label`` is committed already. Return that commit, read back."""
@@ -81,34 +83,49 @@ class Table:
         """Return the table's rows."""
         return self._visible(self._scan(self.live_commits()))
 
-    def commits(self) -> list[Commit]:
-        """Return all finished writes, oldest first."""
-        return sorted(
-            Commit(int(number), f"{self.path}/{name}", label, kind)
-            for marker in _glob(self.spark, f"{self.path}/commit=*/_SUCCESS")
-            for name, number, kind, label in _MARKER.findall(marker)
-        )
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """Return the rows that some of the table's commits wrote, listing no other's files."""
+        return self._visible(self._scan(commits))
+
+    def commits(self, wanted: Callable[[Commit], bool] = lambda commit: True) -> list[Commit]:
+        """Return the finished writes, oldest first. Only ``wanted`` ones are looked into."""
+        return [commit for commit in self._begun() if wanted(commit) and self._is_finished(commit)]
 
     def live_commits(self) -> list[Commit]:
         """Return the commits that make up the table; a retention job may remove the others."""
-        live: list[Commit] = []
-        for commit in self.commits():
-            live = {"add": live, "fold": live[:1], "full": []}[commit.kind]
-            live.append(commit)
+        begun, live = self._begun(), []
+        for commit in filter(self._is_finished, reversed(begun)):
+            live.insert(0, commit)
+            if commit.kind == "fold":
+                fulls = [older for older in begun if older.kind == "full" and older < commit]
+                live.insert(0, next(filter(self._is_finished, [*reversed(fulls), *begun])))
+            if commit.kind != "add":
+                break
         return live
 
     def has(self, label: str) -> bool:
         """Tell whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return bool(self.commits(lambda commit: commit.label == label))
+
+    def _begun(self) -> list[Commit]:
+        """Name all writes, finished or not, from a single listing of the table's folder."""
+        return sorted(
+            Commit(int(number), f"{self.path}/{name}", label, kind)
+            for folder in self._files.glob(f"{self.path}/commit=*")
+            for name, number, kind, label in _COMMIT.findall(folder)
+        )
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return self._files.exists(f"{commit.path}/_SUCCESS")
 
     def _write(self, rows: DataFrame, label: str, kind: str) -> Commit:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits and _.+- only: {label!r}")
         if self.schema is None:
             self.schema = rows.schema
-        commits = self.commits()
+        commits = self._begun()
         for commit in commits:
-            if label and commit.label == label:
+            if label and commit.label == label and self._is_finished(commit):
                 _log.info("Keeping %s, which is committed already", commit.path)
                 return commit
         number = commits[-1].number + 1 if commits else 1
@@ -250,10 +267,3 @@ class KeyedTable(Table):
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return super()._visible(stored.where("is_tombstone IS NULL"))
-
-
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Return the paths that match a pattern, on any file system that Spark can use."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    files = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [match.getPath().toString() for match in files.globStatus(glob) or []]

@@ -7,37 +7,53 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom import rules
 from orderloom.functions.responses import is_accepted
 from orderloom.functions.times import micros, shifted, span_number, window_ends
+from orderloom.operators.joins import matching
+from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, record
-from orderloom.sources.tables import KeyedTable, Table
-from orderloom.streaming.runner import TableStream, commit_increment
-from orderloom.streaming.state import first_copies
+from orderloom.sources.tables import KeyedTable
+from orderloom.streaming.runner import Stream
+from orderloom.streaming.state import first_copies, is_new_key, is_own_row, week_of, with_totals
 
 _QUARTER_HOUR = timedelta(minutes=15)
 _HOUR = timedelta(hours=1)
 
 _STATUS_GROUP = record(window_start=TIME, company_id=TEXT, event_status=TEXT)
 _STATUS_COUNTS = record(_STATUS_GROUP, events=LONG, orders=LONG, late_events=LONG)
+_ORDER_IN_GROUP = [*_STATUS_GROUP.names, "order_id"]
+_ATTEMPT = ["send_id", "attempt_no"]
+_ATTEMPT_FACTS = ["feed", "sent_at", "http_status"]
 _FEED_WINDOW = record(feed=TEXT, window_start=TIME)
 _ERROR_RATES = record(_FEED_WINDOW, attempts=LONG, failed=LONG, error_rate=DOUBLE, alert=BOOLEAN)
 
 
-class _RunningTotals(TableStream):
+class _RunningTotals(Stream):
     """Counts that first need repeats removed, which takes Spark's one stateful aggregation.
 
-    Each increment is counted by itself and added to the totals of the groups that it touches.
+    Each increment is counted by itself and added to the totals of the groups that it touches,
+    which are looked for in their windows' weeks only.
     """
 
-    def _totals(self, increment: DataFrame, label: str, counts: Sequence[str]) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in counts]
-        increments = Table(self._inputs.spark, f"{self._folder}/increments")
-        added = commit_increment(increments, increment.groupBy(self.table.keys).agg(*sums), label)
-        earlier = self.table.read_among(added).select(added.columns)
-        return added.union(earlier).groupBy(self.table.keys).agg(*sums)
+    def __init__(self, inputs: Inputs, folder: str, name: str, schema: StructType, keys: list[str]):
+        super().__init__(inputs, folder)
+        self._table = KeyedTable(
+            inputs.spark, f"{folder}/{name}", record(schema, week=LONG), keys, partition_by=["week"]
+        )
+
+    def read(self) -> DataFrame:
+        """Return the totals so far."""
+        return self._table.read().drop("week")
+
+    def _totals(self, counted: DataFrame, counts: Sequence[str]) -> DataFrame:
+        keys, sums = self._table.keys, [F.sum(name).alias(name) for name in counts]
+        added = checkpointed(counted.groupBy(*keys, week_of("window_start").alias("week")).agg(*sums))
+        earlier = self._table.read_partitions_of(added, matching(added, keys))
+        return added.union(earlier.select(added.columns)).groupBy(*keys, "week").agg(*sums)
 
 
 class StatusCountsStream(_RunningTotals):
@@ -49,12 +65,10 @@ class StatusCountsStream(_RunningTotals):
     def __init__(
         self, inputs: Inputs, folder: str, late_after: timedelta = rules.TRACKING_LOOKBACK
     ):
-        table = KeyedTable(inputs.spark, f"{folder}/counts", _STATUS_COUNTS, _STATUS_GROUP.names)
-        super().__init__(inputs, folder, table)
+        super().__init__(inputs, folder, "counts", _STATUS_COUNTS, _STATUS_GROUP.names)
         self._late_after = late_after
 
     def _changes(self) -> DataFrame:
-        group = _STATUS_GROUP.names
         quarter = span_number("event_timestamp", _QUARTER_HOUR) * micros(_QUARTER_HOUR)
         events = self._inputs.stream("shipment_tracking").withColumns(
             {
@@ -62,18 +76,15 @@ class StatusCountsStream(_RunningTotals):
                 "is_late": F.col("created_at") > shifted("event_timestamp", self._late_after),
             }
         )
-        every_event = events.selectExpr(
-            *group, "1 AS events", "0 AS orders", "int(is_late IS TRUE) AS late_events"
-        )
-        new_orders = first_copies(events, [*group, "order_id"]).selectExpr(
-            *group, "0 AS events", "1 AS orders", "0 AS late_events"
-        )
-        return every_event.unionByName(new_orders)
+        return with_totals(events.select(*_ORDER_IN_GROUP, "is_late"), _ORDER_IN_GROUP)
 
     def _apply(self, increment: DataFrame, label: str) -> None:
-        self.table.append(
-            self._totals(increment, label, ["events", "orders", "late_events"]), label
+        per_order = increment.groupBy(_ORDER_IN_GROUP).agg(
+            F.count_if(is_own_row()).alias("events"),
+            is_new_key().cast("int").alias("orders"),
+            F.count_if("is_late").alias("late_events"),
         )
+        self._table.append(self._totals(per_order, ["events", "orders", "late_events"]), label)
 
 
 class ErrorAlertStream(_RunningTotals):
@@ -83,27 +94,24 @@ class ErrorAlertStream(_RunningTotals):
     """
 
     def __init__(self, inputs: Inputs, folder: str):
-        table = KeyedTable(inputs.spark, f"{folder}/rates", _ERROR_RATES, _FEED_WINDOW.names)
-        super().__init__(inputs, folder, table)
+        super().__init__(inputs, folder, "rates", _ERROR_RATES, _FEED_WINDOW.names)
 
     def _changes(self) -> DataFrame:
-        attempts = first_copies(
-            self._inputs.stream("delivery_attempts"),
-            ["send_id", "attempt_no"],
-            ["feed", "sent_at", "http_status"],
-        )
+        attempts = self._inputs.stream("delivery_attempts").select(*_ATTEMPT, *_ATTEMPT_FACTS)
+        return with_totals(attempts, _ATTEMPT)
+
+    def _apply(self, increment: DataFrame, label: str) -> None:
+        attempts = first_copies(increment, _ATTEMPT, _ATTEMPT_FACTS)
         ends = F.explode(window_ends("sent_at", _HOUR, _QUARTER_HOUR))
-        return attempts.withColumn("window_end", ends).select(
+        counted = attempts.withColumn("window_end", ends).select(
             "feed",
             shifted("window_end", -_HOUR).alias("window_start"),
             F.lit(1).alias("attempts"),
             (~is_accepted()).cast("int").alias("failed"),
         )
-
-    def _apply(self, increment: DataFrame, label: str) -> None:
-        rates = self._totals(increment, label, ["attempts", "failed"]).selectExpr(
+        rates = self._totals(counted, ["attempts", "failed"]).selectExpr(
             "*",
             "failed / attempts AS error_rate",
             f"100 * failed >= {rules.ERROR_PERCENT_TARGET} * attempts AS alert",
         )
-        self.table.append(rates, label)
+        self._table.append(rates, label)

@@ -13,8 +13,8 @@ from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import EVENT_DETAILS, LONG, TEXT, TIME, record
 from orderloom.sources.tables import Table
-from orderloom.streaming.runner import Stream, TableStream
-from orderloom.streaming.state import first_copies, forgetting
+from orderloom.streaming.runner import Stream, TableStream, commit_increment
+from orderloom.streaming.state import first_copies, forgetting, with_totals
 
 _EVENT_KEY = record(
     marketplace_order_id=TEXT, company_id=TEXT, event_status=TEXT, event_timestamp=TIME
@@ -56,5 +56,9 @@ class DedupeStream(TableStream):
     def _changes(self) -> DataFrame:
         events = accepted_events(check_requests(self._inputs.stream("ingest_requests")))
         events = forgetting(events, "event_timestamp", self._max_lateness)
+        return with_totals(events, _EVENT_KEY.names)
+
+    def _apply(self, increment: DataFrame, label: str) -> None:
         carried = [*ARRIVAL, "marketplace", *EVENT_DETAILS.names]
-        return first_copies(events, _EVENT_KEY.names, carried).select(_FIRST_COPY.names)
+        events = first_copies(increment, _EVENT_KEY.names, carried)
+        commit_increment(self.table, events.select(_FIRST_COPY.names), label)

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import span_number
 from orderloom.operators import order_documents, order_lines
-from orderloom.operators.delivery import deliver_orders
 from orderloom.operators.joins import matching, not_among
 from orderloom.operators.versions import SNAPSHOT_PRECEDENCE, WALM_PRECEDENCE
 from orderloom.session import checkpointed
+from orderloom.sources.feed_log import FeedLog
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.outboxes import order_outbox
 from orderloom.sources.receivers import Sender
-from orderloom.sources.schemas import LONG, ORDER_DOCUMENT, SNAPSHOT, TEXT, WALM_ORDER, record
+from orderloom.sources.schemas import (
+    LONG,
+    ORDER_DOCUMENT,
+    SNAPSHOT,
+    TEXT,
+    TIME,
+    WALM_ORDER,
+    record,
+)
 from orderloom.sources.tables import KeyedTable, Table
-from orderloom.streaming.runner import Stream, commit_increment
-from orderloom.streaming.state import newer_versions
+from orderloom.streaming.runner import FeedStream
+from orderloom.streaming.state import LatestVersions
 
 _SOURCE_KEY = ["log", "source_id"]
 # A source is the latest version of an order in either log. ``order_id`` names its document.
@@ -27,74 +34,98 @@ _SOURCE = record(
     log=TEXT,
     source_id=TEXT,
     order_id=TEXT,
+    version_at=TIME,
     snapshot=record(**{name: SNAPSHOT[name].dataType for name in SNAPSHOT_PRECEDENCE}),
     walm=record(**{name: WALM_ORDER[name].dataType for name in WALM_PRECEDENCE}),
+    digest=LONG,
     week=LONG,
 )
 _ASSEMBLED = record(ORDER_DOCUMENT, marketplace=TEXT, company_id=TEXT, reason=TEXT, line_count=LONG)
 
 
-class OrderFeedStream(Stream):
+class OrderFeedStream(FeedStream):
     """Follows both logs, in any order of arrival, and emits each document that changes.
 
     A document can span several source orders, such as a pack, and an order can move from one
     document to another. So each increment rebuilds the documents that its changed orders belong
-    to now or belonged to before, from all their current sources. With a ``sender``, whatever
-    reaches the outbox is delivered too.
+    to now or belonged to before, from all their current sources. A digest tells whether one
+    has changed, so no stored document is read. The options are those of the scheduled job.
     """
 
     def __init__(
-        self, inputs: Inputs, folder: str, *, walm_tenant: str | None, sender: Sender | None = None
+        self,
+        inputs: Inputs,
+        folder: str,
+        *,
+        walm_tenant: str | None,
+        marketplaces: Sequence[str] | None = None,
+        adapters: Mapping[str, order_lines.LineAdapter] | None = None,
+        sender: Sender | None = None,
+        log: FeedLog | None = None,
     ):
-        super().__init__(inputs, folder)
+        super().__init__(inputs, folder, "orders", sender, log)
         spark = inputs.spark
         self.outbox = order_outbox(spark, folder)
-        self.outcomes = Table(spark, f"{folder}/outcomes")
         self.rejected_orders = Table(spark, f"{folder}/rejected_orders")
         self.unreadable_items = Table(spark, f"{folder}/unreadable_items")
         self._sources = KeyedTable(
             spark, f"{folder}/sources", _SOURCE, _SOURCE_KEY, partition_by=["week"]
         )
-        self._orders = KeyedTable(spark, f"{folder}/orders", _ASSEMBLED, ["order_id"])
+        self._versions = LatestVersions(self._sources, ["version_at", "snapshot", "walm"])
+        self._orders = KeyedTable(
+            spark, f"{folder}/orders", record(_ASSEMBLED, digest=LONG), ["order_id"]
+        )
         self._walm_tenant = walm_tenant
-        self._sender = sender
+        self._adapters = dict(adapters or {})
+        self._chosen = order_lines.order_marketplaces(marketplaces, adapters)
+        if adapters:
+            # A misfit adapter is refused now, and not in the middle of an increment.
+            self._items(spark.createDataFrame([], _SOURCE), self._chosen, _SOURCE_KEY)
 
     def read(self) -> DataFrame:
         """Return the current document of every order."""
         return order_documents.documents(self._orders.read())
 
     def _changes(self) -> DataFrame:
-        snapshots = self._inputs.stream("orders_enriched").select(
+        versions = self._inputs.stream("orders_enriched").select(
             F.lit("snapshots").alias("log"),
             F.col("marketplace_order_id").alias("source_id"),
+            F.col("processed_at").alias("version_at"),
             F.struct(*SNAPSHOT_PRECEDENCE).alias("snapshot"),
+            F.lit(None).cast(_SOURCE["walm"].dataType).alias("walm"),
         )
-        walm = self._inputs.stream("walm_raw_orders").select(
-            F.lit("walm").alias("log"),
-            F.col("purchaseOrderId").alias("source_id"),
-            F.struct(*WALM_PRECEDENCE).alias("walm"),
-        )
-        both = snapshots.unionByName(walm, allowMissingColumns=True)
-        return newer_versions(both, _SOURCE_KEY, ["snapshot", "walm"])
-
-    def _apply(self, increment: DataFrame, label: str) -> None:
-        changed = commit_increment(self._sources, _as_sources(increment), label)
+        if "walm" in self._chosen:
+            walm = self._inputs.stream("walm_raw_orders").select(
+                F.lit("walm").alias("log"),
+                F.col("purchaseOrderId").alias("source_id"),
+                F.col("created_at").alias("version_at"),
+                F.struct(*WALM_PRECEDENCE).alias("walm"),
+            )
+            versions = versions.unionByName(walm, allowMissingColumns=True)
+        return self._versions.follow(versions)
+
+    def _fill_outbox(self, increment: DataFrame, label: str) -> DataFrame:
+        newer = self._versions.newer(self._versions.reduce(increment), label)
+        changed = self._sources.append(self._with_order_ids(newer), label)
         replaced = self._sources.read_among(changed, without=label)
         touched = checkpointed(changed.union(replaced).select("order_id").dropna().distinct())
 
         sources = changed.withColumn("is_new", F.lit(True)).union(
             self._unchanged_sources(touched, changed, label).withColumn("is_new", F.lit(False))
         )
-        items = checkpointed(self._items(sources))
+        items = checkpointed(self._items(sources, self._chosen, ["is_new"]))
         self.unreadable_items.append(order_lines.unreadable_items(items.where("is_new")), label)
-        rebuilt = order_documents.assemble_orders(order_lines.order_lines(items))
-        self._publish(checkpointed(rebuilt), touched, label)
+        lines = order_lines.order_lines(items)
+        rebuilt = order_documents.assemble_orders(lines, marketplace_order=self._chosen)
+        digest = F.xxhash64(F.to_json(F.struct(_ASSEMBLED.names)))
+        return self._publish(checkpointed(rebuilt.withColumn("digest", digest)), touched, label)
 
-    def _publish(self, rebuilt: DataFrame, touched: DataFrame, label: str) -> None:
+    def _publish(self, rebuilt: DataFrame, touched: DataFrame, label: str) -> DataFrame:
         """Store the rebuilt orders that differ from before, and pass just those on."""
-        stored = self._orders.read_among(touched, without=label)
+        version = ["order_id", "digest"]
+        stored = checkpointed(self._orders.read_among(touched, without=label).select(version))
         news = self._orders.append(
-            not_among(rebuilt.where("order_id IS NOT NULL"), stored, _ASSEMBLED.names),
+            not_among(rebuilt.where("order_id IS NOT NULL"), stored, version),
             label,
             removed=not_among(stored, rebuilt, ["order_id"]),
         )
@@ -102,9 +133,7 @@ class OrderFeedStream(Stream):
         reported = news.unionByName(rebuilt.where("order_id IS NULL"))
         self.rejected_orders.append(order_documents.rejected_orders(reported), label)
         payloads = order_documents.to_payloads(order_documents.documents(news))
-        outgoing = self.outbox.append(payloads, label)
-        if self._sender:
-            self.outcomes.append(deliver_orders(outgoing, self._sender), label)
+        return self.outbox.append(payloads, label)
 
     def _unchanged_sources(self, touched: DataFrame, changed: DataFrame, label: str) -> DataFrame:
         """Find the other sources of the touched documents by their ids, and only then read the
@@ -114,21 +143,27 @@ class OrderFeedStream(Stream):
         found = checkpointed(not_among(members, changed, _SOURCE_KEY).select(*_SOURCE_KEY, "week"))
         return self._sources.read_partitions_of(found, matching(found, _SOURCE_KEY), without=label)
 
-    def _items(self, sources: DataFrame) -> DataFrame:
+    def _with_order_ids(self, versions: DataFrame) -> DataFrame:
+        order_id = F.coalesce("walm.customerOrderId", order_lines.snapshot_feed_order_id())
+        if added := [name for name in self._adapters if name in self._chosen]:
+            first, last = F.min("order_id"), F.max("order_id")
+            mixed = F.raise_error("An adapter gave one snapshot's lines different order ids")
+            lines = self._items(versions, added, _SOURCE_KEY).groupBy(_SOURCE_KEY)
+            ids = lines.agg(F.when(first != last, mixed).otherwise(first).alias("adapted_id"))
+            source = F.struct(_SOURCE_KEY).alias("source")
+            ids = ids.select(source, "adapted_id")
+            versions = versions.select("*", source).join(ids, "source", "left")
+            order_id = F.coalesce("adapted_id", order_id)
+        return versions.selectExpr(
+            "*", "source_id AS marketplace_order_id", "snapshot.marketplace", "snapshot.custom_fields"
+        ).withColumn("order_id", order_id)
+
+    def _items(self, sources: DataFrame, chosen: Sequence[str], keep: Sequence[str]) -> DataFrame:
         snapshots = sources.where("log = 'snapshots'").selectExpr(
-            "is_new", "source_id AS marketplace_order_id", "snapshot.*"
+            *keep, "source_id AS marketplace_order_id", "snapshot.*"
         )
         walm = sources.where("log = 'walm'").selectExpr(
-            "is_new", "source_id AS purchaseOrderId", "walm.*"
+            *keep, "source_id AS purchaseOrderId", "walm.*"
         )
-        return order_lines.snapshot_items(snapshots, keep=["is_new"]).unionByName(
-            order_lines.walm_items(walm, self._walm_tenant, keep=["is_new"])
-        )
-
-
-def _as_sources(versions: DataFrame) -> DataFrame:
-    order_id = F.coalesce("walm.customerOrderId", order_lines.snapshot_feed_order_id())
-    week = span_number(F.coalesce("snapshot.processed_at", "walm.created_at"), timedelta(weeks=1))
-    return versions.selectExpr(
-        "*", "source_id AS marketplace_order_id", "snapshot.marketplace", "snapshot.custom_fields"
-    ).withColumns({"order_id": order_id, "week": F.coalesce(week, F.lit(0))})
+        options = {"walm_tenant": self._walm_tenant, "adapters": self._adapters}
+        return order_lines.items_of(snapshots, walm, chosen, keep=keep, **options)

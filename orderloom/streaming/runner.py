@@ -8,7 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.jobs.runs import Dispatch, RunTables
+from orderloom.sources.feed_log import FeedLog, FeedRun
 from orderloom.sources.inputs import Inputs
+from orderloom.sources.receivers import Sender
 from orderloom.sources.tables import Table
 
 
@@ -58,6 +61,36 @@ class TableStream(Stream):
         commit_increment(self.table, increment, label)
 
 
+class FeedStream(Stream):
+    """A stream that fills an outbox. With a ``sender``, whatever reaches the outbox is delivered,
+    and each increment is then a run in the ``log``.
+    """
+
+    def __init__(
+        self, inputs: Inputs, folder: str, feed: str, sender: Sender | None, log: FeedLog | None
+    ):
+        super().__init__(inputs, folder)
+        self.outcomes = Table(inputs.spark, f"{folder}/outcomes")
+        self._feed = feed
+        self._sender = sender
+        self._log = log
+
+    def _apply(self, increment: DataFrame, label: str) -> None:
+        if self._sender is None:
+            self._fill_outbox(increment, label)
+            return
+        with RunTables(self._inputs.spark, self._folder, label) as tables:
+            run = FeedRun(self._feed, self._sender.clock())
+            dispatch = Dispatch(tables, run, self._sender, self._log)
+            with dispatch.fetching():
+                outgoing = self._fill_outbox(increment, label)
+            dispatch.deliver(outgoing)
+
+    @abstractmethod
+    def _fill_outbox(self, increment: DataFrame, label: str) -> DataFrame:
+        """Write one increment, and return what it added to the outbox."""
+
+
 def start_stream(
     stream: DataFrame,
     folder: str,

@@ -7,32 +7,28 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import instant, shifted, span_number
+from orderloom.functions.times import instant, micros, shifted, span_number
+from orderloom.operators.joins import matching
 from orderloom.rules import ROAD_STATUSES
+from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import LONG, TEXT, TIME, record
 from orderloom.sources.tables import KeyedTable
-from orderloom.streaming.runner import Stream, commit_increment
+from orderloom.streaming.runner import Stream
+from orderloom.streaming.state import is_own_row, week_of, with_totals
 
 _LAST_EVENT = record(event_timestamp=TIME, id=TEXT, company_id=TEXT, event_status=TEXT)
-_SPAN = record(order_id=TEXT, span=LONG, first_at=TIME, last=_LAST_EVENT)
-_SILENCE = record(
-    order_id=TEXT,
-    silent_since=TIME,
-    company_id=TEXT,
-    event_status=TEXT,
-    deadline=TIME,
-    resumed_at=TIME,
-)
+_SPAN_KEY = ["order_id", "span"]
+_SPAN = record(order_id=TEXT, span=TIME, first_at=TIME, last=_LAST_EVENT, resumed_at=TIME, week=LONG)
 
 
 class SilentShipmentStream(Stream):
     """Keeps the gaps longer than ``patience`` after an order's road events.
 
     Time is cut into spans as long as ``patience``. A longer gap can only run from one span's last
-    event to a later span's first, so those two are all the state a span needs, however many events
+    event to a later span's first, so those two are all that is kept of a span, however many events
     it has. An increment redoes the gaps of the orders that it touches, which is how a late event
-    withdraws an alert.
+    withdraws an alert. The state names each order's weeks, so no other part of the table is read.
 
     A gap is stored from its start and becomes an alert when its deadline passes, so an order that
     never reports again raises one without any timer.
@@ -40,39 +36,49 @@ class SilentShipmentStream(Stream):
 
     def __init__(self, inputs: Inputs, folder: str, patience: timedelta = timedelta(hours=48)):
         super().__init__(inputs, folder)
-        self._spans = KeyedTable(inputs.spark, f"{folder}/spans", _SPAN, ["order_id", "span"])
-        self._silences = KeyedTable(inputs.spark, f"{folder}/silences", _SILENCE, ["order_id"])
+        self._spans = KeyedTable(
+            inputs.spark, f"{folder}/spans", _SPAN, _SPAN_KEY, partition_by=["week"]
+        )
         self._patience = patience
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """Return the alerts whose deadline has passed by ``as_of``, by default now."""
         now = F.current_timestamp() if as_of is None else instant(as_of)
-        return self._silences.read().where(F.col("deadline") <= now)
-
-    def _changes(self) -> DataFrame:
         return (
-            self._inputs.stream("shipment_tracking")
-            .groupBy("order_id", span_number("event_timestamp", self._patience).alias("span"))
-            .agg(
-                F.min("event_timestamp").alias("first_at"),
-                F.max(F.struct(_LAST_EVENT.names)).alias("last"),
-            )
-        )
-
-    def _apply(self, increment: DataFrame, label: str) -> None:
-        touched = commit_increment(self._spans, increment, label)
-        in_time = Window.partitionBy("order_id").orderBy("span")
-        silences = (
-            self._spans.read_among(touched, ["order_id"])
+            self._spans.read()
             .select(
                 "order_id",
                 F.col("last.event_timestamp").alias("silent_since"),
                 "last.company_id",
                 "last.event_status",
                 shifted("last.event_timestamp", self._patience).alias("deadline"),
-                F.lead("first_at").over(in_time).alias("resumed_at"),
+                "resumed_at",
             )
-            .where(F.col("event_status").isin(*ROAD_STATUSES))
+            .where(F.col("event_status").isin(*ROAD_STATUSES) & (F.col("deadline") <= now))
             .where("resumed_at IS NULL OR resumed_at > deadline")
         )
-        self._silences.append(silences, label, removed=self._silences.read_among(touched))
+
+    def _changes(self) -> DataFrame:
+        span = span_number("event_timestamp", self._patience) * micros(self._patience)
+        events = self._inputs.stream("shipment_tracking").select(
+            "order_id",
+            F.timestamp_micros(span).alias("span"),
+            F.col("event_timestamp").alias("first_at"),
+            F.struct(_LAST_EVENT.names).alias("last"),
+        )
+        return with_totals(events, ["order_id"], F.collect_set(week_of("span")).alias("weeks"))
+
+    def _apply(self, increment: DataFrame, label: str) -> None:
+        ends = F.min("first_at").alias("first_at"), F.max("last").alias("last")
+        reduced = checkpointed(increment.groupBy(*_SPAN_KEY, "weeks", "total_rows").agg(*ends))
+        homes = reduced.select("order_id", F.explode("weeks").alias("week"))
+        stored = self._spans.read_partitions_of(homes, matching(homes, ["order_id"]))
+        resumed_at = F.lead("first_at").over(Window.partitionBy("order_id").orderBy("span"))
+        spans = (
+            reduced.where(is_own_row())
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(_SPAN_KEY)
+            .agg(*ends)
+            .withColumns({"resumed_at": resumed_at, "week": week_of("span")})
+        )
+        self._spans.append(spans, label)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import rules
@@ -13,10 +13,11 @@ from orderloom.operators.versions import SNAPSHOT_PRECEDENCE
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import LONG, SNAPSHOT, TEXT, TIME, record
 from orderloom.sources.tables import KeyedTable
-from orderloom.streaming.runner import TableStream
-from orderloom.streaming.state import forgetting
+from orderloom.streaming.runner import Stream, TableStream
+from orderloom.streaming.state import LatestVersions, forgetting
 
-_CURRENT_ORDER = record(SNAPSHOT, snapshots=LONG, first_processed_at=TIME)
+_ORDER = ["marketplace_order_id"]
+_TALLY = record(marketplace_order_id=TEXT, snapshots=LONG, first_processed_at=TIME)
 _POLL_WINDOW = record(
     window_end=TIME,
     marketplace_order_id=TEXT,
@@ -28,26 +29,41 @@ _POLL_WINDOW = record(
 )
 
 
-class CurrentOrdersStream(TableStream):
+def latest_snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Return a table for the snapshots that :class:`LatestVersions` finds."""
+    schema = record(SNAPSHOT, digest=LONG, week=LONG)
+    return KeyedTable(spark, path, schema, _ORDER, partition_by=["week"])
+
+
+class CurrentOrdersStream(Stream):
     """Keeps each order's latest snapshot, how many it has had and when the first was processed."""
 
     def __init__(self, inputs: Inputs, folder: str):
-        keys = ["marketplace_order_id"]
-        table = KeyedTable(inputs.spark, f"{folder}/orders", _CURRENT_ORDER, keys)
-        super().__init__(inputs, folder, table)
+        super().__init__(inputs, folder)
+        self._orders = latest_snapshot_table(inputs.spark, f"{folder}/orders")
+        self._tallies = KeyedTable(inputs.spark, f"{folder}/tallies", _TALLY, _ORDER)
+        self._versions = LatestVersions(self._orders, SNAPSHOT_PRECEDENCE)
 
-    def _changes(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """Return one row per order."""
+        order = "struct(marketplace_order_id) AS order"
+        counts = _TALLY.names[1:]
         return (
-            self._inputs.stream("orders_enriched")
-            .groupBy("marketplace_order_id")
-            .agg(
-                F.max(F.struct(*SNAPSHOT_PRECEDENCE)).alias("latest"),
-                F.count("*").alias("snapshots"),
-                F.min("processed_at").alias("first_processed_at"),
-            )
-            .select("*", "latest.*")
+            self._orders.read()
+            .selectExpr("*", order)
+            .join(self._tallies.read().selectExpr(order, *counts), "order")
+            .select(*SNAPSHOT.names, *counts)
         )
 
+    def _changes(self) -> DataFrame:
+        return self._versions.follow(self._inputs.stream("orders_enriched"))
+
+    def _apply(self, increment: DataFrame, label: str) -> None:
+        reduced = self._versions.reduce(increment)
+        tallies = reduced.select(*_ORDER, "total_rows", "first_time").toDF(*_TALLY.names)
+        self._tallies.append(tallies, label)
+        self._orders.append(self._versions.newer(reduced, label), label)
+
 
 class PollWindowStream(TableStream):
     """Keeps each order's latest snapshot in every window that a polling job would look at.

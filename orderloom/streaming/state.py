@@ -1,8 +1,10 @@
 """Per-key stream state, kept by Spark's own streaming aggregation.
 
-Unlike ``dropDuplicates`` or a stateful function, an aggregation combines rows on the map side, so
-a looping order or a flood of copies doesn't pile up in one task. By default there is no watermark:
-rows count however late they come, at the price of one row of state per key.
+The state holds a few numbers per key, never payloads. An increment consists of its own rows and,
+for each key among them, one row of those totals; comparing the two tells what is new, without any
+clock. Unlike ``dropDuplicates`` or a stateful function, an aggregation combines rows on the map
+side, so a looping order doesn't pile up in one task. By default there is no watermark: rows count
+however late they come, at the price of one row of state per key.
 """
 
 from __future__ import annotations
@@ -13,43 +15,106 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import span_number
+from orderloom.operators.joins import matching
+from orderloom.session import checkpointed
+from orderloom.sources.tables import KeyedTable
 
-def newer_versions(stream: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Emit a key's greatest row by ``precedence``, whenever an increment brings a greater one.
 
-    An older row, or a copy of the current one, emits nothing.
-    """
-    # Among equal rows the one that arrived first stays the greatest.
-    return (
-        stream.withColumn("seniority", -_increment_time())
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*precedence, "seniority")).alias("version"))
-        .where(F.col("version.seniority") == -_increment_time())
-        .select(*keys, *(f"version.{name}" for name in precedence))
-    )
+def with_totals(stream: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Add a row per changed key with its ``total_rows`` so far, and ``more`` aggregates."""
+    totals = stream.groupBy(*keys).agg(F.count("*").alias("total_rows"), *more)
+    return stream.unionByName(totals, allowMissingColumns=True)
+
+
+def is_own_row() -> Column:
+    """Tell an increment's own rows from those that :func:`with_totals` added."""
+    return F.isnull("total_rows")
 
 
-def first_copies(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Emit each key once: its first row by ``order``, in the first increment that has the key."""
+def is_new_key() -> Column:
+    """Aggregate a key's part of an increment to whether no earlier increment had the key."""
+    return F.count_if(is_own_row()) == F.max("total_rows")
+
+
+def first_copies(increment: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Return the first row by ``order`` of each key that is new in an increment with totals."""
+    first = F.min(F.when(is_own_row(), F.struct(*order)))
     return (
-        stream.withColumn("arrived", _increment_time())
-        .groupBy(*keys)
-        .agg(F.min(F.struct("arrived", *order)).alias("copy"))
-        .where(F.col("copy.arrived") == _increment_time())
-        .select(*keys, *(f"copy.{name}" for name in order))
+        increment.groupBy(*keys)
+        .agg(first.alias("copy"), is_new_key().alias("is_new"))
+        .where("is_new")
+        .select(*keys, "copy.*")
     )
 
 
+def week_of(time: Column | str) -> Column:
+    """Number the week by which the streams' tables are split; a null time counts as week 0."""
+    return F.coalesce(span_number(time, timedelta(weeks=1)), F.lit(0))
+
+
 def forgetting(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
     """Let Spark drop the state of keys whose ``time`` is ``max_lateness`` behind the newest.
 
-    Rows that come later than that are then ignored. With None, nothing is ever forgotten.
+    Rows that come later than that are then ignored, and counted as ``numRowsDroppedByWatermark``
+    in the stream's progress. With None, nothing is ever forgotten.
     """
     if max_lateness is None:
         return stream
     return stream.withWatermark(time, f"{max_lateness.total_seconds():.0f} seconds")
 
 
-def _increment_time() -> Column:
-    """Spark fixes the current time per increment, and logs it so that a replay sees the same."""
-    return F.unix_micros(F.current_timestamp())
+class LatestVersions:
+    """Finds the rows of a stream that outrank their key's row in a table split by ``week``.
+
+    ``precedence`` begins with a time, and the state is just each key's latest one. Only a row of
+    that very time can tie with the stored one, which then lies in the same week. Its payloads are
+    read only if its ``digest`` shows that the row is no mere repeat.
+    """
+
+    def __init__(self, table: KeyedTable, precedence: Sequence[str]):
+        self._table = table
+        self._precedence = list(precedence)
+        self._time = precedence[0]
+
+    def follow(self, stream: DataFrame) -> DataFrame:
+        """Return the stream whose increments :meth:`reduce` takes."""
+        times = F.max(self._time).alias("last_time"), F.min(self._time).alias("first_time")
+        return with_totals(stream, self._table.keys, *times)
+
+    def reduce(self, increment: DataFrame) -> DataFrame:
+        """Return each key's ``best`` row of the increment, its ``total_rows`` and ``first_time``."""
+        best = F.max(F.when(is_own_row(), F.struct(self._precedence))).alias("best")
+        totals = (F.max(name).alias(name) for name in ("total_rows", "first_time", "last_time"))
+        return checkpointed(increment.groupBy(self._table.keys).agg(best, *totals))
+
+    def newer(self, reduced: DataFrame, label: str) -> DataFrame:
+        """Return the winning rows with their ``digest`` and ``week``, to append under ``label``."""
+        keys, time = self._table.keys, self._time
+        leading = reduced.where(f"best.`{time}` <=> last_time").select(
+            *keys,
+            "best.*",
+            F.xxhash64("best", F.to_json("best", {"timeZone": "UTC"})).alias("digest"),
+            week_of("last_time").alias("week"),
+        )
+        if all(commit.label == label for commit in self._table.live_commits()):
+            return leading
+
+        stored = self._stored(leading, label).select(self._version(), F.col("digest").alias("known"))
+        contenders = leading.select("*", self._version())
+        contenders = checkpointed(
+            contenders.join(stored, "version", "left").where("NOT digest <=> known")
+        )
+        tied = contenders.where("known IS NOT NULL")
+        rival = F.struct(self._precedence).alias("rival")
+        return (
+            contenders.join(self._stored(tied, label).select(self._version(), rival), "version", "left")
+            .where(F.isnull("rival") | (F.struct(self._precedence) > F.col("rival")))
+            .select(leading.columns)
+        )
+
+    def _stored(self, rows: DataFrame, label: str) -> DataFrame:
+        return self._table.read_partitions_of(rows, matching(rows, self._table.keys), without=label)
+
+    def _version(self) -> Column:
+        return F.struct(*self._table.keys, self._time).alias("version")

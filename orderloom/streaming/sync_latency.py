@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_blank
-from orderloom.functions.times import seconds_between, shifted, span_number
-from orderloom.operators.joins import lookup, prefilter
+from orderloom.functions.times import seconds_between, shifted
+from orderloom.operators.joins import prefilter, salted_lookup
 from orderloom.session import checkpointed
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, record
 from orderloom.sources.tables import KeyedTable
 from orderloom.streaming.runner import Stream
+from orderloom.streaming.state import week_of
 
 _VERSION = record(marketplace_order_id=TEXT, processed_at=TIME)
 _MATCH = record(_VERSION, stored_at=TIME, latency_seconds=DOUBLE, is_logged=BOOLEAN, week=LONG)
@@ -63,18 +64,19 @@ class SyncLatencyStream(Stream):
         registry = self._inputs.read("order_registry").selectExpr(
             "id", "order_id AS marketplace_order_id"
         )
-        stored = increment.where("NOT is_logged").drop("marketplace_order_id")
-        registry = registry.transform(prefilter(stored, ["id"]))
-        facts = (
-            increment.where("is_logged")
-            .select(columns)
-            .union(lookup(stored, registry, ["id"], "inner").select(columns))
+        reduced = checkpointed(
+            increment.groupBy("id", *_VERSION.names, "is_logged").agg(
+                F.min("stored_at").alias("stored_at")
+            )
         )
-        week = span_number("processed_at", timedelta(weeks=1))
+        stored = reduced.where("NOT is_logged").drop("marketplace_order_id")
+        registry = registry.transform(prefilter(stored, ["id"]))
+        named = salted_lookup(stored, registry, ["id"], "processed_at", "inner")
+        facts = reduced.where("is_logged").select(columns).union(named.select(columns))
         news = checkpointed(
             facts.groupBy(_VERSION.names)
             .agg(F.min("stored_at").alias("stored_at"), F.bool_or("is_logged").alias("is_logged"))
-            .withColumn("week", week)
+            .withColumn("week", week_of("processed_at"))
         )
         self._matches.append(self._merged_with_earlier(news), label)
 

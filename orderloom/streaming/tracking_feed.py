@@ -8,33 +8,34 @@ from pyspark.sql import DataFrame
 
 from orderloom import rules
 from orderloom.functions.statuses import BUILT_IN_STATUSES, StatusMapping
-from orderloom.operators.batching import batch_events
+from orderloom.operators.batching import TENANT_AND_MARKETPLACE, batch_events, check_batch_size
 from orderloom.operators.canonical_events import (
     canonical_events,
     check_events,
     rejected_events,
     with_iso_time,
 )
-from orderloom.operators.delivery import deliver_batches
 from orderloom.operators.tracking_events import event_candidates
 from orderloom.operators.versions import SNAPSHOT_PRECEDENCE
+from orderloom.sources.feed_log import FeedLog
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.outboxes import event_outbox
 from orderloom.sources.receivers import Sender
 from orderloom.sources.schemas import BOOLEAN, RAW_EVENT, TEXT, record
 from orderloom.sources.tables import KeyedTable, Table
-from orderloom.streaming.runner import Stream, commit_increment
-from orderloom.streaming.state import newer_versions
+from orderloom.streaming.runner import FeedStream
+from orderloom.streaming.snapshots import latest_snapshot_table
+from orderloom.streaming.state import LatestVersions
 
 _ORDER = ["marketplace_order_id"]
 _CHECKED = record(RAW_EVENT, has_event=BOOLEAN, company_uuid=TEXT, reason=TEXT)
 
 
-class TrackingFeedStream(Stream):
+class TrackingFeedStream(FeedStream):
     """Follows the snapshot log, in any order of arrival, and appends events to the outbox.
 
     A late, older snapshot or a repeated row emits nothing. Batches are numbered within each
-    increment. With a ``sender``, whatever reaches the outbox is delivered too.
+    increment. The options are those of the scheduled job.
     """
 
     def __init__(
@@ -43,36 +44,45 @@ class TrackingFeedStream(Stream):
         folder: str,
         *,
         batch_size: int = rules.MAX_BATCH_EVENTS,
+        by_tenant: bool = False,
         statuses: StatusMapping = BUILT_IN_STATUSES,
+        with_aliases: bool = False,
         ladders: Mapping[str, rules.Ladder] | None = None,
         sender: Sender | None = None,
+        log: FeedLog | None = None,
     ):
         statuses.check()
-        super().__init__(inputs, folder)
+        check_batch_size(batch_size)
+        super().__init__(inputs, folder, "tracking", sender, log)
         spark = inputs.spark
         self.outbox = event_outbox(spark, folder)
-        self.outcomes = Table(spark, f"{folder}/outcomes")
         self.rejected_events = Table(spark, f"{folder}/rejected_events")
+        self._snapshots = latest_snapshot_table(spark, f"{folder}/snapshots")
+        self._versions = LatestVersions(self._snapshots, SNAPSHOT_PRECEDENCE)
         self._orders = KeyedTable(spark, f"{folder}/orders", _CHECKED, _ORDER)
         self._batch_size = batch_size
+        self._batch_groups = TENANT_AND_MARKETPLACE if by_tenant else ()
         self._statuses = statuses
+        self._with_aliases = with_aliases
         self._ladders = ladders
-        self._sender = sender
 
     def read(self) -> DataFrame:
         """Return the canonical event of every order whose latest snapshot has one."""
-        checked = self._orders.read().where("has_event")
-        return with_iso_time(canonical_events(checked, self._statuses))
+        return with_iso_time(self._canonical(self._orders.read().where("has_event")))
 
     def _changes(self) -> DataFrame:
-        return newer_versions(self._inputs.stream("orders_enriched"), _ORDER, SNAPSHOT_PRECEDENCE)
+        return self._versions.follow(self._inputs.stream("orders_enriched"))
 
-    def _apply(self, increment: DataFrame, label: str) -> None:
-        raw = event_candidates(increment, ladders=self._ladders)
+    def _fill_outbox(self, increment: DataFrame, label: str) -> DataFrame:
+        newer = self._versions.newer(self._versions.reduce(increment), label)
+        raw = event_candidates(self._snapshots.append(newer, label), ladders=self._ladders)
         candidates = check_events(raw, self._inputs.read("tenants"))
-        checked = commit_increment(self._orders, candidates, label).where("has_event")
+        checked = self._orders.append(candidates, label).where("has_event")
         self.rejected_events.append(rejected_events(checked), label)
-        batches = batch_events(canonical_events(checked, self._statuses), self._batch_size)
-        outgoing = self.outbox.append(batches.drop("order_ids"), label)
-        if self._sender:
-            self.outcomes.append(deliver_batches(outgoing, self._sender), label)
+        events = self._canonical(checked)
+        batches = batch_events(events, self._batch_size, group_by=self._batch_groups)
+        return self.outbox.append(batches.drop("order_ids"), label)
+
+    def _canonical(self, checked: DataFrame) -> DataFrame:
+        aliases = self._inputs.read("status_aliases") if self._with_aliases else None
+        return canonical_events(checked, self._statuses, aliases)

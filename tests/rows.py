@@ -52,6 +52,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, name: str, rows: list[dict | str]) -> str:
+    """Write a JSON-lines landing file; a row that is text is written as it is."""
+    folder.mkdir(exist_ok=True)
+    lines = (r if isinstance(r, str) else json.dumps(r, default=datetime.isoformat) for r in rows)
+    (folder / name).write_text("\n".join(lines))
+    return str(folder)
+
+
 def snapshot(order: str | None, marketplace: str | None = "MELI", **columns) -> dict:
     """Return a complete, recent snapshot. Payloads may be given as Python values."""
     row = {

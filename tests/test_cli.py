@@ -75,11 +75,33 @@ def test_a_history_from_import_to_export(spark, run, tmp_path):
         ("tracking-stream --max-files 1", "outbox", 1),
         ("order-stream --walm-tenant acme", "outbox", 2),
         ("ingest-stream --history @history", "replies", 1),
-        ("backfill-orders --walm-tenant acme", "", 3),
-        ("backfill-tracking --days 2026-04-06 2026-04-06", "", 3),
+        (f"recover {AS_OF}", "outbox", 1),
     ],
 )
 def test_commands_write_their_tables(spark, run, tmp_path, command, table, rows):
     run(f"{command} --data @data --output @out")
     file_format = "json" if table == "outbox" else "parquet"
     assert Table(spark, tmp_path / "out" / table, file_format=file_format).read().count() == rows
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "backfill-orders --walm-tenant acme --adapter feri=orderloom.operators.feri:feri_lines",
+        "backfill-tracking --days 2026-04-06 2026-04-06",
+    ],
+)
+def test_backfills_write_plain_parquet(spark, run, tmp_path, command):
+    run(f"{command} --data @data --output @out")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_a_report_shows_an_event_that_was_just_ingested(spark, run, tmp_path):
+    run("ingest --data @data --history @history --output @ingest")
+    run("query shipments.order_timeline --data @data --history @history --output @out")
+    assert column(Table(spark, tmp_path / "out").read(), "event_status") == ["delivered"]
+
+
+def test_a_dry_run_is_never_logged_as_delivered(run):
+    with pytest.raises(SystemExit, match="needs --url"):
+        run("tracking-feed --data @data --output @out --feed-log @log")

@@ -7,8 +7,10 @@ import json
 import os
 import uuid
 from unittest import mock
+from urllib.parse import quote
 
 import pytest
+from pyspark import TaskContext
 
 from orderloom.operators.delivery import batch_send_counts, deliver_batches, summarize_sends
 from orderloom.sources.receivers import HttpReceiver, Sender
@@ -36,7 +38,8 @@ TOKEN = "not-a-real-token"
 def test_only_server_errors_and_timeouts_are_retried(answers, waits, ending):
     slept = []
     outcome = Sender(mock.Mock(side_effect=answers), sleep=slept.append).send("1", "{}")
-    assert outcome == (len(answers), sum(waits), *ending)
+    assert outcome[:5] == (len(answers), sum(waits), *ending)
+    assert len(outcome.attempt_log) == len(answers) and outcome.attempt_log[-1][2:] == ending
     assert slept == waits
 
 
@@ -59,13 +62,41 @@ def test_the_http_receiver_posts_json():
         connection = connect.return_value
         connection.getresponse.return_value = mock.Mock(status=201, read=lambda: "sí".encode())
         sender = Sender(HttpReceiver("https://receiver.invalid:8443/orders?v=2"), TOKEN)
-        assert sender.send("1", '"ñ"')[2:] == (201, None, "sí")
+        assert sender.send("1", '"ñ"')[2:5] == (201, None, "sí")
         connection.getresponse.side_effect = http.client.BadStatusLine("noise")
         assert sender.send("1", '"ñ"').error_kind == "request"
-    connect.assert_called_with("receiver.invalid:8443", timeout=30)
+    connect.assert_called_once_with("receiver.invalid:8443", timeout=30)
     headers = {"Content-Type": "application/json", "Authorization": f"Bearer {TOKEN}"}
     connection.request.assert_called_with("POST", "/orders?v=2", '"ñ"'.encode(), headers)
-    assert connection.close.call_count == 2
+    connection.close.assert_called_once()
+
+
+def test_a_kept_connection_that_has_gone_stale_is_replaced():
+    reply = mock.Mock(status=200, read=bytes)
+    with mock.patch.object(http.client, "HTTPConnection") as connect:
+        connect.return_value.getresponse.side_effect = [reply, ConnectionResetError(), reply]
+        sender = Sender(HttpReceiver("http://receiver.invalid"))
+        assert [sender.send("1", "{}")[:3] for _ in range(2)] == [(1, 0, 200)] * 2
+    assert connect.call_count == 2
+
+
+def test_a_token_that_no_header_could_carry_is_refused_unseen():
+    with pytest.raises(ValueError, match="bearer token") as refusal:
+        Sender(token=f"{TOKEN}\n")
+    assert TOKEN not in str(refusal.value)
+
+
+@pytest.mark.parametrize("escape", [json.dumps, repr, lambda token: quote(token, "")])
+def test_an_echoed_token_is_masked_in_escaped_forms_too(escape):
+    token = f'{TOKEN}/\\"+='
+    outcome = Sender(lambda request: (401, escape(token)), token).send("1", "{}")
+    assert TOKEN not in repr(outcome) and "***" in outcome.response_text
+
+
+def test_a_small_input_is_sent_by_several_tasks(spark):
+    batches = spark.createDataFrame([(number, 1, "{}") for number in range(20)], EVENT_BATCH)
+    sender = Sender(lambda request: (200, str(TaskContext.get().partitionId())))
+    assert len(set(column(deliver_batches(batches.coalesce(1), sender), "response_text"))) > 4
 
 
 def test_replies_are_folded_into_event_counts(spark):

@@ -142,6 +142,8 @@ def test_a_tenant_reads_its_own_export_and_only_the_latest(spark, tmp_path):
     )
     export.write(frame(spark, "shipment_tracking", rows))
     assert records(export.read(BETA)) == []
+    assert not list(tmp_path.glob(f"tenant={BETA}/**/*.parquet"))
+    assert spark.read.parquet(str(tmp_path)).count() == len(rows)
     for row in rows:
         assert column(export.read(row["company_id"]), "id") == [row["id"]]
     assert len(list(tmp_path.glob("commit=000000002-*/tenant=*"))) == len(tenants)

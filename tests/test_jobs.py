@@ -12,10 +12,12 @@ from orderloom.functions.statuses import BUILT_IN_STATUSES
 from orderloom.jobs.backfill import Days, backfill_orders, backfill_tracking
 from orderloom.jobs.order_feed import run_order_feed
 from orderloom.jobs.tracking_feed import run_tracking_feed, sync_to_history
+from orderloom.operators.batching import unbatch_events
 from orderloom.plans.defaults import AS_OF
 from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.receivers import Sender
+from orderloom.streaming.tracking_feed import TrackingFeedStream
 from tests.comparing import by_key, column, records
 from tests.rows import BETA, ago, frame, registered, snapshot, walm_order, write_tables
 
@@ -137,6 +139,7 @@ def test_redoing_a_day_replaces_only_that_day(spark, inputs, tmp_path):
 
     after = redo(snapshot("new", processed_at=ago(hours=30)), snapshot("not on that day"))
     assert [row["marketplace_order_id"] for row in after if row not in monday] == ["new"]
+    assert records(spark.read.parquet(str(path))) == after
     assert redo() == monday
 
 
@@ -151,3 +154,30 @@ def test_one_day_of_a_backfill_sees_the_evening_before(spark, tmp_path):
         inputs, tmp_path / "replayed", walm_tenant="acme", days=monday
     ).read()
     assert by_key(replayed, "run_at", "order_id") == {ago(hours=15): "1", ago(hours=14): "1"}
+
+
+def test_a_real_run_after_a_dry_run_sends_and_a_corrected_tenant_counts(inputs, tmp_path):
+    run_order_feed(inputs, tmp_path, as_of=AS_OF, walm_tenant="typo")
+    refusing = {"as_of": AS_OF, "sender": Sender(lambda request: (400, "no"))}
+    real = run_order_feed(inputs, tmp_path, walm_tenant="typo", **refusing)
+    assert column(real.summary, "failed") == [4]
+    corrected = run_order_feed(inputs, tmp_path, walm_tenant="acme", **refusing)
+    assert by_key(corrected.outbox, "order", "client_id")["C5"] == "acme"
+
+
+def test_thousands_of_aliases_reach_the_run_and_the_stream(spark, tmp_path):
+    aliases = [{"alias_id": n, "raw_status": f"word {n}", "status": "returned"} for n in range(5_000)]
+    said = snapshot("1", shipping_info={"shipping_id": 7, "status": "Word 4999"})
+    data = write_tables(tmp_path / "data", orders_enriched=[said], status_aliases=aliases)
+    inputs = Inputs(spark, data)
+    runs = [run_tracking_feed(inputs, tmp_path, as_of=AS_OF, with_aliases=on) for on in (False, True)]
+    stream = TrackingFeedStream(inputs, tmp_path / "stream", with_aliases=True, by_tenant=True)
+    stream.catch_up()
+    outboxes = [*(run.outbox for run in runs), stream.outbox.read()]
+    sent = [column(unbatch_events(outbox), "event_status") for outbox in outboxes]
+    assert sent == [["pending"], ["returned"], ["returned"]]
+
+
+def test_batches_that_the_store_would_reject_are_refused(inputs, tmp_path):
+    with pytest.raises(ValueError, match="101"):
+        run_tracking_feed(inputs, tmp_path, as_of=AS_OF, batch_size=101)

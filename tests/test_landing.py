@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from datetime import datetime
+import shutil
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -13,14 +12,7 @@ from orderloom.operators.versions import latest_snapshots
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.landing import snapshot_log, walm_log
 from tests.comparing import column, executed_plan, records
-from tests.rows import ago, snapshot
-
-
-def land(folder, name: str, rows: list[dict | str]) -> str:
-    folder.mkdir(exist_ok=True)
-    lines = (r if isinstance(r, str) else json.dumps(r, default=datetime.isoformat) for r in rows)
-    (folder / name).write_text("\n".join(lines))
-    return str(folder)
+from tests.rows import ago, land, snapshot, walm_order
 
 
 @pytest.mark.parametrize(
@@ -61,3 +53,32 @@ def test_the_layout_keeps_tenants_together_and_lets_a_run_skip_days(spark, tmp_p
         assert len(stretches) == len(set(stretches))
     plan = executed_plan(latest_snapshots(log.table.read(), since=ago(65)))
     assert ">= 2026-04-06)" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_records_of_another_kind_or_with_other_types_are_quarantined(spark, tmp_path):
+    good, other = snapshot("1", note="a key too many"), walm_order("1")
+    for loader, id_key, time_key in (
+        (snapshot_log, "marketplace_order_id", "processed_at"),
+        (walm_log, "purchaseOrderId", "created_at"),
+    ):
+        # Deliberately corrupted lines, made up for the test.
+        misfits = [other, {**good, time_key: 1775487600000}, {**good, id_key: {"a": 1}}, "{},null]}"]
+        if loader is walm_log:
+            misfits.append(walm_order("2", {"item": {"sku": ["nested"]}}))
+        log = loader(spark, tmp_path / id_key)
+        log.load(land(tmp_path / time_key, "a.jsonl", [good, *misfits]))
+        assert column(log.read(), id_key) == ["1"]
+        assert log.quarantine.read().count() == len(misfits)
+        good, other = other, good
+
+
+def test_a_lookback_lists_only_the_files_of_recent_loads(spark, tmp_path):
+    log = snapshot_log(spark, tmp_path / "log")
+    log.load(land(tmp_path / "landing", "a.jsonl", [snapshot("old", processed_at=ago(hours=99))]))
+    [old] = (tmp_path / "log/table").iterdir()
+    for number in range(2, 500):
+        shutil.copytree(old, old.with_name(old.name.replace("000000001", f"{number:09d}", 1)))
+    log.load(land(tmp_path / "landing", "b.jsonl", [snapshot("new")]))
+    recent = log.read(since=ago(20))
+    assert column(recent, "marketplace_order_id") == ["new"] and len(recent.inputFiles()) == 1
+    assert len(log.table.commits()) == 500

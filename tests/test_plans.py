@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from orderloom.plans import delivery, orders, shipments, tracking
-from tests.comparing import settings
+from orderloom.plans import delivery, orders, shipments, store, tracking
+from tests.comparing import executed_plan, settings
 
 
 @pytest.fixture
@@ -70,3 +70,14 @@ def test_unused_payloads_are_not_read(plan):
 )
 def test_the_first_errors_are_picked_before_the_shuffle(plan, query):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan(query))
+
+
+def test_reports_read_their_large_table_as_seldom_as_they_can(plan):
+    reconciliation = plan(store.history_reconciliation)
+    assert reconciliation.count("shipment_tracking.parquet") == 1 and shuffles(reconciliation) <= 5
+    assert plan(delivery.run_metrics).count("partial_max_by") == 1
+
+
+def test_an_adapter_shares_the_shuffle_of_the_built_in_marketplaces(spark, data_root):
+    lines = orders.custom_marketplace_lines(spark, str(data_root / "sf0.001"))
+    assert "ReusedExchange" in executed_plan(lines)

@@ -12,6 +12,7 @@ from orderloom.operators.batching import unbatch_events
 from orderloom.operators.order_documents import from_payloads
 from orderloom.plans import delivery_sql, orders_sql, shipments_sql, store_sql, tracking_sql
 from orderloom.plans.defaults import AS_OF, WALM_TENANT
+from orderloom.sources.feed_log import FeedLog
 from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import SCHEMAS, Inputs
 from orderloom.sources.receivers import Sender
@@ -85,7 +86,7 @@ def run_with_a_stop(monkeypatch):
         (CurrentOrdersStream, "orders", orders_sql.CURRENT_ORDERS),
         (PollWindowStream, "windows", orders_sql.POLL_WINDOW_SNAPSHOTS),
         (DedupeStream, "events", store_sql.FIRST_EVENT_COPIES),
-        (StatusCountsStream, "increments", shipments_sql.STATUS_COUNTS),
+        (StatusCountsStream, "counts", shipments_sql.STATUS_COUNTS),
         (ErrorAlertStream, "rates", delivery_sql.DELIVERY_ERROR_RATES),
         (SyncLatencyStream, "versions", delivery_sql.SYNC_LATENCIES),
     ],
@@ -221,11 +222,35 @@ def test_a_window_closes_after_the_allowed_lateness(live):
     assert by_key(stream.read(), "marketplace_order_id", "snapshots") == {"1": 2}
 
 
-def test_a_stream_with_a_sender_delivers_its_outbox(live):
+def test_a_stream_with_a_sender_delivers_and_logs_its_outbox(spark, live, tmp_path):
     sender = Sender(lambda request: (201, "queued"))
-    stream, feed = live(TrackingFeedStream, "orders_enriched", sender=sender)
+    log = FeedLog(spark, tmp_path / "log")
+    stream, feed = live(TrackingFeedStream, "orders_enriched", sender=sender, log=log)
     feed(snapshot("1"))
     assert column(stream.outcomes.read(), "message") == ["Failed: 201 - queued"]
+    logged = log.attempts.read().join(log.runs.read(), ["run_id", "feed"])
+    assert by_key(logged, "feed", "response_text") == {"tracking": "queued"}
+
+
+def test_the_state_holds_no_payloads_and_a_tie_is_broken_from_the_table(spark, live, tmp_path):
+    stream, feed = live(CurrentOrdersStream, "orders_enriched")
+    for buyer in "bca":
+        feed(snapshot("1", buyer_info=buyer))
+    assert by_key(stream.read(), "buyer_info", "snapshots") == {"c": 3}
+    state = spark.read.format("statestore").load(str(tmp_path / "stream/checkpoint"))
+    assert "string" not in state.select("value.*").drop("marketplace_order_id").schema.simpleString()
+
+
+@pytest.mark.parametrize("kind", [StatusCountsStream, SilentShipmentStream])
+def test_an_increment_reads_only_the_weeks_that_it_touches(live, tmp_path, kind):
+    stream, feed = live(kind, "shipment_tracking")
+    feed(stored(1, "r1", "dispatched", ago(hours=900)), stored(2, "r2", "dispatched", ago(60)))
+    oldest = min(tmp_path.glob("stream/*/commit=*/week=*/*.parquet"))
+    content = oldest.read_bytes()
+    oldest.write_text("made unreadable on purpose")
+    feed(stored(3, "r2", "dispatched", ago(59)))
+    oldest.write_bytes(content)
+    assert stream.read().count() == 2
 
 
 def test_a_stream_with_an_interval_keeps_running(live, tmp_path):

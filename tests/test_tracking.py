@@ -113,17 +113,6 @@ def test_batches_are_full_but_for_the_last(events, tenants):
     assert sizes == [(ACME, 1, 150), (ACME, 2, 50), (BETA, 1, 50)]
 
 
-def test_aliases_mean_the_same_compiled_as_joined(spark, hostile_dir):
-    inputs = Inputs(spark, str(hostile_dir))
-    aliases = inputs.read("status_aliases")
-    words = status_words.raw_statuses(inputs.read("orders_enriched"))
-    compiled = status_words.mapping_with_aliases(aliases).normalize(
-        "raw_status", F.col("marketplace")
-    )
-    joined = status_words.apply_aliases(words, aliases).drop("source")
-    assert records(words.withColumn("status", compiled)) == records(joined)
-
-
 def test_the_catalog_lists_unused_words_but_no_unknown_ones(spark):
     statuses = [{"status": word} for word in ("Acknowledged", " acknowledged", "creado", "???")]
     snapshots = frame(spark, "orders_enriched", [snapshot("1", "WALM", items=statuses)])
