@@ -25,7 +25,8 @@ from orderloom.llm.piece_model import MARKER, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
-_CHUNK_BYTES = 12 << 20
+# Encoding a chunk takes about twenty times its size in working memory.
+_CHUNK_BYTES = 5 << 20
 _WORDS_PER_CALL = 10_000
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
