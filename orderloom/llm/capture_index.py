@@ -81,7 +81,8 @@ def write_index(
         return _stored(folder, ".directory.gz", pages())
 
     ordered = checkpointed(lines.toDF("line")).repartitionByRange("line")
-    map_records(ordered.sortWithinPartitions("line"), write, _RANGE).write.parquet(f"{folder}/pages")
+    ranges = map_records(ordered.sortWithinPartitions("line"), write, _RANGE)
+    ranges.write.parquet(f"{folder}/pages")
 
 
 def find_lines(urls: DataFrame, folder: str, match: str = "exact") -> DataFrame:

@@ -57,12 +57,9 @@ def thread_messages(
         "scope": column(scope_col) if scope_col else F.lit(0),
     }
     content = fingerprint(F.col("role"), F.col("text"), F.col("scope"))
-    distinct = messages.select(*named(fields)).distinct()
-    ranked = in_sequence(
-        checkpointed(distinct.withColumns({"anonymous": F.isnull("message_id"), "content": content})),
-        [],
-        ["sent", "anonymous", "message_id", "content"],
-    )
+    tie_breakers = {"anonymous": F.isnull("message_id"), "content": content}
+    distinct = checkpointed(messages.select(*named(fields)).distinct().withColumns(tie_breakers))
+    ranked = in_sequence(distinct, [], ["sent", "anonymous", "message_id", "content"])
     parsed = checkpointed(
         compute_once(ranked, lines=_quoted_lines(F.col("text"))).select(
             "position",

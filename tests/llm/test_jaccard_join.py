@@ -54,9 +54,8 @@ def test_groups_near_the_threshold_are_those_of_brute_force(spark, words, percen
             relatives.append(copy)
         texts += [chance.choice([" ", "\n\t"]).join(copy) for copy in relatives]
     chance.shuffle(texts)
-    result = jaccard_groups(
-        table(spark, enumerate(texts)), words_per_shingle=words, threshold=percent / 100, block_rows=4
-    )
+    docs = table(spark, enumerate(texts))
+    result = jaccard_groups(docs, words_per_shingle=words, threshold=percent / 100, block_rows=4)
     assert sizes_and_groups(result) == brute_force(dict(enumerate(texts)), words, percent)
 
 
@@ -67,7 +66,7 @@ def test_the_query_is_that_of_brute_force(spark, data_root):
     assert sizes_and_groups(result) == brute_force(dict(zip(docs["doc_id"], docs["text"])), 3, 90)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(1, 3), Fraction(1)])
+@pytest.mark.parametrize("threshold", [*map(Fraction, ["9/10", "4/5", "1/3", "1"])])
 def test_sets_exactly_at_the_threshold_share_enough_signatures(threshold):
     chance, bands = np.random.default_rng(0), SizeBands(threshold)
     for shared in range(1, 700):
@@ -82,11 +81,12 @@ def test_sets_exactly_at_the_threshold_share_enough_signatures(threshold):
 
 def test_odd_rows(spark):
     long = prose(1, 100_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (4, "Two words"), (None, "two\tWORDS")]
+    rows = [(1, None), (2, ""), (3, " \n"), *[(4, "Two words")] * 2, (None, "two\tWORDS")]
     rows += [(5, "É"), (6, "é"), (7, long), (8, f"{long} and more"), (8, "another text, same id")]
     docs = corpora.with_clashing_columns(table(spark, rows))
     found = jaccard_groups(docs).groupBy("component_id").count()
-    assert by_key(found, "component_id", "count") == {1: 1, 2: 1, 3: 1, 4: 3, 5: 1, 6: 1, 7: 2, 8: 1}
+    sizes = by_key(found, "component_id", "count")
+    assert sizes == {1: 1, 2: 1, 3: 1, 4: 3, 5: 1, 6: 1, 7: 2, 8: 1}
 
     staying = drop_near_duplicates(docs)
     assert by_key(staying, "doc_id", "text") == {n: text for n, text in rows if n}

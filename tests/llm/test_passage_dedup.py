@@ -14,7 +14,9 @@ from tests.llm import corpora
 from tests.llm.corpora import prose, table
 
 
-@pytest.mark.parametrize(("unit", "end"), [("line", "\n"), ("paragraph", "\n \n"), ("sentence", ". ")])
+@pytest.mark.parametrize(
+    ("unit", "end"), [("line", "\n"), ("paragraph", "\n \n"), ("sentence", ". ")]
+)
 def test_each_unit_stays_only_where_it_first_occurs(spark, unit, end):
     chance, seen, texts, expected = random.Random(1), set(), [], []
     for _ in range(80):

@@ -13,12 +13,12 @@ from sentencepiece import SentencePieceProcessor
 from orderloom.llm import piece_model, queries
 from orderloom.llm.piece_codec import DEFAULT_MODEL, decode_tokens, encode_texts
 from orderloom.llm.piece_model import PieceModel
-from tests.comparing import by_key, records
+from tests.comparing import by_key, column, records
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
 
 _CHANCE = random.Random(5)
-_PARTS = ["a", "b", "ab", "the", " ", " ", "  ", "\n", "\t", "é", "𝄞", "語", "▁", "\x81", "<s>", "<0x41>"]
+_PARTS = [*"ab  \n\té𝄞語▁\x81", "ab", "the", "  ", "<s>", "<0x41>"]
 AWKWARD = [
     *("x" + " " * n + "y" + " " * (n % 5) for n in range(40)),
     *("".join(_CHANCE.choices(_PARTS, k=_CHANCE.randrange(12))) for _ in range(600)),
@@ -97,7 +97,7 @@ def test_the_query_encodes_every_document_losslessly(spark, data_root):
 def test_odd_rows(spark):
     docs = corpora.with_clashing_columns(table(spark, [(1, None), (2, ""), (2, ""), (None, "a")]))
     encoded = encode_texts(docs, verify=False)
-    assert sorted(repr(row["token_ids"]) for row in records(encoded)) == ["None", "[264]", "[]", "[]"]
+    assert column(encoded, "token_ids") == [None, [264], [], []]
     corpora.assert_columns_passed_on(decode_tokens(encoded), ["n_tokens"])
 
     odd_ids = [None, [], [1, 264, 2], [None, -1, 32_000], [3 + 0xE2, 3 + 0x82, 264]]

@@ -21,7 +21,8 @@ LABEL = "doc_id bigint, quality int"
 
 def exact_cdf(events: int, trials: int, rate: float) -> float:
     p = Fraction(rate)
-    return float(sum(math.comb(trials, n) * p**n * (1 - p) ** (trials - n) for n in range(events + 1)))
+    terms = (math.comb(trials, n) * p**n * (1 - p) ** (trials - n) for n in range(events + 1))
+    return float(sum(terms))
 
 
 def test_binomial_probabilities_and_bounds_are_exact(spark):

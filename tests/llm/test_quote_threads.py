@@ -27,7 +27,8 @@ def test_quotes_of_every_style_lead_to_the_right_parent(spark):
             (2, 1, 1, 2, "Thanks!"),
         ),
         6: (
-            "> Which train goes to the coast?\nNone.\n> I would rather leave in the morning.\nPity.",
+            "> Which train goes to the coast?\nNone.\n"
+            "> I would rather leave in the morning.\nPity.",
             (1, 1, 6, 0, "None.\nPity."),
         ),
         7: ("> a lost message\n> > Thanks!\nWelcome.", (5, 2, 1, 3, "Welcome.")),
@@ -46,7 +47,8 @@ def test_long_chains_and_passages_that_everyone_says(spark):
     chain = [(n, n, "user", f"step {n}\n> step {n - 1}", "a") for n in range(150)]
     greetings = [(n, n, "user", "> hello" if n % 3 else "hello", "a") for n in range(300, 600)]
     elsewhere = [(900, 900, "user", "> hello", "b")]
-    result = thread_messages(table(spark, chain + greetings + elsewhere, MESSAGE), scope_col="forum")
+    messages = table(spark, chain + greetings + elsewhere, MESSAGE)
+    result = thread_messages(messages, scope_col="forum")
     assert by_key(result, "message_id", "parent_id") == (
         {n: n - 1 if n else None for n in range(150)}
         | {n: n - n % 3 if n % 3 else None for n in range(300, 600)}
@@ -54,7 +56,8 @@ def test_long_chains_and_passages_that_everyone_says(spark):
     )
     parts = format_conversations(result).where("conversation_id = 0").orderBy("part").collect()
     assert [part.n_turns for part in parts] == [64, 64, 22]
-    assert "".join(p.text for p in parts) == "".join(f"<|user|>\nstep {n}<|end|>\n" for n in range(150))
+    transcript = "".join(f"<|user|>\nstep {n}<|end|>\n" for n in range(150))
+    assert "".join(part.text for part in parts) == transcript
 
 
 def test_odd_rows(spark):

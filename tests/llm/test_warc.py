@@ -23,8 +23,8 @@ PAGES += [(n, f"http://example.com/{'long' * 100}/{n}", "") for n in range(300,
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("archive")
-    write_archive(table(spark, PAGES, PAGE), str(folder), file_bytes=9_000, block_lines=7, page_lines=3)
+    folder, pages = tmp_path_factory.mktemp("archive"), table(spark, PAGES, PAGE)
+    write_archive(pages, str(folder), file_bytes=9_000, block_lines=7, page_lines=3)
     return folder
 
 
@@ -44,7 +44,7 @@ def test_url_keys(url, key):
 @pytest.mark.parametrize(
     ("match", "urls", "pattern"),
     [
-        ("exact", ["www.example.com/hot/", "example.com/hot", PAGES[310][1], "no.test"], "hot|/310"),
+        ("exact", ["www.example.com/hot/", PAGES[200][1], PAGES[310][1], "no.test"], "hot|/310"),
         ("prefix", ["example.org/1", "example.org/15"], "//example.org/1"),
         ("domain", ["http://example.org/any"], r"example\.org"),
     ],
@@ -73,7 +73,8 @@ def test_the_files_are_plain_warc_in_which_revisits_name_their_responses(archive
 
 def test_the_query_is_as_stated_on_odd_rows(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" + "é" * 100
-    rows = [(400, None, None), (401, "", ""), (402, "a b\r\nWARC-Type: x", tricky), (403, None, tricky)]
+    rows = [(400, None, None), (401, "", "")]
+    rows += [(402, "a b\r\nWARC-Type: x", tricky), (403, None, tricky)]
     rows += [(404, "twice", "x" * 100)] * 2 + [(405, "u", "x" * 100), (408, "u", prose(1, 200_000))]
     rows += [(406, "u", "x" * 99), (407, "u", "x" * 99), (None, "anonymous", "small")]
     pages = corpora.with_clashing_columns(table(spark, PAGES + rows, PAGE))
