@@ -285,7 +285,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "sync": (_sync, f"{_RUN} {_STORE} --marketplaces --with-aliases"),
     "ingest": (_ingest, f"--data --output {_STORE} --run-id"),
     "replay-skipped": (_replay_skipped, f"{_JOB} --history --registry --ingested --run-id"),
-    "update-history": (_update_history, f"--data --output {_STORE} --snapshot-log --landing --as-of"),
+    "update-history": (
+        _update_history,
+        f"--data --output {_STORE} --snapshot-log --landing --as-of",
+    ),
     "backfill-orders": (
         _backfill_orders,
         f"{_JOB} {_ORDERS} --marketplaces --walm-log --days --quarantine",
@@ -300,7 +303,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "import-feed-log": (_import_feed_log, "--data --feed-log"),
     "compact-history": (_compact_history, "--history"),
     "export-history": (_export_history, "--history --output"),
-    "query": (_query, f"name {_JOB} --walm-log --history? --registry? --feed-log? --as-of --folder"),
+    "query": (
+        _query,
+        f"name {_JOB} --walm-log --history? --registry? --feed-log? --as-of --folder",
+    ),
 }
 
 

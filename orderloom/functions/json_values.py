@@ -15,6 +15,7 @@ _PARSER_OPTIONS = (
     " 'columnNameOfCorruptRecord', 'misfit', 'timeZone', 'UTC')"
 )
 _ANY_OBJECT = MapType(StringType(), StringType())
+_DATED = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DOC = "get(parsed.doc, 1)"
 
 
@@ -136,7 +137,7 @@ def _has_types(variant: str, path: str, schema: DataType) -> str:
     elif isinstance(schema, StringType):
         check = f"schema_of_variant(try_variant_get({variant}, '{path}')) IN ('STRING', 'VOID')"
     elif isinstance(schema, TimestampType):
-        check = f"try_variant_get({variant}, '{path}', 'string') RLIKE '^[0-9]{{4}}(-[0-9]{{2}}){{2}}'"
+        check = f"try_variant_get({variant}, '{path}', 'string') RLIKE '{_DATED}'"
     else:
         return "true"
     return f"({check}) IS NOT FALSE"

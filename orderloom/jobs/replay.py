@@ -48,8 +48,8 @@ def replay_skipped_events(
     spark, label = inputs.spark, run_id or uuid.uuid4().hex
     if not registry.live_commits():
         registry.replace(inputs.read("order_registry"))
-    entries = missing_entries(inputs.read("orders_enriched"), inputs.read("tenants"), registry.read())
-    new_orders = registry.append(entries, label)
+    snapshots, tenants = inputs.read("orders_enriched"), inputs.read("tenants")
+    new_orders = registry.append(missing_entries(snapshots, tenants, registry.read()), label)
 
     skipped = Table(spark, f"{ingest_folder}/event_outcomes").read().where("outcome = 'skipped'")
     earlier = Table(spark, f"{folder}/event_outcomes", skipped.schema)

@@ -24,7 +24,8 @@ from orderloom.sources.schemas import INT, LONG, TEXT, TIME, record
 
 _ENDING = record(http_status=INT, error_kind=TEXT, response_text=TEXT)
 _ATTEMPT = record(record(sent_at=TIME, duration_ms=LONG), _ENDING)
-_OUTCOME = record(record(attempts=INT, waited_seconds=INT), _ENDING, attempt_log=ArrayType(_ATTEMPT))
+_EFFORT = record(attempts=INT, waited_seconds=INT)
+_OUTCOME = record(_EFFORT, _ENDING, attempt_log=ArrayType(_ATTEMPT))
 _REPLY = json_object("created", "updated", "skipped", "errors")
 
 

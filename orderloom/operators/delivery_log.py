@@ -124,11 +124,11 @@ def run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def versions_missed_by_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Count, per day, the order versions that polling saw, saw too late, or never covered."""
-    fates = ("seen", "superseded", "uncovered")
+    fates = (f"count_if(fate = '{fate}') {fate}" for fate in ("seen", "superseded", "uncovered"))
     return (
         _version_fates(snapshots, runs)
         .groupBy(utc_date("processed_at").alias("processed_date"))
-        .agg(F.count("*").alias("versions"), *(F.count_if(F.col("fate") == f).alias(f) for f in fates))
+        .agg(F.count("*").alias("versions"), *map(F.expr, fates))
     )
 
 

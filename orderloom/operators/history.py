@@ -144,7 +144,7 @@ def reconcile_history(events: DataFrame, registry: DataFrame, history: DataFrame
     ).selectExpr(
         *NATURAL_KEY,
         "IF(order_id IS NULL, marketplace_order_id, NULL) AS unregistered",
-        "struct(marketplace_order_id, marketplace, company_id, event_status AS expected_status) event",
+        "struct(marketplace_order_id, marketplace, company_id, event_status) AS event",
     )
     compared = (
         expected.unionByName(history.select("id", *NATURAL_KEY), allowMissingColumns=True)
@@ -164,7 +164,7 @@ def reconcile_history(events: DataFrame, registry: DataFrame, history: DataFrame
             "unregistered": F.isnull("order_id"),
             "no_history": F.isnull("last_status"),
             "stored": F.col("is_stored"),
-            "same_status": F.expr("last_status = expected_status"),
+            "same_status": F.expr("last_status = event_status"),
             "different_status": F.lit(True),
         }
     )
@@ -173,7 +173,7 @@ def reconcile_history(events: DataFrame, registry: DataFrame, history: DataFrame
         "marketplace",
         "company_id",
         "order_id",
-        "expected_status",
+        F.col("event_status").alias("expected_status"),
         F.col("last_status").alias("stored_status"),
         verdict.alias("verdict"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from orderloom.plans.orders_sql import ORDER_DOCUMENTS
 from orderloom.plans.sql_fragments import (
+    AS_OF,
     blank,
     document,
     elements,
@@ -12,7 +13,7 @@ from orderloom.plans.sql_fragments import (
     utc_date,
     value,
 )
-from orderloom.plans.tracking_sql import EVENT_BATCHES
+from orderloom.plans.tracking_sql import EVENT_BATCHES, POLLED_VERSIONS, VERSIONS
 
 ORDER_DELIVERIES = f"""
     SELECT order_id, market_place, coalesce(tries, 1) AS attempts,
@@ -104,6 +105,25 @@ ORDER_REDELIVERY_DOCUMENTS = f"""
     FROM ({ORDER_DOCUMENTS}) AS documents JOIN ({ORDER_REDELIVERY_QUEUE}) AS waiting
         ON waiting.order_id = documents.order_id AND marketplace = market_place"""
 
+REDELIVERED_ORDERS = f"""
+    WITH sent AS MATERIALIZED (
+        SELECT marketplace, waiting.order_id, attempts, ok, sends.message
+        FROM ({ORDER_REDELIVERY_QUEUE}) AS waiting LEFT JOIN ({ORDER_DELIVERIES}) AS sends
+            ON waiting.order_id = sends.order_id AND marketplace = market_place),
+    extended AS (
+        SELECT * FROM delivery_attempts UNION ALL BY NAME
+        SELECT (SELECT max(send_id) FROM delivery_attempts) + row_number() OVER () AS send_id,
+            'orders' AS feed, {AS_OF} AS sent_at, marketplace, order_id,
+            IF(ok, 200, 500) AS http_status
+        FROM sent WHERE ok IS NOT NULL),
+    remaining AS (WITH delivery_attempts AS (FROM extended) {ORDER_REDELIVERY_QUEUE})
+    SELECT sent.marketplace, sent.order_id,
+        CASE WHEN ok THEN 'delivered' WHEN NOT ok THEN 'failed' ELSE 'no_document' END AS outcome,
+        coalesce(attempts, 0) AS attempts, sent.message, coalesce(failed_sends, 0) AS failed_sends,
+        failing_since
+    FROM sent LEFT JOIN remaining ON sent.order_id = remaining.order_id
+        AND sent.marketplace IS NOT DISTINCT FROM remaining.marketplace"""
+
 RUN_METRICS = f"""
     SELECT * EXCLUDE (mean_query_ms), units / runs AS units_per_run,
         failed_units / nullif(units, 0) AS error_rate,
@@ -124,28 +144,12 @@ RUN_METRICS = f"""
             FROM delivery_attempts GROUP BY run_id) USING (run_id)
         GROUP BY ALL)"""
 
-_VERSIONS = """(
-    SELECT DISTINCT marketplace_order_id, processed_at FROM orders_enriched
-    WHERE marketplace_order_id IS NOT NULL AND processed_at IS NOT NULL)"""
-
 SNAPSHOTS_MISSED_BY_RUNS = f"""
-    WITH versions AS (
-        SELECT *, lead(processed_at) OVER (
-            PARTITION BY marketplace_order_id ORDER BY processed_at) AS next_at
-        FROM {_VERSIONS}),
-    polls AS (
-        SELECT started_at, started_at - to_minutes(lookback_minutes) AS since FROM feed_runs
-        WHERE feed = 'tracking' AND query_error IS NULL),
-    judged AS (
-        SELECT processed_at, count(started_at) > 0 AS is_covered,
-            count(started_at) FILTER (next_at IS NULL OR started_at < next_at) > 0 AS is_seen
-        FROM versions LEFT JOIN polls ON processed_at BETWEEN since AND started_at
-        GROUP BY marketplace_order_id, processed_at)
     SELECT {utc_date("processed_at")} AS processed_date, count(*) AS versions,
         count(*) FILTER (is_seen) AS seen,
         count(*) FILTER (is_covered AND NOT is_seen) AS superseded,
         count(*) FILTER (NOT is_covered) AS uncovered
-    FROM judged GROUP BY ALL"""
+    FROM {POLLED_VERSIONS} GROUP BY ALL"""
 
 DELIVERY_ERROR_RATES = f"""
     SELECT *, failed / attempts AS error_rate, 100 * failed >= attempts AS alert FROM (
@@ -158,7 +162,7 @@ DELIVERY_ERROR_RATES = f"""
 SYNC_LATENCIES = f"""
     SELECT marketplace_order_id, processed_at, stored_at,
         (epoch_us(stored_at) - epoch_us(processed_at)) / 1e6 AS latency_seconds
-    FROM {_VERSIONS}
+    FROM {VERSIONS}
     LEFT JOIN (
         SELECT registry.order_id AS marketplace_order_id, event_timestamp AS processed_at,
             min(created_at) AS stored_at

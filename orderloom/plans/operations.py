@@ -84,10 +84,10 @@ def skipped_event_replay(
     inputs, folder = Inputs(spark, data_dir), folder or new_work_folder(spark, "replay")
     history = HistoryTable(spark, f"{folder}/history")
     history.replace(inputs.read("shipment_tracking"))
-    requests = inputs.read_spread("ingest_requests")
-    run_ingest(requests, inputs.read("order_registry"), history, f"{folder}/ingest")
+    requests, ingested = inputs.read_spread("ingest_requests"), f"{folder}/ingest"
+    run_ingest(requests, inputs.read("order_registry"), history, ingested)
     registry = Table(spark, f"{folder}/registry", REGISTRY_ENTRY)
-    replay = replay_skipped_events(inputs, registry, history, f"{folder}/ingest", f"{folder}/replay")
+    replay = replay_skipped_events(inputs, registry, history, ingested, f"{folder}/replay")
 
     outcomes = replay.event_outcomes.drop(*EVENT_DETAILS.names)
     details = history.read().selectExpr("id AS event_id", *EVENT_DETAILS.names)

@@ -112,6 +112,19 @@ def _walm_lines(orders: str, per: str = "") -> str:
     WHERE {_readable(amount, integer(amount))}"""
 
 
+def _feri_lines(snapshots: str, per: str = "") -> str:
+    return f"""
+    SELECT DISTINCT {per} 'feri' AS marketplace, marketplace_order_id AS order_id,
+        {value("shipping", "guia")} AS shipping_id,
+        {value("shipping", "transportista")} AS logistic_type, order_status AS status,
+        {value("shipping", "estado")} AS shipping_status, {_item("producto.codigo")} AS seller_sku,
+        {_item("producto.aviso")} AS market_place_match_id, {_item("producto.nombre")} AS sku_name,
+        {integer(_item("unidades"))} AS quantity, order_created_at,
+        {time(value("shipping", "compromiso"))} AS shipping_promise_date,
+        {_item("linea")} AS order_item_id, company_id
+    FROM {_items(snapshots, "FERI")}"""
+
+
 def _lines(snapshots: str, walm_orders: str, per: str = "") -> str:
     parts = [lines(snapshots, per) for lines in (_meli_lines, _fala_lines, _cenc_lines)]
     return " UNION ALL ".join(f"({part})" for part in [*parts, _walm_lines(walm_orders, per)])
@@ -171,19 +184,14 @@ WALM_ORDER_LINES = _walm_lines(LATEST_WALM_ORDERS)
 CURRENT_ORDER_LINES = _lines(LATEST_ORDER_SNAPSHOTS, LATEST_WALM_ORDERS)
 
 _CUTOFF = f"{AS_OF} - INTERVAL 65 MINUTES"
+_RECENT = f"SELECT * FROM ({LATEST_ORDER_SNAPSHOTS}) WHERE processed_at >= {_CUTOFF}"
 UNIFIED_ORDER_LINES = _lines(
-    f"SELECT * FROM ({LATEST_ORDER_SNAPSHOTS}) WHERE processed_at >= {_CUTOFF}",
+    _RECENT,
     f"SELECT * FROM ({LATEST_WALM_ORDERS}) WHERE {from_millis('orderDate')} >= {_CUTOFF}",
 )
 
 CUSTOM_MARKETPLACE_LINES = f"""
-    {CURRENT_ORDER_LINES} UNION ALL (
-    SELECT DISTINCT 'feri', marketplace_order_id, {value("shipping", "guia")},
-        {value("shipping", "transportista")}, order_status, {value("shipping", "estado")},
-        {_item("producto.codigo")}, {_item("producto.aviso")}, {_item("producto.nombre")},
-        {integer(_item("unidades"))}, order_created_at, {time(value("shipping", "compromiso"))},
-        {_item("linea")}, company_id
-    FROM {_items(LATEST_ORDER_SNAPSHOTS, "FERI")})"""
+    {CURRENT_ORDER_LINES} UNION ALL ({_feri_lines(LATEST_ORDER_SNAPSHOTS)})"""
 
 ORDER_DOCUMENTS = _documents(CURRENT_ORDER_LINES)
 SUMMED_ORDER_DOCUMENTS = _documents(
@@ -191,10 +199,11 @@ SUMMED_ORDER_DOCUMENTS = _documents(
 )
 RECENT_ORDER_DOCUMENTS = _documents(UNIFIED_ORDER_LINES)
 
+_LATEST_PER_RUN = latest(per_run("orders_enriched", "processed_at", 65, 60), "run_at,")
 _WALM_PER_RUN = latest_walm(per_run("walm_raw_orders", "created_at", 65, 60), "run_at,")
 REPLAYED_ORDER_DOCUMENTS = _documents(
     _lines(
-        latest(per_run("orders_enriched", "processed_at", 65, 60), "run_at,"),
+        _LATEST_PER_RUN,
         f"""SELECT * FROM ({_WALM_PER_RUN})
             WHERE {from_millis("orderDate")} >= run_at - INTERVAL 65 MINUTES""",
         "run_at,",
@@ -202,6 +211,12 @@ REPLAYED_ORDER_DOCUMENTS = _documents(
     "run_at,",
 )
 
+FERI_DOCUMENTS_BY_JOB = f"""
+    SELECT 'backfill' AS job, *
+    FROM ({_documents(_feri_lines(_LATEST_PER_RUN, "run_at,"), "run_at,")})
+    UNION ALL SELECT 'run', {AS_OF}, * FROM ({_documents(_feri_lines(_RECENT))})
+    UNION ALL SELECT 'stream', NULL, * FROM ({_documents(_feri_lines(LATEST_ORDER_SNAPSHOTS))})"""
+
 REJECTED_ORDERS = f"""
     SELECT order_id, marketplace, company_id, reason, line_count
     FROM {_numbered(CURRENT_ORDER_LINES)} WHERE reason IS NOT NULL AND line_no = 1"""

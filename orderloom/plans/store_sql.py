@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from orderloom.plans.orders_sql import LATEST_WALM_ORDERS
+from orderloom.plans.orders_sql import LATEST_ORDER_SNAPSHOTS, LATEST_WALM_ORDERS
 from orderloom.plans.sql_fragments import AS_OF, blank, document, elements, time, value
 from orderloom.plans.tracking_sql import (
     CANONICAL_TRACKING_EVENTS,
@@ -135,6 +135,24 @@ _SYNCED_EVENTS = f"""(
 HISTORY_AFTER_INGEST = f"SELECT {_HISTORY_COLUMNS} FROM ({_upserted(_ACCEPTED_EVENTS)})"
 HISTORY_AFTER_SYNC = f"SELECT {_HISTORY_COLUMNS} FROM ({_upserted(_SYNCED_EVENTS)})"
 
+REPLAYED_SKIPPED_EVENTS = f"""
+    WITH logged AS (
+        SELECT marketplace_order_id, company_uuid
+        FROM ({LATEST_ORDER_SNAPSHOTS}) JOIN tenants ON company_id = company_name
+        WHERE marketplace IN ('MELI', 'FALA', 'WALM', 'CENC')),
+    replayed AS (
+        SELECT events.*, company_id = company_uuid AS is_own
+        FROM {_ACCEPTED_EVENTS} AS events LEFT JOIN logged USING (marketplace_order_id)
+        ANTI JOIN order_registry ON order_id = marketplace_order_id)
+    SELECT request_id, "position", marketplace_order_id, company_id, event_status, event_timestamp,
+        CASE WHEN is_own THEN IF(row_number() OVER copies = 1, 'created', 'updated')
+             WHEN NOT is_own THEN 'error' ELSE 'skipped' END AS outcome,
+        IF(is_own, last_value(COLUMNS({list(_OPTIONAL)}) IGNORE NULLS) OVER copies, NULL)
+    FROM replayed WINDOW copies AS (
+        PARTITION BY marketplace_order_id, company_id, event_status, event_timestamp
+        ORDER BY received_at, request_id, "position"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
 LINKED_ORDERS = f"""(
     SELECT snapshots.*, company_uuid, customerOrderId, shippingInfo, (
         SELECT min(id) FROM order_registry AS registry

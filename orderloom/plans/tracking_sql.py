@@ -315,3 +315,28 @@ REPLAYED_TRACKING_EVENTS = f"""
             AND earlier.marketplace_order_id = sent.marketplace_order_id
             AND earlier.event_timestamp = sent.event_timestamp) AS is_repeat
     FROM sent"""
+
+VERSIONS = """(
+    SELECT DISTINCT marketplace_order_id, processed_at FROM orders_enriched
+    WHERE marketplace_order_id IS NOT NULL AND processed_at IS NOT NULL)"""
+
+POLLED_VERSIONS = f"""(
+    WITH versions AS (
+        SELECT *, lead(processed_at) OVER (
+            PARTITION BY marketplace_order_id ORDER BY processed_at) AS next_at
+        FROM {VERSIONS}),
+    polls AS (
+        SELECT started_at, started_at - to_minutes(lookback_minutes) AS since FROM feed_runs
+        WHERE feed = 'tracking' AND query_error IS NULL)
+    SELECT marketplace_order_id, processed_at, count(started_at) > 0 AS is_covered,
+        count(started_at) FILTER (next_at IS NULL OR started_at < next_at) > 0 AS is_seen
+    FROM versions LEFT JOIN polls ON processed_at BETWEEN since AND started_at
+    GROUP BY marketplace_order_id, processed_at)"""
+
+_MISSED = f"""(
+    SELECT * FROM orders_enriched JOIN {POLLED_VERSIONS} USING (marketplace_order_id, processed_at)
+    WHERE NOT is_seen AND processed_at < {AS_OF} - INTERVAL 20 MINUTES)"""
+_MISSED_EVENTS = _canonical(_events(latest(_MISSED, "processed_at,")))
+RECOVERED_EVENTS = f"""
+    SELECT batch_no, * EXCLUDE (turn, batch_no)
+    FROM {_in_batches(_MISSED_EVENTS, "company_id, marketplace,")}"""

@@ -45,8 +45,8 @@ class FeedLog:
 
     def start_from(self, runs: DataFrame, attempts: DataFrame) -> None:
         """Begin a new log with copies of existing ones. Doing so again changes nothing."""
-        ids = self.runs.append(runs, "import").select("run_id")
-        ids = ids.union(self.attempts.append(attempts, "import").select(F.greatest("run_id", "send_id")))
+        runs, attempts = self.runs.append(runs, "import"), self.attempts.append(attempts, "import")
+        ids = runs.select("run_id").union(attempts.select(F.greatest("run_id", "send_id")))
         self._ids[_FEEDS[0]].append(ids.selectExpr("max(run_id) AS last_id"), "import")
 
     def tables(self) -> dict[str, DataFrame]:
@@ -91,7 +91,5 @@ class FeedLog:
 
 
 def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
-    values = {name: F.col(name) for name in rows.columns}
-    return rows.select(
-        [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
-    )
+    absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+    return rows.withColumns(absent).select([F.col(f.name).cast(f.dataType) for f in schema])

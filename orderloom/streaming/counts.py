@@ -51,7 +51,8 @@ class _RunningTotals(Stream):
 
     def _totals(self, counted: DataFrame, counts: Sequence[str]) -> DataFrame:
         keys, sums = self._table.keys, [F.sum(name).alias(name) for name in counts]
-        added = checkpointed(counted.groupBy(*keys, week_of("window_start").alias("week")).agg(*sums))
+        week = week_of("window_start").alias("week")
+        added = checkpointed(counted.groupBy(*keys, week).agg(*sums))
         earlier = self._table.read_partitions_of(added, matching(added, keys))
         return added.union(earlier.select(added.columns)).groupBy(*keys, "week").agg(*sums)
 

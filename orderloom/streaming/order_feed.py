@@ -154,9 +154,9 @@ class OrderFeedStream(FeedStream):
             ids = ids.select(source, "adapted_id")
             versions = versions.select("*", source).join(ids, "source", "left")
             order_id = F.coalesce("adapted_id", order_id)
-        return versions.selectExpr(
-            "*", "source_id AS marketplace_order_id", "snapshot.marketplace", "snapshot.custom_fields"
-        ).withColumn("order_id", order_id)
+        read = versions.select("*", "snapshot.marketplace", "snapshot.custom_fields")
+        read = read.withColumn("marketplace_order_id", F.col("source_id"))
+        return read.withColumn("order_id", order_id)
 
     def _items(self, sources: DataFrame, chosen: Sequence[str], keep: Sequence[str]) -> DataFrame:
         snapshots = sources.where("log = 'snapshots'").selectExpr(

@@ -19,7 +19,9 @@ from orderloom.streaming.state import is_own_row, week_of, with_totals
 
 _LAST_EVENT = record(event_timestamp=TIME, id=TEXT, company_id=TEXT, event_status=TEXT)
 _SPAN_KEY = ["order_id", "span"]
-_SPAN = record(order_id=TEXT, span=TIME, first_at=TIME, last=_LAST_EVENT, resumed_at=TIME, week=LONG)
+_SPAN = record(
+    order_id=TEXT, span=TIME, first_at=TIME, last=_LAST_EVENT, resumed_at=TIME, week=LONG
+)
 
 
 class SilentShipmentStream(Stream):

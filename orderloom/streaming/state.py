@@ -83,7 +83,7 @@ class LatestVersions:
         return with_totals(stream, self._table.keys, *times)
 
     def reduce(self, increment: DataFrame) -> DataFrame:
-        """Return each key's ``best`` row of the increment, its ``total_rows`` and ``first_time``."""
+        """Return each key's ``best`` new row, its ``total_rows`` and its ``first_time``."""
         best = F.max(F.when(is_own_row(), F.struct(self._precedence))).alias("best")
         totals = (F.max(name).alias(name) for name in ("total_rows", "first_time", "last_time"))
         return checkpointed(increment.groupBy(self._table.keys).agg(best, *totals))
@@ -100,21 +100,16 @@ class LatestVersions:
         if all(commit.label == label for commit in self._table.live_commits()):
             return leading
 
-        stored = self._stored(leading, label).select(self._version(), F.col("digest").alias("known"))
-        contenders = leading.select("*", self._version())
-        contenders = checkpointed(
-            contenders.join(stored, "version", "left").where("NOT digest <=> known")
-        )
-        tied = contenders.where("known IS NOT NULL")
-        rival = F.struct(self._precedence).alias("rival")
+        version, whole = F.struct(*keys, time).alias("version"), F.struct(self._precedence)
+        stored = self._stored(leading, label).select(version, F.col("digest").alias("known"))
+        compared = leading.select("*", version).join(stored, "version", "left")
+        contenders = checkpointed(compared.where("NOT digest <=> known"))
+        tied = self._stored(contenders.where("known IS NOT NULL"), label)
         return (
-            contenders.join(self._stored(tied, label).select(self._version(), rival), "version", "left")
-            .where(F.isnull("rival") | (F.struct(self._precedence) > F.col("rival")))
+            contenders.join(tied.select(version, whole.alias("rival")), "version", "left")
+            .where(F.isnull("rival") | (whole > F.col("rival")))
             .select(leading.columns)
         )
 
     def _stored(self, rows: DataFrame, label: str) -> DataFrame:
         return self._table.read_partitions_of(rows, matching(rows, self._table.keys), without=label)
-
-    def _version(self) -> Column:
-        return F.struct(*self._table.keys, self._time).alias("version")

@@ -7,6 +7,7 @@ from orderloom.plans import (
     delivery_sql,
     forecasts,
     forecasts_sql,
+    operations,
     orders,
     orders_sql,
     shipments,
@@ -101,4 +102,8 @@ STATED_RESULTS = {
     audits.shipment_groups: audits_sql.SHIPMENT_GROUPS,
     audits.product_identity_groups: audits_sql.PRODUCT_IDENTITY_GROUPS,
     forecasts.delivery_outcome_odds: forecasts_sql.DELIVERY_OUTCOME_ODDS,
+    operations.order_redelivery_run: delivery_sql.REDELIVERED_ORDERS,
+    operations.missed_event_recovery: tracking_sql.RECOVERED_EVENTS,
+    operations.skipped_event_replay: store_sql.REPLAYED_SKIPPED_EVENTS,
+    operations.marketplace_onboarding: orders_sql.FERI_DOCUMENTS_BY_JOB,
 }

@@ -166,14 +166,15 @@ def test_a_real_run_after_a_dry_run_sends_and_a_corrected_tenant_counts(inputs,
 
 
 def test_thousands_of_aliases_reach_the_run_and_the_stream(spark, tmp_path):
-    aliases = [{"alias_id": n, "raw_status": f"word {n}", "status": "returned"} for n in range(5_000)]
-    said = snapshot("1", shipping_info={"shipping_id": 7, "status": "Word 4999"})
+    aliases = [{"alias_id": n, "raw_status": f"w{n}", "status": "returned"} for n in range(5_000)]
+    said = snapshot("1", shipping_info={"shipping_id": 7, "status": "W4999"})
     data = write_tables(tmp_path / "data", orders_enriched=[said], status_aliases=aliases)
     inputs = Inputs(spark, data)
-    runs = [run_tracking_feed(inputs, tmp_path, as_of=AS_OF, with_aliases=on) for on in (False, True)]
+    plain = run_tracking_feed(inputs, tmp_path, as_of=AS_OF)
+    aliased = run_tracking_feed(inputs, tmp_path, as_of=AS_OF, with_aliases=True)
     stream = TrackingFeedStream(inputs, tmp_path / "stream", with_aliases=True, by_tenant=True)
     stream.catch_up()
-    outboxes = [*(run.outbox for run in runs), stream.outbox.read()]
+    outboxes = [plain.outbox, aliased.outbox, stream.outbox.read()]
     sent = [column(unbatch_events(outbox), "event_status") for outbox in outboxes]
     assert sent == [["pending"], ["returned"], ["returned"]]
 

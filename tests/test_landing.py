@@ -62,7 +62,8 @@ def test_records_of_another_kind_or_with_other_types_are_quarantined(spark, tmp_
         (walm_log, "purchaseOrderId", "created_at"),
     ):
         # Deliberately corrupted lines, made up for the test.
-        misfits = [other, {**good, time_key: 1775487600000}, {**good, id_key: {"a": 1}}, "{},null]}"]
+        misfits = [other, {**good, time_key: 1775487600000}, {**good, id_key: {"a": 1}}]
+        misfits.append("{},null]}")
         if loader is walm_log:
             misfits.append(walm_order("2", {"item": {"sku": ["nested"]}}))
         log = loader(spark, tmp_path / id_key)

@@ -24,7 +24,7 @@ from orderloom.sources.receivers import Sender
 from orderloom.sources.schemas import REGISTRY_ENTRY
 from orderloom.sources.tables import Table
 from orderloom.streaming.order_feed import OrderFeedStream
-from tests.comparing import by_key, column, records
+from tests.comparing import column, records
 from tests.rows import (
     ACME,
     BETA,
@@ -114,7 +114,8 @@ def test_recovery_sends_what_no_run_saw_and_keeps_tenants_apart(spark, tmp_path)
         ("of beta", BETA, 1, ago(30).isoformat()),
         ("superseded", ACME, 1, ago(50).isoformat()),
     ]
-    assert values(Table(spark, tmp_path / "out/summary").read(), "batches", "successful") == [(2, 3)]
+    summary = Table(spark, tmp_path / "out/summary").read()
+    assert values(summary, "batches", "successful") == [(2, 3)]
 
 
 def test_skipped_events_are_replayed_once_their_orders_are_known(spark, tmp_path):
@@ -122,11 +123,12 @@ def test_skipped_events_are_replayed_once_their_orders_are_known(spark, tmp_path
         request(1, event("known"), event("logged", notes="first"), event("later")),
         request(2, event("logged", courier_name="Posta"), event("foreign")),
     ]
+    snapshots = [snapshot("known"), snapshot("logged"), snapshot("foreign", company_id="beta")]
     data = write_tables(
         tmp_path / "data",
         ingest_requests=requests,
         order_registry=[registered("known")],
-        orders_enriched=[snapshot("known"), snapshot("logged"), snapshot("foreign", company_id="beta")],
+        orders_enriched=snapshots,
     )
     replayed = operations.skipped_event_replay(spark, data, str(tmp_path))
     assert values(replayed, "marketplace_order_id", "outcome", "courier_name", "notes") == [
@@ -143,7 +145,7 @@ def test_skipped_events_are_replayed_once_their_orders_are_known(spark, tmp_path
         again = replay_skipped_events(
             Inputs(spark, data), registry, history, tmp_path / "ingest", tmp_path / "replay", "next"
         )
-        assert by_key(again.event_outcomes, "marketplace_order_id", "outcome") == {"later": "created"}
+        assert values(again.event_outcomes, "position", "outcome") == [(3, "created")]
     assert column(registry.read(), "order_id") == ["foreign", "known", "later", "logged"]
     assert history.read().count() == 3 and again.still_skipped.isEmpty()
 
@@ -158,8 +160,8 @@ def test_an_adapter_serves_the_backfill_the_run_and_the_stream_alike(spark, tmp_
     assert column(documents, "job") == ["backfill", "backfill", "run", "stream"]
     distinct = documents.drop("job", "run_at").distinct()
     assert values(distinct, "order_id", "market_place", "sku.quantity") == [("1", "feri", [2])]
-    quarantines = [Table(spark, tmp_path / job / "rejected_orders").read() for job in ("run", "stream")]
-    for rejected in (*quarantines, spark.read.parquet(str(tmp_path / "rejected"))):
+    quarantines = [Table(spark, tmp_path / job / "rejected_orders") for job in ("run", "stream")]
+    for rejected in (*map(Table.read, quarantines), spark.read.parquet(str(tmp_path / "rejected"))):
         assert set(values(rejected, "order_id", "reason")) == {("2", "missing_quantity")}
 
     forgetful = {"walm_tenant": None, "adapters": {"feri": lambda rows, *keep: feri_lines(rows)}}
@@ -177,7 +179,7 @@ def test_the_checks_see_each_stage_of_an_update(spark, tmp_path):
     )
     inputs, history = Inputs(spark, data), HistoryTable(spark, tmp_path / "history")
     history.replace(inputs.read("shipment_tracking"))
-    snapshots = [snapshot("1"), snapshot("2", company_id="beta", processed_at=ago(21)), snapshot("3")]
+    snapshots = [*map(snapshot, "13"), snapshot("2", company_id="beta", processed_at=ago(21))]
     landing, log = land(tmp_path / "landing", "a.jsonl", snapshots), snapshot_log(spark, tmp_path)
     checks = update_history_with_checks(inputs, landing, log, history, tmp_path, as_of=AS_OF)
     assert set(values(checks, "*")) == {

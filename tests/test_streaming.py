@@ -238,7 +238,8 @@ def test_the_state_holds_no_payloads_and_a_tie_is_broken_from_the_table(spark, l
         feed(snapshot("1", buyer_info=buyer))
     assert by_key(stream.read(), "buyer_info", "snapshots") == {"c": 3}
     state = spark.read.format("statestore").load(str(tmp_path / "stream/checkpoint"))
-    assert "string" not in state.select("value.*").drop("marketplace_order_id").schema.simpleString()
+    kept = state.select("value.*").drop("marketplace_order_id")
+    assert "string" not in kept.schema.simpleString()
 
 
 @pytest.mark.parametrize("kind", [StatusCountsStream, SilentShipmentStream])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom import rules
 from orderloom.operators import status_words
@@ -17,7 +16,6 @@ from orderloom.operators.canonical_events import (
     with_iso_time,
 )
 from orderloom.operators.tracking_events import current_events
-from orderloom.sources.inputs import Inputs
 from tests.comparing import by_key, column, records
 from tests.rows import ACME, BETA, TENANTS, ago, frame, snapshot
 

@@ -186,9 +186,10 @@ def test_history_compaction(result):
 
 def test_history_isolation_audit(result):
     owned = [("r1", ACME), ("r1", BETA), ("r2", ACME), ("r3", "stranger"), ("r9", "stranger")]
+    rows = [stored(n, order, "a", AS_OF, company_id=by) for n, (order, by) in enumerate(owned)]
     assert result(
         store.history_isolation_audit,
-        shipment_tracking=[stored(n, o, "a", AS_OF, company_id=c) for n, (o, c) in enumerate(owned)],
+        shipment_tracking=rows,
         order_registry=[registered("1"), registered("2", None), registered("3", "stranger")],
         tenants=[*TENANTS, {"company_name": "beta renamed", "company_uuid": BETA}],
     ) == {
@@ -207,10 +208,11 @@ def test_history_reconciliation(result):
         stored(5, "r5", "dispatched", ago(6)),
         stored(6, "r5", "cancelled", ago(6)),
     ]
+    registry = [registered("1", BETA), *map(registered, "2345"), registered("2", entry="z")]
     assert result(
         store.history_reconciliation,
         orders_enriched=[snapshot(order) for order in "012345"],
-        order_registry=[registered("1", BETA), *map(registered, "2345"), registered("2", entry="z")],
+        order_registry=registry,
         shipment_tracking=rows,
     ) == {
         ("0", "meli", None, "dispatched", None, "unregistered"),
@@ -234,7 +236,10 @@ def test_unmatched_event_orders(result):
         ingest_requests=requests,
         order_registry=[registered("1", BETA)],
         orders_enriched=[snapshot("3", "FERI")] * 2,
-    ) == {("meli", "2", ACME, 3, 2, first, second, False), ("meli", "3", ACME, 1, 1, second, second, True)}
+    ) == {
+        ("meli", "2", ACME, 3, 2, first, second, False),
+        ("meli", "3", ACME, 1, 1, second, second, True),
+    }
 
 
 def test_tenant_mismatches(result):
@@ -391,8 +396,9 @@ def test_unmapped_status_report(result):
 
 
 def test_status_normalization(result):
-    items = [{"status": " Acknowledged", "status_name": name} for name in ("En Tránsito", "en transito")]
-    snapshots = [snapshot("1", marketplace, items=items) for marketplace in ("WALM", "FALA", "CENC")]
+    names = ("En Tránsito", "en transito")
+    items = [{"status": " Acknowledged", "status_name": name} for name in names]
+    snapshots = [snapshot("1", code, items=items) for code in ("WALM", "FALA", "CENC")]
     snapshots += [snapshot("1", shipping_info={"status": ""}), snapshot("1", "meli")]
     assert result(tracking.status_normalization, orders_enriched=snapshots) == {
         ("walm", " Acknowledged", "ready_to_ship", True, 2),
