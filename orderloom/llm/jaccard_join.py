@@ -6,15 +6,16 @@ sorted arrays intersected.
 
 Tiling whole size bands would be quadratic in the corpus. So a band is divided into overlapping
 cells: the sets that share a rare part signature with one set, the cell's *hub*. Similar sets always
-share a cell (see :class:`~orderloom.llm.shingles.SizeBands`). The tiles are visited twice: first
-for each hub against its cell, which settles a group of near copies in linear time, and then for all
-pairs that are not yet connected.
+share a cell (see :class:`~orderloom.llm.shingles.SizeBands`). To find groups, the tiles are
+visited twice: first for each hub against its cell, which settles a group of near copies in linear
+time, and then for all pairs that are not yet connected.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,45 @@ from orderloom.session import checkpointed
 BLOCK_ROWS = 256
 
 
+class JaccardLinks(NamedTuple):
+    """The result of :func:`jaccard_links`."""
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+def jaccard_links(
+    docs: DataFrame,
+    *,
+    words_per_shingle: int = 5,
+    threshold: float = 0.8,
+    block_rows: int = BLOCK_ROWS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> JaccardLinks:
+    """List every pair of different shingle sets that are at least ``threshold`` similar.
+
+    ``pairs`` has ``first_set``, ``second_set`` and their ``jaccard`` similarity. ``membership`` has
+    a row for each row of ``docs``: its id, ``set_no`` and ``n_links``, the other rows that it is
+    similar to, copies included. Odd rows are as in :func:`jaccard_groups`, which is the one to use
+    where groups of near copies are so large that their pairs would be too many to list.
+    """
+    join = _Join(docs, id_col, text_col, words_per_shingle, threshold, block_rows)
+    pairs = join.links(join.members.selectExpr("*", "true AS resident", "node AS component"))
+    both_ways = pairs.selectExpr("stack(2, first, second, second, first) AS (set_no, node)")
+    partners = lookup(both_ways, join.sets, ["node"]).groupBy("set_no").agg(
+        F.sum("copies").alias("partners")
+    )
+    counted = join.sets.withColumnRenamed("node", "set_no").join(partners, "set_no", "left")
+    membership = lookup(join.rows.select("key", "digest"), counted, ["digest"]).select(
+        F.col("key.id").alias(id_col),
+        "set_no",
+        F.expr("coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links"),
+    )
+    named = pairs.selectExpr("first AS first_set", "second AS second_set", "jaccard")
+    return JaccardLinks(named, membership)
+
+
 def jaccard_groups(
     docs: DataFrame,
     *,
@@ -59,7 +99,7 @@ def jaccard_groups(
     A text with too few words is one shingle. A null or blank text has none and links with nothing.
     Repeated rows are copies like any other, and other columns are ignored.
     """
-    groups = _groups(_keyed_texts(docs, id_col, text_col), words_per_shingle, threshold, block_rows)
+    groups = _groups(_Join(docs, id_col, text_col, words_per_shingle, threshold, block_rows))
     return groups.select(
         F.col("key.id").alias(id_col), "n_shingles", "component_id", "group_size", "kept"
     )
@@ -78,41 +118,63 @@ def drop_near_duplicates(
 
     Of rows equal in id and text, with words or without, a hash of the other columns picks one.
     """
-    groups = _groups(_keyed_texts(docs, id_col, text_col), words_per_shingle, threshold, block_rows)
+    groups = _groups(_Join(docs, id_col, text_col, words_per_shingle, threshold, block_rows))
     others = [column(name).cast("string") for name in docs.columns if name != text_col]
     rows = packed(docs, key=row_key(column(id_col), column(text_col)), lot=F.xxhash64(*others))
     single = rows.groupBy("key").agg(F.min_by("row", "lot").alias("row"))
     return unpacked(single.join(groups.where("kept"), "key", "left_semi"), {})
 
 
-def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = column(text_col)
-    return docs.select(row_key(column(id_col), text).alias("key"), text.alias("text"))
+class _Join:
+    """The sketches of all ``rows``, the distinct ``sets`` among them, and all cell ``members``."""
+
+    def __init__(
+        self, docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float, block: int
+    ):
+        if words < 1 or not 0 < threshold <= 1:
+            raise ValueError("A shingle needs a word, and the threshold has to lie in (0, 1]")
+        self._words, self._block_rows = words, block
+        self._bands = SizeBands(Fraction(threshold).limit_denominator(1_000_000))
+        text = column(text_col)
+        texts = docs.select(row_key(column(id_col), text).alias("key"), text.alias("text"))
+        sketched = map_chunks(
+            texts,
+            partial(_sketches, words=words, bands=self._bands),
+            "n_shingles bigint, digest binary, bitmap binary, signatures array<bigint>",
+            ["key"],
+        )
+        self.rows = checkpointed(sketched.withColumn("node", F.monotonically_increasing_id()))
+        filled = self.rows.where("n_shingles > 0")
+        # Copies of one set take part through a single row.
+        self.sets = checkpointed(
+            filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        )
+        bitmaps = self.rows.select("node", "key", "n_shingles", "bitmap")
+        self.members = checkpointed(_cells(filled, self.sets, self._bands).join(bitmaps, "node"))
+        keys = self.members.select("key", "node").distinct()
+        self._texts = checkpointed(
+            prefilter(keys, ["key"])(texts).dropDuplicates(["key"]).join(keys, "key").drop("key")
+        )
 
+    def links(self, meeting: DataFrame) -> DataFrame:
+        """Return the similar pairs of a ``resident`` and a member of another ``component``."""
+        candidates = compare_in_tiles(
+            meeting.selectExpr(
+                "struct(band, hub) AS cell", "node", "resident", "component", "n_shingles", "bitmap"
+            ),
+            partial(_possible_pairs, bands=self._bands),
+            "first bigint, second bigint",
+            self._block_rows,
+        )
+        return checkpointed(_verified(candidates.distinct(), self._texts, self._words, self._bands))
 
-def _groups(texts: DataFrame, words: int, threshold: float, block_rows: int) -> DataFrame:
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word, and the threshold has to lie in (0, 1]")
-    bands = SizeBands(Fraction(threshold).limit_denominator(1_000_000))
-    sketched = map_chunks(
-        texts,
-        partial(_sketches, words=words, bands=bands),
-        "n_shingles bigint, digest binary, bitmap binary, signatures array<bigint>",
-        ["key"],
-    )
-    rows = checkpointed(sketched.withColumn("node", F.monotonically_increasing_id()))
-    filled = rows.where("n_shingles > 0")
-    # Copies of one set take part through a single row.
-    sets = checkpointed(filled.groupBy("digest").agg(F.min("node").alias("node")))
-    members = checkpointed(
-        _cells(filled, sets, bands).join(rows.select("node", "key", "n_shingles", "bitmap"), "node")
-    )
-    components = _components(members, texts, words, bands, block_rows)
 
-    classes = sets.join(components, "node", "left").selectExpr(
+def _groups(join: _Join) -> DataFrame:
+    rows = join.rows.select("digest", "key", "node", "n_shingles")
+    classes = join.sets.join(_components(join), "node", "left").selectExpr(
         "digest", "coalesce(component, node) AS component"
     )
-    labelled = lookup(filled.select("digest", "key", "node", "n_shingles"), classes, ["digest"])
+    labelled = lookup(rows.where("n_shingles > 0"), classes, ["digest"])
     totals = labelled.groupBy("component").agg(
         F.min(F.struct("key", "node")).alias("earliest"), F.count("*").alias("group_size")
     )
@@ -157,35 +219,17 @@ def _cells(rows: DataFrame, sets: DataFrame, bands: SizeBands) -> DataFrame:
     )
 
 
-def _components(
-    members: DataFrame, texts: DataFrame, words: int, bands: SizeBands, block_rows: int
-) -> DataFrame:
-    keys = members.select("key", "node").distinct()
-    member_texts = checkpointed(
-        prefilter(keys, ["key"])(texts).dropDuplicates(["key"]).join(keys, "key").drop("key")
-    )
-
-    def links(meeting: DataFrame) -> DataFrame:
-        candidates = compare_in_tiles(
-            meeting.selectExpr(
-                "struct(band, hub) AS cell", "node", "resident", "component", "n_shingles", "bitmap"
-            ),
-            partial(_possible_pairs, bands=bands),
-            "first bigint, second bigint",
-            block_rows,
-        )
-        return checkpointed(_verified(candidates.distinct(), member_texts, words, bands))
-
-    components = components_of_edges(
-        links(members.selectExpr("*", "node = hub AS resident", "node AS component"))
-    )
+def _components(join: _Join) -> DataFrame:
+    members, ends = join.members, ["second", "first"]
+    spokes = join.links(members.selectExpr("*", "node = hub AS resident", "node AS component"))
+    components = components_of_edges(spokes.select(ends))
     of_hubs = components.selectExpr("node AS hub", "component AS hub_component")
     unsettled = (
         lookup(members.where("node != hub").join(components, "node", "left"), of_hubs, ["hub"])
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("resident", F.expr("component != coalesce(hub_component, hub)"))
     )
-    bridges = links(checkpointed(unsettled))
+    bridges = join.links(checkpointed(unsettled)).select(ends)
     return components if bridges.isEmpty() else components_of_edges(components.union(bridges))
 
 
@@ -217,14 +261,16 @@ def _possible_pairs(residents: pa.Table, others: pa.Table, bands: SizeBands) ->
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, bands: SizeBands) -> DataFrame:
     """Keep the pairs that are truly similar. Texts travel, as they are smaller than their sets."""
 
-    def intersect(chunk: pa.RecordBatch) -> list[list[bool]]:
+    def intersect(chunk: pa.RecordBatch) -> list[np.ndarray]:
         both = pa.concat_arrays([chunk["first_text"], chunk["second_text"]]).dictionary_encode()
         found = list(shingle_sets(both.dictionary, words))
-        sides = ((found[a], found[b]) for a, b in both.indices.to_numpy().reshape(2, -1).T)
-        return [[bands.is_similar(shared_count(a, b), len(a), len(b)) for a, b in sides]]
+        sides = both.indices.to_numpy().reshape(2, -1)
+        shared = np.array([shared_count(found[first], found[second]) for first, second in sides.T])
+        sizes = np.array(list(map(len, found)))[sides]
+        return [bands.is_similar(shared, *sizes), shared / (sizes.sum(axis=0) - shared)]
 
     for side in ("second", "first"):
         of_side = texts.selectExpr(f"node AS {side}", f"text AS {side}_text")
         pairs = lookup(pairs, of_side, [side], "inner")
-    checked = map_chunks(pairs, intersect, "similar boolean", ["second", "first"])
+    checked = map_chunks(pairs, intersect, "similar boolean, jaccard double", ["first", "second"])
     return checked.where("similar").drop("similar")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.llm import queries
-from orderloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from orderloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
 from orderloom.llm.shingles import BAND_MASK, SizeBands
 from tests.comparing import by_key, records
 from tests.llm import corpora
@@ -79,6 +79,26 @@ def test_sets_exactly_at_the_threshold_share_enough_signatures(threshold):
         assert (common & BAND_MASK == band).sum() >= bands.agreements(band)
 
 
+def test_all_pairs_are_listed_between_sets_and_counted_between_rows(spark):
+    chance = random.Random(4)
+    sets = [frozenset(chance.sample("abcdefghij", chance.randrange(10))) for _ in range(300)]
+    docs = table(spark, enumerate(map(" ".join, sets)))
+    pairs, membership = jaccard_links(docs, words_per_shingle=1, threshold=0.75, block_rows=16)
+
+    def jaccard(first: frozenset, second: frozenset) -> float:
+        return len(first & second) / max(1, len(first | second))
+
+    assert by_key(membership, "doc_id", "n_links") == {
+        n: sum(jaccard(own, other) >= 0.75 for other in sets) - bool(own)
+        for n, own in enumerate(sets)
+    }
+    named = {number: sets[n] for n, number in by_key(membership, "doc_id", "set_no").items()}
+    listed = [(frozenset({named[a], named[b]}), similarity) for a, b, similarity in pairs.collect()]
+    expected = {frozenset(pair): jaccard(*pair) for pair in combinations(set(sets), 2)}
+    assert dict(listed) == {pair: value for pair, value in expected.items() if value >= 0.75}
+    assert len(listed) == len(dict(listed))
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, " \n"), *[(4, "Two words")] * 2, (None, "two\tWORDS")]
