@@ -13,7 +13,7 @@ from orderloom.llm.frames import column, fingerprint, let
 from orderloom.operators.columns import compute_once, named
 from orderloom.operators.joins import lookup
 from orderloom.operators.sequences import in_sequence
-from orderloom.session import checkpointed
+from orderloom.session import checkpointed, new_work_folder
 
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
@@ -188,17 +188,25 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _chains(links: DataFrame) -> DataFrame:
-    """Give each first reply its conversation's ``opener`` and its ``turn``, by pointer doubling."""
-    chains = links.groupBy(F.col("parent").alias("opener")).agg(F.min("position").alias("position"))
-    chains = chains.selectExpr("position", "opener", "1L AS turn", "false AS settled")
-    while True:
+    """Give each first reply its conversation's ``opener`` and its ``turn``, by pointer doubling.
+
+    Each pass writes the rows that it moved as a table. A checkpoint would keep Spark's size
+    estimate, whose number of digits doubles with every self-join.
+    """
+    spark = links.sparkSession
+    folder, written = new_work_folder(spark, "reply-chains"), []
+    firsts = links.groupBy(F.col("parent").alias("opener")).agg(F.min("position").alias("position"))
+    chains = moving = firsts.selectExpr("position", "opener", "1L AS turn", "false AS settled")
+    while not moving.isEmpty():
         above = chains.selectExpr("position AS opener", "struct(opener, turn, settled) AS above")
-        jumped = lookup(chains.where("NOT settled"), above, ["opener"]).selectExpr(
+        jumped = lookup(moving, above, ["opener"]).selectExpr(
             "position",
             "coalesce(above.opener, opener) AS opener",
             "turn + coalesce(above.turn, 0) AS turn",
             "coalesce(above.settled, true) AS settled",
         )
-        chains = checkpointed(chains.where("settled").unionByName(jumped).hint("rebalance"))
-        if chains.where("NOT settled").isEmpty():
-            return chains.drop("settled")
+        written.append(f"{folder}/{len(written)}")
+        jumped.write.parquet(written[-1])
+        moving = spark.read.schema(jumped.schema).parquet(written[-1]).where("NOT settled")
+        chains = spark.read.schema(jumped.schema).parquet(*written).where("settled").union(moving)
+    return chains.drop("settled")
