@@ -23,7 +23,7 @@ from orderloom.operators.components import components_of_edges, lowest_connected
 from orderloom.operators.joins import lookup
 from orderloom.session import checkpointed
 
-# The centroids are all that the driver holds and broadcasts: 32 MB at most.
+# The centroids are all that is collected and broadcast, and this bounds them to 32 MB.
 MAX_CENTROID_VALUES = 4_000_000
 _SCORES_AT_ONCE = 2_000_000
 _ROUNDING = 1e-7
@@ -106,7 +106,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _fit_centroids(points: DataFrame, cell_rows: int, fit_rows: int, passes: int) -> np.ndarray:
-    """Run Lloyd's algorithm on the sphere: executors assign and sum, and the driver normalises."""
+    """Run Lloyd's algorithm on the sphere: Spark assigns and sums, and the sums are normalised."""
     total, largest, length = (
         points.groupBy("scope")
         .count()

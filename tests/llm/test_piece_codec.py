@@ -8,7 +8,7 @@ import struct
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from orderloom.llm import piece_model, queries
 from orderloom.llm.piece_codec import DEFAULT_MODEL, decode_tokens, encode_texts
@@ -74,6 +74,14 @@ def test_unigram_models(spark, tmp_path, options):
     assert_parity(spark, str(path), AWKWARD)
 
 
+def test_a_model_that_normalises_unicode(spark, tmp_path):
+    path = tmp_path / "nfkc.model"
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc", escape_whitespaces=True)
+    path.write_bytes(rules.serialized_model_proto() + handmade_unigram(True, True, True))
+    assert PieceModel.parse(path.read_bytes()).charsmap
+    assert_parity(spark, str(path), [*AWKWARD, "ｔｈｅ\u3000ﬁ ①\xa0 e\u0301 ¨a"])
+
+
 def test_a_tokenizer_that_strays_is_reported(spark, public_model, monkeypatch):
     faithful = PieceModel.tokenizer
 
