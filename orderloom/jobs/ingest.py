@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from orderloom.jobs.runs import RunTables
 from orderloom.operators import ingest
-from orderloom.operators.history import changed_rows, event_outcomes
-from orderloom.operators.joins import prefilter
+from orderloom.operators.history import NATURAL_KEY, changed_rows, event_outcomes
+from orderloom.operators.joins import among, prefilter
 from orderloom.operators.registry import resolve_events
 from orderloom.session import checkpointed
 from orderloom.sources.history_table import HistoryTable
@@ -56,7 +56,8 @@ def store_events(
     named_orders = events.selectExpr("marketplace_order_id AS order_id")
     registry = registry.transform(prefilter(named_orders, ["order_id"]))
     resolved = checkpointed(resolve_events(events, registry))
-    stored = history.read_for(resolved.where("order_id IS NOT NULL"))
+    found = resolved.where("order_id IS NOT NULL").select(NATURAL_KEY)
+    stored = checkpointed(among(history.read_for(found), found.distinct(), NATURAL_KEY))
     outcomes = tables.write("event_outcomes", event_outcomes(resolved, registry, stored))
     history.upsert(changed_rows(outcomes, stored), tables.label)
     return outcomes

@@ -146,4 +146,4 @@ def test_a_tenant_reads_its_own_export_and_only_the_latest(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == len(rows)
     for row in rows:
         assert column(export.read(row["company_id"]), "id") == [row["id"]]
-    assert len(list(tmp_path.glob("commit=000000002-*/tenant=*"))) == len(tenants)
+    assert len(list(tmp_path.glob("tenant=*/*.parquet"))) == len(tenants)

@@ -55,6 +55,7 @@ def test_estimates_beat_the_training_median(spark, data_root, tmp_path):
     baseline = statistics.mean(abs(median - row["actual_hours"]) for row in delivered)
     assert error < 0.75 * baseline
     [quality] = records(Table(spark, tmp_path / "quality").read())
+    assert quality.pop("iterations") > 25, "the fit runs until it converges"
     assert list(quality.values()) == pytest.approx([len(delivered), error, median, baseline])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from orderloom.operators.batching import unbatch_events
 from orderloom.operators.order_documents import from_payloads
 from orderloom.plans import delivery_sql, orders_sql, shipments_sql, store_sql, tracking_sql
 from orderloom.plans.defaults import AS_OF, WALM_TENANT
+from orderloom.session import checkpointed
 from orderloom.sources.feed_log import FeedLog
 from orderloom.sources.history_table import HistoryTable
 from orderloom.sources.inputs import SCHEMAS, Inputs
@@ -195,6 +197,23 @@ def test_packs_fill_up_shrink_and_disappear(live):
     assert reasons == {"R": "missing_quantity", None: "missing_order_id"}
 
 
+def test_an_increment_compares_documents_without_reading_them(spark, live, monkeypatch):
+    stream, feed = live(OrderFeedStream, "orders_enriched", walm_tenant="acme")
+    feed(snapshot("1"))
+    read_columns = []
+
+    def noting_scans(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        read_columns.extend(re.findall(r"ReadSchema: struct<(order_id:.*)", plan))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("orderloom.streaming.order_feed.checkpointed", noting_scans)
+    feed(snapshot("1", processed_at=ago(1)))
+    assert "order_id:string,digest:bigint,is_tombstone:boolean>" in read_columns
+    assert not any("shipping_id" in columns or "sku" in columns for columns in read_columns)
+    assert stream.outbox.read().count() == 1
+
+
 def test_time_alone_raises_an_alert_and_a_late_event_withdraws_it(live):
     stream, feed = live(SilentShipmentStream, "shipment_tracking", patience=timedelta(hours=10))
     feed(stored(1, "r1", "dispatched", ago(hours=20)))
