@@ -11,6 +11,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NO_URL = "about:invalid"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BLANK_LINE = b"\r\n\r\n"
+# A payload with very many revisits is then read about once per task.
+_CACHED_RESPONSES = 16
 _PLACE = "file string, offset bigint, length bigint"
 _CAPTURE = (
     "page_id bigint, url string, captured_at timestamp, record_type string, refers_to bigint, "
@@ -106,11 +109,16 @@ def read_captures(
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         records = f"{folder}/records"
+
+        @lru_cache(_CACHED_RESPONSES)
+        def payload_at(**place: object) -> bytes:
+            [(_, response)] = read_members(records, [place])
+            return parse_record(response)[1]
+
         for place, record in read_members(records, rows):
             headers, payload = parse_record(record)
             if place["original"]:
-                [(_, response)] = read_members(records, [place["original"]])
-                _, payload = parse_record(response)
+                payload = payload_at(**place["original"])
             yield place | _row(headers, payload)
 
     # A place is far smaller than its record, so Spark is kept from merging these partitions.

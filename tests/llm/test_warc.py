@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import gzip
 import re
+import shutil
 
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from orderloom.llm import queries, queries_sql
+from orderloom.llm.batches import map_records
 from orderloom.llm.capture_index import url_key
+from orderloom.llm.member_files import read_members, write_members
 from orderloom.llm.warc import parse_record, read_captures, write_archive
 from tests.comparing import column, records
 from tests.llm import corpora
@@ -71,6 +76,29 @@ def test_the_files_are_plain_warc_in_which_revisits_name_their_responses(archive
         assert response["WARC-Payload-Digest"] == headers["WARC-Payload-Digest"]
 
 
+def test_a_damaged_record_fails_the_read(spark, archive, tmp_path):
+    damaged = shutil.copytree(archive, tmp_path / "damaged")
+    for path in (damaged / "records").iterdir():
+        path.write_bytes(path.read_bytes()[:-20] + bytes(20))
+    with pytest.raises(PythonException):
+        read_captures(table(spark, PAGES, PAGE), str(damaged)).collect()
+
+
+def test_a_task_that_is_run_again_leaves_each_file_once(spark, tmp_path):
+    def write(rows):
+        members = ((b"%d" % row["id"], row["id"]) for row in rows)
+        for number, file, offset, length in write_members(str(tmp_path), ".gz", members, 100):
+            if number == 25 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost on purpose")
+            yield {"id": number, "file": file, "offset": offset, "length": length}
+
+    schema = "id bigint, file string, offset bigint, length bigint"
+    places = records(map_records(spark.range(40, numPartitions=1), write, schema))
+    assert {path.name for path in tmp_path.iterdir()} == {place["file"] for place in places}
+    found = {place["id"]: int(content) for place, content in read_members(str(tmp_path), places)}
+    assert len(places) == 40 and found == {n: n for n in range(40)}
+
+
 def test_the_query_is_as_stated_on_odd_rows(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" + "é" * 100
     rows = [(400, None, None), (401, "", "")]
