@@ -2,17 +2,19 @@
 
 Inside a tile, the bits in which two bitmaps differ bound the sets' overlap from above (Sandes,
 Teodoro and Melo, "Bitmap Filter", 2020). Only pairs that the bound leaves possible have their
-sorted arrays intersected.
+sorted arrays intersected. A tile is therefore compared twice: with bitmaps alone, to learn whose
+texts it needs, and again with those texts. Candidate pairs never leave it.
 
 Tiling whole size bands would be quadratic in the corpus. So a band is divided into overlapping
 cells: the sets that share a rare part signature with one set, the cell's *hub*. Similar sets always
-share a cell (see :class:`~orderloom.llm.shingles.SizeBands`). To find groups, the tiles are
-visited twice: first for each hub against its cell, which settles a group of near copies in linear
-time, and then for all pairs that are not yet connected.
+share a cell (see :class:`~orderloom.llm.shingles.SizeBands`). To find groups, each hub first
+meets its cell, which settles a group of near copies in linear time, and then all pairs meet that
+are not yet connected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -30,7 +32,7 @@ from orderloom.llm.shingles import (
     SizeBands,
     bitmap_words,
     parity_bitmap,
-    shared_count,
+    shared_counts,
     shingle_sets,
 )
 from orderloom.llm.tiles import compare_in_tiles
@@ -39,6 +41,10 @@ from orderloom.operators.joins import lookup, prefilter
 from orderloom.session import checkpointed
 
 BLOCK_ROWS = 256
+# Blocks of long texts have fewer rows, so as to hold no more shingles than this.
+_BLOCK_SHINGLES = 1 << 21
+_MEMBER = ["cell", "node", "resident", "component", "n_shingles", "bitmap"]
+_LINK = pa.struct([("first", pa.int64()), ("second", pa.int64()), ("jaccard", pa.float64())])
 
 
 class JaccardLinks(NamedTuple):
@@ -65,7 +71,8 @@ def jaccard_links(
     where groups of near copies are so large that their pairs would be too many to list.
     """
     join = _Join(docs, id_col, text_col, words_per_shingle, threshold, block_rows)
-    pairs = join.links(join.members.selectExpr("*", "true AS resident", "node AS component"))
+    everyone = join.members.selectExpr("*", "true AS resident", "node AS component")
+    pairs = join.links(everyone, spanning=False).distinct()
     both_ways = pairs.selectExpr("stack(2, first, second, second, first) AS (set_no, node)")
     partners = lookup(both_ways, join.sets, ["node"]).groupBy("set_no").agg(
         F.sum("copies").alias("partners")
@@ -156,17 +163,24 @@ class _Join:
             prefilter(keys, ["key"])(texts).dropDuplicates(["key"]).join(keys, "key").drop("key")
         )
 
-    def links(self, meeting: DataFrame) -> DataFrame:
-        """Return the similar pairs of a ``resident`` and a member of another ``component``."""
-        candidates = compare_in_tiles(
-            meeting.selectExpr(
-                "struct(band, hub) AS cell", "node", "resident", "component", "n_shingles", "bitmap"
-            ),
-            partial(_possible_pairs, bands=self._bands),
-            "first bigint, second bigint",
-            self._block_rows,
+    def links(self, meeting: DataFrame, spanning: bool = True) -> DataFrame:
+        """Return the similar pairs of a ``resident`` and a member of another ``component``.
+
+        With ``spanning``, a tile reports only the pairs that connect more than its earlier ones.
+        """
+        members = meeting.withColumn("cell", F.struct("band", "hub")).select(_MEMBER)
+        fitting = F.ceil(_BLOCK_SHINGLES / F.pow(2, "cell.band"))
+        block_rows = F.least(F.lit(self._block_rows), fitting)
+        screen = partial(_suspects, bands=self._bands)
+        suspects = compare_in_tiles(members, screen, members.schema.simpleString(), block_rows)
+        return checkpointed(
+            compare_in_tiles(
+                checkpointed(suspects.distinct().join(self._texts, "node")),
+                partial(_similar_pairs, words=self._words, bands=self._bands, spanning=spanning),
+                "first bigint, second bigint, jaccard double",
+                block_rows,
+            )
         )
-        return checkpointed(_verified(candidates.distinct(), self._texts, self._words, self._bands))
 
 
 def _groups(join: _Join) -> DataFrame:
@@ -233,44 +247,53 @@ def _components(join: _Join) -> DataFrame:
     return components if bridges.isEmpty() else components_of_edges(components.union(bridges))
 
 
-def _possible_pairs(residents: pa.Table, others: pa.Table, bands: SizeBands) -> pa.Table:
-    """Return the pairs of different components that the bitmaps can't rule out."""
+def _possible_partners(
+    residents: pa.Table, others: pa.Table, bands: SizeBands
+) -> Iterator[np.ndarray]:
+    """For each resident, mark the ``others`` of another component that the bitmaps leave open."""
     width = bitmap_words(residents["cell"][0]["band"].as_py())
 
-    def unpack(block: pa.Table) -> list[np.ndarray]:
+    def unpack(block: pa.Table) -> tuple[np.ndarray, ...]:
         # A set from a higher band has a wider bitmap, which folds into this band's.
         bitmaps = [
             np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, width))
             for bitmap in block["bitmap"].to_pylist()
         ]
-        scalars = [block[name].to_numpy() for name in ("node", "component", "n_shingles")]
-        return [*scalars, np.array(bitmaps)]
+        return block["component"].to_numpy(), block["n_shingles"].to_numpy(), np.array(bitmaps)
 
-    nodes, components, sizes, bitmaps = unpack(others)
-    firsts, seconds = [], []
-    for node, component, size, bitmap in zip(*unpack(residents)):
+    components, sizes, bitmaps = unpack(others)
+    for number, (component, size, bitmap) in enumerate(zip(*unpack(residents))):
         differing = np.bitwise_count(bitmaps ^ bitmap).sum(axis=1, dtype=np.int64)
         most_shared = np.minimum((size + sizes - differing) // 2, np.minimum(size, sizes))
         possible = bands.is_similar(most_shared, size, sizes) & (components != component)
-        partners = nodes[possible & (nodes > node) if others is residents else possible]
-        firsts.append(np.minimum(node, partners))
-        seconds.append(np.maximum(node, partners))
-    return pa.table({"first": np.concatenate(firsts), "second": np.concatenate(seconds)})
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, bands: SizeBands) -> DataFrame:
-    """Keep the pairs that are truly similar. Texts travel, as they are smaller than their sets."""
-
-    def intersect(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        both = pa.concat_arrays([chunk["first_text"], chunk["second_text"]]).dictionary_encode()
-        found = list(shingle_sets(both.dictionary, words))
-        sides = both.indices.to_numpy().reshape(2, -1)
-        shared = np.array([shared_count(found[first], found[second]) for first, second in sides.T])
-        sizes = np.array(list(map(len, found)))[sides]
-        return [bands.is_similar(shared, *sizes), shared / (sizes.sum(axis=0) - shared)]
-
-    for side in ("second", "first"):
-        of_side = texts.selectExpr(f"node AS {side}", f"text AS {side}_text")
-        pairs = lookup(pairs, of_side, [side], "inner")
-    checked = map_chunks(pairs, intersect, "similar boolean, jaccard double", ["first", "second"])
-    return checked.where("similar").drop("similar")
+        if others is residents:
+            possible[:number] = False
+        yield possible
+
+
+def _suspects(residents: pa.Table, others: pa.Table, bands: SizeBands) -> pa.Table:
+    possible = np.array(list(_possible_partners(residents, others, bands)))
+    involved = np.concatenate([possible.any(axis=1), possible.any(axis=0)])
+    return pa.concat_tables([residents, others]).select(_MEMBER).filter(involved)
+
+
+def _similar_pairs(
+    residents: pa.Table, others: pa.Table, words: int, bands: SizeBands, spanning: bool
+) -> pa.Table:
+    tile = residents if others is residents else pa.concat_tables([residents, others])
+    sets = list(shingle_sets(tile["text"].combine_chunks(), words))
+    nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
+    groups = tile["component"].to_numpy().copy()
+    links = []
+    for own, possible in enumerate(_possible_partners(residents, others, bands)):
+        partners = np.flatnonzero(possible) + tile.num_rows - others.num_rows
+        partners = partners[groups[partners] != groups[own]]
+        shared = shared_counts(sets[own], [sets[other] for other in partners])
+        similar = bands.is_similar(shared, sizes[own], sizes[partners])
+        for other, common in zip(partners[similar], shared[similar]):
+            if groups[other] != groups[own]:
+                jaccard = common / (sizes[own] + sizes[other] - common)
+                links.append((*sorted(nodes[[own, other]]), jaccard))
+                if spanning:
+                    groups[groups == groups[other]] = groups[own]
+    return pa.Table.from_struct_array(pa.array(links, _LINK))

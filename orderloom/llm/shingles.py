@@ -43,9 +43,11 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[np.ndarray
         yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
-def shared_count(first: np.ndarray, second: np.ndarray) -> int:
-    """Return the size of the intersection of two sorted, non-empty sets."""
-    return int((second.take(np.searchsorted(second, first), mode="clip") == first).sum())
+def shared_counts(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Return the size of the intersection of a sorted, non-empty set with each of the others."""
+    probes = np.concatenate([own[:0], *others])
+    found = own.take(np.searchsorted(own, probes), mode="clip") == probes
+    return np.diff(offsets_of(found)[offsets_of(list(map(len, others)))])
 
 
 def bitmap_words(band: int) -> int:

@@ -13,6 +13,7 @@ import pytest
 from orderloom.llm import queries
 from orderloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
 from orderloom.llm.shingles import BAND_MASK, SizeBands
+from orderloom.llm.tiles import compare_in_tiles
 from tests.comparing import by_key, records
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
@@ -99,6 +100,24 @@ def test_all_pairs_are_listed_between_sets_and_counted_between_rows(spark):
     assert len(listed) == len(dict(listed))
 
 
+def test_tiles_report_few_rows_for_a_large_group_on_both_sides_of_the_threshold(spark, monkeypatch):
+    chance, texts = random.Random(6), []
+    for number in range(1_200):
+        copy = prose(1, 92).split()
+        copy[chance.choice([10, 30, 50, 51, 70])] = f"own{number}"
+        texts.append(" ".join(copy))
+    reported = []
+
+    def counting(*arguments):
+        reported.append(compare_in_tiles(*arguments).count())
+        return compare_in_tiles(*arguments)
+
+    monkeypatch.setattr("orderloom.llm.jaccard_join.compare_in_tiles", counting)
+    result = jaccard_groups(table(spark, enumerate(texts)))
+    assert sizes_and_groups(result) == brute_force(dict(enumerate(texts)), 5, 80)
+    assert max(reported) < 30 * len(texts)
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, " \n"), *[(4, "Two words")] * 2, (None, "two\tWORDS")]
