@@ -27,7 +27,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
 # Encoding a chunk takes about twenty times its size in working memory.
 _CHUNK_BYTES = 5 << 20
-_WORDS_PER_CALL = 10_000
+_TEXTS_PER_CALL = 1_000
+_WORDS_PER_PHRASE = 50
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -97,8 +98,12 @@ class _Codec:
             raise ValueError(f"{path} is too large for a SentencePiece model")
         proto = path.read_bytes()
         model = PieceModel.parse(proto)
+        texts = [piece.text for piece in model.pieces]
         self._threads = threads
         self._by_words = model.encodes_words_apart()
+        # Without normalisation, a word that holds no space has one marked piece: its first.
+        self._by_phrases = self._by_words and not model.charsmap and MARKER in texts
+        self._opens_word = np.array([text.startswith(MARKER) for text in texts])
         leading = "*" if model.squeezes_spaces else "?" if model.dummy_prefix else "{0}"
         self._leading_markers = re.compile(MARKER + leading)
         broadcast = spark.sparkContext.broadcast
@@ -113,7 +118,7 @@ class _Codec:
         words, first_words = self._split(texts.fill_null(""))
         words = words.dictionary_encode()
         distinct = pc.utf8_slice_codeunits(words.dictionary, 1)
-        word_ids = _in_calls(distinct, self._tokenize)
+        word_ids = self._encode_words(distinct)
         gathered = word_ids.take(words.indices)
         missing = texts.is_null()
         ids = pa.ListArray.from_arrays(
@@ -138,6 +143,19 @@ class _Codec:
         texts = [None if raw is None else self._unmarked(raw) for raw in spelled.to_pylist()]
         return pa.array(texts, pa.string())
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library's cost per text is more than a word's, so plain words go in as phrases."""
+        is_plain = pc.match_substring_regex(words, rf"\A[^ {MARKER}]+\z").to_numpy(False)
+        is_plain &= self._by_phrases
+        plain = words.filter(is_plain)
+        cuts = np.append(np.arange(0, len(plain), _WORDS_PER_PHRASE), len(plain))
+        phrases = pc.binary_join(pa.ListArray.from_arrays(cuts, plain), " ")
+        ids = _in_calls(phrases, self._tokenize).flatten()
+        starts = np.append(np.flatnonzero(self._opens_word[ids.to_numpy()]), len(ids))
+        others = _in_calls(words.filter(~is_plain), self._tokenize)
+        plain_first = pa.concat_arrays([pa.ListArray.from_arrays(starts, ids), others])
+        return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.value.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
@@ -170,8 +188,6 @@ class _Codec:
 
 
 def _in_calls(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
-    calls = (texts.slice(start, _WORDS_PER_CALL) for start in range(0, len(texts), _WORDS_PER_CALL))
-    return pa.concat_arrays(
-        pa.array(encode(some.to_numpy(zero_copy_only=False).tolist()), pa.list_(pa.int32()))
-        for some in calls
-    )
+    starts = range(0, len(texts) + 1, _TEXTS_PER_CALL)
+    calls = (texts.slice(start, _TEXTS_PER_CALL).to_numpy(False).tolist() for start in starts)
+    return pa.concat_arrays(pa.array(encode(some), pa.list_(pa.int32())) for some in calls)
