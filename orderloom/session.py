@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Mapping
 from functools import cache
@@ -35,6 +36,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = threading.Lock()
+
 
 def build_session(
     app_name: str = "orderloom",
@@ -66,10 +70,22 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
+
+    Nothing needs the shuffles that led there afterwards, so Spark is asked to release them at once
+    instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    # A DataFrame takes this setting when it is made, so no other one is affected.
+    with _changing_settings:
+        usual = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, usual)
     return rows.checkpoint()
 
 
