@@ -86,7 +86,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
             rows = rows.select("*")
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, usual)
-    return rows.checkpoint()
+    return _with_sane_estimate(rows.checkpoint())
 
 
 def ship_library() -> None:
@@ -94,6 +94,20 @@ def ship_library() -> None:
     cloudpickle.register_pickle_by_value(orderloom)
 
 
+def _with_sane_estimate(stored: DataFrame) -> DataFrame:
+    """Drop a checkpoint's size estimate if it is beyond any real size.
+
+    Spark estimates a join as the product of its sides and hands that on to the checkpoint. In a
+    loop the number's digits would double with each pass, until planning took longer than running.
+    """
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    spark = stored.sparkSession
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(fresh, spark)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="orderloom-", ignore_cleanup_errors=True)
