@@ -190,8 +190,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
 def _chains(links: DataFrame) -> DataFrame:
     """Give each first reply its conversation's ``opener`` and its ``turn``, by pointer doubling.
 
-    Each pass writes the rows that it moved as a table. A checkpoint would keep Spark's size
-    estimate, whose number of digits doubles with every self-join.
+    Each pass writes only the rows that it moved, as a table in the shared folder.
     """
     spark = links.sparkSession
     folder, written = new_work_folder(spark, "reply-chains"), []
