@@ -47,29 +47,15 @@ _STATISTICS = (
 )
 
 
-def text_statistics(text: Column) -> Column:
-    """Return a struct of counts over a whole text; all are 0 for a null or empty one.
+def with_text_statistics(rows: DataFrame, text: Column) -> DataFrame:
+    """Add counts over each whole text; all are 0 for a null or empty one.
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines with a word, and
     ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words
     inside any three-word window that the text holds more than once.
     """
-    text = F.coalesce(text, F.lit(""))
-
-    def counts(words: Column, lines: Column) -> Column:
-        values = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
-            "n_lines": F.size(lines),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        }
-        return F.struct(*named({name: value.cast("bigint") for name, value in values.items()}))
-
-    worded_lines = F.filter(F.split(text, "\n"), has_word)
-    return let(words_of(text), lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+    counted = compute_once(packed(rows, text=text), counts=_statistics(F.col("text")))
+    return unpacked(counted, {name: f"counts.{name}" for name in _STATISTICS})
 
 
 def calibrate_cutoffs(
@@ -80,6 +66,7 @@ def calibrate_cutoffs(
     confidence: float = 0.95,
     rules: Mapping[str, str] = RULES,
     grid: Sequence[float] = CUTOFFS,
+    counted: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
     stratum_col: str = "lang",
@@ -97,6 +84,9 @@ def calibrate_cutoffs(
     Returns a row per ``stratum``, null included, with the holdout's counts and the exact
     ``false_rejection_bound``. A stratum with too few good texts to certify any cutoff has no row.
     Null ids and labels are ignored. Copies of a text count once, as good if any label says so.
+
+    If ``docs`` are ``counted`` already, by :func:`with_text_statistics`, ``text_col`` only serves
+    to recognise copies, and may hold a digest.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("max_false_rejection has to lie in (0, 1) and confidence in (0.5, 1)")
@@ -106,10 +96,9 @@ def calibrate_cutoffs(
         .groupBy("id")
         .agg(F.max("good").alias("good"))
     )
-    texts = docs.select(
-        *named({"id": column(id_col), "stratum": column(stratum_col), "text": column(text_col)})
-    )
-    scored = _scored(prefilter(votes, ["id"])(texts), F.col("text"), rules)
+    fields = {"id": column(id_col), "stratum": column(stratum_col), "text": column(text_col)}
+    texts = prefilter(votes, ["id"])(docs.select(*named(fields), *(_STATISTICS if counted else ())))
+    scored = _scored(texts if counted else with_text_statistics(texts, F.col("text")), rules)
     passing = scored.where("NOT base_failed").select(
         "id", "stratum", "risk", fingerprint(F.col("text")).alias("content")
     )
@@ -139,39 +128,62 @@ def apply_quality_rules(
     cutoffs: DataFrame,
     *,
     rules: Mapping[str, str] = RULES,
+    counted: bool = False,
     text_col: str = "text",
     stratum_col: str = "lang",
 ) -> DataFrame:
     """Judge each row on its own, by the base rules and the result of :func:`calibrate_cutoffs`.
 
-    Adds the :func:`text_statistics`; ``base_failed``, for a text that is null, has fewer than 50
-    words or repeats more than half of them; ``risk`` and ``worst_rule`` for the others; the
-    stratum's ``cutoff``; and ``kept``. A risk equal to the cutoff is kept. A stratum without a
-    cutoff is held to the base rules alone, since nothing stricter could be guaranteed.
+    Adds the counts of :func:`with_text_statistics`; ``base_failed``, for a text that is null, has
+    fewer than 50 words or repeats more than half of them; ``risk`` and ``worst_rule`` for the
+    others; the stratum's ``cutoff``; and ``kept``. A risk equal to the cutoff is kept. A stratum
+    without a cutoff is held to the base rules alone, since nothing stricter could be guaranteed.
+    ``counted`` says that ``docs`` have those counts already, and need no text.
     """
-    rows = packed(docs, group=F.struct(column(stratum_col).alias("stratum")))
+    rows = packed(
+        docs if counted else with_text_statistics(docs, column(text_col)),
+        group=F.struct(column(stratum_col).alias("stratum")),
+        **{name: F.col(name) for name in _STATISTICS},
+    )
     limits = cutoffs.select(F.struct("stratum").alias("group"), "cutoff")
-    judged = lookup_summary(_scored(rows, F.col("row")[text_col], rules), limits, ["group"])
-    reported = [*_STATISTICS, "base_failed", "kept", "risk", "worst_rule", "cutoff"]
+    judged = lookup_summary(_scored(rows, rules), limits, ["group"])
+    reported = ["base_failed", "kept", "risk", "worst_rule", "cutoff"]
     kept = F.expr("NOT base_failed AND coalesce(risk <= cutoff, true)")
     return unpacked(judged.withColumn("kept", kept), {name: name for name in reported})
 
 
-def _scored(rows: DataFrame, text: Column, rules: Mapping[str, str]) -> DataFrame:
+def _scored(counted: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     ratios = [
         F.struct(F.expr(ratio).cast("double").alias("risk"), F.lit(name).alias("worst_rule"))
         for name, ratio in rules.items()
     ]
     return (
-        compute_once(rows, statistics=text_statistics(text))
-        .select(*rows.columns, "statistics.*")
-        .withColumn("base_failed", F.expr(failed))
+        counted.withColumn("base_failed", F.expr(failed))
         .withColumn("worst", F.when(~F.col("base_failed"), F.array_max(F.array(*ratios))))
         .select("*", "worst.*")
     )
 
 
+def _statistics(text: Column) -> Column:
+    text = F.coalesce(text, F.lit(""))
+
+    def counts(words: Column, lines: Column) -> Column:
+        values = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
+            "n_lines": F.size(lines),
+            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        }
+        return F.struct(*named({name: value.cast("bigint") for name, value in values.items()}))
+
+    worded_lines = F.filter(F.split(text, "\n"), has_word)
+    return let(words_of(text), lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+
+
 def _repeated_words(words: Column) -> Column:
     """Find equal windows by sorting: first cheaply, as half a hash beside the position in one
     long, and then by their words wherever those halves agree.

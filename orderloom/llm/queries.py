@@ -16,10 +16,10 @@ from orderloom.llm.line_dedup import dedupe_lines
 from orderloom.llm.mixing import mix_sources
 from orderloom.llm.passage_dedup import dedupe_passages
 from orderloom.llm.piece_codec import encode_texts
-from orderloom.llm.quality import apply_quality_rules, calibrate_cutoffs
+from orderloom.llm.quality import apply_quality_rules, calibrate_cutoffs, with_text_statistics
 from orderloom.llm.sharding import assign_shards
 from orderloom.llm.warc import read_captures, write_archive
-from orderloom.session import new_work_folder
+from orderloom.session import checkpointed, new_work_folder
 
 # What a shard spends on a document beside its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -46,8 +46,10 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and its verdict under cutoffs calibrated for its language."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    cutoffs = calibrate_cutoffs(docs, read_table(spark, data_dir, "labels"))
-    return apply_quality_rules(docs, cutoffs).drop("text", "lang")
+    text = F.col("text")
+    counts = checkpointed(with_text_statistics(docs, text).withColumn("text", fingerprint(text)))
+    cutoffs = calibrate_cutoffs(counts, read_table(spark, data_dir, "labels"), counted=True)
+    return apply_quality_rules(counts, cutoffs, counted=True).drop("text", "lang")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import queries, queries_sql
 from orderloom.llm.binomial import binomial_cdf, upper_bound
-from orderloom.llm.quality import apply_quality_rules, calibrate_cutoffs, text_statistics
+from orderloom.llm.quality import apply_quality_rules, calibrate_cutoffs, with_text_statistics
 from tests.comparing import by_key, records
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
@@ -44,8 +44,8 @@ def test_statistics_of_hand_counted_texts(spark):
         "é𝄞 #\n<b>\n<b>\n<b> \n\n": (4, 13, 7, 1, 0),
         "to be " * 100_000: (200_000, 400_000, 0, 0, 200_000),
     }
-    found = table(spark, enumerate(expected)).select("text", text_statistics(F.col("text")))
-    assert {text: counts[:5] for text, counts in found.collect()} == expected
+    found = with_text_statistics(table(spark, zip(expected), "text string"), F.col("text"))
+    assert {row.text: row[1:6] for row in found.collect()} == expected
 
 
 def test_the_query_counts_as_stated_and_follows_the_labels(spark, data_root):
