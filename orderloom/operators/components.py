@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.session import checkpointed, ship_library
+from orderloom.session import checkpointed, scratch_table, ship_library
 
 EDGES_PER_MERGE = 500_000
 
@@ -36,7 +36,8 @@ def components_of_edges(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE
     edges = edges.toDF("node", "hub")
     levels = []
     while True:
-        memberships = checkpointed(_merge_within_tasks(edges, len(levels), edges_per_merge))
+        merged = _merge_within_tasks(edges, len(levels), edges_per_merge)
+        memberships = scratch_table(merged, "memberships")
         levels.append(memberships.groupBy("node").agg(F.min("leader").alias("component")))
         # A node that follows several leaders is a link between them.
         edges = checkpointed(_edges(memberships.selectExpr("node AS link", "leader AS node")))

@@ -86,26 +86,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
             rows = rows.select("*")
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, usual)
-    return _with_sane_estimate(rows.checkpoint())
+    return rows.checkpoint()
 
 
-def ship_library() -> None:
-    """Send this package's functions along with the tasks, so that workers needn't install it."""
-    cloudpickle.register_pickle_by_value(orderloom)
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table, which outlives the session.
 
+    Readers then skip the columns that they don't need, and Spark knows the true size. A checkpoint
+    inherits an estimate instead, which each pass of a loop of joins would square.
+    """
+    path = new_work_folder(rows.sparkSession, name)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def _with_sane_estimate(stored: DataFrame) -> DataFrame:
-    """Drop a checkpoint's size estimate if it is beyond any real size.
 
-    Spark estimates a join as the product of its sides and hands that on to the checkpoint. In a
-    loop the number's digits would double with each pass, until planning took longer than running.
-    """
-    plan = stored._jdf.queryExecution().analyzed()
-    if plan.stats().sizeInBytes() < 2**63:
-        return stored
-    spark = stored.sparkSession
-    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
-    return DataFrame(fresh, spark)
+def ship_library() -> None:
+    """Send this package's functions along with the tasks, so that workers needn't install it."""
+    cloudpickle.register_pickle_by_value(orderloom)
 
 
 @cache

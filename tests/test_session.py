@@ -1,14 +1,23 @@
-"""Checkpoints keep loops cheap and leave the session as it was."""
+"""Cutting lineage keeps loops cheap and leaves the session as it was."""
 
 from __future__ import annotations
 
-from orderloom.session import checkpointed
+from orderloom.session import checkpointed, scratch_table, shared_folder
 
 
 def test_a_loop_of_self_joins_stays_cheap_to_plan(spark):
     rows = spark.range(3)
     for _ in range(10):
+        rows = scratch_table(rows, "pass")
         rows = checkpointed(rows.join(rows.selectExpr("id + 0 AS id"), "id"))
     assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
     assert rows.count() == 3
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_a_scratch_table_lies_in_the_shared_folder_and_may_be_empty(spark):
+    rows = spark.range(3).selectExpr("id", "array(id) AS ids")
+    files = scratch_table(rows, "some").inputFiles()
+    assert files and all(f"{shared_folder(spark)}/" in file for file in files)
+    nothing = scratch_table(rows.where("id < 0"), "none")
+    assert nothing.isEmpty() and nothing.dtypes == rows.dtypes
