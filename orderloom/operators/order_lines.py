@@ -123,6 +123,14 @@ def order_lines(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return lines.distinct().drop("identity")
 
 
+def lines_per_source(items: DataFrame) -> DataFrame:
+    """Like :func:`order_lines`, for lines that name their source order, as cenc's and walm's do.
+
+    Repeats then lie within one snapshot, so they are removed without another shuffle.
+    """
+    return order_lines(items, ["source_order_id"]).drop("source_order_id")
+
+
 def lines_with_repeats(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`order_lines` without its shuffle, for uses to which repeats don't matter."""
     return items.where("is_line").select(*keep, *ORDER_LINE.names)

@@ -49,12 +49,12 @@ def fala_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cenc_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of current cenc orders, with each sub-order as a shipment and SKUs cleaned."""
-    return order_lines.order_lines(current_items(spark, data_dir, marketplaces=["cenc"]))
+    return order_lines.lines_per_source(current_items(spark, data_dir, marketplaces=["cenc"]))
 
 
 def walm_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of current walm purchase orders, one for each status that a line has."""
-    return order_lines.order_lines(current_items(spark, data_dir, marketplaces=["walm"]))
+    return order_lines.lines_per_source(current_items(spark, data_dir, marketplaces=["walm"]))
 
 
 def unified_order_lines(

@@ -47,6 +47,11 @@ def test_all_marketplaces_share_one_scan_and_one_shuffle(plan):
     assert "partial_max" in events
 
 
+@pytest.mark.parametrize("query", [orders.cenc_order_lines, orders.walm_order_lines])
+def test_repeats_within_a_snapshot_cost_no_shuffle(plan, query):
+    assert shuffles(plan(query)) == 1
+
+
 def test_documents_take_two_shuffles_after_the_latest_versions(plan):
     documents = plan(orders.order_documents)
     assert documents.count("orders_enriched.parquet") == 1
