@@ -164,25 +164,29 @@ def _backfill_tracking(spark: SparkSession, args: argparse.Namespace) -> None:
 def _order_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the order feed as a stream."""
     options = _ordering(args) | _sending(spark, args)
-    _follow(OrderFeedStream(_inputs(spark, args), args.output, **options), args)
+    _follow(OrderFeedStream(_stream_inputs(spark, args), args.output, **options), args)
 
 
 def _tracking_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the tracking feed as a stream."""
     options = _batching(args) | _sending(spark, args) | {"by_tenant": args.by_tenant}
-    _follow(TrackingFeedStream(_inputs(spark, args), args.output, **options), args)
+    _follow(TrackingFeedStream(_stream_inputs(spark, args), args.output, **options), args)
 
 
 def _ingest_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the ingest job as a stream."""
-    _follow(
-        IngestStream(_inputs(spark, args), args.output, HistoryTable(spark, args.history)), args
-    )
+    history = HistoryTable(spark, args.history)
+    _follow(IngestStream(_stream_inputs(spark, args), args.output, history), args)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the streams that keep a monitoring table."""
-    _follow(_MONITORS[args.monitor](_inputs(spark, args), args.output), args)
+    live = {}
+    if args.history:
+        live["shipment_tracking"] = HistoryTable(spark, args.history)
+    if args.feed_log:
+        live["delivery_attempts"] = FeedLog(spark, args.feed_log).attempts
+    _follow(_MONITORS[args.monitor](_stream_inputs(spark, args, **live), args.output), args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -294,10 +298,16 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
         f"{_JOB} {_ORDERS} --marketplaces --walm-log --days --quarantine",
     ),
     "backfill-tracking": (_backfill_tracking, f"{_JOB} --days --with-aliases"),
-    "order-stream": (_order_stream, f"{_STREAM} {_SEND} {_ORDERS} --marketplaces"),
-    "tracking-stream": (_tracking_stream, f"{_STREAM} {_SEND} {_BATCHES} --by-tenant"),
+    "order-stream": (
+        _order_stream,
+        f"{_STREAM} {_SEND} {_ORDERS} --marketplaces --snapshot-log? --walm-log",
+    ),
+    "tracking-stream": (
+        _tracking_stream,
+        f"{_STREAM} {_SEND} {_BATCHES} --by-tenant --snapshot-log?",
+    ),
     "ingest-stream": (_ingest_stream, f"{_STREAM} {_STORE}"),
-    "monitor": (_monitor, f"monitor {_STREAM}"),
+    "monitor": (_monitor, f"monitor {_STREAM} --snapshot-log? --history? --registry? --feed-log?"),
     "load": (_load, "log --landing --output"),
     "import-history": (_import_history, "--data --history"),
     "import-feed-log": (_import_feed_log, "--data --feed-log"),
@@ -312,7 +322,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom")
-    parser.set_defaults(snapshot_log=None, walm_log=None, registry=None, max_files=None)
+    parser.set_defaults(snapshot_log=None, walm_log=None, registry=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -330,9 +340,25 @@ def _inputs(spark: SparkSession, args: argparse.Namespace, schedule: dict | None
         loaded["orders_enriched"] = snapshot_log(spark, args.snapshot_log).read(since)
     if args.walm_log:
         loaded["walm_raw_orders"] = walm_log(spark, args.walm_log).read()
+    return Inputs(spark, args.data, **loaded, **_registry(spark, args))
+
+
+def _stream_inputs(
+    spark: SparkSession, args: argparse.Namespace, **live: Table | HistoryTable
+) -> Inputs:
+    if args.snapshot_log:
+        live["orders_enriched"] = snapshot_log(spark, args.snapshot_log).table
+    if args.walm_log:
+        live["walm_raw_orders"] = walm_log(spark, args.walm_log).table
+    frames = {name: table.stream(args.max_files) for name, table in live.items()}
+    frames |= _registry(spark, args)
+    return Inputs(spark, args.data, max_files_per_trigger=args.max_files, **frames)
+
+
+def _registry(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     if args.registry and (registry := Table(spark, args.registry, REGISTRY_ENTRY)).live_commits():
-        loaded["order_registry"] = registry.read()
-    return Inputs(spark, args.data, max_files_per_trigger=args.max_files, **loaded)
+        return {"order_registry": registry.read()}
+    return {}
 
 
 def _as_of(args: argparse.Namespace) -> datetime:

@@ -27,6 +27,10 @@ class HistoryTable:
         """Return the whole history."""
         return self._table.read().drop("event_date")
 
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """Follow the history's events, each once however often it is updated or compacted."""
+        return self._table.stream(max_files).dropDuplicates(["id"])
+
     def read_for(self, events: DataFrame) -> DataFrame:
         """Return at least the rows that share a natural key with one of the resolved ``events``."""
         likely = prefilter(events, NATURAL_KEY)

@@ -23,6 +23,11 @@ SCHEMAS = {
 EVERY_FILE = {"maxFileAge": "36500d"}
 
 
+def following_files(max_files: int | None) -> dict[str, str]:
+    """Return the options of a stream that takes every file, at most ``max_files`` at a time."""
+    return EVERY_FILE | ({"maxFilesPerTrigger": str(max_files)} if max_files else {})
+
+
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, be it one file or a folder of files.
 
@@ -70,9 +75,8 @@ class Inputs:
         """Return a table as a stream of its files, oldest first."""
         if name in self._frames:
             return self._frames[name]
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE)
-        if self._max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self._max_files_per_trigger)
+        options = following_files(self._max_files_per_trigger)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
         # The file source takes a folder or a pattern; the braces make a single file a pattern.
         return reader.parquet(self._path(f"{{{name}}}"))
 

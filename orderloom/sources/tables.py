@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from orderloom.operators.joins import RowFilter, matching, not_among
 from orderloom.session import checkpointed
 from orderloom.sources.files import Files
+from orderloom.sources.inputs import following_files
 from orderloom.sources.schemas import BOOLEAN, TEXT, record
 
 _log = logging.getLogger(__name__)
@@ -87,6 +88,16 @@ class Table:
         """Return the rows that some of the table's commits wrote, listing no other's files."""
         return self._visible(self._scan(commits))
 
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """Follow all that is written to a table with a schema, without its partition columns.
+
+        A row comes again whenever it is written again: by a replacement, a compaction, or the retry
+        of a write that stopped while its files were being put in place.
+        """
+        reader = self.spark.readStream.format(self._file_format).schema(self._stored_schema())
+        reader = reader.options(recursiveFileLookup="true", **following_files(max_files))
+        return self._visible(reader.load(f"{self.path}/commit=*")).drop(*self._partition_by)
+
     def commits(self, wanted: Callable[[Commit], bool] = lambda commit: True) -> list[Commit]:
         """Return the finished writes, oldest first. Only ``wanted`` ones are looked into."""
         return [commit for commit in self._begun() if wanted(commit) and self._is_finished(commit)]

@@ -9,8 +9,11 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.jobs.tenant_export import TenantExport
+from orderloom.sources.history_table import HistoryTable
+from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Table
-from tests.comparing import column
+from orderloom.streaming.counts import StatusCountsStream
+from tests.comparing import by_key, column
 from tests.rows import ACME, ago, event, registered, request, snapshot, stored, write_tables
 
 AS_OF = "--as-of 2026-04-06T11:00:00-04:00"
@@ -102,6 +105,32 @@ def test_a_report_shows_an_event_that_was_just_ingested(spark, run, tmp_path):
     assert column(Table(spark, tmp_path / "out").read(), "event_status") == ["delivered"]
 
 
+def test_a_monitor_counts_each_event_of_the_maintained_history_once(spark, run, tmp_path):
+    monitor = "monitor status-counts --data @data --history @history --output @out"
+    history = HistoryTable(spark, tmp_path / "history")
+    run("import-history --data @data --history @history")
+    run(monitor)
+    run("ingest --data @data --history @history --output @ingest")
+    history.replace(history.read())
+    run(monitor)
+    counts = StatusCountsStream(Inputs(spark), tmp_path / "out").read()
+    assert by_key(counts, "event_status", "events") == {"pending": 2, "delivered": 1}
+
+
+def test_a_stream_follows_a_log_from_before_its_first_load(spark, run, tmp_path):
+    monitor = "monitor current-orders --data @data --snapshot-log @log --output @out"
+    run(monitor)
+    (tmp_path / "landing").mkdir()
+    line = json.dumps(snapshot("9"), default=datetime.isoformat)
+    (tmp_path / "landing" / "a.jsonl").write_text(line)
+    run("load snapshots --landing @landing --output @log")
+    # A write that is still under way keeps its files in a folder like this one.
+    unfinished = tmp_path / "log" / "table" / "commit=000000002-add--00000000" / "_temporary" / "0"
+    Inputs(spark, str(tmp_path / "data")).read("orders_enriched").write.parquet(str(unfinished))
+    run(monitor)
+    assert column(Table(spark, tmp_path / "out" / "orders").read(), "marketplace_order_id") == ["9"]
+
+
 def test_a_dry_run_is_never_logged_as_delivered(run):
     with pytest.raises(SystemExit, match="needs --url"):
         run("tracking-feed --data @data --output @out --feed-log @log")
