@@ -27,6 +27,7 @@ from orderloom.session import checkpointed
 MAX_CENTROID_VALUES = 4_000_000
 _SCORES_AT_ONCE = 2_000_000
 _ROUNDING = 1e-7
+_ONE_CELL = np.ones((1, 1))
 
 
 def dedupe_embeddings(
@@ -57,28 +58,38 @@ def dedupe_embeddings(
     """
     if not (0 < threshold <= 1 and 0 <= border_reach <= 1):
         raise ValueError("threshold has to lie in (0, 1] and border_reach in [0, 1]")
-    row_id, vector = column(id_col), column(vector_col).cast("array<double>")
+    row_id, vector = column(id_col), column(vector_col)
+    # Single precision widens exactly, so it travels as it is and is widened where it is compared.
+    if vectors.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     scope = column(scope_col) if scope_col else F.lit(0)
     key = fingerprint(scope, F.array_size(vector), vector)
-    points = checkpointed(
-        vectors.where(scope.isNotNull() & _has_direction(vector))
-        .groupBy(key.alias("key"))
-        .agg(
-            F.min(row_id).alias("id"),
-            F.count("*").alias("copies"),
-            F.first(F.struct(scope.alias("name"), F.size(vector).alias("length"))).alias("scope"),
-            F.first(vector).alias("vector"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    usable = vectors.where(scope.isNotNull() & _has_direction(vector)).select(
+        key.alias("key"),
+        row_id.alias("id"),
+        F.struct(scope.alias("name"), F.size(vector).alias("length")).alias("scope"),
+        vector.alias("vector"),
+    )
+    distinct = usable.groupBy("key").agg(
+        F.min("id").alias("id"),
+        F.count("*").alias("copies"),
+        F.first("scope").alias("scope"),
+        F.first("vector").alias("vector"),
     )
 
-    centroids = _fit_centroids(points, cell_rows, fit_rows, fit_passes)
+    centroids = _fit_centroids(usable, cell_rows, fit_rows, fit_passes)
     margin = border_reach * math.sqrt(2 - 2 * threshold) / 2
-    members = (
-        checkpointed(_assigned(points.drop("key", "id"), centroids, margin))
-        .selectExpr("*", "explode(visits) AS visited")
-        .selectExpr("*", "struct(scope, visited) AS cell", "visited = home AS resident")
-        .drop("scope", "visited")
+    points = checkpointed(
+        _assigned(distinct, centroids, margin).withColumn("node", F.monotonically_increasing_id())
+    )
+    members = points.selectExpr("*", "explode(visits) AS visited").selectExpr(
+        "struct(scope, visited) AS cell",
+        "visited = home AS resident",
+        "node",
+        "copies",
+        "home",
+        "IF(visited = home, visits, NULL) AS visits",
+        "vector",
     )
     linked = checkpointed(
         compare_in_tiles(
@@ -105,23 +116,29 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _fit_centroids(points: DataFrame, cell_rows: int, fit_rows: int, passes: int) -> np.ndarray:
-    """Run Lloyd's algorithm on the sphere: Spark assigns and sums, and the sums are normalised."""
+def _fit_centroids(usable: DataFrame, cell_rows: int, fit_rows: int, passes: int) -> np.ndarray:
+    """Run Lloyd's algorithm on the sphere: Spark assigns and sums, and the sums are normalised.
+
+    The sample is drawn by the vectors' hashes, so neither copies nor partitioning affect it.
+    """
     total, largest, length = (
-        points.groupBy("scope")
-        .count()
+        usable.groupBy("scope")
+        .agg(F.count_distinct("key").alias("count"))
         .agg(F.sum("count"), F.max("count"), F.max_by("scope.length", "count"))
         .first()
     )
     if not total:
-        return np.ones((1, 1))
-    cells = max(1, min(math.ceil(largest / cell_rows), fit_rows, MAX_CENTROID_VALUES // length))
-    seeds = points.orderBy("key").limit(cells).select("vector").toArrow()["vector"]
+        return _ONE_CELL
+    drawn = usable.where(F.pmod("key.low", F.lit(total)) < fit_rows)
+    sample = checkpointed(drawn.select("key", "vector").dropDuplicates(["key"]))
+    cells = max(1, min(math.ceil(largest / cell_rows), MAX_CENTROID_VALUES // length))
+    seeds = sample.orderBy("key").limit(cells).select("vector").toArrow()["vector"]
+    if len(seeds) < 2:
+        return _ONE_CELL
     centroids = _normalised(_unit_rows(seeds, length))
-    sample = checkpointed(points.select("vector").sample(min(1.0, fit_rows / total), seed=0))
-    for _ in range(passes if cells > 1 else 0):
+    for _ in range(passes):
         sums = (
-            _assigned(sample, centroids, 0.0, with_direction=True)
+            _assigned(sample.drop("key"), centroids, 0.0, with_direction=True)
             .select("home", F.posexplode("direction").alias("axis", "value"))
             .groupBy("home", "axis")
             .agg(F.sum("value").alias("value"))
@@ -203,7 +220,8 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(lengths), width))
     for length in np.unique(lengths):
         chosen = lengths == length
-        rows = pc.list_flatten(vectors.filter(chosen)).to_numpy().reshape(-1, length)
+        values = pc.list_flatten(vectors.filter(chosen)).cast(pa.float64())
+        rows = values.to_numpy().reshape(-1, length)
         # Scaling by the largest value first keeps the squares from overflowing or vanishing.
         matrix[chosen, :length] = _normalised(rows / np.abs(rows).max(axis=1)[:, None])[:, :width]
     return matrix

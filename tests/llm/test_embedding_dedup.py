@@ -44,6 +44,16 @@ def test_the_query_is_as_stated(spark, crowded):
     corpora.assert_as_stated(result, queries_sql.EMBEDDING_DUPLICATES, crowded, "embeddings")
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    first, second = np.float32([[1, 0.1, 0.3], [1, 0.2, 0.2]]).astype(np.float64)
+    cosine = first @ second / np.linalg.norm(first) / np.linalg.norm(second)
+    rows = [(1, first.tolist(), 1), (2, second.tolist(), 1)]
+    vectors = table(spark, rows, VECTOR.replace("double", "float"))
+    for threshold, links in ((cosine - 1e-12, 1), (cosine + 1e-12, 0)):
+        found = records(dedupe_embeddings(vectors, threshold=threshold))
+        assert [row["n_links"] for row in found] == [links, links]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, None, 0], [1, math.nan], [1, math.inf]] * 2
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable)]
