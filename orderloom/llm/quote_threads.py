@@ -1,11 +1,14 @@
 """Turning messages that quote each other, as in mail and forums, into conversations for training.
 
 Nothing but the quotes says what a message answers. Quoted passages are normalised and hashed, and
-joined to the earlier messages that hold them as their own words.
+joined to the earlier messages that hold them as their own words. Messages are parsed where they are
+read, so no quoted text is ever shuffled, and their own words rejoin them only once they are placed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +16,15 @@ from orderloom.llm.frames import column, fingerprint, let
 from orderloom.operators.columns import compute_once, named
 from orderloom.operators.joins import lookup
 from orderloom.operators.sequences import in_sequence
-from orderloom.session import checkpointed, new_work_folder
+from orderloom.session import checkpointed, new_work_folder, scratch_table
 
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
 # A line like "On Monday, Ana wrote:" that introduces a quote.
 _ATTRIBUTION = r"(?md)^[ \t>]*+[^\n]{0,200} wrote:[ \t\r]*+\n(?=[ \t\r\n]*+>)"
+_QUOTE_MARKS = r"\A[ \t>]*> ?"
+# Any run of white space other than a single blank.
+_ODD_SPACING = r"(?U)\s(?:\s+|(?<! ))"
 
 
 def thread_messages(
@@ -56,28 +62,30 @@ def thread_messages(
         "text": F.coalesce(column(text_col), F.lit("")),
         "scope": column(scope_col) if scope_col else F.lit(0),
     }
-    content = fingerprint(F.col("role"), F.col("text"), F.col("scope"))
-    tie_breakers = {"anonymous": F.isnull("message_id"), "content": content}
-    distinct = checkpointed(messages.select(*named(fields)).distinct().withColumns(tie_breakers))
-    ranked = in_sequence(distinct, [], ["sent", "anonymous", "message_id", "content"])
-    parsed = checkpointed(
-        compute_once(ranked, lines=_quoted_lines(F.col("text"))).select(
-            "position",
-            F.expr("position div ceil(sqrt(group_size)) AS period"),
+    parsed = scratch_table(
+        compute_once(messages.select(*named(fields)), lines=_quoted_lines(F.col("text"))).select(
+            F.monotonically_increasing_id().alias("row_no"),
+            "sent",
             "message_id",
             "role",
+            fingerprint(F.col("role"), F.col("text"), F.col("scope")).alias("content"),
             _own_text(F.col("lines")).alias("text"),
             _passages(F.col("lines"), F.col("scope"), min_excerpt_chars).alias("passages"),
-        )
+        ),
+        "messages",
     )
-    links = checkpointed(_parents(parsed))
+    ranked = checkpointed(_ranked(parsed))
+    # Compressed text looks much smaller than it is, so Spark may not choose to broadcast it.
+    passages = parsed.select("row_no", "passages").hint("merge")
+    own_words = parsed.select("row_no", "role", "text").hint("merge")
+    links = checkpointed(_parents(passages.join(ranked, "row_no")))
 
-    placed = parsed.join(links, "position", "left").join(_chains(links), "position", "left")
+    placed = ranked.join(links, "position", "left").join(_chains(links), "position", "left")
     placed = placed.withColumn("opener", F.coalesce("opener", "position"))
     for pointer, name in (("parent", "parent_id"), ("opener", "conversation_id")):
-        ids = parsed.selectExpr(f"position AS {pointer}", f"message_id AS {name}")
+        ids = ranked.selectExpr(f"position AS {pointer}", f"message_id AS {name}")
         placed = lookup(placed, ids, [pointer])
-    return placed.selectExpr(
+    return placed.join(own_words, "row_no").selectExpr(
         "message_id",
         "conversation_id",
         "opener AS conversation_no",
@@ -111,13 +119,32 @@ def format_conversations(
     )
 
 
+def _ranked(parsed: DataFrame) -> DataFrame:
+    """Give one row of each distinct message its ``position`` in time, and its ``period``."""
+    order = ["sent", "anonymous", "message_id", "content"]
+    distinct = checkpointed(
+        parsed.withColumn("anonymous", F.isnull("message_id"))
+        .groupBy(*order)
+        .agg(F.min("row_no").alias("row_no"))
+    )
+    return in_sequence(distinct, [], order).selectExpr(
+        "row_no", "message_id", "position", "position div ceil(sqrt(group_size)) AS period"
+    )
+
+
 def _quoted_lines(text: Column) -> Column:
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, r"\A[ \t>]*", 0), F.lit(">"))
-        body = F.regexp_replace(line, r"\A[ \t>]*> ?", "")
-        return F.struct(level.alias("level"), body.alias("body"))
+    """Return each line's quote ``level``, its ``body``, and that in ``plain`` case and spacing."""
 
-    return F.transform(F.split(F.regexp_replace(text, _ATTRIBUTION, ""), r"\r?\n"), parse)
+    def parse(line: Column, marks: Column) -> Column:
+        body = F.substring(line, F.length(marks) + 1, F.octet_length(line))
+        plain = F.trim(F.regexp_replace(F.lower(body), _ODD_SPACING, " "))
+        level = F.regexp_count(marks, F.lit(">"))
+        return F.struct(level.alias("level"), body.alias("body"), plain.alias("plain"))
+
+    return F.transform(
+        F.split(F.regexp_replace(text, _ATTRIBUTION, ""), r"\r?\n"),
+        lambda line: let(F.regexp_extract(line, _QUOTE_MARKS, 0), partial(parse, line)),
+    )
 
 
 def _own_text(lines: Column) -> Column:
@@ -129,20 +156,20 @@ def _passages(lines: Column, scope: Column, min_excerpt_chars: int) -> Column:
     """Return the ``level``, hash (``passage``) and length (``chars``) of all that can match."""
 
     def text_at(level: Column) -> Column:
-        bodies = F.transform(lines, lambda line: F.when(line.level == level, line.body))
-        return F.lower(F.array_join(bodies, "\n", ""))
+        plain = F.transform(lines, lambda line: F.when(line.level == level, line.plain))
+        return F.array_join(plain, "\n", "")
 
-    def normalised(text: Column) -> Column:
-        return F.trim(F.regexp_replace(text, r"(?U)\s{2,}|[\s&&[^ ]]", " "))
+    def unwrapped(text: Column) -> Column:
+        return F.array_join(F.array_remove(F.split(text, "\n"), ""), " ")
 
     def wholes(own: Column, answered: Column) -> Column:
         in_context = F.when(answered != "", F.concat(own, F.lit("\n"), answered))
         return F.filter(F.array(own, in_context), lambda whole: whole.isNotNull() & (own != ""))
 
     def of_level(level: Column, text: Column) -> Column:
-        parts = F.transform(F.concat(F.split(text, r"\n\s*\n"), F.split(text, "\n")), normalised)
+        parts = F.concat(F.transform(F.split(text, "\n\n"), unwrapped), F.split(text, "\n"))
         excerpts = F.filter(parts, lambda part: F.length(part) >= min_excerpt_chars)
-        levels = F.array(normalised(text), normalised(text_at(level + 1)))
+        levels = F.array(unwrapped(text), unwrapped(text_at(level + 1)))
         return F.transform(
             F.array_union(let(levels, lambda both: wholes(both[0], both[1])), excerpts),
             lambda passage: F.struct(
