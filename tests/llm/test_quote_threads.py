@@ -46,11 +46,11 @@ def test_quotes_of_every_style_lead_to_the_right_parent(spark):
 def test_a_rewrapped_paragraph_matches_whatever_its_spacing(spark):
     rows = [
         (1, 1, "user", "Hello all.\n \n\nThe ferry leaves\nat noon on Sundays.\n\nBye."),
-        (2, 2, "user", " >\tTHE\u00a0ferry\n>leaves at \u2003 noon\n> on Sundays. \nNot in winter."),
+        (2, 2, "user", " >\tTHE\u00a0ferry\n>leaves at \u2003 noon\n> on Sundays. \nNot in May."),
     ]
     result = thread_messages(table(spark, rows, MESSAGE))
     assert by_key(result, "message_id", "parent_id") == {1: None, 2: 1}
-    assert by_key(result, "message_id", "text") == {1: rows[0][3], 2: "Not in winter."}
+    assert by_key(result, "message_id", "text") == {1: rows[0][3], 2: "Not in May."}
 
 
 def test_long_chains_and_passages_that_everyone_says(spark):
