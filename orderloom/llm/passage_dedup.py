@@ -1,26 +1,33 @@
-"""Removing passages that the corpus has said before, by hashing paragraphs, lines or sentences.
+"""Removing passages that the corpus has said before, by hashing its lines, sentences and words.
 
-Each unit is normalised and hashed, equal digests are grouped over the whole corpus, and the
-earliest occurrence stays. A copied passage often starts and ends in the middle of a line, where no
-line's digest would show it, so by default lines are cut further at the ends of sentences.
+Each piece of text is normalised and hashed, equal digests are grouped over the whole corpus, and
+the earliest occurrence stays.
+
+A copied passage often starts and ends inside sentences, so every *window* of consecutive words is
+compared too. A digest per word would outweigh the corpus. But equal windows have the same *anchor*,
+the least hash among their short phrases (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). The
+windows around one anchor are first compared together, as a *stretch*, and singly only where
+different stretches share an anchor. The windows left out are those that can't lead to a match.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import map_chunks
+from orderloom.llm.batches import map_chunks, offsets_of
 from orderloom.llm.frames import column, packed, row_key, unpacked
-from orderloom.operators.joins import lookup
-from orderloom.session import checkpointed
+from orderloom.operators.joins import lookup, prefilter
+from orderloom.session import checkpointed, scratch_table
 
 # What ends a unit. The white space after a unit belongs to it.
 UNIT_ENDS = {
@@ -28,7 +35,11 @@ UNIT_ENDS = {
     "line": r"\n\s*",
     "sentence": r"[\n.!?。！？](?:(?<=[.!?])\s+|(?<![.!?])\s*)",
 }
-_UNITS = "units array<struct<digest: bigint, words: int, start: int, end: int>>"
+_WORD = re.compile(r"\S+\s*")
+_PIECES = "array<struct<digest: bigint, words: int, start: int, end: int>>"
+_STRETCHES = "array<struct<digest: bigint, words: int, start: int, end: int, anchor: bigint>>"
+# As Python objects, the pieces of a text take many times its size.
+_CHUNK_BYTES = 1 << 20
 
 
 def dedupe_passages(
@@ -36,35 +47,52 @@ def dedupe_passages(
     *,
     unit: str = "sentence",
     min_words: int = 20,
+    passage_words: int = 20,
     rank: Column | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Remove each run of consecutive repeated units that has at least ``min_words`` in all.
+    """Remove the lines and passages that occurred earlier, in any document.
+
+    These go:
+
+    - every repeated line, however short, or with ``unit="paragraph"`` every repeated paragraph;
+    - every repeated passage of ``passage_words`` or more, at whichever words it starts and ends;
+    - with ``unit="sentence"``, each run of repeated sentences that has ``min_words`` in all, even
+      if they come from different places. Shorter runs stay, since stock phrases recur by chance;
+      ``min_words=1`` removes every repeated sentence.
 
-    A unit is repeated if an earlier one, in any document, equals it after NFKC normalisation, case
-    folding and collapsing white space. Occurrences are ordered by ``rank`` (such as the priority of
-    a source; null comes last), then by id and offset. Shorter runs stay, since stock phrases recur
-    by chance; ``min_words=1`` removes every repeated unit.
+    Text is repeated if earlier text, which it doesn't overlap, equals it after NFKC normalisation,
+    case folding and collapsing white space. Occurrences are ordered by ``rank`` (such as the
+    priority of a source; null comes last), then by id and offset.
 
     Returns ``docs`` with the cleaned text, ``n_removed_chars`` and ``removed_spans``. A span has
     its ``start`` and exclusive ``end`` in code points of the original text, and ``first_id`` and
-    ``first_start``, where its longest unit first occurred. The cleaned text is the original without
-    exactly those spans; a line break after a span stays if the span began inside a line.
+    ``first_start``, where its longest piece first occurred. The cleaned text is the original
+    without exactly those spans; a line break after a span stays if the span began inside a line.
 
     A null, empty or blank text stays as it is. Rows equal in id, text and rank are one document,
     and each gets its result.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit has to be one of {sorted(UNIT_ENDS)}")
+    if passage_words < 1:
+        raise ValueError("passage_words has to be at least 1")
     ranks = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
     key = F.struct(*ranks, row_key(column(id_col), column(text_col)).alias("doc"))
     rows = packed(docs, text_col, key=key, text=column(text_col))
-    hashed = map_chunks(rows.drop("row"), partial(_hash_units, UNIT_ENDS[unit]), _UNITS, ["key"])
-    units = checkpointed(hashed).select("key", F.posexplode("units").alias("unit_no", "unit"))
-    runs = _repeated_runs(units.select("key", "unit_no", "unit.*"), min_words)
-
-    rows = lookup(rows, runs, ["key"]).selectExpr("row", "text", "coalesce(runs, array()) AS runs")
+    texts = rows.drop("row")
+
+    repeats = _repeated_passages(texts, passage_words)
+    if unit == "sentence":
+        sentences = _runs(_repeated_units(texts, unit)).where(F.col("words") >= min_words)
+        repeats = repeats.unionByName(checkpointed(sentences))
+    repeats = repeats.unionByName(_repeated_units(texts, "line" if unit == "sentence" else unit))
+    run = F.expr("struct(start, end, first_id, first_start)")
+    runs = _runs(repeats).groupBy("key").agg(F.sort_array(F.collect_list(run)).alias("runs"))
+
+    rows = lookup(rows, checkpointed(runs), ["key"])
+    rows = rows.selectExpr("row", "text", "coalesce(runs, array()) AS runs")
     cleaned = map_chunks(rows, _cut_runs, "cleaned string, ends array<int>", ["row", "runs"])
     spans = F.zip_with("runs", "ends", lambda run, end: run.withField("end", end))
     removed = F.aggregate(spans, F.lit(0), lambda chars, span: chars + span["end"] - span["start"])
@@ -72,43 +100,141 @@ def dedupe_passages(
     return unpacked(cleaned, added)
 
 
+def _repeated_units(texts: DataFrame, unit: str) -> DataFrame:
+    units = _pieces(texts, partial(_hash_units, UNIT_ENDS[unit]), _PIECES)
+    return _repeats(_judged(_sharing(units, "digest")))
+
+
+def _repeated_passages(texts: DataFrame, width: int) -> DataFrame:
+    """Pieces that together cover exactly the repeated windows of ``width`` words."""
+    stretches = _pieces(texts, partial(_hash_stretches, width), _STRETCHES)
+    stretches = _judged(_sharing(stretches, "anchor"))
+    firsts = checkpointed(stretches.where("NOT repeated").select("key", "start", "end", "anchor"))
+    contested = checkpointed(
+        _sharing(firsts, "anchor")
+        .groupBy("key")
+        .agg(F.collect_set(F.array("start", "end")).alias("stretches"))
+    )
+    wanted = lookup(prefilter(contested, ["key"])(texts), contested, ["key"], "inner")
+    windows = _pieces(wanted, partial(_hash_windows, width), _PIECES)
+    return _repeats(stretches).unionByName(_repeats(_judged(_sharing(windows, "digest"))))
+
+
+def _pieces(texts: DataFrame, hash_texts: Callable, kind: str) -> DataFrame:
+    hashed = map_chunks(texts, hash_texts, f"pieces {kind}", ["key"], _CHUNK_BYTES)
+    return scratch_table(hashed, "pieces").select("key", F.inline("pieces"))
+
+
+def _sharing(pieces: DataFrame, name: str) -> DataFrame:
+    # Most hashes occur once. Counting them alone is far lighter than ranking all occurrences.
+    recurring = checkpointed(pieces.groupBy(name).count().where("count > 1").select(name))
+    return checkpointed(pieces.join(recurring, name, "left_semi"))
+
+
+def _judged(pieces: DataFrame) -> DataFrame:
+    """Add where each piece first occurred, and whether it is ``repeated``."""
+    place = F.struct("key", "start", "end")
+    earliest = pieces.groupBy("digest", "words").agg(F.min(place).alias("first"))
+    return lookup(pieces, earliest, ["digest", "words"], "inner").selectExpr(
+        *pieces.columns,
+        "first.key.doc.id AS first_id",
+        "first.start AS first_start",
+        "key != first.key OR start >= first.end AS repeated",
+    )
+
+
+def _repeats(judged: DataFrame) -> DataFrame:
+    return judged.where("repeated").drop("repeated", "digest", "anchor")
+
+
+def _runs(repeats: DataFrame) -> DataFrame:
+    """Merge the pieces of a document that touch or overlap, adding up their ``words``."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(reached, F.lit(-1)) < F.col("start"), F.col("start"))
+    return (
+        repeats.repartition("key")
+        .distinct()
+        .withColumn("opening", opening)
+        .withColumn("run_start", F.max("opening").over(in_order))
+        .groupBy("key", "run_start")
+        .agg(
+            F.max("end").alias("end"),
+            F.sum("words").alias("words"),
+            F.expr("min(struct(-words, start, first_id, first_start)) AS longest"),
+        )
+        .selectExpr(
+            "key", "run_start AS start", "end", "words", "longest.first_id", "longest.first_start"
+        )
+    )
+
+
 def _hash_units(ends: str, chunk: pa.RecordBatch) -> list[list]:
     pattern = re.compile(ends)
 
     def units(text: str) -> Iterator[tuple[int, int, int, int]]:
         start = 0
         for end in [*map(re.Match.end, pattern.finditer(text)), len(text)]:
-            if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-                digest = xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63
-                yield digest, len(words), start, end
+            if words := _normalised(text[start:end]).split():
+                yield _digest(" ".join(words).encode()), len(words), start, end
             start = end
 
     return [[list(units(text or "")) for text in chunk["text"].to_pylist()]]
 
 
-def _repeated_runs(units: DataFrame, min_words: int) -> DataFrame:
-    # Most digests occur once. Counting them alone is far lighter than ranking all occurrences.
-    recurring = checkpointed(units.groupBy("digest").count().where("count > 1").select("digest"))
-    shared = checkpointed(units.join(recurring, "digest", "left_semi"))
-    place = F.struct("key", "start")
-    earliest = shared.groupBy("digest", "words").agg(F.min(place).alias("first"))
-    repeats = lookup(shared, earliest, ["digest", "words"], "inner").where(place != F.col("first"))
+def _hash_stretches(width: int, chunk: pa.RecordBatch) -> list[list]:
+    words_of = _word_reader()
+    # Any length of phrase gives the same result. Shorter ones make fewer stretches, but more
+    # anchors that are shared by chance.
+    weights = np.array([_digest(bytes(n)) | 1 for n in range(width // 3 + 1)])
 
-    in_order = Window.partitionBy("key").orderBy("unit_no")
-    run = F.expr("struct(start, end, first.key.doc.id AS first_id, first.start AS first_start)")
-    return (
-        repeats.withColumn("run_no", F.col("unit_no") - F.row_number().over(in_order))
-        .groupBy("key", "run_no")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("words").alias("words"),
-            F.expr("max_by(first, (words, -start)) AS first"),
-        )
-        .where(F.col("words") >= min_words)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    )
+    def stretches(text: str) -> Iterator[tuple[int, int, int, int, int]]:
+        words, offsets = words_of(text)
+        if len(words) < width:
+            return
+        phrases = sliding_window_view(words, len(weights)) @ weights
+        least = sliding_window_view(phrases, width - len(weights) + 1).argmin(axis=1)
+        least += np.arange(len(least))
+        starts = np.flatnonzero(np.diff(least, prepend=-1))
+        ends = [*(starts[1:] + width - 1).tolist(), len(words)]
+        for start, end, anchor in zip(starts.tolist(), ends, phrases[least[starts]].tolist()):
+            yield _digest(words.data[start:end]), end - start, offsets[start], offsets[end], anchor
+
+    return [[list(stretches(text or "")) for text in chunk["text"].to_pylist()]]
+
+
+def _hash_windows(width: int, chunk: pa.RecordBatch) -> list[list]:
+    words_of = _word_reader()
+
+    def windows(text: str, stretches: list[list[int]]) -> Iterator[tuple[int, int, int, int]]:
+        for start, end in stretches:
+            words, offsets = words_of(text[start:end])
+            for at in range(len(words) - width + 1):
+                digest = _digest(words.data[at : at + width])
+                yield digest, width, start + offsets[at], start + offsets[at + width]
+
+    found = map(windows, chunk["text"].to_pylist(), chunk["stretches"].to_pylist())
+    return [list(map(list, found))]
+
+
+def _word_reader() -> Callable[[str], tuple[np.ndarray, list[int]]]:
+    """Return a function that gives the digests of a text's words, and the offsets around them."""
+    digest = cache(lambda word: _digest(_normalised(word).encode()))
+
+    def words_of(text: str) -> tuple[np.ndarray, list[int]]:
+        offsets = offsets_of(np.fromiter(map(len, _WORD.findall(text)), np.int64))
+        indent = len(text) - offsets[-1]
+        return np.fromiter(map(digest, text.split()), np.int64), (indent + offsets).tolist()
+
+    return words_of
+
+
+def _normalised(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
+def _digest(data: bytes | memoryview) -> int:
+    return xxhash.xxh3_64_intdigest(data) - 2**63
 
 
 def _cut_runs(chunk: pa.RecordBatch) -> zip:

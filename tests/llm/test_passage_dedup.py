@@ -33,20 +33,55 @@ def test_each_unit_stays_only_where_it_first_occurs(spark, unit, end):
 
 def test_a_passage_inside_a_line_goes_and_a_stock_phrase_stays(spark):
     passage = prose(1, 60)
-    opening, _ = passage.split(". ", 1)
     rows = [
         (1, f"Thank you. As it was put {passage}\nThe end", "en", "forum"),
         (2, f"Thank you. Unrelated. {passage}", "en", "book"),
         (3, "Thank you. Something else.", "en", None),
     ]
     result = dedupe_passages(table(spark, rows), rank=F.col("source"))
-    kept = f"Thank you. As it was put {opening}. "
+    kept = "Thank you. As it was put "
     assert by_key(result, "doc_id", "text") == {1: f"{kept}\nThe end", 2: rows[1][1], 3: rows[2][1]}
     [span] = by_key(result, "doc_id", "removed_spans")[1]
     assert (span["start"], span["end"], span["first_id"]) == (len(kept), rows[0][1].index("\n"), 2)
     assert rows[1][1][span["first_start"] :][:40] in passage
 
 
+def test_passages_go_whole_from_inside_sentences_and_short_lines_go_too(spark):
+    head, tail, unbroken = (prose(seed, 30).replace(".", "") for seed in range(3))
+    passage = f"{head}. Only four words here. {tail}"
+    rows = [
+        (1, f"First {passage} then {unbroken} ends.\nRead more"),
+        (2, f"Second {passage} again."),
+        (3, f"Third {unbroken.upper()} likewise."),
+        (4, "Fourth\nread  more\nRead more elsewhere"),
+    ]
+    assert by_key(dedupe_passages(table(spark, rows)), "doc_id", "text") == {
+        1: rows[0][1],
+        2: "Second again.",
+        3: "Third likewise.",
+        4: "Fourth\nRead more elsewhere",
+    }
+
+
+@pytest.mark.parametrize("width", [7, 20])
+def test_passages_go_as_by_comparing_every_window(spark, width):
+    chance = random.Random(width)
+    stock = chance.choices(["a", "é", "𝄞", "dd"], k=900) + ["a"] * 50 + ["é", "dd"] * 30
+    texts, expected, seen = [], {}, {}
+    for doc_id in range(60):
+        words = [f"own{doc_id}"]
+        for start in chance.choices(range(len(stock)), k=3):
+            words += stock[start : start + chance.randrange(70)]
+        gone = set()
+        for at in range(len(words) - width + 1):
+            if seen.setdefault(tuple(words[at : at + width]), (doc_id, at + width)) <= (doc_id, at):
+                gone.update(range(at, at + width))
+        texts.append("  " + " ".join(words))
+        expected[doc_id] = [word for at, word in enumerate(words) if at not in gone]
+    result = dedupe_passages(table(spark, enumerate(texts)), passage_words=width)
+    assert {row["doc_id"]: row["text"].split() for row in records(result)} == expected
+
+
 def test_the_query_removes_exactly_its_spans(spark, data_root):
     folder = str(data_root / "sf0.01")
     originals = by_key(queries.read_table(spark, folder, "documents"), "doc_id", "text")
