@@ -9,6 +9,8 @@ A key per character would be many times the corpus. But a single edit lies insid
 line, and everything around that block, its *context*, is the same in both lines. Contexts are
 counted first for halves and then for short blocks, and variants are emitted wherever another line
 has the same context. The variants left out are those that can't lead to a match.
+
+Near copies of prose mostly differ by a whole word, so the same join is also made on words.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.frames import column, let, packed, row_key, unpacked
-from orderloom.llm.words import WHITE_SPACE, has_word
+from orderloom.llm.words import WHITE_SPACE, has_word, words_of
 from orderloom.operators.columns import compute_once
 from orderloom.operators.joins import lookup, prefilter
 from orderloom.session import checkpointed
 
 _HALVES = {f"half_{side}_less_{lost}": (side, lost) for lost in (0, 1) for side in (0, 1)}
+_WORD_HALVES = {f"word_{name}": half for name, half in _HALVES.items()}
 
 
 def dedupe_lines(
@@ -30,6 +33,7 @@ def dedupe_lines(
     *,
     max_edits: int = 1,
     min_fuzzy_chars: int = 16,
+    min_fuzzy_words: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -40,6 +44,10 @@ def dedupe_lines(
     even if it is removed itself. Lines shorter than ``min_fuzzy_chars`` match only their exact
     copies, and blank lines always stay.
 
+    Unless ``max_edits`` is 0, a line also goes if it is at most one inserted, deleted or replaced
+    word from an earlier one, and both have ``min_fuzzy_words``. In shorter lines, one word is too
+    much of what they say.
+
     Returns ``docs`` with the cleaned text, ``removed_lines`` (their original numbers, from 0) and
     ``n_near_lines``, how many of those have no earlier exact copy. A null or empty text stays as it
     is. Rows equal in id and text are one document, and each gets its result.
@@ -49,10 +57,15 @@ def dedupe_lines(
     """
     if not 0 <= max_edits < min_fuzzy_chars:
         raise ValueError("max_edits has to be at least 0 and less than min_fuzzy_chars")
+    if min_fuzzy_words < 2:
+        raise ValueError("min_fuzzy_words has to be at least 2")
     key = row_key(column(id_col), column(text_col))
     texts = docs.select(key.alias("key"), column(text_col).alias("text"))
     firsts = checkpointed(_first_occurrences(texts))
-    near = _near_copies(texts, firsts.where(F.col("chars") >= min_fuzzy_chars), max_edits)
+    fuzzy = firsts.where(F.col("chars") >= min_fuzzy_chars)
+    near = _near_copies(texts, fuzzy, max_edits).select("place")
+    if max_edits:
+        near = near.union(_one_word_apart(texts, fuzzy.where(F.col("n_words") >= min_fuzzy_words)))
 
     verdicts = (
         firsts.selectExpr("place.key", "place.line_no AS first_line")
@@ -81,11 +94,16 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
         .select(F.struct("key", "line_no").alias("place"), _trimmed(F.col("raw")).alias("line"))
         .withColumn("chars", F.length("line"))
     )
+    lines = compute_once(lines, words=words_of(F.col("line")))
+    lines = lines.withColumn("n_words", F.size("words"))
     halves = []
     for name, (side, deleted) in _HALVES.items():
         width = f"int((chars - {deleted} + 1) div 2)"
         halves.append(F.expr(_context(f"{side} * {width}", width, str(deleted))).alias(name))
-    return lines.groupBy(*halves, "chars").agg(F.min("place").alias("place"))
+    for name, (side, deleted) in _WORD_HALVES.items():
+        width = f"int((n_words - {deleted} + 1) div 2)"
+        halves.append(F.expr(_word_context(f"{side} * {width}", width, str(deleted))).alias(name))
+    return lines.groupBy(*halves, "chars", "n_words").agg(F.min("place").alias("place"))
 
 
 def _near_copies(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
@@ -93,7 +111,7 @@ def _near_copies(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
     if max_edits == 0:
         return firsts.limit(0)
     if max_edits == 1:
-        windows = _contested_blocks(_with_text(texts, _sharing_a_half(firsts)))
+        windows = _contested_blocks(_with_text(texts, _sharing_a_half(firsts, *_HALVES)))
     else:
         windows = _with_text(texts, firsts).selectExpr(
             "place", "0L AS context", "line AS window", f"explode(sequence(0, {max_edits})) deleted"
@@ -112,8 +130,40 @@ def _near_copies(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
     )
 
 
-def _sharing_a_half(firsts: DataFrame) -> DataFrame:
-    halves = firsts.select("place", F.explode(F.array(*_HALVES)).alias("context"))
+def _one_word_apart(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``place`` of each distinct line that has an earlier one within one edit of a word."""
+    lines = _with_text(texts, _sharing_a_half(firsts, *_WORD_HALVES))
+    blocks = (
+        compute_once(lines, words=words_of(F.col("line")))
+        .selectExpr("place", "words", "size(words) AS n_words", "explode(array(0, 1)) AS deleted")
+        .selectExpr("*", "int(ceil(sqrt(n_words - deleted))) AS width")
+        .selectExpr("*", "explode(sequence(0, n_words - deleted - 1, width)) AS start")
+        .selectExpr(
+            "place",
+            f"{_word_context('start', 'width', 'deleted')} AS context",
+            "array_join(slice(words, start + 1, width + deleted), ' ') AS window",
+            "deleted",
+        )
+    )
+    variants = (
+        _with_shared_context(checkpointed(blocks))
+        .withColumn("words", F.split("window", " "))
+        .selectExpr("*", "explode_outer(IF(deleted = 1, sequence(0, size(words) - 1), NULL)) gap")
+        .selectExpr("*", "array_join(filter(words, (word, at) -> NOT at <=> gap), ' ') AS rest")
+        .selectExpr("xxhash64(context, rest) AS variant", "gap", "place", "rest")
+    )
+    earliest = variants.groupBy("variant", F.col("gap").alias("other_gap")).agg(
+        F.min(F.struct("place", "rest")).alias("other")
+    )
+    return (
+        variants.join(earliest, "variant")
+        .where("other.place < place AND other.rest = rest AND coalesce(gap = other_gap, true)")
+        .select("place")
+    )
+
+
+def _sharing_a_half(firsts: DataFrame, *names: str) -> DataFrame:
+    halves = firsts.select("place", F.explode(F.array(*names)).alias("context"))
     return checkpointed(_with_shared_context(halves).select("place").distinct())
 
 
@@ -155,6 +205,13 @@ def _context(start: str, width: str, deleted: str) -> str:
     return f"xxhash64(chars - {deleted}, {start}, {before}, {after})"
 
 
+def _word_context(start: str, width: str, deleted: str) -> str:
+    """Like :func:`_context`, counting in words."""
+    before = f"slice(words, 1, {start})"
+    after = f"slice(words, {start} + {width} + {deleted} + 1, n_words)"
+    return f"xxhash64(n_words - {deleted}, {start}, {before}, {after})"
+
+
 def _with_shared_context(blocks: DataFrame) -> DataFrame:
     shared = checkpointed(blocks.groupBy("context").count().where("count > 1").select("context"))
     return blocks.join(shared, "context", "left_semi")

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
+    """Every document without the lines within one character or one word of an earlier line."""
     cleaned = dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.withColumn("n_removed_lines", F.size("removed_lines"))
 

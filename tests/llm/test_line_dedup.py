@@ -54,6 +54,27 @@ def test_lines_go_as_by_brute_force(spark, edits):
     corpora.assert_stays_in_the_jvm(result)
 
 
+def test_lines_one_word_apart_go_as_by_brute_force(spark):
+    chance, vocabulary = random.Random(1), ["aaa", "bbbb", "ééé", "𝄞𝄞𝄞"]
+    stems = [tuple(chance.choices(vocabulary, k=words)) for words in range(8, 33)]
+
+    def mutated(line: tuple) -> tuple:
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(line) + 1)
+            put = chance.choices(vocabulary, k=chance.randrange(2))
+            line = (*line[:at], *put, *line[at + chance.randrange(2) :])
+        return line
+
+    lines = list(map(mutated, chance.choices(stems, k=300)))
+    expected = {}
+    for n, line in enumerate(lines):
+        copy = any(within(line, other, min(len(line), len(other)) >= 10) for other in lines[:n])
+        expected[n] = "" if copy else " ".join(line)
+    result = dedupe_lines(table(spark, enumerate(map(" ".join, lines))))
+    assert by_key(result, "doc_id", "text") == expected
+    corpora.assert_stays_in_the_jvm(result)
+
+
 def test_odd_rows(spark):
     long, line = prose(1, 30_000), "a line that is long enough"
     rows = [
