@@ -14,20 +14,20 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
-from functools import cache, partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import map_chunks, offsets_of
 from orderloom.llm.frames import column, packed, row_key, unpacked
 from orderloom.operators.joins import lookup, prefilter
-from orderloom.session import checkpointed, scratch_table
+from orderloom.session import checkpointed, temporary_table
 
 # What ends a unit. The white space after a unit belongs to it.
 UNIT_ENDS = {
@@ -35,7 +35,8 @@ UNIT_ENDS = {
     "line": r"\n\s*",
     "sentence": r"[\n.!?。！？](?:(?<=[.!?])\s+|(?<![.!?])\s*)",
 }
-_WORD = re.compile(r"\S+\s*")
+# U+3000 is the last white space; the entry after it stands for all higher code points.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _PIECES = "array<struct<digest: bigint, words: int, start: int, end: int>>"
 _STRETCHES = "array<struct<digest: bigint, words: int, start: int, end: int, anchor: bigint>>"
 # As Python objects, the pieces of a text take many times its size.
@@ -101,34 +102,36 @@ def dedupe_passages(
 
 
 def _repeated_units(texts: DataFrame, unit: str) -> DataFrame:
-    units = _pieces(texts, partial(_hash_units, UNIT_ENDS[unit]), _PIECES)
-    return _repeats(_judged(_sharing(units, "digest")))
+    units = _shared_pieces(texts, partial(_hash_units, UNIT_ENDS[unit]), _PIECES, "digest")
+    return _repeats(_judged(units))
 
 
 def _repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     """Pieces that together cover exactly the repeated windows of ``width`` words."""
-    stretches = _pieces(texts, partial(_hash_stretches, width), _STRETCHES)
-    stretches = _judged(_sharing(stretches, "anchor"))
-    firsts = checkpointed(stretches.where("NOT repeated").select("key", "start", "end", "anchor"))
+    stretches = _shared_pieces(texts, partial(_hash_stretches, width), _STRETCHES, "anchor")
+    stretches = checkpointed(_judged(stretches))
+    firsts = stretches.where("NOT repeated").select("key", "start", "end", "anchor")
     contested = checkpointed(
         _sharing(firsts, "anchor")
         .groupBy("key")
         .agg(F.collect_set(F.array("start", "end")).alias("stretches"))
     )
     wanted = lookup(prefilter(contested, ["key"])(texts), contested, ["key"], "inner")
-    windows = _pieces(wanted, partial(_hash_windows, width), _PIECES)
-    return _repeats(stretches).unionByName(_repeats(_judged(_sharing(windows, "digest"))))
+    windows = _shared_pieces(wanted, partial(_hash_windows, width), _PIECES, "digest")
+    return _repeats(stretches).unionByName(_repeats(_judged(windows)))
 
 
-def _pieces(texts: DataFrame, hash_texts: Callable, kind: str) -> DataFrame:
+def _shared_pieces(texts: DataFrame, hash_texts: Callable, kind: str, name: str) -> DataFrame:
+    """Cut the texts into pieces, and keep those whose hash ``name`` occurs more than once."""
     hashed = map_chunks(texts, hash_texts, f"pieces {kind}", ["key"], _CHUNK_BYTES)
-    return scratch_table(hashed, "pieces").select("key", F.inline("pieces"))
+    with temporary_table(hashed, "pieces") as stored:
+        return checkpointed(_sharing(stored.select("key", F.inline("pieces")), name))
 
 
 def _sharing(pieces: DataFrame, name: str) -> DataFrame:
     # Most hashes occur once. Counting them alone is far lighter than ranking all occurrences.
     recurring = checkpointed(pieces.groupBy(name).count().where("count > 1").select(name))
-    return checkpointed(pieces.join(recurring, name, "left_semi"))
+    return pieces.join(recurring, name, "left_semi")
 
 
 def _judged(pieces: DataFrame) -> DataFrame:
@@ -149,15 +152,18 @@ def _repeats(judged: DataFrame) -> DataFrame:
 
 def _runs(repeats: DataFrame) -> DataFrame:
     """Merge the pieces of a document that touch or overlap, adding up their ``words``."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
+    # Spark sorts much faster by a leading number than by a struct.
+    document = ["content", "key"]
+    in_order = Window.partitionBy(*document).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(reached, F.lit(-1)) < F.col("start"), F.col("start"))
     return (
         repeats.repartition("key")
         .distinct()
+        .withColumn("content", F.col("key.doc.content"))
         .withColumn("opening", opening)
         .withColumn("run_start", F.max("opening").over(in_order))
-        .groupBy("key", "run_start")
+        .groupBy(*document, "run_start")
         .agg(
             F.max("end").alias("end"),
             F.sum("words").alias("words"),
@@ -169,72 +175,130 @@ def _runs(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _hash_units(ends: str, chunk: pa.RecordBatch) -> list[list]:
-    pattern = re.compile(ends)
-
-    def units(text: str) -> Iterator[tuple[int, int, int, int]]:
-        start = 0
-        for end in [*map(re.Match.end, pattern.finditer(text)), len(text)]:
-            if words := _normalised(text[start:end]).split():
-                yield _digest(" ".join(words).encode()), len(words), start, end
-            start = end
-
-    return [[list(units(text or "")) for text in chunk["text"].to_pylist()]]
-
-
-def _hash_stretches(width: int, chunk: pa.RecordBatch) -> list[list]:
-    words_of = _word_reader()
+def _hash_units(ends: str, chunk: pa.RecordBatch) -> list[pa.Array]:
+    pattern, units, stops, counts = re.compile(ends), [], [], []
+    for text in chunk["text"].fill_null("").to_pylist():
+        cuts = [*map(re.Match.end, pattern.finditer(text)), len(text)]
+        units += [text[start:end] for start, end in zip([0, *cuts], cuts)]
+        stops += cuts
+        counts.append(len(cuts))
+    spelled = [_collapsed(_normalised(unit)).encode() for unit in units]
+    kept = np.fromiter(map(bool, spelled), bool)
+    pieces = {
+        "digest": _digests(spelled),
+        "words": np.int32([unit.count(b" ") + 1 for unit in spelled]),
+        "start": np.int32(stops) - np.fromiter(map(len, units), np.int32),
+        "end": np.int32(stops),
+    }
+    rows = np.repeat(np.arange(chunk.num_rows), counts)[kept]
+    return [_listed({name: values[kept] for name, values in pieces.items()}, rows, chunk.num_rows)]
+
+
+def _hash_stretches(width: int, chunk: pa.RecordBatch) -> list[pa.Array]:
+    words = _Words(chunk["text"].fill_null("").to_pylist())
+    windows = words.windows(width)
     # Any length of phrase gives the same result. Shorter ones make fewer stretches, but more
     # anchors that are shared by chance.
-    weights = np.array([_digest(bytes(n)) | 1 for n in range(width // 3 + 1)])
-
-    def stretches(text: str) -> Iterator[tuple[int, int, int, int, int]]:
-        words, offsets = words_of(text)
-        if len(words) < width:
-            return
-        phrases = sliding_window_view(words, len(weights)) @ weights
-        least = sliding_window_view(phrases, width - len(weights) + 1).argmin(axis=1)
-        least += np.arange(len(least))
-        starts = np.flatnonzero(np.diff(least, prepend=-1))
-        ends = [*(starts[1:] + width - 1).tolist(), len(words)]
-        for start, end, anchor in zip(starts.tolist(), ends, phrases[least[starts]].tolist()):
-            yield _digest(words.data[start:end]), end - start, offsets[start], offsets[end], anchor
-
-    return [[list(stretches(text or "")) for text in chunk["text"].to_pylist()]]
-
-
-def _hash_windows(width: int, chunk: pa.RecordBatch) -> list[list]:
-    words_of = _word_reader()
+    length = width // 3 + 1
+    count = max(len(words.digests) - length + 1, 0)
+    phrases = sum(words.digests[n : n + count] * (_digest(bytes(n)) | 1) for n in range(length))
+    anchors = _sliding_minimum(phrases, width - length + 1)[windows]
+    # A stretch ends with its text, when a lesser phrase comes in, or when its anchor drops out.
+    is_edge = np.ones(len(windows) + 1, bool)
+    is_edge[1:-1] = (np.diff(words.text[windows]) > 0) | (anchors[1:] < anchors[:-1])
+    is_edge[1:] |= anchors == phrases[windows]
+    firsts, stops = windows[is_edge[:-1]], windows[is_edge[1:]] + width
+    pieces = words.pieces(firsts, stops) | {"anchor": anchors[is_edge[:-1]]}
+    return [_listed(pieces, words.text[firsts], chunk.num_rows)]
+
+
+def _hash_windows(width: int, chunk: pa.RecordBatch) -> list[pa.Array]:
+    texts = chunk["text"].to_pylist()
+    rows = np.repeat(np.arange(len(texts)), chunk["stretches"].value_lengths())
+    spans = chunk["stretches"].flatten().flatten().to_numpy().reshape(-1, 2)
+    words = _Words([texts[row][start:end] for row, start, end in zip(rows, *spans.T.tolist())])
+    windows = words.windows(width)
+    stretch = words.text[windows]
+    pieces = words.pieces(windows, windows + width, shift=spans[stretch, 0])
+    return [_listed(pieces, rows[stretch], chunk.num_rows)]
+
+
+class _Words:
+    """The words of many texts, end to end: their ``digests``, and the ``text`` that each is in."""
+
+    def __init__(self, texts: list[str]):
+        joined = " ".join(["", *texts])
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        is_space = _IS_SPACE.take(points, mode="clip")
+        starts = np.flatnonzero(is_space[:-1] > is_space[1:])
+        lengths = np.fromiter(map(len, texts), np.int64)
+        origins = offsets_of(lengths + 1)
+        self.text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, origins)))
+        self._starts, self._origins = np.append(starts, origins[-1]), origins
+
+        split = pc.utf8_split_whitespace(pa.array([joined.strip()], pa.large_string()))
+        words = split.flatten()[: len(starts)].dictionary_encode()
+        self.digests = _word_digests(words.dictionary)[words.indices.to_numpy()]
+
+    def windows(self, width: int) -> np.ndarray:
+        """Return the first word of each run of ``width`` words that lies within one text."""
+        lasts = self.text[width - 1 :]
+        return np.flatnonzero(self.text[: len(lasts)] == lasts)
+
+    def pieces(
+        self, firsts: np.ndarray, stops: np.ndarray, shift: np.ndarray | int = 0
+    ) -> dict[str, np.ndarray]:
+        """Describe ranges of words. ``shift`` is added to their offsets in their own texts."""
+        data, size = self.digests.tobytes(), self.digests.itemsize
+        ranges = zip((size * firsts).tolist(), (size * stops).tolist())
+        origin, limit = self._origins[self.text[firsts]], self._origins[self.text[firsts] + 1] - 1
+        return {
+            "digest": _digests(data[start:end] for start, end in ranges),
+            "words": np.int32(stops - firsts),
+            "start": np.int32(self._starts[firsts] - origin + shift),
+            "end": np.int32(np.minimum(self._starts[stops], limit) - origin + shift),
+        }
+
+
+def _word_digests(words: pa.Array) -> np.ndarray:
+    spellings = pc.ascii_lower(words).cast(pa.large_binary()).to_numpy(False)
+    # Only beyond ASCII is there more to normalising than lowering the case.
+    others = np.flatnonzero(~pc.string_is_ascii(words).to_numpy(False))
+    spellings[others] = [_normalised(word).encode() for word in words.take(others).to_numpy(False)]
+    return _digests(spellings)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _listed(fields: dict[str, np.ndarray], rows: np.ndarray, row_count: int) -> pa.Array:
+    """Gather pieces into one list per row, given the ascending ``rows`` that they belong to."""
+    bounds = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields.values(), [*fields]))
 
-    def windows(text: str, stretches: list[list[int]]) -> Iterator[tuple[int, int, int, int]]:
-        for start, end in stretches:
-            words, offsets = words_of(text[start:end])
-            for at in range(len(words) - width + 1):
-                digest = _digest(words.data[at : at + width])
-                yield digest, width, start + offsets[at], start + offsets[at + width]
 
-    found = map(windows, chunk["text"].to_pylist(), chunk["stretches"].to_pylist())
-    return [list(map(list, found))]
-
-
-def _word_reader() -> Callable[[str], tuple[np.ndarray, list[int]]]:
-    """Return a function that gives the digests of a text's words, and the offsets around them."""
-    digest = cache(lambda word: _digest(_normalised(word).encode()))
+def _normalised(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
 
-    def words_of(text: str) -> tuple[np.ndarray, list[int]]:
-        offsets = offsets_of(np.fromiter(map(len, _WORD.findall(text)), np.int64))
-        indent = len(text) - offsets[-1]
-        return np.fromiter(map(digest, text.split()), np.int64), (indent + offsets).tolist()
 
-    return words_of
+def _collapsed(text: str) -> str:
+    text = text.strip()
+    # The plain space is the only white space that is printable.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
-def _normalised(text: str) -> str:
-    return unicodedata.normalize("NFKC", text).casefold()
+def _digest(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - 2**63
 
 
-def _digest(data: bytes | memoryview) -> int:
-    return xxhash.xxh3_64_intdigest(data) - 2**63
+def _digests(data: Iterable[bytes]) -> np.ndarray:
+    unsigned = np.fromiter(map(xxhash.xxh3_64_intdigest, data), np.uint64)
+    return (unsigned - np.uint64(2**63)).view(np.int64)
 
 
 def _cut_runs(chunk: pa.RecordBatch) -> zip:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 import orderloom
+from orderloom.sources.files import Files
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -95,9 +97,18 @@ def scratch_table(rows: DataFrame, name: str) -> DataFrame:
     Readers then skip the columns that they don't need, and Spark knows the true size. A checkpoint
     inherits an estimate instead, which each pass of a loop of joins would square.
     """
-    path = new_work_folder(rows.sparkSession, name)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_work_folder(rows.sparkSession, name))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`scratch_table`, but its disk space is given back when the block ends.
+
+    Whatever is derived from the table and needed afterwards has to be stored inside the block.
+    """
+    shared = shared_folder(rows.sparkSession)
+    with Files(rows.sparkSession, shared).temporary_folder(shared, name) as folder:
+        yield _written(rows, f"{folder}/rows")
 
 
 def ship_library() -> None:
@@ -105,6 +116,11 @@ def ship_library() -> None:
     cloudpickle.register_pickle_by_value(orderloom)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="orderloom-", ignore_cleanup_errors=True)

@@ -1,7 +1,11 @@
-"""Listing and moving files on any file system that Spark can use."""
+"""Listing and moving files, and temporary folders, on any file system that Spark can use."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +32,13 @@ class Files:
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Can't move {source} to {target}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str, name: str) -> Iterator[str]:
+        """Make a folder that no other run uses, and remove it when the block ends."""
+        path = f"{parent}/{name}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(path))
+        try:
+            yield path
+        finally:
+            self._system.delete(self._path(path), True)

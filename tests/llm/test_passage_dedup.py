@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import cProfile
 import random
+import sys
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import queries
-from orderloom.llm.passage_dedup import dedupe_passages
+from orderloom.llm.passage_dedup import _hash_stretches, dedupe_passages
+from orderloom.session import shared_folder
 from tests.comparing import by_key, records
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
@@ -96,6 +101,28 @@ def test_the_query_removes_exactly_its_spans(spark, data_root):
     assert not originals and any(row["removed_spans"] for row in found)
 
 
+def test_any_white_space_parts_words_and_no_passage_spans_two_documents(spark):
+    spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
+    words = [f"ß{number}" for number in range(len(spaces))]
+    spaced = "".join(word.upper() + space for word, space in zip(words, spaces))
+    texts = [" ".join(words[:15]), " ".join(words[15:]), " ".join(words), f"𝄞 {spaced}end"]
+    result = dedupe_passages(table(spark, enumerate(texts)).coalesce(1))
+    assert by_key(result, "doc_id", "text") == dict(enumerate([*texts[:3], "𝄞 end"]))
+
+
+def test_words_are_hashed_without_a_python_call_for_each():
+    texts = [" ".join(f"w{text}x{word}" for word in range(100)) for text in range(100)]
+    profile = cProfile.Profile()
+    profile.runcall(_hash_stretches, 20, pa.record_batch({"text": texts}))
+    assert sum(entry.callcount for entry in profile.getstats()) < 100 * len(texts) / 2
+
+
+def test_the_tables_of_digests_do_not_stay_on_disk(spark):
+    result = dedupe_passages(table(spark, enumerate([prose(1, 60)] * 2)))
+    assert not list(Path(shared_folder(spark)).glob("pieces-*"))
+    assert by_key(result, "doc_id", "text") == {0: prose(1, 60), 1: ""}
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, " \n "), (4, long), (4, long), (None, long)]
