@@ -6,6 +6,8 @@ or holds null, an object or an array, and everything is null if the document is
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, TimestampType
@@ -55,11 +57,17 @@ def read_json_record(column: str, schema: StructType) -> Column:
 
     Text has to be a JSON string, and a time a string that begins with an ISO date. Further keys are
     ignored, but an object that has only those is a record of another kind.
+
+    Checking the types takes a second parse, which is spared where the text's form vouches for them.
     """
     known = " OR ".join(f"try_variant_get(root, '$.{name}') IS NOT NULL" for name in schema.names)
     is_record = f"{_has_types('root', '$', schema)} AND ({known} OR to_json(root) = '{{}}')"
     fits = f"{_fits(schema)} AND {_let('root', _variant(column), is_record)}"
-    return _parsed(column, schema, f"IF({fits}, {_DOC}, NULL)")
+    checked = _parsed(column, schema, f"IF({fits}, {_DOC}, NULL)")
+    is_flat = all(isinstance(field.dataType, (StringType, TimestampType)) for field in schema)
+    if not is_flat or "misfit" in map(str.lower, schema.names):
+        return checked
+    return F.coalesce(_plain_record(column, schema), checked)
 
 
 def object_keys(column: str) -> Column:
@@ -84,6 +92,23 @@ def strings_at(column: str, path: str) -> Column:
     return F.expr(f"transform({strings}, element -> CAST(element AS string))")
 
 
+def _plain_record(column: str, schema: StructType) -> Column:
+    """Parse a lone object that holds only known keys with strings or nulls; null for other text."""
+    rest = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    members = []
+    for kind, opening in ((StringType, ""), (TimestampType, _DATED.removeprefix("^"))):
+        if keys := "|".join(re.escape(f.name) for f in schema if isinstance(f.dataType, kind)):
+            members.append(f'"(?:{keys})": ?(?:"{opening}{rest}|null)')
+    member = f"(?:{'|'.join(members)})"
+    is_plain = F.col(f"`{column}`").rlike(rf"\A\{{{member}(?:, ?{member})*+\}}\z")
+
+    with_misfit = StructType([*schema]).add("misfit", StringType()).simpleString()
+    parsed = f"from_json(`{column}`, '{with_misfit}', {_PARSER_OPTIONS})"
+    fields = ", ".join(f"'{name}', parsed.`{name}`" for name in schema.names)
+    record = _let("parsed", parsed, f"IF(parsed.misfit IS NULL, named_struct({fields}), NULL)")
+    return F.when(is_plain, F.expr(record))
+
+
 def _parsed(column: str, schema: DataType, body: str) -> Column:
     """Evaluate ``body`` on the text, ``parsed`` as the middle one of an array's three elements.
 

@@ -227,7 +227,9 @@ class KeyedTable(Table):
             return self._visible(oldest)
         changes = narrow(self._scan(commits[1:]))
         unchanged = not_among(oldest, changes, self.keys)
-        return self._visible(unchanged.unionByName(self._newest(changes)))
+        # The rows of a single commit are equally new, so they need no shuffle to be ranked.
+        newest = changes if len(commits) == 2 else self._newest(changes)
+        return self._visible(unchanged.unionByName(newest))
 
     def read_among(
         self, wanted: DataFrame, columns: Sequence[str] | None = None, without: str | None = None

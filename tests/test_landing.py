@@ -8,9 +8,11 @@ from itertools import groupby
 import pyarrow.parquet as pq
 import pytest
 
+from orderloom.functions.json_values import read_json_record
 from orderloom.operators.versions import latest_snapshots
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.landing import snapshot_log, walm_log
+from orderloom.sources.schemas import SNAPSHOT
 from tests.comparing import column, executed_plan, records
 from tests.rows import ago, land, snapshot, walm_order
 
@@ -73,6 +75,36 @@ def test_records_of_another_kind_or_with_other_types_are_quarantined(spark, tmp_
         good, other = other, good
 
 
+def test_plain_lines_take_a_shorter_way_to_the_same_records(spark):
+    # Deliberately odd and corrupted lines, made up for the test.
+    fitting = [
+        '{"order_id":null}',
+        '{"order_id": "1", "processed_at": "2026-04-06T12:00:00.5-03:00"}',
+        '{"order_id":"1","order_id":"2"}',
+        '{"order_id":"1","misfit":"x"}',
+        '{"items":"' + r"\"é\\é" * 50_000 + '"}',
+    ]
+    misfits = [
+        '{"order_id":1}',
+        '{"order_id":"1",}',
+        '{"order_id":"1"}{"order_id":"2"}',
+        r'{"order_id":"\\","items":["x"]}',
+        r'{"order_id":"\q"}',
+        '{"order_id":"\t"}',
+        '{"ORDER_ID":"1"}',
+        '{"processed_at":"2026"}',
+        '{"processed_at":"2026-02-30","order_id":"1"}',
+    ]
+    # With a leading space, a line has its types checked one by one.
+    lines = [(number, line, f" {line}") for number, line in enumerate(fitting + misfits)]
+    read = spark.createDataFrame(lines, "number int, plain string, padded string").select(
+        "number", *(read_json_record(name, SNAPSHOT).alias(name) for name in ("plain", "padded"))
+    )
+    for number, plain, padded in read.collect():
+        assert plain == padded and (plain is not None) == (number < len(fitting))
+    assert "coalesce(CASE WHEN RLIKE(plain" in executed_plan(read)
+
+
 def test_a_lookback_lists_only_the_files_of_recent_loads(spark, tmp_path):
     log = snapshot_log(spark, tmp_path / "log")
     log.load(land(tmp_path / "landing", "a.jsonl", [snapshot("old", processed_at=ago(hours=99))]))

@@ -10,7 +10,7 @@ import pytest
 from orderloom.session import checkpointed, new_work_folder, shared_folder
 from orderloom.sources.schemas import INT, TEXT, record
 from orderloom.sources.tables import KeyedTable, Table
-from tests.comparing import by_key, column, records
+from tests.comparing import by_key, column, executed_plan, records
 
 PAIR = record(key=TEXT, value=INT)
 
@@ -108,3 +108,12 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_single_upsert_is_merged_without_ranking_its_rows(spark, tmp_path):
+    first = spark.createDataFrame([(1, "old"), (2, "old"), (None, "old")], "key int, value string")
+    table = KeyedTable(spark, tmp_path, first.schema, ["key"])
+    table.replace(first)
+    table.append(spark.createDataFrame([(2, "new"), (None, "new")], first.schema))
+    assert by_key(table.read(), "key", "value") == {1: "old", 2: "new", None: "new"}
+    assert "Window" not in executed_plan(table.read())
