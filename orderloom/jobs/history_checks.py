@@ -11,7 +11,8 @@ from orderloom.jobs.ingest import run_ingest
 from orderloom.jobs.runs import run_label
 from orderloom.jobs.tracking_feed import sync_to_history
 from orderloom.operators.canonical_events import canonical_events, check_events
-from orderloom.operators.monitoring import tenant_health
+from orderloom.operators.history import expected_events
+from orderloom.operators.monitoring import HEALTH_COLUMNS, tenant_health
 from orderloom.operators.tracking_events import current_events
 from orderloom.session import checkpointed
 from orderloom.sources.history_table import HistoryTable
@@ -41,11 +42,11 @@ def update_history_with_checks(
     inputs = Inputs(spark, inputs, orders_enriched=log.read())
     registry = inputs.read("order_registry")
     checked = check_events(current_events(inputs.read("orders_enriched")), inputs.read("tenants"))
-    events = checkpointed(canonical_events(checked))
+    expected = checkpointed(expected_events(canonical_events(checked), registry))
     checks = Table(spark, f"{folder}/checks")
 
     def check(stage: str) -> DataFrame:
-        health = tenant_health(events, registry, history.read(), as_of - period)
+        health = tenant_health(expected, None, history.read_merged(HEALTH_COLUMNS), as_of - period)
         return checks.append(health.select(F.lit(stage).alias("stage"), "*"), f"{label}_{stage}")
 
     start = check("start")

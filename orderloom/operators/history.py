@@ -55,7 +55,7 @@ def changed_rows(outcomes: DataFrame, history: DataFrame) -> DataFrame:
     """
     arrival = F.struct(*ARRIVAL)
     updatable = [*EVENT_DETAILS.names, "received_at"]
-    incoming = (
+    incoming = checkpointed(
         outcomes.where("order_id IS NOT NULL")
         .groupBy(NATURAL_KEY)
         .agg(
@@ -133,15 +133,27 @@ def isolation_problems(history: DataFrame, registry: DataFrame, tenants: DataFra
     )
 
 
-def reconcile_history(events: DataFrame, registry: DataFrame, history: DataFrame) -> DataFrame:
+def expected_events(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Return whose each current canonical event is, and the natural key that it is stored under.
+
+    ``order_id`` is null if the event's tenant has no such order.
+    """
+    return events.join(
+        registered_orders(registry), ["marketplace_order_id", "company_id"], "left"
+    ).select("marketplace_order_id", "marketplace", "company_id", *NATURAL_KEY)
+
+
+def reconcile_history(
+    events: DataFrame, registry: DataFrame | None, history: DataFrame
+) -> DataFrame:
     """Tell for each order's current canonical event whether the history reflects it.
 
     Events and history are reduced together, by natural key and then by order, so that the history
-    is read once and a looping order never meets a join.
+    is read once and a looping order never meets a join. To check the same events several times,
+    keep their :func:`expected_events` and pass those, with no ``registry``.
     """
-    expected = events.join(
-        registered_orders(registry), ["marketplace_order_id", "company_id"], "left"
-    ).selectExpr(
+    resolved = events if registry is None else expected_events(events, registry)
+    expected = resolved.selectExpr(
         *NATURAL_KEY,
         "IF(order_id IS NULL, marketplace_order_id, NULL) AS unregistered",
         "struct(marketplace_order_id, marketplace, company_id, event_status) AS event",

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant, utc_date
-from orderloom.operators.history import last_statuses, reconcile_history
+from orderloom.operators.history import NATURAL_KEY, last_statuses, reconcile_history
 from orderloom.rules import FINAL_STATUSES
 
+HEALTH_COLUMNS = ["id", "company_id", *NATURAL_KEY, "received_at"]
+
 
 def status_daily_counts(history: DataFrame, since: datetime) -> DataFrame:
     """Count the events received since a time, and their orders, by status, latest day first."""
@@ -31,10 +33,13 @@ def tenant_event_counts(history: DataFrame, since: datetime) -> DataFrame:
 
 
 def tenant_health(
-    events: DataFrame, registry: DataFrame, history: DataFrame, since: datetime
+    events: DataFrame, registry: DataFrame | None, history: DataFrame, since: datetime
 ) -> DataFrame:
     """Count each tenant's stored events and orders, the events received ``since`` a time, and the
     registered orders whose current one of the ``events`` the history lacks.
+
+    ``events`` and ``registry`` are those of :func:`reconcile_history`. ``history`` is read twice,
+    in its ``HEALTH_COLUMNS``.
     """
     volume = history.groupBy("company_id").agg(
         F.count("*").alias("events"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.times import utc_date
 from orderloom.operators.history import NATURAL_KEY
 from orderloom.operators.joins import prefilter
+from orderloom.session import checkpointed
 from orderloom.sources.schemas import DATE, HISTORY_ROW, record
 from orderloom.sources.tables import KeyedTable
 
@@ -27,6 +30,14 @@ class HistoryTable:
         """Return the whole history."""
         return self._table.read().drop("event_date")
 
+    def read_merged(self, columns: Sequence[str]) -> DataFrame:
+        """Return ``columns`` of the whole history, for a caller that reads them more than once.
+
+        Merging in the upserts can shuffle every row, so it is done once, here.
+        """
+        rows = self.read().select(*columns)
+        return checkpointed(rows) if len(self._table.live_commits()) > 1 else rows
+
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the history's events, each once however often it is updated or compacted."""
         return self._table.stream(max_files).dropDuplicates(["id"])

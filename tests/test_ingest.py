@@ -9,7 +9,7 @@ import pytest
 
 from orderloom.jobs.ingest import run_ingest
 from orderloom.jobs.tenant_export import TenantExport
-from orderloom.operators.history import upsert_events
+from orderloom.operators.history import changed_rows, upsert_events
 from orderloom.operators.ingest import accepted_events, check_requests
 from orderloom.operators.registry import resolve_events
 from orderloom.sources.history_table import HistoryTable
@@ -147,3 +147,12 @@ def test_a_tenant_reads_its_own_export_and_only_the_latest(spark, tmp_path):
     for row in rows:
         assert column(export.read(row["company_id"]), "id") == [row["id"]]
     assert len(list(tmp_path.glob("tenant=*/*.parquet"))) == len(tenants)
+
+
+def test_added_and_updated_rows_come_from_one_pass_over_the_outcomes(spark, ingest, history):
+    before = frame(spark, "shipment_tracking", [stored(1, "r1", "delivered", ago(60))])
+    history.replace(before)
+    run = ingest(request(1, event(notes="updated"), event(event_status="pending", notes="added")))
+    changes = changed_rows(run.event_outcomes, before)
+    assert by_key(changes, "event_status", "notes") == {"delivered": "updated", "pending": "added"}
+    assert executed_plan(changes).count("FileScan") <= 1

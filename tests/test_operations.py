@@ -14,6 +14,7 @@ from orderloom.jobs.redelivery import redeliver_orders
 from orderloom.jobs.replay import replay_skipped_events
 from orderloom.jobs.tracking_feed import run_tracking_feed
 from orderloom.operators.feri import feri_lines
+from orderloom.operators.monitoring import tenant_health
 from orderloom.plans import delivery, operations
 from orderloom.plans.defaults import AS_OF
 from orderloom.sources.feed_log import FeedLog
@@ -24,7 +25,7 @@ from orderloom.sources.receivers import Sender
 from orderloom.sources.schemas import REGISTRY_ENTRY
 from orderloom.sources.tables import Table
 from orderloom.streaming.order_feed import OrderFeedStream
-from tests.comparing import column, records
+from tests.comparing import column, executed_plan, records
 from tests.rows import (
     ACME,
     BETA,
@@ -188,3 +189,64 @@ def test_the_checks_see_each_stage_of_an_update(spark, tmp_path):
         ("synced", ACME, 3, 1, 2, 0),
         *((stage, BETA, 0, 0, 0, 1) for stage in ("start", "ingested", "synced")),
     }
+
+
+def checked_update(spark, folder, snapshots, **tables):
+    inputs = Inputs(spark, write_tables(folder / "data", **tables))
+    history, log = HistoryTable(spark, folder / "history"), snapshot_log(spark, folder)
+    history.replace(inputs.read("shipment_tracking"))
+    landing = land(folder / "landing", "a.jsonl", snapshots)
+    return update_history_with_checks(inputs, landing, log, history, folder, as_of=AS_OF)
+
+
+def test_the_checks_repeat_neither_the_order_lookup_nor_the_merge(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(*arguments):
+        health = tenant_health(*arguments)
+        plans.append(executed_plan(health))
+        return health
+
+    monkeypatch.setattr("orderloom.jobs.history_checks.tenant_health", recorded)
+    checked_update(
+        spark,
+        tmp_path,
+        [snapshot("1")],
+        order_registry=[registered("1")],
+        shipment_tracking=[stored(1, "r1", "pending", ago(99))],
+        ingest_requests=[request(1, event())],
+    )
+    assert ["Join" in plan for plan in plans] == [False] * 3
+    # A history without upserts has nothing to merge, and is read where it lies.
+    assert ["FileScan" in plan for plan in plans] == [True, False, False]
+
+
+def test_the_checks_count_repeated_foreign_and_null_rows(spark, tmp_path):
+    checks = checked_update(
+        spark,
+        tmp_path,
+        [
+            snapshot(order, shipping_info={"shipping_id": 7, "status": "delivered"})
+            for order in ("1", "1", "2", "unregistered", None)
+        ],
+        order_registry=[*map(registered, ["1", "1", "2", None]), registered("2", None, "r0")],
+        shipment_tracking=[
+            *[stored(1, "r1", "pending", ago(99))] * 2,
+            stored(2, "r2", "delivered", ago(5), company_id=BETA, received_at=None),
+            stored(3, None, None, None, company_id=None),
+        ],
+        ingest_requests=[request(1, event(), event())],
+    )
+    assert set(values(checks, "*")) == {
+        ("start", ACME, 2, 1, 0, 1),
+        ("ingested", ACME, 3, 1, 1, 1),
+        ("synced", ACME, 4, 1, 2, 0),
+        ("start", BETA, 1, 1, 0, 0),
+        ("ingested", BETA, 1, 1, 0, 0),
+        ("synced", BETA, 1, 1, 1, 0),
+        *((stage, None, 1, 0, 0, 0) for stage in ("start", "ingested", "synced")),
+    }
+
+
+def test_the_checks_of_empty_tables_are_empty(spark, tmp_path):
+    assert checked_update(spark, tmp_path, []).isEmpty()
