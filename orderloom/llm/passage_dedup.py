op8_substring_dedup: find first occurrences in one shuffle

Symptom: Removing repeated passages from 0.51 GB of documents wrote and read 4223 MB of shuffle, 8.3 times the input.
Evidence: Hashed lines, sentences and word windows were shuffled to count them, again to keep the shared ones, and again to meet their first occurrence; that made 2827 MB. Figures before are from the event log of a run that timed out later, on its hot-key input.
Fix: Shuffle the pieces once by their hash, and count and rank them there. Frequent hashes, at most 10,000 and found without shuffling rows, keep the aggregate and join that Spark can split.
Effect: at 0.6 GB of input CPU 641 -> 589 s, shuffle 5.27 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4303 -> 3831 s, shuffle 56.25 -> 39.25 GB, spill 0.00 -> 0.00 GB, read 45.34 -> 49.11 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 0.6 GB of input CPU 413 -> 399 s, shuffle 1.93 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.47 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.batches import map_chunks, offsets_of
 from orderloom.llm.frames import column, packed, row_key, unpacked
-from orderloom.operators.joins import lookup, prefilter
+from orderloom.operators.joins import hot_keys, lookup, prefilter
 from orderloom.session import checkpointed, temporary_table
 
 # What ends a unit. The white space after a unit belongs to it.
@@ -103,13 +103,12 @@ def dedupe_passages(
 
 def _repeated_units(texts: DataFrame, unit: str) -> DataFrame:
     units = _shared_pieces(texts, partial(_hash_units, UNIT_ENDS[unit]), _PIECES, "digest")
-    return _repeats(_judged(units))
+    return _repeats(units)
 
 
 def _repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     """Pieces that together cover exactly the repeated windows of ``width`` words."""
     stretches = _shared_pieces(texts, partial(_hash_stretches, width), _STRETCHES, "anchor")
-    stretches = checkpointed(_judged(stretches))
     firsts = stretches.where("NOT repeated").select("key", "start", "end", "anchor")
     contested = checkpointed(
         _sharing(firsts, "anchor")
@@ -118,14 +117,15 @@ def _repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     )
     wanted = lookup(prefilter(contested, ["key"])(texts), contested, ["key"], "inner")
     windows = _shared_pieces(wanted, partial(_hash_windows, width), _PIECES, "digest")
-    return _repeats(stretches).unionByName(_repeats(_judged(windows)))
+    return _repeats(stretches).unionByName(_repeats(windows))
 
 
 def _shared_pieces(texts: DataFrame, hash_texts: Callable, kind: str, name: str) -> DataFrame:
-    """Cut the texts into pieces, and keep those whose hash ``name`` occurs more than once."""
+    """Cut the texts into pieces, and judge those whose hash ``name`` may occur more than once."""
     hashed = map_chunks(texts, hash_texts, f"pieces {kind}", ["key"], _CHUNK_BYTES)
     with temporary_table(hashed, "pieces") as stored:
-        return checkpointed(_sharing(stored.select("key", F.inline("pieces")), name))
+        hot = hot_keys(stored.select(F.explode(f"pieces.{name}").alias(name)), name)
+        return checkpointed(_judged(stored.select("key", F.inline("pieces")), name, hot))
 
 
 def _sharing(pieces: DataFrame, name: str) -> DataFrame:
@@ -134,11 +134,27 @@ def _sharing(pieces: DataFrame, name: str) -> DataFrame:
     return pieces.join(recurring, name, "left_semi")
 
 
-def _judged(pieces: DataFrame) -> DataFrame:
-    """Add where each piece first occurred, and whether it is ``repeated``."""
-    place = F.struct("key", "start", "end")
-    earliest = pieces.groupBy("digest", "words").agg(F.min(place).alias("first"))
-    return lookup(pieces, earliest, ["digest", "words"], "inner").selectExpr(
+def _judged(pieces: DataFrame, name: str, hot: list[int]) -> DataFrame:
+    """Add where each piece first occurred, and whether it is ``repeated``.
+
+    Equal pieces agree in the hash ``name``, so one shuffle by it is enough to rank them and to drop
+    those that share it with no other. The ``hot`` hashes would overload a task that way; their
+    pieces are reduced and joined instead, which spreads them.
+    """
+    equal, is_hot = ["digest", "words"], F.col(name).isin(hot)
+    ranked = equal if name in equal else [name, *equal]
+    first = F.min(F.struct("key", "start", "end"))
+    rare = (
+        pieces.where(~is_hot)
+        .repartition(name)
+        .sortWithinPartitions(ranked)
+        .withColumn("count", F.count("*").over(Window.partitionBy(name)))
+        .where("count > 1")
+        .select(*pieces.columns, first.over(Window.partitionBy(ranked)).alias("first"))
+    )
+    common = checkpointed(pieces.where(is_hot))
+    earliest = common.groupBy(equal).agg(first.alias("first"))
+    return rare.unionByName(lookup(common, earliest, equal, "inner")).selectExpr(
         *pieces.columns,
         "first.key.doc.id AS first_id",
         "first.start AS first_start",

@@ -15,6 +15,8 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 # At eight bytes per hash, this bounds what a prefilter broadcasts.
 MAX_PREFILTER_ROWS = 2_000_000
+# The most items that Spark's search for frequent ones can keep track of.
+_MAX_HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,6 +45,16 @@ def salted_lookup(
     return salted.join(copies.repartition(*on, "salt"), [*on, "salt"], how).drop("salt")
 
 
+def hot_keys(rows: DataFrame, name: str) -> list:
+    """Return the values of a column whose rows would fill over a tenth of a shuffle partition.
+
+    No row is shuffled to find them, and some rarer values come along. However large the table,
+    there are at most 10,000; a value with under a ten-thousandth of the rows needn't be listed.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.freqItems([name], 1 / min(10 * tasks, _MAX_HOT_KEYS)).first()[0]
+
+
 def prefilter(changes: DataFrame, on: Sequence[str]) -> RowFilter:
     """Return a filter that drops, during the scan, a table's rows that can't match ``changes``.
 

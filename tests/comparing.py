@@ -62,6 +62,23 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a query and return how many rows its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        rows = sum(written(children.apply(number)) for number in range(children.size()))
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan()
+    return written(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

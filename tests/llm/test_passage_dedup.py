@@ -11,10 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm import queries
+from orderloom.llm import passage_dedup, queries
 from orderloom.llm.passage_dedup import _hash_stretches, dedupe_passages
-from orderloom.session import shared_folder
-from tests.comparing import by_key, records
+from orderloom.session import checkpointed, shared_folder
+from tests.comparing import by_key, records, shuffled_rows
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
 
@@ -123,6 +123,36 @@ def test_the_tables_of_digests_do_not_stay_on_disk(spark):
     assert by_key(result, "doc_id", "text") == {0: prose(1, 60), 1: ""}
 
 
+def test_a_line_is_shuffled_once_to_find_its_first_occurrence(spark, monkeypatch):
+    shuffled = []
+
+    def counted(rows):
+        shuffled.append(shuffled_rows(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(passage_dedup, "checkpointed", counted)
+    lines = [f"line {number}" for number in range(2000)]
+    result = dedupe_passages(table(spark, enumerate(lines * 2)), unit="line")
+    assert by_key(result, "doc_id", "text") == dict(enumerate(lines + [""] * 2000))
+    # All 4,000 lines go to their digests, and 2,000 repeats go back to their documents.
+    assert 5000 < sum(shuffled) < 7000
+
+
+def test_hot_and_rare_hashes_give_the_same_spans(spark, monkeypatch):
+    passage, phrase = prose(1, 40), prose(2, 12)
+    rows = [(n, f"{prose(n, 15)} {phrase} {prose(n % 7 + 3, 15)}\nMore") for n in range(10, 110)]
+    rows += [(1, passage), (1, passage), (1, f"{passage} Too"), (None, passage), (2, None), (3, "")]
+    found = records(dedupe_passages(table(spark, rows)))
+    assert [row["doc_id"] for row in found if "More" in (row["text"] or "")] == [10]
+
+    def every_hash(hashes, name):
+        return [row[name] for row in hashes.distinct().collect()]
+
+    for choice in (every_hash, lambda hashes, name: []):
+        monkeypatch.setattr(passage_dedup, "hot_keys", choice)
+        assert records(dedupe_passages(table(spark, rows))) == found
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, " \n "), (4, long), (4, long), (None, long)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from orderloom.operators import joins
-from orderloom.operators.joins import among, lookup, not_among, prefilter
+from orderloom.operators.joins import among, hot_keys, lookup, not_among, prefilter
 from tests.comparing import column, executed_plan, settings
 
 SMALL_CLUSTER = {
@@ -40,3 +40,10 @@ def test_a_prefilter_broadcasts_only_a_small_increment(spark, monkeypatch):
     assert column(table.transform(prefilter(changes, ["key"])), "key") == [None, 7]
     monkeypatch.setattr(joins, "MAX_PREFILTER_ROWS", 2)
     assert table.transform(prefilter(changes, ["key"])) is table
+
+
+def test_hot_keys_are_all_found_and_stay_few(spark):
+    rows = spark.range(50_000).selectExpr("IF(id % 5 = 0, -1, IF(id % 50 = 1, -2, id)) AS key")
+    hot = hot_keys(rows, "key")
+    assert {-1, -2} <= set(hot) and len(hot) <= 80
+    assert hot_keys(rows.limit(0), "key") == []
